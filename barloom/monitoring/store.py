@@ -66,22 +66,24 @@ def trading_day_gaps(bars: DataFrame) -> DataFrame:
     """
     dated = bars.where(F.col("timestamp").isNotNull()).withColumn("day", utc_day("timestamp"))
     # One row per calendar day, whatever the number of symbols, so it is safe to broadcast.
-    trading_days = dated.where(F.col("source") == PRIMARY.source).select(F.col("day").alias("skipped")).distinct()
-    between = F.sequence(F.date_add("previous", 1), F.date_sub("day", 1))
+    calendar = F.broadcast(dated.where(F.col("source") == PRIMARY.source).select("day").distinct().toDF("trading_day"))
+    days = along_days()
     return (
         dated.select(*SERIES_KEY, "day")
         .distinct()
-        .withColumn("previous", F.lag("day").over(along_days()))
-        .where(F.datediff("day", "previous") > 1)
-        .withColumn("skipped", F.explode(between))
-        .join(F.broadcast(trading_days), "skipped")
-        .groupBy(*SERIES_KEY, "day")
+        .join(calendar, F.col("day") == F.col("trading_day"), "left")
+        # Only a covered trading day starts a new gap: a bar on a weekend does not split one.
+        .select(*SERIES_KEY, "day", F.lead("day").over(days).alias("next"), F.count("trading_day").over(days).alias("gap"))
+        .where(F.datediff("next", "day") > 1)
+        .withColumn("trading_day", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))))
+        .join(calendar, "trading_day")
+        .groupBy(*SERIES_KEY, "gap")
         .agg(
-            F.min("skipped").alias("gap_start"),
-            F.max("skipped").alias("gap_end"),
+            F.min("trading_day").alias("gap_start"),
+            F.max("trading_day").alias("gap_end"),
             F.count("*").alias("missing_days"),
         )
-        .drop("day")
+        .drop("gap")
     )
 
 

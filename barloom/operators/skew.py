@@ -84,8 +84,9 @@ def join_salted(
     if hot is None:
         return join_null_safe(rows, other, keys, how, condition)
     parts = F.coalesce(F.col(PARTS), F.lit(1))
+    content = [name for name, kind in rows.dtypes if "map<" not in kind]
     dealt = join_null_safe(rows, F.broadcast(hot), keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("_salt")
+        *rows.columns, F.pmod(F.xxhash64(*content), parts).alias("_salt")
     )
     copied = join_null_safe(other, F.broadcast(hot), keys, "left").select(
         *other.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")

@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -66,6 +66,12 @@ class DayReport:
     refused: DataFrame
 
 
+def runs_of_day(runs: DataFrame, day: date) -> DataFrame:
+    """The runs that started on a UTC day."""
+    midnight = datetime(day.year, day.month, day.day)
+    return runs.where((F.col("run_ts") >= instant(midnight)) & (F.col("run_ts") < instant(midnight + timedelta(1))))
+
+
 def check_credentials(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Add ``missing_credentials``: the sources that a run called without their key, or null if there are none."""
     need_key = F.col("source").isin([provider.source for provider in PROVIDERS if provider.credential])
@@ -89,17 +95,15 @@ def run_day(
     transform. It reads the raw zone as written, so it is retried without ingesting again, and answers that
     came after midnight wait there for the next day.
     """
-    midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-    started = F.col("run_ts")
-    due = runs.where((started >= instant(midnight)) & (started < instant(midnight + timedelta(days=1))))
-    checked = retries.run("check", lambda: durable(check_credentials(due.where(~F.col("dry_run")), responses)))
+    due = runs_of_day(runs, day).where(~F.col("dry_run"))
+    checked = retries.run("check", lambda: durable(check_credentials(due, responses)))
     is_refused = F.col("missing_credentials").isNotNull()
     accepted_runs, refused_runs = checked.agg(F.count_if(~is_refused), F.count_if(is_refused)).first()
     if refused_runs:
         log.warning("Refused %d runs of %s that lacked a credential", refused_runs, day)
 
     retries.run("ingest", lambda: ingest(checked.where(~is_refused), watch_list, responses, landing))
-    run_time = midnight + timedelta(hours=SCHEDULED_HOUR)
+    run_time = datetime(day.year, day.month, day.day, SCHEDULED_HOUR)
     bars = retries.run("transform", lambda: load_documents(landing.documents(day), store, run_time, merge))
 
     log.info("Finished %s: %d runs ingested, %d refused, %d bars loaded", day, accepted_runs, refused_runs, bars)

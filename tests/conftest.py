@@ -13,7 +13,7 @@ from barloom.session import build_session, settings
 pytest.register_assert_rewrite("tests.support")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     options = {
         "spark.master": "local[8]",
