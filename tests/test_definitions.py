@@ -4,12 +4,28 @@ import pytest
 
 from barloom.queries.catalog import named_queries
 from barloom.queries.definitions import has_definition
-from tests.support import assert_same, by_sql
+from tests.support import assert_same, by_sql, rows, write_inputs
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
+SPLIT_WHEN_HOT = """
+    response_throttled catch_up_days_job merge_bars_job read_watchlist_range bar_revision_history
+    checkpoint_open_failures overwrite_loss_audit price_jump_alerts intraday_prior_close intraday_running_vwap
+    max_drawdown stream_provider_match stream_route_responses stream_throttle_bursts
+""".split()
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, data_dir, name):
     assert_same(QUERIES[name](spark, data_dir), by_sql(name, data_dir))
+
+
+@pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
+def test_splitting_hot_keys_changes_no_result(spark, small_data_dir, tiny_tasks, name):
+    assert_same(QUERIES[name](spark, small_data_dir), by_sql(name, small_data_dir))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_empty_results(spark, tmp_path, name):
+    totals = {"count_bars": [(0,)], "approx_distinct_bars": [(None, None, 0, 0, 0)]}
+    assert rows(QUERIES[name](spark, write_inputs(tmp_path))) == totals.get(name, [])
