@@ -18,10 +18,11 @@ _LEAST_LOSS = 1e-9
 def compare_closes(bars: DataFrame) -> DataFrame:
     """The providers' closes of each symbol and day side by side, with their median and relative spread."""
     names = [f"{provider.short_name}_close" for provider in PROVIDERS]
+    own_closes = [F.max(F.when(F.col("source") == source, F.col("close"))) for source in SOURCES]
     side_by_side = (
         daily_closes(bars.where(F.col("source").isin(*SOURCES)))
         .groupBy("symbol", "day")
-        .agg(*(F.max(F.when(F.col("source") == source, F.col("close"))).alias(name) for source, name in zip(SOURCES, names)))
+        .agg(*(close.alias(name) for close, name in zip(own_closes, names)))
     )
     closes = F.sort_array(F.array_compact(F.array(*names)))
     count = F.size(closes)

@@ -70,7 +70,8 @@ def _links_between_groups(doubtful: DataFrame, min_shared: int) -> DataFrame:
 
     rare = marked.where(~F.col("aside")).drop("aside")
     others = rare.withColumnsRenamed({"symbol": "other", "group": "other_group"})
-    met = join_salted(rare, others, _SHARED_BAR, condition=F.col("group") < F.col("other_group"), part_rows=_PAIRING_ROWS)
+    across_groups = F.col("group") < F.col("other_group")
+    met = join_salted(rare, others, _SHARED_BAR, condition=across_groups, part_rows=_PAIRING_ROWS)
     pairs = durable(met.groupBy("symbol", "other").agg(F.count("*").alias("rare_bars")))
 
     # The other bars that a pair shares are among the few that one of the two set aside.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -14,43 +13,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.summaries import COUNTS, run_totals
-from barloom.plans import maintenance, transform
+from barloom.plans import live, maintenance, transform
 from barloom.plans.fetch import fetch, response_log
 from barloom.plans.ingest import ingest, plan_restart
-from barloom.plans.scheduled import Retries, StageFailed, run_day, runs_of_day
+from barloom.plans.scheduled import DayReport, Retries, StageFailed, run_day, runs_of_day
 from barloom.providers import PROVIDERS, SOURCES
 from barloom.queries.catalog import named_queries
 from barloom.session import build_session
 from barloom.sources.bar_store import BarStore
 from barloom.sources.inputs import Inputs
 from barloom.sources.landing import Landing
-from barloom.sources.provider_api import FetchPolicy
+from barloom.sources.provider_api import FetchPolicy, ProviderAccess
 from barloom.sources.raw_folder import read_raw_folder
 from barloom.streaming import bars, responses
 from barloom.streaming.job import StreamJob
 
-# Each stream's input table, and how to set its job up from the inputs and a root folder.
-_STREAMS: dict[str, tuple[str, Callable[[Inputs, str], StreamJob]]] = {
-    "raw-to-bars": ("raw_files", lambda inputs, root: bars.RawToBars(inputs.spark, root)),
-    "latest-bars": ("staged_bars", lambda inputs, root: bars.LatestBars(inputs.spark, root)),
-    "hourly-candles": ("staged_bars", lambda inputs, root: bars.HourlyCandles(inputs.spark, root)),
-    "provider-match": ("staged_bars", lambda inputs, root: bars.ProviderMatch(inputs.spark, root)),
-    "route": ("responses", lambda inputs, root: responses.RouteResponses(inputs.spark, root, lambda: inputs.runs)),
-    "error-rates": ("responses", lambda inputs, root: responses.ErrorRates(inputs.spark, root)),
-    "throttle-bursts": ("responses", lambda inputs, root: responses.ThrottleBursts(inputs.spark, root)),
-    "run-progress": (
-        "responses",
-        lambda inputs, root: responses.RunProgress(inputs.spark, root, inputs.runs, inputs.watch_list),
-    ),
+# Each stream's input table, its job, and the job's arguments after the session and the root folder.
+_STREAMS: dict[str, tuple[str, type[StreamJob], Callable[[Inputs, Namespace], tuple]]] = {
+    "raw-to-bars": ("raw_files", bars.RawToBars, lambda _, args: (args.buckets,)),
+    "latest-bars": ("staged_bars", bars.LatestBars, lambda *_: ()),
+    "hourly-candles": ("staged_bars", bars.HourlyCandles, lambda *_: ()),
+    "provider-match": ("staged_bars", bars.ProviderMatch, lambda *_: ()),
+    "route": ("responses", responses.RouteResponses, lambda inputs, _: (lambda: inputs.runs,)),
+    "error-rates": ("responses", responses.ErrorRates, lambda _, args: (args.lateness,)),
+    "throttle-bursts": ("responses", responses.ThrottleBursts, lambda _, args: (args.lateness,)),
+    "run-progress": ("responses", responses.RunProgress, lambda inputs, _: (inputs.runs, inputs.watch_list)),
 }
 
 
+def _collect(inputs: Inputs, args: Namespace) -> dict:
+    """Make one run now: call the providers, and store payloads, dead letters and its summary."""
+    options = live.RunOptions(args.run_time, args.symbols, args.only, args.dry_run, not args.no_summary)
+    landing = Landing.under(inputs.spark, args.landing)
+    return live.fetch_and_ingest(inputs, options, _access(args), landing).select("run_id", *COUNTS).first().asDict()
+
+
+def _nightly(inputs: Inputs, args: Namespace) -> dict:
+    """Check the secrets, make one run now, and load the day into the bar store."""
+    options = live.RunOptions(args.run_time, args.symbols, args.only)
+    outputs = Landing.under(inputs.spark, args.landing), _store(inputs, args)
+    return _figures(live.fetch_and_run_day(inputs, options, _access(args), *outputs, args.merge, _retries(args)))
+
+
 def _fetch(inputs: Inputs, args: Namespace) -> dict:
-    """Call the providers for the runs of one day, and add their answers to the response log."""
-    credentials = {each.credential: os.environ.get(each.credential, "") for each in PROVIDERS if each.credential}
-    policies = dict.fromkeys(SOURCES, FetchPolicy(args.calls_per_second, args.lanes))
+    """Call the providers for the recorded runs of one day, and add their answers to a response log."""
     log = response_log(inputs.spark, args.output)
-    return {"attempts": fetch(runs_of_day(inputs.runs, args.day), inputs.watch_list, log, credentials, policies)}
+    return {"attempts": fetch(runs_of_day(inputs.runs, args.day), inputs.watch_list, log, _access(args))}
 
 
 def _ingest(inputs: Inputs, args: Namespace) -> dict:
@@ -86,16 +94,15 @@ def _catch_up(inputs: Inputs, args: Namespace) -> dict:
 
 
 def _run_day(inputs: Inputs, args: Namespace) -> dict:
-    """Run one scheduled day: credential check, ingest, transform and report."""
+    """Take one day's recorded runs through credential check, ingest, transform and report."""
+    tables = inputs.runs, inputs.watch_list, inputs.responses
     outputs = Landing.under(inputs.spark, args.landing), _store(inputs, args)
-    retries = Retries(args.retries, args.retry_delay)
-    report = run_day(inputs.runs, inputs.watch_list, inputs.responses, *outputs, args.day, args.merge, retries)
-    return {name: getattr(report, name) for name in ("day", "accepted_runs", "refused_runs", "bars")}
+    return _figures(run_day(*tables, *outputs, args.day, args.merge, _retries(args)))
 
 
 def _merge(inputs: Inputs, args: Namespace) -> dict:
     """Upsert the staged bars into the bar store."""
-    return {"rows_rewritten": maintenance.merge_staged(inputs.staged_bars, _store(inputs, args))}
+    return {"bars": maintenance.merge_staged(inputs.staged_bars, _store(inputs, args))}
 
 
 def _screen(inputs: Inputs, args: Namespace) -> dict:
@@ -114,15 +121,22 @@ def _compact(inputs: Inputs, args: Namespace) -> dict:
     return {"files": maintenance.compact_raw_files(_raw_writes(inputs, args), args.output).read().count()}
 
 
+def _copy_store(inputs: Inputs, args: Namespace) -> dict:
+    """Merge the bar store into another, such as a new one with a different number of buckets."""
+    source = BarStore(inputs.spark, args.store)
+    return {"bars": BarStore(inputs.spark, args.output, args.buckets).merge(source.read())}
+
+
 def _publish(inputs: Inputs, args: Namespace) -> dict:
     """Publish one daily bar per symbol from the bar store."""
-    return {"bars": maintenance.publish_daily_bars(_store(inputs, args).read(), args.output).read().count()}
+    stored = BarStore(inputs.spark, args.store).read()
+    return {"bars": maintenance.publish_daily_bars(stored, args.output).read().count()}
 
 
 def _stream(inputs: Inputs, args: Namespace) -> dict:
     """Resume a streaming job, until its input is used up or, given an interval, for good."""
-    table, build = _STREAMS[args.stream]
-    job = build(inputs, args.output)
+    table, job_class, arguments = _STREAMS[args.stream]
+    job = job_class(inputs.spark, args.output, *arguments(inputs, args))
     job.start(inputs.stream(table), args.interval).awaitTermination()
     return {"rows": job.read().count()}
 
@@ -134,25 +148,49 @@ def _query(inputs: Inputs, args: Namespace) -> dict:
 
 
 def _store(inputs: Inputs, args: Namespace) -> BarStore:
-    return BarStore(inputs.spark, args.store)
+    return BarStore(inputs.spark, args.store, args.buckets)
+
+
+def _access(args: Namespace) -> ProviderAccess:
+    policies = {
+        each.source: FetchPolicy(args.calls_per_second, getattr(args, f"{each.short_name}_lanes") or args.lanes)
+        for each in PROVIDERS
+    }
+    return ProviderAccess.from_environment(policies=policies, resolution=args.resolution, count=args.count)
+
+
+def _retries(args: Namespace) -> Retries:
+    return Retries(args.retries, args.retry_delay)
+
+
+def _figures(report: DayReport) -> dict:
+    return {name: getattr(report, name) for name in ("day", "accepted_runs", "refused_runs", "bars")}
 
 
 def _raw_writes(inputs: Inputs, args: Namespace, *days: date | None) -> DataFrame:
     return read_raw_folder(inputs.spark, args.raw_folder, *days) if args.raw_folder else inputs.raw_writes
 
 
+_OWN_LANES = {f"--{provider.short_name}-lanes": provider.source for provider in PROVIDERS}
+_CALLS = f"--calls-per-second --lanes {' '.join(_OWN_LANES)} --resolution --count"
+_STORE = "--store --buckets"
+
+# Each command's handler and options.
 _COMMANDS = {
-    "fetch": (_fetch, "--output --day --calls-per-second --lanes"),
+    "collect": (_collect, f"--landing --symbols --only --dry-run --no-summary --run-time {_CALLS}"),
+    "nightly": (_nightly, f"--landing {_STORE} --symbols --only --run-time --merge --retries --retry-delay {_CALLS}"),
+    "fetch": (_fetch, f"--output --day {_CALLS}"),
     "ingest": (_ingest, "--landing --dry-run"),
     "plan-restart": (_plan_restart, "--output --run-time"),
-    "transform": (_transform, "--store --raw-folder --day --run-time --merge"),
-    "backfill": (_backfill, "--store --raw-folder --first-day --last-day --run-time --merge"),
-    "catch-up": (_catch_up, "--store --raw-folder --last-day"),
-    "run-day": (_run_day, "--landing --store --day --merge --retries --retry-delay"),
-    "merge": (_merge, "--store"),
+    "transform": (_transform, f"{_STORE} --raw-folder --day --run-time --merge"),
+    "backfill": (_backfill, f"{_STORE} --raw-folder --first-day --last-day --run-time --merge"),
+    "catch-up": (_catch_up, f"{_STORE} --raw-folder --last-day"),
+    "run-day": (_run_day, f"--landing {_STORE} --day --merge --retries --retry-delay"),
+    "merge": (_merge, _STORE),
     "screen": (_screen, "--output"),
-    "migrate": (_migrate, "--store --output"),
+    "migrate": (_migrate, f"{_STORE} --output"),
     "compact": (_compact, "--raw-folder --output"),
+    "copy-store": (_copy_store, f"{_STORE} --output"),
     "publish": (_publish, "--store --output"),
     "stream": (_stream, "stream --output --interval"),
     "query": (_query, "query --output"),
@@ -163,8 +201,9 @@ def _parser() -> ArgumentParser:
     now = datetime.now(timezone.utc)
     options = {
         "--data": dict(default=".", help="folder of the input tables"),
-        "--log-level": dict(default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]),
+        "--log-level": dict(default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL"]),
         "--store": dict(required=True, help="root of the bar store"),
+        "--buckets": dict(type=int, help="give a new store this many folders a month instead of one per symbol"),
         "--landing": dict(required=True, help="root of the raw zone, dead letters and summaries"),
         "--output": dict(required=True, help="folder to write to"),
         "--raw-folder": dict(help="read this tree of JSON files instead of the table raw_files"),
@@ -172,13 +211,20 @@ def _parser() -> ArgumentParser:
         "--first-day": dict(type=date.fromisoformat, help="first fetch day to load"),
         "--last-day": dict(type=date.fromisoformat, help="last fetch day to load"),
         "--run-time": dict(type=datetime.fromisoformat, default=now, help="UTC time to record (default: now)"),
-        "--merge": dict(action="store_true", help="upsert bars instead of replacing their partitions"),
+        "--merge": dict(action="store_true", help="upsert bars instead of replacing their symbol-months"),
         "--dry-run": dict(action="store_true", help="validate, but store nothing"),
+        "--no-summary": dict(action="store_true", help="store no run summary"),
+        "--symbols": dict(help="comma-separated symbols (default: the watch list)"),
+        "--only": dict(nargs="+", choices=SOURCES, default=(), help="call only these providers"),
+        "--resolution": dict(default=ProviderAccess.resolution, help="grain of the bars, where it can be chosen"),
+        "--count": dict(type=int, default=ProviderAccess.count, help="bars per call, where it can be chosen"),
         "--calls-per-second": dict(type=float, default=FetchPolicy.calls_per_second, help="limit per provider"),
         "--lanes": dict(type=int, default=FetchPolicy.lanes, help="calls in flight per provider"),
+        **{option: dict(type=int, help=f"calls in flight to {source}") for option, source in _OWN_LANES.items()},
         "--retries": dict(type=int, default=Retries.times, help="further attempts of a failed stage"),
         "--retry-delay": dict(type=float, default=Retries.delay, help="seconds between attempts"),
         "--interval": dict(help="time between batches, such as '1 minute'"),
+        "--lateness": dict(help="let streams that count calls forget older state, such as '7 days'"),
         "stream": dict(choices=list(_STREAMS)),
         "query": dict(choices=list(named_queries()), metavar="query", help="one of: %(choices)s"),
     }

@@ -1,8 +1,12 @@
-"""Strict JSON parsing into Spark's variant type, and typed access to the result.
+"""Two strict JSON readers, a quick one and a tolerant one, and typed access to what the tolerant one returns.
 
-Casting a variant to a fixed schema turns only the value that does not fit into null, where ``from_json``
-would lose the whole array or object around it. A variant also tells a null member from an absent one,
-and a string from the JSON that it happens to contain.
+:func:`with_typed_json` reads straight into a fixed schema and skips everything else, but gives up on a whole text
+over one value of the wrong type. :func:`with_json` builds a variant, at about three times the cost. Casting that
+to a schema loses only the values that do not fit, and it tells a null member from an absent one.
+
+Spark's parsers stop after the first value, and would take ``502 Bad Gateway`` for a number. So both readers
+parse the text as an element of an array, beside a *seal* that the text cannot contain: its own hash. It is exactly
+one JSON value if the seal is found in its place.
 """
 
 from __future__ import annotations
@@ -10,22 +14,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.logic import evaluated_once
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+
+
+def with_typed_json(rows: DataFrame, text: str, name: str, members: str) -> DataFrame:
+    """Add column ``name``: the JSON object in column ``text`` as a struct of ``members``, given as ``a: type, ...``.
+
+    It is null unless the text is exactly one object, in which each of the members is absent, null or of its type.
+    """
+    seal = F.xxhash64(text)
+    sealing = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"values":['), sealing, F.lit(","), text, F.lit(","), sealing, F.lit("]}"))
+    parsed = F.from_json(sealed, f"struct<values: array<struct<{members}, _seal: bigint>>, misfit: string>", _STRICT)
+    values = F.col(name)["values"]
+    intact = F.col(name)["misfit"].isNull() & (values["_seal"] == F.array(seal, F.lit(None), seal))
+    value = F.when(intact, F.get(values, 1).dropFields("_seal"))
+    return rows.withColumn(name, parsed).withColumn(name, evaluated_once(value))
+
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: the variant in column ``text``, null unless that is exactly one JSON value.
+def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add column ``name``: the variant in ``text``, null unless that is exactly one JSON value.
 
-    Spark stops reading after the first value and would take ``502 Bad Gateway`` for a number. So the text
-    is parsed as the first element of an array whose second is the text's own hash, and counts only if that
-    hash is found in its place. Of repeated member names the last counts; Spark reads that switch when the
-    plan runs, so it is left on in the session.
+    Of repeated member names the last counts. Spark reads that switch when the plan runs, so it is left on in the
+    session.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal
     value = F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
-    # A filter cannot be pushed below a generator, so later filters do not parse the text a second time.
-    return rows.withColumn(name, sealed).withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, sealed).withColumn(name, evaluated_once(value))
 
 
 def member(value: Column | str, *names: str, schema: str = "variant") -> Column:
@@ -35,11 +55,12 @@ def member(value: Column | str, *names: str, schema: str = "variant") -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null without a value."""
-    # What each kind of JSON value starts with.
-    starts = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    # What the other kinds of JSON value start with. Objects are the bulk of the data, and are not written out.
+    starts = {"[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
     kinds = F.create_map(*(F.lit(text) for pair in starts.items() for text in pair))
     kind = F.try_element_at(kinds, F.substring(F.to_json(value), 1, 1))
-    return F.when(value.isNotNull(), F.coalesce(kind, F.lit("number")))
+    is_object = value.try_cast("struct<_any: string>").isNotNull()
+    return F.when(is_object, "object").when(value.isNotNull(), F.coalesce(kind, F.lit("number")))
 
 
 def as_string(value: Column) -> Column:

@@ -14,10 +14,19 @@ _PLAIN = r"\A[+-]?\d++(?:\.\d*+)?\z"
 _DECIMAL = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
+def finite(value: Column) -> Column:
+    """A double unless it is infinite or NaN."""
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def parse_decimal(text: Column) -> Column:
+    """The double nearest to a decimal number, exponent allowed, even if that is infinite; null for other text."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
 def parse_finite(text: Column) -> Column:
     """The double nearest to a finite decimal number, exponent allowed; null for any other text."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    return finite(parse_decimal(text))
 
 
 def parse_whole(text: Column) -> Column:

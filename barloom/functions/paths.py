@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.times import compact_utc, parse_day
+from barloom.functions.times import compact_utc
 from barloom.providers import SOURCES
 
 RAW = "raw"
@@ -14,23 +14,25 @@ ZONE_FOLDERS = {RAW: "", ERRORS: "errors/"}
 
 _SUMMARY_PREFIX = "checkpoints/checkpoint_"
 _SUFFIX = ".json"
-_STORAGE_KEY = rf"\A(?:errors/)?({'|'.join(SOURCES)})/(\d{{4}}/\d\d/\d\d)/([^/._][^/]*)\.json\z"
+_STORAGE_KEY = rf"\A(?:errors/)?(?:{'|'.join(SOURCES)})/(?!0000)\d{{4}}/\d\d/\d\d/[^/._][^/]*\.json\z"
 
 
 def storage_key(zone: Column, source: Column, fetch_date: Column, symbol: Column) -> Column:
     """``[errors/]<source>/YYYY/MM/DD/<symbol>.json``, with the symbol verbatim."""
     folder = F.when(zone == ERRORS, F.lit(ERRORS))
-    day = F.translate(fetch_date.cast("string"), "-", "/")
+    day = F.replace(fetch_date.cast("string"), F.lit("-"), F.lit("/"))
     return F.concat_ws("/", folder, source, day, F.concat(symbol, F.lit(_SUFFIX)))
 
 
 def storage_key_parts(path: Column) -> dict[str, Column]:
     """The zone, source, fetch date and symbol in a path. The date is null unless it is a storage key."""
+    day = F.replace(F.substring(F.substring_index(path, "/", -4), 1, len("YYYY/MM/DD")), F.lit("/"), F.lit("-"))
+    name = F.substring_index(path, "/", -1)
     return {
         "zone": F.when(path.startswith(ZONE_FOLDERS[ERRORS]), ERRORS).otherwise(RAW),
-        "source": F.regexp_extract(path, _STORAGE_KEY, 1),
-        "fetch_date": parse_day(F.translate(F.regexp_extract(path, _STORAGE_KEY, 2), "/", "-")),
-        "symbol": F.regexp_extract(path, _STORAGE_KEY, 3),
+        "source": F.substring_index(F.substring_index(path, "/", -5), "/", 1),
+        "fetch_date": F.when(path.rlike(_STORAGE_KEY), day.try_cast("date")),
+        "symbol": F.left(name, F.length(name) - len(_SUFFIX)),
     }
 
 

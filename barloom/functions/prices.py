@@ -3,26 +3,15 @@
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barloom.functions.logic import all_of, any_of, names_where
+from barloom.functions.numbers import parse_finite, parse_whole
 from barloom.schemas import PRICES, VALUES
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(operator.or_, conditions)
-
-
 def is_price(name: str) -> Column:
     """Whether a column is finite and positive. Spark sorts NaN above infinity, so NaN fails too."""
     return (F.col(name) > 0) & (F.col(name) < math.inf)
@@ -33,6 +22,11 @@ def is_usable(*prices: str) -> Column:
     return all_of([F.col("timestamp").isNotNull(), *map(is_price, prices)])
 
 
+def values_from_text() -> dict[str, Column]:
+    """A bar's five values as numbers, read from the text columns of the same names."""
+    return {**{name: parse_finite(F.col(name)) for name in PRICES}, "volume": parse_whole(F.col("volume"))}
+
+
 def same_values(prefix: str) -> Column:
     """Whether a bar's five values equal those in the columns with ``prefix``; null equals null."""
     return all_of(F.col(name).eqNullSafe(F.col(prefix + name)) for name in VALUES)
@@ -49,11 +43,6 @@ def candle(time: str) -> list[Column]:
     ]
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold, joined by commas; empty when none does."""
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
-
-
 def broken_rules() -> Column:
     """The plausibility rules that a bar breaks, joined by commas; empty for a sound bar."""
     out_of_range = (F.col("high") < F.greatest(*PRICES)) | (F.col("low") > F.least(*PRICES))

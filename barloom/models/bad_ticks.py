@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.prices import broken_rules, is_usable, names_where
+from barloom.functions.logic import names_where
+from barloom.functions.prices import broken_rules, is_usable
 from barloom.operators.series import Series
-from barloom.operators.skew import join_salted
+from barloom.operators.skew import join_lookup
 from barloom.schemas import BAR_KEY, PRICES, SERIES_KEY
 from barloom.session import durable
 
@@ -48,7 +49,7 @@ def score_ticks(bars: DataFrame, tolerance: float = 12.0) -> DataFrame:
     unusual = names_where({name: count > tolerance for name, count in counts.items()})
     reasons = F.concat_ws(",", *(F.nullif(names, F.lit("")) for names in (F.col("broken"), unusual)))
     return (
-        join_salted(measured, normal, SERIES_KEY)
+        join_lookup(measured, durable(normal), SERIES_KEY)
         .unionByName(checked.where(~measurable).select(*BAR_KEY, "close", "broken"), allowMissingColumns=True)
         .select(
             *BAR_KEY,

@@ -24,6 +24,6 @@ class HeldOut:
     def score(cls, name: str, predictions: DataFrame, actual: Column, predicted: Column, baseline: Column) -> HeldOut:
         """Measure both errors in one pass, and log them. They are None when nothing was held out."""
         errors = [F.avg((guess - actual) ** 2) for guess in (predicted, baseline)]
-        result = cls(predictions, *predictions.agg(F.count("*"), *errors).first())
-        log.info("%s: error %s on %d held-out rows, baseline %s", name, result.error, result.rows, result.baseline_error)
-        return result
+        rows, error, baseline_error = predictions.agg(F.count("*"), *errors).first()
+        log.info("%s: held-out error %s on %d rows, baseline %s", name, error, rows, baseline_error)
+        return cls(predictions, rows, error, baseline_error)

@@ -43,7 +43,8 @@ def predict_failures(responses: DataFrame, cutoff: datetime) -> HeldOut:
     rates = calls.where("in_training").agg(F.avg(label), F.avg(F.when(~F.col("doomed"), label))).first()
     overall_rate, base_rate = (0.5 if rate is None else rate for rate in rates)
     scored, probability = calls.where(~F.col("in_training")), F.lit(base_rate)
-    if 0 < base_rate < 1:
+    has_both_outcomes = rates[1] is not None and 0 < base_rate < 1
+    if has_both_outcomes:
         training = calls.where(F.col("in_training") & ~F.col("doomed"))
         from_other_days, from_all_days = _histories(training)
         features = _features(base_rate)

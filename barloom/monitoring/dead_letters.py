@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.json import as_integer, as_string, json_type, member, with_json
+from barloom.functions.logic import any_of
 from barloom.functions.paths import ERRORS, RAW
-from barloom.functions.prices import any_of
 from barloom.functions.times import seconds_between
-from barloom.operators.documents import current_files, fingerprinted, locate_writes
+from barloom.operators.bars import document_bars
+from barloom.operators.documents import current_files, dead_letters, documents, fingerprinted, locate_writes
 from barloom.providers import HTTP_NOT_FOUND, HTTP_THROTTLED
-from barloom.schemas import DOCUMENT_KEY
+from barloom.schemas import BAR_KEY, DOCUMENT_KEY, VALUES
 
 
 def triage(letters: DataFrame) -> DataFrame:
@@ -59,3 +60,16 @@ def recoveries(writes: DataFrame) -> DataFrame:
             seconds_between("written_at", "recovered_at").alias("recovery_seconds"),
         )
     )
+
+
+def salvaged_bars(writes: DataFrame) -> DataFrame:
+    """The bars in dead letters that hold a whole price document, for the days that have no document of their own.
+
+    A gateway sometimes passes a good body on under an error status. Ingestion rightly distrusts it, but where
+    nothing better came, these bars can be loaded without spending another call.
+    """
+    letters = with_json(dead_letters(writes), "payload", "letter")
+    bodies = letters.withColumn("payload", as_string(member("letter", "error", "text"))).drop("letter")
+    covered = documents(fingerprinted(writes)).select(*DOCUMENT_KEY)
+    bars = document_bars(bodies.where(F.col("payload").contains("{")))
+    return bars.join(covered, list(DOCUMENT_KEY), "left_anti").select(*BAR_KEY, *VALUES, "fetch_date")

@@ -28,10 +28,13 @@ def load_sizes(staged: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(key, _HLL_BITS).alias(name) for name, key in keys.items()),
     )
-    return daily.rollup("source", "load_date").agg(
-        F.sum("row_count").alias("row_count"),
+    merged = [
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys),
-    )
+    ]
+    by_source = daily.groupingSets([["source", "load_date"], ["source"]], "source", "load_date").agg(*merged)
+    # A rollup would leave the grand total out when nothing is staged.
+    return by_source.unionByName(daily.agg(*merged), allowMissingColumns=True)
 
 
 def fetch_delays(runs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.json import json_type, member
-from barloom.functions.prices import any_of
-from barloom.operators.documents import FILE_KEY, documents, fingerprinted
-from barloom.operators.flatten import parse_documents, quote_blocks, type_quotes, zip_quotes
-from barloom.schemas import DOCUMENT_KEY, VALUES
+from barloom.functions.json import json_type, member, with_json
+from barloom.functions.logic import any_of
+from barloom.operators.documents import documents, fingerprinted
+from barloom.operators.flatten import flatten
+from barloom.schemas import DOCUMENT_KEY, FILE_KEY, VALUES
 from barloom.session import durable
 
 
 def document_yields(raw_documents: DataFrame) -> DataFrame:
     """How many bars each document gives, how many of them are damaged, and a ``verdict``."""
-    parsed = parse_documents(raw_documents).withColumn("is_json", F.col("document").isNotNull())
-    bars = type_quotes(zip_quotes(quote_blocks(parsed, keep_empty=True), keep_empty=True))
+    bars = flatten(raw_documents, keep_empty=True)
     is_bar = F.col("bar_pos").isNotNull()
     damage = {
         "null_times": F.count_if(is_bar & F.col("timestamp").isNull()),
@@ -43,7 +42,7 @@ def member_drift(raw_documents: DataFrame) -> DataFrame:
     """
     members = F.map_entries(member("document", schema="map<string, variant>"))
     seen = (
-        parse_documents(raw_documents)
+        with_json(raw_documents, "payload", "document")
         .select("source", "fetch_date", F.inline(F.array_append(members, F.lit(None))))
         .groupBy("source", F.col("key").alias("member"), json_type(F.col("value")).alias("json_type"))
         .agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.analytics.intraday import close_series
@@ -64,16 +64,12 @@ def trading_day_gaps(bars: DataFrame) -> DataFrame:
 
     A trading day is one on which the primary provider has any bar, so weekends and holidays need no calendar.
     """
-    dated = bars.where(F.col("timestamp").isNotNull()).withColumn("day", utc_day("timestamp"))
-    # One row per calendar day, whatever the number of symbols, so it is safe to broadcast.
-    calendar = F.broadcast(dated.where(F.col("source") == PRIMARY.source).select("day").distinct().toDF("trading_day"))
-    days = along_days()
+    calendar, days = F.broadcast(_trading_days(bars)), along_days()
     return (
-        dated.select(*SERIES_KEY, "day")
-        .distinct()
+        _covered_days(bars)
         .join(calendar, F.col("day") == F.col("trading_day"), "left")
         # Only a covered trading day starts a new gap: a bar on a weekend does not split one.
-        .select(*SERIES_KEY, "day", F.lead("day").over(days).alias("next"), F.count("trading_day").over(days).alias("gap"))
+        .withColumns({"next": F.lead("day").over(days), "gap": F.count("trading_day").over(days)})
         .where(F.datediff("next", "day") > 1)
         .withColumn("trading_day", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))))
         .join(calendar, "trading_day")
@@ -87,6 +83,32 @@ def trading_day_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
+def repair_plan(bars: DataFrame, reach: int = 100) -> DataFrame:
+    """What to fetch again for each series that lacks a trading day after its first one, the newest included.
+
+    Providers serve the latest so many bars, so one call repairs all of a series' gaps if it asks for
+    ``bars_to_request``. Series that a usual call for ``reach`` bars would repair are ``within_reach``.
+    """
+    # Trading days are numbered back from the newest. The window holds one row per calendar day.
+    calendar = _trading_days(bars).withColumn("age", F.row_number().over(Window.orderBy(F.desc("trading_day"))))
+    covered = _covered_days(bars).join(F.broadcast(calendar), F.col("day") == F.col("trading_day"))
+    missed_next = F.col("age") - F.lead("age", 1, 0).over(along_days()) - 1
+    needs = (
+        covered.withColumn("missed", missed_next)
+        .where(F.col("missed") > 0)
+        .groupBy(*SERIES_KEY)
+        .agg(F.sum("missed").alias("missing_days"), (F.max("age") - 1).alias("bars_to_request"))
+    )
+    first_missing = F.broadcast(calendar.toDF("first_missing_day", "bars_to_request"))
+    return needs.join(first_missing, "bars_to_request").select(
+        *SERIES_KEY,
+        "first_missing_day",
+        "missing_days",
+        "bars_to_request",
+        (F.col("bars_to_request") <= reach).alias("within_reach"),
+    )
+
+
 def freshness(bars: DataFrame) -> DataFrame:
     """Each symbol's coverage by each provider, even one without bars, and its lag behind the newest bar."""
     priced_at = F.when(is_price("close"), F.col("timestamp"))
@@ -123,18 +145,24 @@ def price_jumps(bars: DataFrame, factor: float = 1.5) -> DataFrame:
     def far(a: str, b: str) -> Column:
         return (F.col(a) >= factor * F.col(b)) | (F.col(b) >= factor * F.col(a))
 
-    close = F.col("close")
-    neighbours = (
-        close_series(bars)
-        .with_neighbours(previous={"prev_close": close}, following={"next_close": close})
-        .with_neighbours(previous={"older_close": F.col("prev_close")})
-    )
+    neighbours = {"older_close": -2, "prev_close": -1, "next_close": 1}
+    jumps = close_series(bars).where_neighbours("close", neighbours, far("close", "prev_close"))
     kind = (
         F.when(~far("older_close", "close"), "rebound")
         .when(F.col("next_close").isNull(), "unconfirmed")
         .when(~far("next_close", "prev_close"), "spike")
         .otherwise("shift")
     )
-    ratio = (close / F.col("prev_close")).alias("ratio")
-    jumps = neighbours.rows.where(far("close", "prev_close"))
+    ratio = (F.col("close") / F.col("prev_close")).alias("ratio")
     return jumps.select(*SERIES_KEY, "timestamp", "close", "prev_close", ratio, kind.alias("kind"))
+
+
+def _covered_days(bars: DataFrame) -> DataFrame:
+    dated = bars.where(F.col("timestamp").isNotNull())
+    return dated.select(*SERIES_KEY, utc_day("timestamp").alias("day")).distinct()
+
+
+def _trading_days(bars: DataFrame) -> DataFrame:
+    """At most one row per calendar day, whatever the number of symbols, so it is safe to broadcast."""
+    primary = bars.where((F.col("source") == PRIMARY.source) & F.col("timestamp").isNotNull())
+    return primary.select(utc_day("timestamp").alias("trading_day")).distinct()

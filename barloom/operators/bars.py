@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.times import utc_day
 from barloom.operators.flatten import PLACE_IN_DOCUMENT, flatten
 from barloom.operators.versions import latest_per_key
-from barloom.schemas import BAR_COLUMNS, BAR_KEY, VALUES
+from barloom.schemas import BAR_COLUMNS, BAR_KEY, FILE_KEY, VALUES
 
 DELIVERY_ORDER = ("ingestion_time", "row_id")
 
@@ -21,6 +21,16 @@ def with_year_month(bars: DataFrame) -> DataFrame:
     return bars.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
+def document_bars(documents: DataFrame) -> DataFrame:
+    """Flatten standing documents, and of the bars with the same time in one of them keep the one that stands last.
+
+    A series has one document a day, so for a single day this is all the deduplication there is. Standing documents
+    are already spread over tasks by their key, and the bars need no shuffle of their own.
+    """
+    versions = flatten(documents).select(*FILE_KEY, "timestamp", *VALUES, *PLACE_IN_DOCUMENT)
+    return latest_per_key(versions, [*FILE_KEY, "timestamp"], PLACE_IN_DOCUMENT).drop(*PLACE_IN_DOCUMENT)
+
+
 def newest_bars(documents: DataFrame, recency: Sequence[str] = ("fetch_date",)) -> DataFrame:
     """Flatten documents and keep one version of each bar, with the ``recency`` columns of its document.
 

@@ -8,13 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.logic import any_of
 from barloom.functions.paths import ERRORS, RAW, ZONE_FOLDERS, storage_key_parts
-from barloom.functions.prices import any_of
 from barloom.operators.versions import latest_per_key
 from barloom.providers import SOURCES
-from barloom.schemas import DOCUMENT_KEY
+from barloom.schemas import FILE_KEY
 
-FILE_KEY = ("zone", *DOCUMENT_KEY)
 WRITE_ORDER = ("written_at", "write_id")
 
 

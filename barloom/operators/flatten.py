@@ -1,11 +1,11 @@
 """Flattening the three providers' JSON documents into typed bars, in one pass and without a shuffle.
 
-Each shape is first brought into one form, the *block*: six parallel arrays of text for the time and the
-five values. From there all providers share the same steps::
+Each shape is first brought into one form, the *block*: six parallel arrays for the time and the five values. From
+there all providers share the same steps. Every step passes on the columns that it does not consume, so a bar keeps
+its lineage.
 
-    parse_documents -> quote_blocks -> zip_quotes -> type_quotes
-
-Every step passes on the columns that it does not consume, so a bar keeps its lineage.
+Nearly all documents have their provider's usual types and are read straight into them. The others, with a number
+sent as a string or a stray value in an array, are read again as text, where one bad value spoils no other.
 """
 
 from __future__ import annotations
@@ -15,11 +15,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.json import member, with_json
-from barloom.functions.numbers import parse_finite, parse_whole
+from barloom.functions.json import member, with_json, with_typed_json
+from barloom.functions.numbers import finite, parse_decimal, parse_whole
 from barloom.functions.times import parse_day, parse_epoch, utc_time
-from barloom.operators.responses import has_provider_shape
-from barloom.providers import ALPHA, ALPHA_SERIES, FINNHUB, YAHOO
+from barloom.providers import ALPHA, ALPHA_SERIES, FINNHUB, FINNHUB_OK, YAHOO
 from barloom.schemas import PRICES, VALUES
 
 QUOTE_FIELDS = ("time", *VALUES)
@@ -30,51 +29,53 @@ _ALPHA_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
 _FINNHUB_FIELDS = ("t", "o", "h", "l", "c", "v")
 
 
-def _struct_of(names: Iterable[str], kind: str) -> str:
-    return "struct<" + ", ".join(f"`{name}`: {kind}" for name in names) + ">"
+def _fields(names: Iterable[str], kinds: Iterable[str]) -> str:
+    return ", ".join(f"`{name}`: {kind}" for name, kind in zip(names, kinds, strict=True))
 
 
-# Leaves are read as text, because providers send numbers as strings and the reverse.
-_BLOCK_SCHEMA = _struct_of(QUOTE_FIELDS, "array<string>")
-_ALPHA_SCHEMA = f"map<string, {_struct_of(_ALPHA_FIELDS, 'string')}>"
-_FINNHUB_SCHEMA = _struct_of(_FINNHUB_FIELDS, "array<string>")
-_YAHOO_SCHEMA = f"""array<struct<
-    timestamp: array<string>, indicators: struct<quote: array<{_struct_of(VALUES, "array<string>")}>>>>"""
+def _document_members(price: str, whole: str) -> str:
+    """The members that hold bars in any provider's document, given the types of the numbers in its arrays."""
+    times, values = f"array<{whole}>", [f"array<{price}>"] * len(PRICES) + [f"array<{whole}>"]
+    result = f"struct<timestamp: {times}, indicators: struct<quote: array<struct<{_fields(VALUES, values)}>>>>"
+    alpha = f"`{ALPHA_SERIES}`: map<string, struct<{_fields(_ALPHA_FIELDS, ['string'] * len(VALUES))}>>"
+    yahoo = f"chart: struct<result: array<{result}>>"
+    finnhub = f"s: string, {_fields(_FINNHUB_FIELDS, [times, *values])}"
+    return f"{alpha}, {yahoo}, {finnhub}"
 
 
-def flatten(documents: DataFrame) -> DataFrame:
-    """One typed row per bar in each document's ``payload``, read by the rules of its ``source``.
+_USUAL_MEMBERS = _document_members("double", "bigint")
+_TEXT_SCHEMA = f"struct<{_document_members('string', 'string')}>"
 
-    Malformed documents give no rows, and an unreadable value is null without spoiling its neighbours. Nothing
-    is deduplicated: ``result_pos`` and ``bar_pos`` tell which of two bars stood later in the document.
-    """
-    return type_quotes(zip_quotes(quote_blocks(parse_documents(documents))))
 
+def flatten(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One typed row per bar in each document's ``payload``, read by the rules of its ``source``.
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add ``document``, the parsed payload; it is null when the payload is not JSON."""
-    return with_json(documents, "payload", "document")
+    An unreadable value is null, and ``time`` keeps the provider's own text for the ``timestamp``. Nothing is
+    deduplicated: ``result_pos`` and ``bar_pos`` tell which of two bars stood later in the document. A document
+    without bars gives no rows, or with ``keep_empty`` a row of nulls, where ``is_json`` tells whether it parsed.
+    """
+    usual, odd = F.col("_usual"), F.col("_odd")
+    parsed = _parse(documents).withColumn("is_json", usual.isNotNull() | F.col("_variant").isNotNull())
+    series = F.when(usual.isNotNull(), usual[ALPHA_SERIES]).otherwise(_undated_last(odd[ALPHA_SERIES]))
+    blocks = F.coalesce(_array_blocks(usual), F.transform(_text_blocks(series, odd), _read_numbers))
+    consumed = ["payload", "_usual", "_variant", "_odd"]
+    quotes = zip_quotes(_unnest(parsed, blocks, "result_pos", consumed, keep_empty), keep_empty)
 
+    time = F.col("time")
+    timestamp = F.when(F.col("source") == ALPHA.source, utc_time(parse_day(time))).otherwise(parse_epoch(time))
+    return quotes.withColumns({"timestamp": timestamp, **{name: finite(F.col(name)) for name in PRICES}})
 
-def quote_blocks(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per block, numbered by ``result_pos``. Only Yahoo documents can have several.
 
-    With ``keep_empty`` a document without blocks gives one row of nulls.
-    """
-    source = F.col("source")
-    series = F.map_filter(member("document", ALPHA_SERIES, schema=_ALPHA_SCHEMA), lambda _, bar: bar.isNotNull())
-    results = member("document", "chart", "result", schema=_YAHOO_SCHEMA)
-    candles = member("document", schema=_FINNHUB_SCHEMA).cast(_BLOCK_SCHEMA)
-    blocks = (
-        F.when(source == ALPHA.source, F.transform(F.transform(F.array(series), _undated_last), _alpha_block))
-        .when(source == YAHOO.source, F.transform(results, _yahoo_block))
-        .when((source == FINNHUB.source) & has_provider_shape(source, "document"), F.array(candles))
-    )
-    return _unnest(parsed, blocks, "result_pos", ["payload", "document"], keep_empty)
+def blocks_as_sent(documents: DataFrame) -> DataFrame:
+    """One row per block, numbered by ``result_pos``, with its values still text. Only Yahoo sends several."""
+    document = F.col("_odd")
+    parsed = with_json(documents, "payload", "_odd").withColumn("_odd", member(document, schema=_TEXT_SCHEMA))
+    blocks = _text_blocks(_undated_last(document[ALPHA_SERIES]), document)
+    return _unnest(parsed, blocks, "result_pos", ["payload", "_odd"], keep_empty=False)
 
 
 def zip_quotes(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row of text values per array position, numbered by ``bar_pos``.
+    """One row per array position of each block, numbered by ``bar_pos``.
 
     Short arrays are padded with nulls. A block that lacks one of its arrays gives no rows, or with
     ``keep_empty`` one row of nulls.
@@ -82,12 +83,15 @@ def zip_quotes(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
     return _unnest(blocks, F.arrays_zip(*QUOTE_FIELDS), "bar_pos", QUOTE_FIELDS, keep_empty)
 
 
-def type_quotes(quotes: DataFrame) -> DataFrame:
-    """Convert the five values to numbers and add ``timestamp``. ``time`` keeps the provider's own text."""
-    time = F.col("time")
-    timestamp = F.when(F.col("source") == ALPHA.source, utc_time(parse_day(time))).otherwise(parse_epoch(time))
-    prices = {name: parse_finite(F.col(name)) for name in PRICES}
-    return quotes.withColumns({"timestamp": timestamp, **prices, "volume": parse_whole(F.col("volume"))})
+def _parse(documents: DataFrame) -> DataFrame:
+    """Add each payload as ``_usual`` if it has the usual types, and else as ``_variant`` and, as text, ``_odd``."""
+    dates = F.map_keys(F.col("_usual")[ALPHA_SERIES])
+    # Only the tolerant reader settles which of two bars with the same date counts.
+    no_repeats = F.array_distinct(dates).eqNullSafe(dates)
+    typed = with_typed_json(documents, "payload", "_usual", _USUAL_MEMBERS)
+    typed = typed.withColumn("_usual", F.when(no_repeats, F.col("_usual")))
+    both = with_json(typed, F.when(F.col("_usual").isNull(), F.col("payload")), "_variant")
+    return both.withColumn("_odd", member("_variant", schema=_TEXT_SCHEMA))
 
 
 def _unnest(rows: DataFrame, items: Column, index: str, consumed: Iterable[str], keep_empty: bool) -> DataFrame:
@@ -96,27 +100,47 @@ def _unnest(rows: DataFrame, items: Column, index: str, consumed: Iterable[str],
     return rows.select(*kept, explode(items).alias(index, "_item")).select(*kept, index, "_item.*")
 
 
-def _block(arrays: Iterable[Column]) -> Column:
+def _block(times: Column, *values: Column) -> Column:
+    arrays = [times.cast("array<string>"), *values]
     return F.struct(*(array.alias(name) for name, array in zip(QUOTE_FIELDS, arrays, strict=True)))
 
 
-def _alpha_block(series: Column) -> Column:
-    return _block([F.map_keys(series), *(F.map_values(series).getField(name) for name in _ALPHA_FIELDS)])
+def _array_blocks(document: Column) -> Column:
+    """The blocks of the two providers that send parallel arrays; null for any other document."""
+
+    def chart_block(result: Column) -> Column:
+        first_quote = F.get(result["indicators"]["quote"], 0)
+        return _block(result["timestamp"], *(first_quote[name] for name in VALUES))
+
+    source = F.col("source")
+    charts = F.transform(document["chart"]["result"], chart_block)
+    candles = F.array(_block(*(document[name] for name in _FINNHUB_FIELDS)))
+    has_candles = (source == FINNHUB.source) & (document["s"] == FINNHUB_OK)
+    return F.when(source == YAHOO.source, charts).when(has_candles, candles)
+
+
+def _text_blocks(alpha_series: Column, document: Column) -> Column:
+    def series_block(series: Column) -> Column:
+        return _block(F.map_keys(series), *(F.map_values(series).getField(name) for name in _ALPHA_FIELDS))
+
+    # Passing the map through a lambda has it filtered once, and not once for each of the six arrays.
+    alpha = F.transform(F.array(F.map_filter(alpha_series, lambda _, bar: bar.isNotNull())), series_block)
+    return F.when(F.col("source") == ALPHA.source, alpha).otherwise(_array_blocks(document))
 
 
-def _yahoo_block(result: Column) -> Column:
-    first_quote = F.get(result["indicators"]["quote"], 0)
-    return _block([result["timestamp"], *(first_quote[name] for name in VALUES)])
+def _read_numbers(block: Column) -> Column:
+    prices = (F.transform(block[name], parse_decimal) for name in PRICES)
+    return _block(block["time"], *prices, F.transform(block["volume"], parse_whole))
 
 
 def _undated_last(series: Column) -> Column:
     """Move the members whose names are not dates to the end, in the order of the document.
 
     A variant sorts members by name. That matters only when several undated bars compete for the null
-    timestamp, so only such rare documents are read a second time to learn their order.
+    timestamp, so only such rare documents are read once more to learn their order.
     """
     undated = F.filter(F.map_keys(series), lambda name: parse_day(name).isNull())
-    as_written = F.map_keys(F.from_json("payload", _struct_of([ALPHA_SERIES], "map<string, string>"))[ALPHA_SERIES])
+    as_written = F.map_keys(F.from_json("payload", f"struct<`{ALPHA_SERIES}`: map<string, string>>")[ALPHA_SERIES])
     names = F.reverse(F.array_intersect(F.reverse(as_written), undated))
     reordered = F.map_concat(
         F.map_filter(series, lambda name, _: parse_day(name).isNotNull()),

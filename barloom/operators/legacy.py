@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import parse_finite, parse_whole
+from barloom.functions.prices import values_from_text
 from barloom.functions.times import parse_any_time
 from barloom.operators.versions import latest_per_key
-from barloom.schemas import BAR_KEY, PRICES
+from barloom.schemas import BAR_KEY
 
 
 def unplaceable_rows(legacy: DataFrame) -> DataFrame:
@@ -18,13 +18,8 @@ def unplaceable_rows(legacy: DataFrame) -> DataFrame:
 
 def typed_bars(legacy: DataFrame) -> DataFrame:
     """One typed row per bar. The latest load wins; within a load, which has no order, the greatest values."""
-    typed = legacy.where(_rejection().isNull()).withColumns(
-        {
-            "timestamp": parse_any_time(F.col("timestamp")),
-            **{name: parse_finite(F.col(name)) for name in PRICES},
-            "volume": parse_whole(F.col("volume")),
-        }
-    )
+    placeable = legacy.where(_rejection().isNull())
+    typed = placeable.withColumns({"timestamp": parse_any_time(F.col("timestamp")), **values_from_text()})
     return latest_per_key(typed, BAR_KEY, ["ingestion_time", "volume", "close", "open", "high", "low"])
 
 

@@ -7,8 +7,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.logic import any_of
 from barloom.functions.paths import percent_encode
-from barloom.functions.prices import any_of
 from barloom.providers import PROVIDERS, Provider
 
 # The watch list is configuration: it stands in for one run's symbol list, so it must fit one cell too.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.json import error_envelope, member, with_json
 from barloom.functions.times import add_seconds
 from barloom.operators.series import Series
-from barloom.providers import ALPHA, ALPHA_SERIES, FINNHUB, HTTP_OK, HTTP_THROTTLED, PROVIDERS, YAHOO
+from barloom.providers import ALPHA, ALPHA_SERIES, FINNHUB, FINNHUB_OK, HTTP_OK, HTTP_THROTTLED, PROVIDERS, YAHOO
 
 OK = "ok"
 ERROR = "error"
@@ -22,7 +22,7 @@ def has_provider_shape(source: Column, document: Column | str) -> Column:
     return (
         F.when(source == ALPHA.source, member(document, ALPHA_SERIES).isNotNull())
         .when(source == YAHOO.source, member(document, "chart", "result").isNotNull())
-        .when(source == FINNHUB.source, member(document, "s", schema="string").eqNullSafe("ok"))
+        .when(source == FINNHUB.source, member(document, "s", schema="string").eqNullSafe(FINNHUB_OK))
         .otherwise(False)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.prices import same_values
-from barloom.functions.times import instant
+from barloom.functions.times import instant, utc_day
 from barloom.operators.bars import DELIVERY_ORDER, latest_deliveries
 from barloom.operators.series import Series
 from barloom.operators.skew import join_null_safe
@@ -34,14 +34,8 @@ def revision_history(staged: DataFrame) -> DataFrame:
 
     Going back to earlier values starts a new version. ``deliveries`` counts the loads that brought it.
     """
-    dated = staged.where(F.col("timestamp").isNotNull())
-    loads = latest_per_key(dated, [*BAR_KEY, "ingestion_time"], ["row_id"])
     starts_version = F.col("before").isNull() | ~same_values("before.")
-    numbered = (
-        Series.of(loads, BAR_KEY, ["ingestion_time"])
-        .with_neighbours(previous={"before": F.struct(*VALUES)}, following={"next_load": F.col("ingestion_time")})
-        .with_running_sums(version=starts_version.cast("int"))
-    )
+    numbered = _loads_in_turn(staged).with_running_sums(version=starts_version.cast("int"))
     return numbered.rows.groupBy(*BAR_KEY, F.col("version").cast("int").alias("version")).agg(
         *(F.min_by(name, "ingestion_time").alias(name) for name in VALUES),
         F.min("ingestion_time").alias("valid_from"),
@@ -50,6 +44,21 @@ def revision_history(staged: DataFrame) -> DataFrame:
     ).select(*BAR_KEY, *VALUES, "version", "valid_from", "valid_to", "deliveries")
 
 
+def settling_times(staged: DataFrame) -> DataFrame:
+    """How often each provider still changes a bar that it delivers again, by the bar's age in days.
+
+    The age at which the rate levels off tells how far back a load has to reach, and when a bar can be trusted.
+    """
+    age = F.datediff(utc_day("ingestion_time"), utc_day("timestamp")).alias("age_days")
+    return (
+        _loads_in_turn(staged)
+        .rows.where(F.col("before").isNotNull())
+        .groupBy("source", age)
+        .agg(F.count("*").alias("redeliveries"), F.count_if(~same_values("before.")).alias("revisions"))
+        .withColumn("revision_rate", F.col("revisions") / F.col("redeliveries"))
+    )
+
+
 def known_at(stored: DataFrame, staged: DataFrame, moment: datetime) -> DataFrame:
     """The bars as they were known at ``moment``, free of later revisions; ``origin`` names the table."""
     # A stored bar has no row_id, so it loses a tie in time to any staged row.
@@ -57,3 +66,11 @@ def known_at(stored: DataFrame, staged: DataFrame, moment: datetime) -> DataFram
     known = latest_per_key(versions.where(F.col("ingestion_time") <= instant(moment)), BAR_KEY, DELIVERY_ORDER)
     origin = F.when(F.col("row_id").isNull(), "stored").otherwise("staged")
     return known.select(*BAR_COLUMNS, origin.alias("origin"))
+
+
+def _loads_in_turn(staged: DataFrame) -> Series:
+    """Each dated bar once per load, with the values that it had ``before`` and the time of its ``next_load``."""
+    dated = staged.where(F.col("timestamp").isNotNull())
+    loads = latest_per_key(dated, [*BAR_KEY, "ingestion_time"], ["row_id"])
+    in_turn = Series.of(loads, BAR_KEY, ["ingestion_time"], measured_on=dated)
+    return in_turn.with_neighbours({"before": F.struct(*VALUES)}, {"next_load": F.col("ingestion_time")})

@@ -11,16 +11,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.prices import all_of
+from barloom.functions.logic import all_of, is_among
 
 GROUP_ROWS_SETTING = "spark.barloom.groupRows"
 BROADCAST_ROWS_SETTING = "spark.barloom.broadcastRows"
 
 PARTS = "_parts"
 
+# The most values of one column that are spelled out in a filter.
+MAX_LISTED_VALUES = 5_000
+
 # A key outside the largest 10,000 holds under a ten-thousandth of the rows, and is no straggler unsplit.
 _MAX_HOT_KEYS = 10_000
 _MAX_PARTS = 16_384
+# Sizes are estimated from this many sampled rows per part, which puts them within about an eighth.
+_SAMPLES_PER_PART = 64
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -35,21 +40,26 @@ def fetch_if_small(rows: DataFrame) -> pa.Table | None:
     return head if head.num_rows <= bound else None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], part_rows: int | None = None) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], part_rows: int | None = None, **measures: Column
+) -> DataFrame | None:
     """The largest keys, with the number of parts to split each into; None if no key needs splitting.
 
-    The result has a fixed greatest size, so it is safe to broadcast, and it is computed only once, so every
-    branch of a plan splits the same way.
+    Sizes, and any further aggregates in ``measures``, are estimated from a thin sample, so finding them costs
+    one narrow scan and next to no shuffle. The result has a fixed greatest size, so it is safe to broadcast,
+    and it is computed only once, so every branch of a plan and every retried task splits the same way.
     """
     spark = rows.sparkSession
     part_rows = min(part_rows or group_rows(spark), group_rows(spark))
+    samples = min(_SAMPLES_PER_PART, part_rows)
     largest = (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > part_rows)
-        .orderBy(F.desc("count"))
+        rows.sample(samples / part_rows, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / samples).alias(PARTS), *(value.alias(name) for name, value in measures.items()))
+        .where(F.col(PARTS) > 1)
+        .orderBy(F.desc(PARTS))
         .limit(_MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / part_rows), F.lit(_MAX_PARTS)).alias(PARTS))
+        .withColumn(PARTS, F.least(PARTS, F.lit(_MAX_PARTS)))
     )
     found = largest.toArrow()
     return spark.createDataFrame(found, largest.schema) if found.num_rows else None
@@ -94,11 +104,39 @@ def join_salted(
     return join_null_safe(dealt, copied, [*keys, "_salt"], how, condition).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """Like :func:`join_salted`, but leave ``rows`` unshuffled if ``lookup`` proves small enough to broadcast.
+
+    ``lookup`` must have narrow rows. A large one is evaluated twice, so checkpoint it if it is costly.
+    """
+    few = fetch_if_small(lookup)
+    if few is None:
+        return join_salted(rows, lookup, keys, how, condition)
+    return join_null_safe(rows, _broadcast(few, lookup), keys, how, condition)
+
+
 def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose keys occur in ``wanted``: by broadcast if the keys are few, else by a salted join."""
-    keys = wanted.distinct()
+    """The rows whose keys occur in ``wanted``: by a filter or broadcast if the keys are few, else by a salted join."""
+    return _match(rows, wanted, "left_semi")
+
+
+def drop_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that :func:`keep_matching` would leave out."""
+    return _match(rows, unwanted, "left_anti")
+
+
+def _match(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    keys = other.distinct()
     few = fetch_if_small(keys)
     if few is None:
-        return join_salted(rows, keys, keys.columns, "left_semi")
-    local = rows.sparkSession.createDataFrame(few, keys.schema)
-    return join_null_safe(rows, F.broadcast(local), keys.columns, "left_semi")
+        return join_salted(rows, keys, keys.columns, how)
+    if how == "left_semi" and few.num_columns == 1 and few.num_rows <= MAX_LISTED_VALUES:
+        # Unlike a join, a filter reaches the scan, and lets it skip folders and row groups.
+        return rows.where(is_among(F.col(keys.columns[0]), few[0].to_pylist()))
+    return join_null_safe(rows, _broadcast(few, keys), keys.columns, how)
+
+
+def _broadcast(fetched: pa.Table, origin: DataFrame) -> DataFrame:
+    return F.broadcast(origin.sparkSession.createDataFrame(fetched, origin.schema))

@@ -11,7 +11,7 @@ from barloom.functions.times import utc_day
 from barloom.operators.responses import ERROR, OK, SKIPPED, judge_responses
 from barloom.operators.versions import latest_per_key
 from barloom.providers import PROVIDERS
-from barloom.schemas import DOCUMENT_KEY, REQUEST_KEY
+from barloom.schemas import FILE_KEY, REQUEST_KEY
 
 
 def request_statuses(requests: DataFrame, responses: DataFrame, keep_bodies: bool = False) -> DataFrame:
@@ -66,7 +66,7 @@ def route(outcomes: DataFrame) -> DataFrame:
 def standing_records(records: DataFrame) -> DataFrame:
     """The record that stands under each storage key after reruns. Zones never displace each other."""
     order = ["fetched_at", "run_id", "position", "response_id"]
-    return latest_per_key(records, ["zone", *DOCUMENT_KEY], order)
+    return latest_per_key(records, FILE_KEY, order)
 
 
 def open_requests(statuses: DataFrame) -> DataFrame:

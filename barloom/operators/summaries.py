@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.logic import all_of, any_of
 from barloom.functions.paths import summary_key
-from barloom.functions.prices import all_of, any_of
 from barloom.functions.times import utc_day
 from barloom.operators.responses import ERROR, OK
 from barloom.providers import PROVIDERS

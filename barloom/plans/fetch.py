@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import utc_day
-from barloom.operators.requests import selected_requests, with_targets
+from barloom.operators.requests import selected_requests
 from barloom.operators.responses import OK, judge_responses
+from barloom.operators.skew import keep_matching
 from barloom.schemas import REQUEST_KEY, RESPONSES
+from barloom.session import durable
 from barloom.sources.file_table import FileTable
-from barloom.sources.provider_api import FetchPolicy, HttpClient, call_providers
+from barloom.sources.provider_api import ProviderAccess, call_providers
+
+# Ten minutes of calls, at one a second to each of three providers.
+REQUESTS_PER_STEP = 1_800
 
 
 def response_log(spark: SparkSession, root: str) -> FileTable:
@@ -24,16 +29,22 @@ def fetch(
     runs: DataFrame,
     watch_list: DataFrame,
     log: FileTable,
-    credentials: Mapping[str, str],
-    policies: Mapping[str, FetchPolicy] | None = None,
-    client: HttpClient | None = None,
+    access: ProviderAccess,
+    requests_per_step: int = REQUESTS_PER_STEP,
 ) -> int:
     """Make the runs' selected requests, log every attempt, and return the number of attempts.
 
-    Requests that already have a good answer in the log are left out, so running again spends the providers'
-    allowance only on what failed or was never reached.
+    Answers are logged after each step of about ``requests_per_step``, and requests that already have a good answer
+    in the log are left out. So running again spends the providers' allowance only on what failed or was never
+    reached, and a stop loses one step at most.
     """
-    answered = judge_responses(log.read()).where(F.col("status") == OK).select(*REQUEST_KEY).distinct()
-    pending = selected_requests(runs, watch_list).join(answered, list(REQUEST_KEY), "left_anti")
-    attempts = call_providers(with_targets(pending), credentials, policies, client)
-    return log.append(attempts.withColumn("fetch_date", utc_day("fetched_at")))
+    logged = keep_matching(log.read(), runs.select("run_id"))
+    answered = judge_responses(logged).where(F.col("status") == OK).select(*REQUEST_KEY).distinct()
+    pending = durable(selected_requests(runs, watch_list).join(answered, list(REQUEST_KEY), "left_anti"))
+    steps = math.ceil(pending.count() / requests_per_step)
+    attempts = 0
+    for step in range(steps):
+        requests = pending.where(F.pmod(F.hash("run_id", "position"), F.lit(steps)) == step)
+        answers = call_providers(requests, access)
+        attempts += log.append(answers.withColumn("fetch_date", utc_day("fetched_at")))
+    return attempts

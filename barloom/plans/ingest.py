@@ -12,7 +12,7 @@ from barloom.functions.times import as_utc
 from barloom.operators.requests import plan_requests
 from barloom.operators.statuses import entry_statuses, open_requests, request_statuses, route
 from barloom.operators.summaries import COUNTS, run_totals, summary_pages
-from barloom.session import cached
+from barloom.session import cached, durable
 from barloom.sources.file_table import FileTable
 from barloom.sources.landing import Landing
 
@@ -32,14 +32,14 @@ def ingest(
     is stored for a run marked ``dry_run``, nor for any run when the argument is set. Running again adds no
     copies, and a failed write fails the job.
     """
-    if not dry_run:
-        real_runs = runs.where(~F.col("dry_run"))
-        requests = plan_requests(real_runs, watch_list, "save_checkpoint")
-        with cached(request_statuses(requests, responses, keep_bodies=True)) as statuses:
-            landing.store_records(route(statuses))
-            entries = entry_statuses(statuses.where("save_checkpoint"))
-            landing.store_summaries(summary_pages(real_runs.where("save_checkpoint"), entries))
-    return entry_statuses(request_statuses(plan_requests(runs, watch_list), responses))
+    if dry_run:
+        return entry_statuses(request_statuses(plan_requests(runs, watch_list), responses))
+    is_real = ~F.col("dry_run")
+    with cached(request_statuses(plan_requests(runs, watch_list, "dry_run"), responses, keep_bodies=True)) as statuses:
+        landing.store_records(route(statuses.where(is_real)))
+        entries = durable(entry_statuses(statuses))
+    landing.store_summaries(summary_pages(runs.where(is_real & F.col("save_checkpoint")), entries))
+    return entries
 
 
 def ingest_report(runs: DataFrame, entries: DataFrame, landing: Landing) -> DataFrame:

@@ -38,12 +38,12 @@ class MigrationReport:
 
 
 def merge_staged(staged: DataFrame, store: BarStore) -> int:
-    """Upsert the last version of each staged bar, keeping all history. Returns the rows rewritten."""
+    """Upsert the last version of each staged bar, keeping all history. Returns the number of bars."""
     return store.merge(latest_deliveries(staged))
 
 
 def overwrite_with_staged(staged: DataFrame, store: BarStore) -> int:
-    """Replace the partitions that the staged bars fall into. Returns the number of bars written."""
+    """Replace the symbol-months that the staged bars fall into. Returns the number of bars."""
     return store.replace(latest_deliveries(staged))
 
 
@@ -54,9 +54,7 @@ def migrate_legacy(legacy: DataFrame, store: BarStore, rejects_root: str) -> Mig
     """
     rejects = FileTable(legacy.sparkSession, rejects_root, f"{LEGACY_BARS}, reason STRING", ["reason"])
     rejected = rejects.replace_partitions(unplaceable_rows(legacy))
-    bars = typed_bars(legacy)
-    store.merge(bars)
-    read, written = legacy.count(), bars.count()
+    read, written = legacy.count(), store.merge(typed_bars(legacy))
     report = MigrationReport(read, rejected, read - rejected - written, written)
     log.info("Migrated the legacy store: %s", report)
     return report

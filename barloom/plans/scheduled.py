@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import instant
+from barloom.operators.skew import keep_matching
 from barloom.plans.ingest import ingest
-from barloom.plans.transform import SCHEDULED_HOUR, load_documents
+from barloom.plans.transform import SCHEDULED_HOUR, load_day
 from barloom.providers import PROVIDERS
 from barloom.session import durable
 from barloom.sources.bar_store import BarStore
@@ -96,15 +97,17 @@ def run_day(
     came after midnight wait there for the next day.
     """
     due = runs_of_day(runs, day).where(~F.col("dry_run"))
-    checked = retries.run("check", lambda: durable(check_credentials(due, responses)))
+    # The log holds every day's bodies. Only those of the due runs are read, parsed and shuffled.
+    answers = retries.run("check", lambda: keep_matching(responses, due.select("run_id")))
+    checked = retries.run("check", lambda: durable(check_credentials(due, answers)))
     is_refused = F.col("missing_credentials").isNotNull()
     accepted_runs, refused_runs = checked.agg(F.count_if(~is_refused), F.count_if(is_refused)).first()
     if refused_runs:
         log.warning("Refused %d runs of %s that lacked a credential", refused_runs, day)
 
-    retries.run("ingest", lambda: ingest(checked.where(~is_refused), watch_list, responses, landing))
+    retries.run("ingest", lambda: ingest(checked.where(~is_refused), watch_list, answers, landing))
     run_time = datetime(day.year, day.month, day.day, SCHEDULED_HOUR)
-    bars = retries.run("transform", lambda: load_documents(landing.documents(day), store, run_time, merge))
+    bars = retries.run("transform", lambda: load_day(landing.documents(day), store, run_time, merge))
 
     log.info("Finished %s: %d runs ingested, %d refused, %d bars loaded", day, accepted_runs, refused_runs, bars)
     refused = checked.where(is_refused).select("run_id", "missing_credentials")

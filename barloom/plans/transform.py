@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import HOUR, instant, utc_time
-from barloom.operators.bars import newest_bars, stamped, with_year_month
+from barloom.operators.bars import document_bars, newest_bars, stamped, with_year_month
 from barloom.operators.documents import documents, locate_writes
 from barloom.operators.skew import keep_matching
+from barloom.schemas import BAR_PARTITION
 from barloom.session import cached
 from barloom.sources.bar_store import BarStore
 from barloom.sources.files import Location
@@ -21,26 +22,18 @@ log = logging.getLogger(__name__)
 SCHEDULED_HOUR = 18
 
 
-def load_documents(raw_documents: DataFrame, store: BarStore, run_time: datetime, merge: bool = False) -> int:
-    """Flatten documents, keep the newest version of each bar, and write them. Returns the number of bars.
+def load_day(day_documents: DataFrame, store: BarStore, run_time: datetime, merge: bool = False) -> int:
+    """Flatten the standing documents of one fetch day, and write their bars. Returns the number of bars.
 
-    By default the batch replaces the partitions that it falls into, which erases stored bars that it does not
-    bring again. With ``merge`` it is upserted instead. Either way a second run changes nothing.
+    By default the batch replaces the symbol-months that it falls into, which erases stored bars that it does
+    not bring again. With ``merge`` it is upserted instead. Either way a second run changes nothing.
     """
-    bars = stamped(newest_bars(raw_documents), instant(run_time))
-    if merge:
-        with cached(bars):
-            store.merge(bars)
-            count = bars.count()
-    else:
-        count = store.replace(bars)
-    log.info("Loaded %d bars into %s", count, store.table.location.path)
-    return count
+    return _load(document_bars(day_documents), store, run_time, merge)
 
 
 def transform_day(writes: DataFrame, store: BarStore, day: date, run_time: datetime, merge: bool = False) -> int:
     """Load the documents of one fetch day from the write log or a folder tree. Returns the number of bars."""
-    return backfill(writes, store, run_time, day, day, merge)
+    return load_day(documents(writes, first_day=day, last_day=day), store, run_time, merge)
 
 
 def backfill(
@@ -52,7 +45,7 @@ def backfill(
     merge: bool = False,
 ) -> int:
     """Load all fetch days, or an inclusive range, as one batch. Bars that later days no longer mention stay."""
-    return load_documents(documents(writes, first_day=first_day, last_day=last_day), store, run_time, merge)
+    return _load(newest_bars(documents(writes, first_day=first_day, last_day=last_day)), store, run_time, merge)
 
 
 def pending_days(writes: DataFrame, store: BarStore) -> list[date]:
@@ -69,8 +62,8 @@ def pending_days(writes: DataFrame, store: BarStore) -> list[date]:
 def catch_up(writes: DataFrame, store: BarStore, until: date | None = None, days_per_step: int = 31) -> list[date]:
     """Bring the store to where the daily transforms up to ``until`` would have left it. Returns the days done.
 
-    Run day by day, most partitions would be overwritten again and again. So the days of a step are applied in
-    one write, giving each partition the bars of the last day that touches it. Days are recorded as finished
+    Run day by day, most symbol-months would be overwritten again and again. So the days of a step are applied
+    in one write, giving each the bars of the last day that touches it. Days are recorded as finished
     only after their write, and a stopped job resumes with the first day that is not.
     """
     ledger = _ledger(store)
@@ -89,10 +82,16 @@ def catch_up(writes: DataFrame, store: BarStore, until: date | None = None, days
     return days
 
 
+def _load(bars: DataFrame, store: BarStore, run_time: datetime, merge: bool) -> int:
+    write = store.merge if merge else store.replace
+    count = write(stamped(bars, instant(run_time)))
+    log.info("Loaded %d bars into %s", count, store.table.location.path)
+    return count
+
+
 def _apply_days(raw_documents: DataFrame, store: BarStore) -> None:
-    partition = store.table.partition_by
-    with cached(with_year_month(newest_bars(raw_documents))) as bars:
-        last_days = bars.groupBy(*partition).agg(F.max("fetch_date").alias("fetch_date"))
+    with cached(with_year_month(document_bars(raw_documents))) as bars:
+        last_days = bars.groupBy(*BAR_PARTITION).agg(F.max("fetch_date").alias("fetch_date"))
         store.replace(stamped(keep_matching(bars, last_days), utc_time("fetch_date", SCHEDULED_HOUR * HOUR)))
 
 

@@ -54,9 +54,12 @@ FINNHUB = Provider(
 PROVIDERS = (ALPHA, YAHOO, FINNHUB)
 PRIMARY = PROVIDERS[0]
 SOURCES = tuple(provider.source for provider in PROVIDERS)
+CREDENTIALS = tuple(provider.credential for provider in PROVIDERS if provider.credential)
 
 # The member of an Alpha Vantage document that holds the bars.
 ALPHA_SERIES = "Time Series (Daily)"
+# The value of the member "s" in a Finnhub document that holds bars.
+FINNHUB_OK = "ok"
 
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404

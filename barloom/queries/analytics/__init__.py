@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.analytics import agreement, aliases, correlation, intraday, resample, returns, smoothing
+from barloom.analytics import agreement, aliases, correlation, intraday, resample, returns, smoothing, splits
 from barloom.plans.maintenance import publish_daily_bars
 from barloom.session import fresh_folder
 from barloom.sources.inputs import Inputs
@@ -89,3 +89,14 @@ def correlated_symbol_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of symbols that are one instrument under several names."""
     return aliases.alias_groups(Inputs(spark, data_dir).stored_bars)
+
+
+def detect_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share splits that show in the prices of at least two providers."""
+    return splits.find_splits(Inputs(spark, data_dir).stored_bars)
+
+
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored bar with its prices and volume adjusted for the splits detected after it."""
+    bars = Inputs(spark, data_dir).stored_bars
+    return splits.adjust_for_splits(bars, splits.find_splits(bars))

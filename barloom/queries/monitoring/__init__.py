@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.monitoring import estimates, health, raw_zone, runs, store
-from barloom.monitoring.dead_letters import recoveries, triage
+from barloom.monitoring.dead_letters import recoveries, salvaged_bars, triage
 from barloom.operators.bars import newest_bars
 from barloom.operators.documents import dead_letters, documents
 from barloom.operators.requests import selected_requests
@@ -54,6 +54,11 @@ def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return recoveries(Inputs(spark, data_dir).raw_writes)
 
 
+def salvage_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that can be won back from dead letters, for days without a good document."""
+    return salvaged_bars(Inputs(spark, data_dir).raw_writes)
+
+
 def document_yield_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw document's count of bars and of damaged bars, with a verdict."""
     return raw_zone.document_yields(documents(Inputs(spark, data_dir).raw_writes))
@@ -86,6 +91,11 @@ def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.trading_day_gaps(Inputs(spark, data_dir).stored_bars)
 
 
+def gap_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bars to ask for again, for each series that has gaps or has fallen behind."""
+    return store.repair_plan(Inputs(spark, data_dir).stored_bars)
+
+
 def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's coverage by each provider, and how far it lags behind the store."""
     return store.freshness(Inputs(spark, data_dir).stored_bars)

@@ -7,15 +7,16 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.json import json_type
+from barloom.functions.json import json_type, with_json
 from barloom.functions.paths import ERRORS, RAW
+from barloom.functions.prices import values_from_text
 from barloom.functions.times import instant
 from barloom.operators.bars import newest_bars, stamped, with_year_month
-from barloom.operators.documents import FILE_KEY, current_files, documents, locate_writes
-from barloom.operators.flatten import QUOTE_FIELDS, flatten, parse_documents, quote_blocks, type_quotes, zip_quotes
+from barloom.operators.documents import current_files, documents, locate_writes
+from barloom.operators.flatten import QUOTE_FIELDS, blocks_as_sent, flatten, zip_quotes
 from barloom.providers import ALPHA, FINNHUB, PROVIDERS, SOURCES, YAHOO, Provider
 from barloom.queries.transform import BACKFILL_TIME, FETCH_DAY
-from barloom.schemas import BAR_KEY, DOCUMENT_KEY, VALUES
+from barloom.schemas import BAR_KEY, DOCUMENT_KEY, FILE_KEY, VALUES
 from barloom.sources.inputs import Inputs
 
 _DOCUMENT = ("symbol", "fetch_date")
@@ -40,7 +41,7 @@ def scan_raw_day(spark: SparkSession, data_dir: str, day: date = FETCH_DAY) -> D
 
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of JSON value that each document parses as; null when it is not JSON."""
-    parsed = parse_documents(_documents(spark, data_dir, *PROVIDERS))
+    parsed = with_json(_documents(spark, data_dir, *PROVIDERS), "payload", "document")
     return parsed.select(*DOCUMENT_KEY, json_type(F.col("document")).alias("json_type"))
 
 
@@ -68,7 +69,8 @@ def alpha_explode_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alpha_project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alpha Vantage's numbered fields as the five typed values, with how many of them were ``unreadable``."""
-    return _typed(_blocks(spark, data_dir, ALPHA)).select(*_DOCUMENT, F.col("time").alias("date_key"), *VALUES, "unreadable")
+    bars = _typed(_blocks(spark, data_dir, ALPHA))
+    return bars.select(*_DOCUMENT, F.col("time").alias("date_key"), *VALUES, "unreadable")
 
 
 def yahoo_explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +151,11 @@ def _documents(spark: SparkSession, data_dir: str, *providers: Provider) -> Data
 
 
 def _blocks(spark: SparkSession, data_dir: str, provider: Provider) -> DataFrame:
-    return quote_blocks(parse_documents(_documents(spark, data_dir, provider)))
+    return blocks_as_sent(_documents(spark, data_dir, provider))
 
 
 def _typed(blocks: DataFrame) -> DataFrame:
-    typed = type_quotes(zip_quotes(blocks).withColumn("sent", _value_count()))
+    typed = zip_quotes(blocks).withColumn("sent", _value_count()).withColumns(values_from_text())
     return typed.withColumn("unreadable", F.col("sent") - _value_count())
 
 

@@ -8,26 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import deduplicate, latest_deliveries, preview
-from barloom.operators.revisions import change_feed, known_at, revision_history
+from barloom.operators.revisions import change_feed, known_at, revision_history, settling_times
 from barloom.plans.maintenance import merge_staged, migrate_legacy, overwrite_with_staged, screen_staged
+from barloom.queries.stores import bucketed_store, per_symbol_store
 from barloom.schemas import BAR_KEY, BAR_PARTITION, VALUES
 from barloom.session import fresh_folder
-from barloom.sources.bar_store import BarStore
 from barloom.sources.inputs import Inputs
 
 
-def empty_store(spark: SparkSession) -> BarStore:
-    """A bar store in a fresh folder."""
-    return BarStore(spark, fresh_folder(spark, "bars"))
-
-
-def written_store(inputs: Inputs) -> BarStore:
-    """A partitioned copy of the stored bars, for jobs to change without touching the input."""
-    store = empty_store(inputs.spark)
-    store.replace(inputs.stored_bars)
-    return store
-
-
 def dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One version of each staged bar, with its partition columns and its number of versions."""
     return deduplicate(Inputs(spark, data_dir).staged_bars)
@@ -40,7 +28,7 @@ def preview_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_bars_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store in its symbol, year and month layout, and list what each partition holds."""
-    partitions = written_store(Inputs(spark, data_dir)).read().groupBy(*BAR_PARTITION)
+    partitions = per_symbol_store(spark, Inputs(spark, data_dir).stored_bars).read().groupBy(*BAR_PARTITION)
     return partitions.agg(
         F.count("*").alias("bars"),
         F.count_distinct("source").cast("int").alias("sources"),
@@ -54,7 +42,7 @@ def sink_bars_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the store's symbol-months that the staged batch touches, and read the store back."""
     inputs = Inputs(spark, data_dir)
-    store = written_store(inputs)
+    store = per_symbol_store(spark, inputs.stored_bars)
     overwrite_with_staged(inputs.staged_bars, store)
     return store.read()
 
@@ -62,14 +50,14 @@ def sink_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staged bars into the store, and read it back."""
     inputs = Inputs(spark, data_dir)
-    store = written_store(inputs)
+    store = bucketed_store(spark, inputs.stored_bars)
     merge_staged(inputs.staged_bars, store)
     return store.read()
 
 
 def migrate_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the text-valued legacy store into a typed one, and read that back."""
-    store = empty_store(spark)
+    store = bucketed_store(spark)
     migrate_legacy(Inputs(spark, data_dir).legacy_bars, store, fresh_folder(spark, "rejects"))
     return store.read()
 
@@ -82,7 +70,7 @@ def read_watchlist_range(
 ) -> DataFrame:
     """The watch list's bars in a time range, read from the partitioned store."""
     inputs = Inputs(spark, data_dir)
-    return written_store(inputs).read_range(inputs.watch_list, start, end)
+    return bucketed_store(spark, inputs.stored_bars).read_range(inputs.watch_list, start, end)
 
 
 def bar_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +84,11 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_history(Inputs(spark, data_dir).staged_bars)
 
 
+def bar_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each provider still revises a bar, by the bar's age in days."""
+    return settling_times(Inputs(spark, data_dir).staged_bars)
+
+
 def bars_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 1, 26)) -> DataFrame:
     """The bars as they were known at a past moment."""
     inputs = Inputs(spark, data_dir)

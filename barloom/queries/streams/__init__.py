@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.session import fresh_folder
+from barloom.sources.bar_store import buckets_for
 from barloom.sources.inputs import Inputs
 from barloom.streaming.bars import HourlyCandles, LatestBars, ProviderMatch, RawToBars
 from barloom.streaming.responses import ErrorRates, RouteResponses, RunProgress, ThrottleBursts
@@ -12,7 +13,7 @@ from barloom.streaming.responses import ErrorRates, RouteResponses, RunProgress,
 
 def stream_raw_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar store after upserting every raw document as it was written."""
-    job = RawToBars(spark, fresh_folder(spark, "raw-to-bars"))
+    job = RawToBars(spark, fresh_folder(spark, "raw-to-bars"), buckets_for(spark))
     return job.drain(Inputs(spark, data_dir).stream("raw_files"))
 
 

@@ -12,7 +12,7 @@ from barloom.operators.flatten import flatten
 from barloom.plans.maintenance import compact_raw_files
 from barloom.plans.transform import backfill, catch_up, transform_day
 from barloom.providers import ALPHA, FINNHUB, YAHOO, Provider
-from barloom.queries.store import empty_store, written_store
+from barloom.queries.stores import bucketed_store, per_symbol_store
 from barloom.schemas import DOCUMENT_KEY, VALUES
 from barloom.session import fresh_folder
 from barloom.sources.inputs import Inputs
@@ -48,14 +48,14 @@ def daily_bars_job(
     spark: SparkSession, data_dir: str, day: date = FETCH_DAY, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Load one fetch day's documents into an empty bar store, and read the store back."""
-    store = empty_store(spark)
+    store = per_symbol_store(spark)
     transform_day(Inputs(spark, data_dir).raw_writes, store, day, run_time)
     return store.read()
 
 
 def backfill_bars_job(spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME) -> DataFrame:
     """Rebuild the bar store from the documents of every fetch day, and read it back."""
-    store = empty_store(spark)
+    store = bucketed_store(spark)
     backfill(Inputs(spark, data_dir).raw_writes, store, run_time)
     return store.read()
 
@@ -63,7 +63,7 @@ def backfill_bars_job(spark: SparkSession, data_dir: str, run_time: datetime = B
 def catch_up_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every missed daily transform to the existing store, and read it back."""
     inputs = Inputs(spark, data_dir)
-    store = written_store(inputs)
+    store = bucketed_store(spark, inputs.stored_bars)
     catch_up(inputs.raw_writes, store)
     return store.read()
 

@@ -14,6 +14,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark remove the checkpoints that this session made, once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,4 @@
-"""The bar store: Parquet partitioned by symbol, year and month, with one row per bar and provider."""
+"""The bar store: partitioned Parquet with one row per bar and provider."""
 
 from __future__ import annotations
 
@@ -10,56 +10,76 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import as_utc, instant
 from barloom.operators.bars import with_year_month
-from barloom.operators.skew import fetch_if_small, keep_matching
+from barloom.operators.skew import keep_matching
 from barloom.schemas import BAR_KEY, BAR_PARTITION, PARTITIONED_BARS
-from barloom.sources.file_table import MAX_PRUNING_VALUES, FileTable
+from barloom.sources.file_table import FileTable
+from barloom.sources.files import Location
 
 
 class BarStore:
-    """Reads and writes the store under ``root``.
+    """Reads and writes the store under ``root``, in one of two layouts that give the same results.
 
-    With very many symbols and only daily bars, a folder per symbol makes tiny files. Pass
-    ``partition_by=("year", "month")`` then and load with :meth:`merge`: files are sorted by symbol, so reads
-    still skip most of the data.
+    By default its folders are ``symbol/year/month``, so that any tool can pick out a symbol. With many symbols
+    that makes a great many tiny files, and opening them becomes the cost of every job. Given a number of
+    ``buckets``, the folders are ``year/month/bucket`` instead: symbols are spread over the buckets by hash, and
+    sorted within the files, so reads still skip most of the data. A store remembers its number of buckets.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        partition_by: Sequence[str] = BAR_PARTITION,
-        schema: str = PARTITIONED_BARS,
+        self, spark: SparkSession, root: str, buckets: int | None = None, schema: str = PARTITIONED_BARS
     ) -> None:
-        in_file = [name for name in ("symbol", "source", "timestamp") if name not in partition_by]
-        self.table = FileTable(spark, root, schema, partition_by, in_file)
+        self._layout = Location(spark, str(root)) / "_buckets"
+        self.table = FileTable(spark, root, schema, BAR_PARTITION, ["source", "timestamp"])
+        recorded = next(map(int, self._layout.names()), None)
+        if buckets not in (None, recorded) and (recorded or not self.table.is_empty()):
+            raise ValueError(f"The store at {root} was not created with {buckets} buckets.")
+        self.buckets = recorded or buckets
+        if self.buckets:
+            folders, in_file = ["year", "month", "bucket"], ["symbol", "source", "timestamp"]
+            self.table = FileTable(spark, root, f"{schema}, bucket INT", folders, in_file)
 
     def read(self) -> DataFrame:
         """All bars. The schema is fixed, so a symbol such as ``0700`` does not come back as a number."""
-        return self.table.read()
+        return self.table.read().drop("bucket")
 
     def read_range(self, watch_list: DataFrame, start: datetime, end: datetime) -> DataFrame:
         """The bars of the listed symbols from ``start`` up to but excluding ``end``, from only their folders."""
-        symbols = watch_list.select("symbol").distinct()
-        listed = fetch_if_small(symbols)
-        if listed is not None and listed.num_rows <= MAX_PRUNING_VALUES:
-            bars = self.table.read({"symbol": listed["symbol"].to_pylist()})
-        else:
-            bars = keep_matching(self.read(), symbols)
         first, last = as_utc(start), as_utc(end) - timedelta(microseconds=1)
+        first_days = [F.lit(moment.date().replace(day=1)) for moment in (first, last)]
+        each_month = F.explode(F.sequence(*first_days, F.expr("INTERVAL 1 MONTH"))).alias("day")
+        wanted = self._with_bucket(watch_list.select("symbol", each_month))
+        nearby = self.table.read_near(wanted.withColumns({"year": F.year("day"), "month": F.month("day")}))
         month = F.col("year") * 12 + F.col("month")
-        return bars.where(
+        in_range = nearby.drop("bucket").where(
             month.between(first.year * 12 + first.month, last.year * 12 + last.month)
             & (F.col("timestamp") >= instant(start))
             & (F.col("timestamp") < instant(end))
         )
+        return keep_matching(in_range, watch_list.select("symbol"))
 
     def replace(self, bars: DataFrame) -> int:
-        """Overwrite the partitions that ``bars`` fall into, and return the number of bars written.
+        """Overwrite the symbol-months that ``bars`` fall into, and return the number of bars given.
 
-        Whatever else those partitions held is lost, other providers' bars included; :meth:`merge` keeps it.
+        Whatever else those symbol-months held is lost, other providers' bars included; :meth:`merge` keeps it.
         """
-        return self.table.replace_partitions(with_year_month(bars))
+        return self.table.replace_groups(self._prepare(bars), BAR_PARTITION)
 
     def merge(self, bars: DataFrame, recency: Sequence[str] = ("ingestion_time",)) -> int:
-        """Insert new bars and replace stored ones that are not more recent. Returns the rows rewritten."""
-        return self.table.upsert(with_year_month(bars), BAR_KEY, recency)
+        """Insert new bars and replace stored ones that are not more recent. Returns the number of bars given."""
+        return self.table.upsert(self._prepare(bars), BAR_KEY, recency)
+
+    def _prepare(self, bars: DataFrame) -> DataFrame:
+        """Record the layout before any file is written in it, and add its folder columns to ``bars``."""
+        if self.buckets:
+            (self._layout / str(self.buckets)).touch()
+        return self._with_bucket(with_year_month(bars))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.buckets:
+            return rows
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(self.buckets)).cast("int"))
+
+
+def buckets_for(spark: SparkSession) -> int:
+    """A number of buckets for a new store: one per core, so that a single month keeps the whole cluster busy."""
+    return spark.sparkContext.defaultParallelism

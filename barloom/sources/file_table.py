@@ -4,23 +4,23 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from barloom.operators.skew import fetch_if_small, join_null_safe, keep_matching
+from barloom.functions.logic import is_among
+from barloom.operators.skew import MAX_LISTED_VALUES, drop_matching, fetch_if_small, join_null_safe, keep_matching
 from barloom.operators.versions import latest_per_key
-from barloom.session import cached, settings
-from barloom.sources.files import Location
+from barloom.session import settings
+from barloom.sources.files import PLAIN_LOCAL_FILES, Location
 
-# The most values of one partition column that are spelled out in a pruning filter.
-MAX_PRUNING_VALUES = 5_000
-
-# Up to this many top-level folders are looked up by name; for more, listing the root is quicker.
+# Up to this many folders are looked up by name; for more, listing their parents is quicker.
 _MAX_NAMED_FOLDERS = 100
 
+# What Spark names the partition folder of a null or empty value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
@@ -38,7 +38,7 @@ class FileTable:
     """Files under ``root`` in ``column=value`` folders, with a fixed schema. One writer at a time.
 
     Every write rebalances rows by the partition columns: a small partition becomes one file, and an outsize
-    one is split over many tasks. Writes return the number of rows written.
+    one is split over many tasks. Writes return the number of rows that they were given.
     """
 
     def __init__(
@@ -57,28 +57,32 @@ class FileTable:
         self.sort_by = list(sort_by)
         self.file_format = file_format
 
+    def is_empty(self) -> bool:
+        """Whether the table has no partition."""
+        return all(name.startswith(("_", ".")) for name in self.location.names())
+
     def read(self, only: Mapping[str, Collection] | None = None) -> DataFrame:
         """The table's rows; none if it was never written. ``only`` lists wanted values of partition columns."""
         only = only or {}
         # Spark would otherwise start one listing task per folder.
         tasks = str(2 * self.spark.sparkContext.defaultParallelism)
         with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            rows = self._load(self._folders(only.get(self.partition_by[0])))
+            rows = self._load(self._folders(only))
         # A folder name cannot tell the empty string from null, and no text that we partition by is null.
         texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         rows = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
         for name, values in only.items():
-            rows = rows.where(_is_among(F.col(name), values))
+            rows = rows.where(is_among(F.col(name), values))
         return rows.select(*self.schema.names)
 
     def read_near(self, batch: DataFrame) -> DataFrame:
-        """The rows of at least the partitions that ``batch`` falls into, skipping other folders cheaply."""
-        touched = batch.select(*self.partition_by).distinct()
+        """The rows of at least the partitions that ``batch`` falls into, by those partition columns that it has."""
+        touched = batch.select(*(name for name in self.partition_by if name in batch.columns)).distinct()
         listed = fetch_if_small(touched)
         only = {}
-        for name in self.partition_by:
+        for name in touched.columns:
             found = listed if listed is not None else fetch_if_small(touched.select(name).distinct())
-            if found is not None and len(values := found[name].unique()) <= MAX_PRUNING_VALUES:
+            if found is not None and len(values := found[name].unique()) <= MAX_LISTED_VALUES:
                 only[name] = values.to_pylist()
         return self.read(only)
 
@@ -92,58 +96,84 @@ class FileTable:
 
         ``rows`` must be unique by ``key``, and a key must always fall into the same partition.
         """
-        if self.location.exists():
+        if not self.is_empty():
             rows = join_null_safe(rows, self.read_near(rows).select(*key), key, "left_anti")
         return self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Make every partition that ``rows`` fall into hold exactly those rows. No other file is touched."""
         self.recover()
-        return self._write(rows, "overwrite" if self.location.exists() else "append")
+        return self._write(rows, "append" if self.is_empty() else "overwrite")
 
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ()) -> int:
         """Insert new keys, and replace stored rows unless they are greater in ``order``. Nothing is deleted.
 
         ``rows`` must be unique by ``key``, and a key must always fall into the same partition. Only the
-        touched partitions are read and rewritten. Swapping a partition's folder is not atomic, so their new
-        content is first saved as a journal, from which :meth:`recover` finishes an interrupted swap.
+        touched partitions are read and rewritten.
         """
-        if not self.location.exists():
-            return self.append(rows)
-        self.recover()
-        journal = self.location / "_journal" / uuid.uuid4().hex
-        with cached(rows.select(*self.schema.names).withColumn("_incoming", F.lit(True))) as incoming:
-            stored = keep_matching(self.read_near(incoming), incoming.select(*self.partition_by))
-            versions = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming)
-            latest_per_key(versions, key, [*order, "_incoming"]).drop("_incoming").write.parquet(journal.path)
-        written = self._publish(journal)
-        (journal / "_READY").remove()
-        journal.remove()
-        return written
+
+        def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            versions = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
+            return latest_per_key(versions, key, [*order, "_incoming"]).drop("_incoming")
+
+        return self._rewrite(rows, newest)
+
+    def replace_groups(self, rows: DataFrame, group: Sequence[str]) -> int:
+        """Make every ``group`` that occurs in ``rows`` hold exactly those rows. A group lies within one partition."""
+        if set(group) == set(self.partition_by):
+            return self.replace_partitions(rows)
+        return self._rewrite(rows, lambda stored, new: drop_matching(stored, new.select(*group)).unionByName(new))
 
     def recover(self) -> None:
-        """Finish an upsert that stopped while swapping partitions. Every write does this first."""
-        journals = self.location / "_journal"
-        for journal in (journals / name for name in journals.names()):
+        """Finish a rewrite that stopped while swapping partitions. Every write does this first."""
+        for journal in [self._journals / name for name in self._journals.names()]:
             if (journal / "_READY").exists() and not (journal / "_REPLAYED").exists():
                 self._publish(journal)
                 (journal / "_REPLAYED").touch()
 
-    def _publish(self, journal: Location) -> int:
-        (journal / "_READY").touch()
-        return self._write(self.spark.read.schema(self.schema).parquet(journal.pattern), "overwrite")
+    @property
+    def _journals(self) -> Location:
+        return self.location / "_journal"
+
+    def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Give the partitions that ``rows`` fall into what ``combine`` makes of their stored rows and these.
+
+        Swapping a partition's folder is not atomic, and its stored rows exist nowhere else. So the new content is
+        first saved as a journal, from which :meth:`recover` finishes an interrupted swap.
+        """
+        self.recover()
+        if self.is_empty():
+            return self._write(rows, "append")
+        with self._journals.scratch_folder() as journal:
+            # The rows are needed several times, and may be a stream's batch that should be computed only once.
+            self._conformed(rows).write.parquet((journal / "incoming").path)
+            incoming = self._saved(journal / "incoming")
+            stored = keep_matching(self.read_near(incoming), incoming.select(*self.partition_by))
+            combine(stored, incoming).write.parquet((journal / "result").path)
+            with journal.flag("_READY"):
+                self._publish(journal)
+            return incoming.count()
+
+    def _publish(self, journal: Location) -> None:
+        self._write(self._saved(journal / "result"), "overwrite")
+
+    def _saved(self, folder: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder.pattern)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
     def _write(self, rows: DataFrame, mode: str) -> int:
         counted = Observation()
         with settings(rows.sparkSession, _WRITE_SETTINGS):
             writer = (
-                rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+                self._conformed(rows)
                 .hint("rebalance", *self.partition_by)
                 .observe(counted, F.count("*").alias("rows"))
                 .sortWithinPartitions(*self.partition_by, *self.sort_by)
                 .write.partitionBy(*self.partition_by)
                 .option("partitionOverwriteMode", "dynamic")
-                .option("ignoreNullFields", False)
+                .options(ignoreNullFields=False, **PLAIN_LOCAL_FILES)
                 # An attempt number of its own keeps this write from committing a killed job's leftover files.
                 .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
             )
@@ -156,15 +186,17 @@ class FileTable:
             return reader.load([]).limit(0)
         return reader.option("basePath", self.location.path).load([folder.pattern for folder in folders])
 
-    def _folders(self, values: Collection | None) -> list[Location]:
-        """The existing folders to list for the wanted values of the first partition column."""
-        folders = [self.location]
-        if values is not None and len(values) <= _MAX_NAMED_FOLDERS and not {None, ""} & set(values):
-            names = {_ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(each)) for each in values}
-            folders = [self.location / f"{self.partition_by[0]}={name}" for name in names]
-        return [folder for folder in folders if folder.exists()]
+    def _folders(self, only: Mapping[str, Collection]) -> list[Location]:
+        """The existing folders to list for the wanted values, as deep down as there are few enough to name."""
+        folders = [self.location] if self.location.exists() else []
+        for column in self.partition_by:
+            if column not in only or len(folders) * len(only[column]) > _MAX_NAMED_FOLDERS:
+                break
+            names = {_folder_name(column, value) for value in only[column]}
+            folders = [folder / name for folder in folders for name in names if (folder / name).exists()]
+        return folders
 
 
-def _is_among(column: Column, values: Collection) -> Column:
-    among = column.isin([value for value in values if value is not None])
-    return among | column.isNull() if None in values else among
+def _folder_name(column: str, value: object) -> str:
+    text = "" if value is None else _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
+    return f"{column}={text or _NO_VALUE}"

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Reader and writer options that concern only file: paths. Hadoop's default for them puts a checksum file beside
+# every file, though Parquet has checksums of its own, and cannot open a name with a colon, such as XQ:ABC.json.
+PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -32,23 +42,36 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it is missing."""
+    def names(self) -> Iterator[str]:
+        """The names in this folder, fetched as they are needed and in no order; none if it is missing."""
         system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        if system.exists(path):
+            for status in system.listStatus(path):
+                yield status.getPath().getName()
 
     def touch(self) -> None:
         """Create an empty marker file, unless it exists."""
         system, path = self._resolve()
         system.createNewFile(path)
 
-    def remove(self) -> None:
-        """Delete this file or folder. Only for what the running job has made itself."""
-        system, path = self._resolve()
+    @contextmanager
+    def scratch_folder(self) -> Iterator[Location]:
+        """A new folder in this one. It is removed when the block succeeds, and kept when the block fails."""
+        folder = self / uuid.uuid4().hex
+        system, path = folder._resolve()
+        system.mkdirs(path)
+        yield folder
         system.delete(path, True)
 
+    @contextmanager
+    def flag(self, name: str) -> Iterator[None]:
+        """Make a new marker file in this folder. It is removed when the block succeeds, and kept when it fails."""
+        system, path = (self / name)._resolve()
+        if not system.createNewFile(path):
+            raise FileExistsError(f"{self.path}/{name}")
+        yield
+        system.delete(path, False)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

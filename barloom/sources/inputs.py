@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barloom import schemas
 from barloom.sources.files import Location
@@ -27,13 +28,20 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.data_dir}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        """A table as it stands."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        """A table as it stands. It may be partitioned, so a bar store can serve as ``stored_bars``."""
+        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+        rows = self.spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def stream(self, name: str, files_per_batch: int = 1_000) -> DataFrame:
         """A table as a stream of the files added to it. A backlog is worked off in batches of bounded size."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
         # As a glob, the name may also match a single file, which the file source would otherwise refuse.
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.paths import ERRORS, RAW
 from barloom.operators.statuses import standing_records
+from barloom.providers import SOURCES
 from barloom.schemas import LANDED_RECORDS, REQUEST_KEY, RUN_SUMMARIES
 from barloom.sources.file_table import FileTable
 
@@ -50,4 +51,5 @@ class Landing:
 
     def documents(self, day: date) -> DataFrame:
         """The good payloads that stand for one fetch day, ready to be flattened."""
-        return standing_records(self.records().where((F.col("zone") == RAW) & (F.col("fetch_date") == day)))
+        records = self.zones[RAW].read({"source": SOURCES, "fetch_date": [day]})
+        return standing_records(records.withColumn("zone", F.lit(RAW)))

@@ -8,6 +8,7 @@ talk to each other.
 from __future__ import annotations
 
 import math
+import os
 import random
 import sys
 import time
@@ -15,7 +16,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from http.client import HTTPException
 from itertools import islice
 
@@ -27,7 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom import providers
-from barloom.providers import HTTP_THROTTLED, PROVIDERS, SOURCES, Provider
+from barloom.operators.requests import with_targets
+from barloom.providers import CREDENTIALS, HTTP_THROTTLED, PROVIDERS, SOURCES, Provider
 from barloom.schemas import REQUEST_KEY, RESPONSES
 from barloom.session import durable
 
@@ -96,6 +98,31 @@ class HttpClient:
         time.sleep(seconds)
 
 
+@dataclass(frozen=True)
+class ProviderAccess:
+    """All that calling the providers takes.
+
+    ``credentials`` maps the providers' credential names to secrets, and ``policies`` overrides the default policy
+    by source. ``resolution`` and ``count`` are the grain and number of bars asked of providers that let one choose.
+    """
+
+    credentials: Mapping[str, str] = field(repr=False)
+    policies: Mapping[str, FetchPolicy] = field(default_factory=dict)
+    client: HttpClient = field(default_factory=HttpClient)
+    resolution: str = "D"
+    count: int = 100
+
+    @classmethod
+    def from_environment(cls, **options) -> ProviderAccess:
+        """Take each secret from the environment variable that is named after its credential."""
+        return cls({name: os.environ.get(name, "") for name in CREDENTIALS}, **options)
+
+    def require_credentials(self) -> None:
+        """Fail unless there is a secret for every provider that needs one."""
+        if missing := [name for name in CREDENTIALS if not self.credentials.get(name)]:
+            raise PermissionError(f"No secret for {' or '.join(missing)}")
+
+
 @dataclass
 class _Lane:
     """One connection to one provider, used by one task."""
@@ -153,27 +180,19 @@ class _Lane:
         return text
 
 
-def call_providers(
-    requests: DataFrame,
-    credentials: Mapping[str, str],
-    policies: Mapping[str, FetchPolicy] | None = None,
-    client: HttpClient | None = None,
-) -> DataFrame:
-    """Make the calls in ``requests`` now, and return the response log: one row per attempt.
+def call_providers(requests: DataFrame, access: ProviderAccess) -> DataFrame:
+    """Make the planned ``requests`` now, and return the response log: one row per attempt.
 
-    ``requests`` holds the request key, ``symbol`` and ``url``. ``credentials`` maps the providers' credential
-    names to secrets; a provider that lacks its own is not called, and its rows say so. ``policies`` overrides
-    the default policy by source. The log is checkpointed, so reading it never calls again. Leave speculative
-    execution off, as a second copy of a task would double its lane's calls.
+    A provider that lacks its secret is not called, and its rows say so. The log is checkpointed, so reading it
+    never calls again. Leave speculative execution off, as a second copy of a task would double its lane's calls.
     """
-    client = client or HttpClient()
-    policies = {source: (policies or {}).get(source, FetchPolicy()) for source in SOURCES}
+    policies = {source: access.policies.get(source, FetchPolicy()) for source in SOURCES}
     lanes = [
-        _Lane(provider, number, credentials.get(provider.credential or ""), policies[provider.source], client)
+        _Lane(provider, number, access.credentials.get(provider.credential), policies[provider.source], access.client)
         for provider in PROVIDERS
         for number in range(policies[provider.source].lanes)
     ]
-    log_schema = StructType([field for field in StructType.fromDDL(RESPONSES) if field.name != "response_id"])
+    log_schema = StructType([each for each in StructType.fromDDL(RESPONSES) if each.name != "response_id"])
     arrow_schema = to_arrow_schema(log_schema)
 
     def work_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +209,8 @@ def call_providers(
     lane_count = F.coalesce(*(F.when(F.col("source") == source, each.lanes) for source, each in policies.items()))
     lane = (first_lane + F.pmod(F.xxhash64("run_id", "position"), lane_count)).cast("int")
     log = (
-        requests.select(*REQUEST_KEY, "symbol", "url", lane.alias("lane"))
+        with_targets(requests, access.resolution, access.count)
+        .select(*REQUEST_KEY, "symbol", "url", lane.alias("lane"))
         .repartitionById(len(lanes), "lane")
         .sortWithinPartitions("run_id", "position")
         .mapInArrow(work_off, log_schema)

@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 
 from barloom.functions.paths import percent_decode
 from barloom.providers import SOURCES
-from barloom.sources.files import Location
+from barloom.sources.files import PLAIN_LOCAL_FILES, Location
 
 # For a longer range, one listing of the whole tree is quicker than looking for each day's folders.
 _MAX_NAMED_DAYS = 366
 
-# Hadoop's checksummed local file system cannot open a name with a colon, such as XQ:ABC.json.
-_PLAIN_LOCAL_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 def read_raw_folder(
     spark: SparkSession, root: str, first_day: date | None = None, last_day: date | None = None
@@ -36,7 +30,7 @@ def read_raw_folder(
         folders = [tree / source / f"{day:%Y/%m/%d}" for source in SOURCES for day in days]
     files = (
         spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, **_PLAIN_LOCAL_FILES)
+        .options(recursiveFileLookup=True, **PLAIN_LOCAL_FILES)
         .load([folder.pattern for folder in folders if folder.exists()])
     )
     absolute = percent_decode(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", ""))

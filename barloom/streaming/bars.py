@@ -27,9 +27,9 @@ class RawToBars(StreamJob):
 
     _RECENCY = ("fetch_date", "ingestion_time", "write_id")
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         super().__init__(spark, root)
-        self.bars = BarStore(spark, f"{root}/bars", schema=f"{PARTITIONED_BARS}, fetch_date DATE, write_id BIGINT")
+        self.bars = BarStore(spark, f"{root}/bars", buckets, f"{PARTITIONED_BARS}, fetch_date DATE, write_id BIGINT")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return locate_writes(stream).withColumnRenamed("written_at", "ingestion_time")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.times import period_start, seconds_between, utc_day
+from barloom.functions.times import seconds_between, utc_day
 from barloom.operators.requests import selected_requests
 from barloom.operators.responses import ERROR, judge_responses
 from barloom.operators.skew import join_salted
@@ -49,20 +49,36 @@ class RouteResponses(StreamJob):
         return self.landing.records().select(*columns)
 
 
-class ErrorRates(StreamJob):
+class _CallCounts(StreamJob):
+    """Counts calls in time windows, each response once.
+
+    By default Spark's state keeps every response id and window, so that no call is ever too late. Given a
+    ``lateness`` such as ``"7 days"``, older state is dropped, and calls that arrive later than that are not counted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None) -> None:
+        super().__init__(spark, root)
+        self.lateness = lateness
+
+    def _each_once(self, responses: DataFrame, *columns: str) -> DataFrame:
+        calls = responses.select("response_id", "source", "fetched_at", *columns)
+        if self.lateness:
+            calls = calls.withWatermark("fetched_at", self.lateness)
+        return calls.dropDuplicates(["response_id", "fetched_at"])
+
+
+class ErrorRates(_CallCounts):
     """Counts each provider's calls, errors and throttled calls in 15-minute windows that slide by 5 minutes."""
 
     _WINDOWS = "source STRING, window_start TIMESTAMP, calls BIGINT, errors BIGINT, throttled BIGINT, day DATE"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None) -> None:
+        super().__init__(spark, root, lateness)
         self.windows = FileTable(spark, f"{root}/windows", self._WINDOWS, ["day"], ["source", "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            judge_responses(stream)
-            .select("response_id", "source", "fetched_at", "status", "http_status")
-            .dropDuplicates(["response_id"])
+            self._each_once(judge_responses(stream), "status", "http_status")
             .groupBy("source", F.window("fetched_at", "15 minutes", "5 minutes"))
             .agg(
                 F.count("*").alias("calls"),
@@ -79,7 +95,7 @@ class ErrorRates(StreamJob):
         return self.windows.read().drop("day").withColumn("error_rate", F.col("errors") / F.col("calls"))
 
 
-class ThrottleBursts(StreamJob):
+class ThrottleBursts(_CallCounts):
     """Groups each provider's throttled calls into bursts.
 
     Calls are counted per run in time cells as long as the burst gap. No cell can straddle two bursts, so a
@@ -91,22 +107,20 @@ class ThrottleBursts(StreamJob):
         started_at TIMESTAMP, ended_at TIMESTAMP, calls BIGINT, day DATE
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None) -> None:
+        super().__init__(spark, root, lateness)
         self.cells = FileTable(spark, f"{root}/cells", self._CELLS, ["day"], ["source", "cell"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.where(F.col("http_status") == HTTP_THROTTLED)
-            .select("response_id", "source", "run_id", "fetched_at")
-            .dropDuplicates(["response_id"])
-            .groupBy("source", period_start("fetched_at", BURST_GAP).alias("cell"), "run_id")
+            self._each_once(stream.where(F.col("http_status") == HTTP_THROTTLED), "run_id")
+            .groupBy("source", F.window("fetched_at", f"{BURST_GAP} seconds"), "run_id")
             .agg(
                 F.min("fetched_at").alias("started_at"),
                 F.max("fetched_at").alias("ended_at"),
                 F.count("*").alias("calls"),
             )
-            .withColumn("day", utc_day("cell"))
+            .withColumns({"cell": F.col("window.start"), "day": utc_day("window.start")})
         )
 
     def store(self, batch: DataFrame) -> None:

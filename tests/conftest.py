@@ -17,8 +17,11 @@ pytest.register_assert_rewrite("tests.support")
 def spark():
     options = {
         "spark.master": "local[8]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # A plan too large to compile must fail a test, and not quietly run interpreted.
+        "spark.sql.codegen.fallback": "false",
         # Far from UTC and off the full hour, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -49,3 +52,9 @@ def both_paths(request):
     """Run a test with groups left whole, and again with them split."""
     if request.param == "split":
         request.getfixturevalue("tiny_tasks")
+
+
+@pytest.fixture
+def calls(spark):
+    """Counts the calls that tasks make to a scripted provider."""
+    return spark.sparkContext.accumulator(0)

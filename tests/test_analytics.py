@@ -13,8 +13,10 @@ from barloom.analytics.correlation import Banding
 from barloom.analytics.intraday import deepest_drawdowns
 from barloom.analytics.returns import market_betas
 from barloom.analytics.smoothing import moving_averages
+from barloom.analytics.splits import adjust_for_splits, find_splits
 from barloom.queries import analytics
 from barloom.schemas import BARS
+from barloom.session import settings
 from tests.support import assert_same, at, bar, by_sql, frame, rows, write_inputs
 
 START = at("2024-01-01")
@@ -28,12 +30,14 @@ def from_returns(symbol, returns):
     return series(symbol, (100 * np.exp(np.cumsum([0, *returns]))).tolist())
 
 
-def test_moving_averages_follow_the_recurrence_across_slices(both_paths):
+def test_moving_averages_follow_the_recurrence_across_slices_and_batches(spark, both_paths):
     chance = random.Random(5)
     closes = [chance.uniform(1, 100) for _ in range(400)]
     closes[50], closes[90:94] = 1e250, [None, 0.0, math.nan, math.inf]
     bars = series("LONG", closes) + series("ONE", [3.0]) + [bar("LONG", None)]
-    found = rows(moving_averages(frame(BARS, chance.sample(bars, len(bars)))), "symbol", "timestamp", "ema_12", "ema_26")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        smoothed = moving_averages(frame(BARS, chance.sample(bars, len(bars))))
+        found = rows(smoothed, "symbol", "timestamp", "ema_12", "ema_26")
 
     expected = []
     for usable in (closes[:90] + closes[94:], [3.0]):
@@ -115,8 +119,8 @@ def test_bands_widen_with_the_data_and_keep_their_miss_rate(vectors):
     assert (1 - (1 - math.acos(0.9) / math.pi) ** banding.width) ** banding.bands <= 0.002
 
 
-def shared_bars(holders_by_day):
-    return [bar(symbol, START + timedelta(days=day)) for day, holders in enumerate(holders_by_day) for symbol in holders]
+def shared_bars(days):
+    return [bar(symbol, START + timedelta(days=day)) for day, holders in enumerate(days) for symbol in holders]
 
 
 def test_aliases_need_three_shared_bars_whoever_else_holds_them(spark, tmp_path, both_paths):
@@ -133,3 +137,19 @@ def test_aliases_equal_the_all_pairs_answer_on_random_overlaps(spark, tmp_path,
     days = [[f"S{number}" for number in chance.sample(range(60), chance.randint(2, 7))] for _ in range(70)]
     folder = write_inputs(tmp_path, stored_bars=shared_bars(days))
     assert_same(analytics.symbol_alias_groups(spark, folder), by_sql("symbol_alias_groups", folder))
+
+
+def test_splits_are_told_from_spikes_and_crashes_and_adjusted_away(both_paths):
+    closes = {
+        "TWICE": [40.0, 40.0, 40.0, 10.0, 10.0, 10.0, 20.0, 20.0],
+        "SPIKE": [10.0, 10.0, 10.0, 20.0, 10.0, 10.0],
+        "CRASH": [10.0, 10.0, 10.0, 4.0, 4.0, 4.0],
+    }
+    bars = [each for item in closes.items() for source in ("yahoo", "finnhub") for each in series(*item, source)]
+    bars = frame(BARS, [*bars, *series("ONE_PROVIDER", closes["TWICE"]), bar("TWICE", None, close=20.0)])
+    splits = find_splits(bars)
+    assert rows(splits, "symbol", "old_shares", "new_shares") == [("TWICE", 1, 4), ("TWICE", 2, 1)]
+    adjusted = adjust_for_splits(bars, splits)
+    assert set(rows(adjusted.where("symbol = 'TWICE'"), "close", "volume")) == {(20, 200), (20, 50), (20, 100)}
+    others = "symbol != 'TWICE'"
+    assert rows(adjusted.where(others).drop("split_factor")) == rows(bars.where(others).drop("ingestion_time"))

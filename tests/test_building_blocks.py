@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from barloom.operators.components import component_roots
 from barloom.operators.series import SLICE, Series
-from barloom.operators.skew import GROUP_ROWS_SETTING, hot_keys, join_null_safe, join_salted, keep_matching
+from barloom.operators.skew import (
+    GROUP_ROWS_SETTING,
+    drop_matching,
+    hot_keys,
+    join_lookup,
+    join_null_safe,
+    join_salted,
+    keep_matching,
+)
 from barloom.operators.versions import latest_per_key
 from barloom.session import settings
 from tests.support import at, frame, rows
@@ -55,6 +63,17 @@ def test_series_equal_a_plain_window(both_paths):
     assert rows(series.rows, "id", "before", "after", "two_before", "total", "peak") == rows(expected)
 
 
+@pytest.mark.parametrize("group_rows", ["3", "40", "1000"])
+def test_filtering_by_neighbours_equals_a_plain_window(spark, group_rows):
+    points, offsets = frame(POINTS, uneven_points()), {"older": -2, "before": -1, "after": 1}
+    condition = F.col("before").isNull() | (F.col("before") > F.col("id") + 100)
+    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        found = Series.of(points, ["key"], ["time", "id"]).where_neighbours("id", offsets, condition)
+    plain = Window.partitionBy("key").orderBy("time", "id")
+    expected = points.withColumns({name: F.lag("id", -offset).over(plain) for name, offset in offsets.items()})
+    assert rows(found, "id", *offsets) == rows(expected.where(condition), "id", *offsets)
+
+
 def test_slices_stay_small_despite_bursts_and_stray_dates(spark):
     micros = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(F.col("id") * 10**8)
     times = spark.range(100_000).select(F.timestamp_micros(F.when(F.col("id") == 7, 10**17).otherwise(micros)))
@@ -81,8 +100,19 @@ def test_a_salted_join_equals_a_plain_one(tiny_tasks, how):
 
 def test_matching_rows_are_kept_once_each(both_paths):
     wanted = frame("key STRING", [("hot",), ("hot",), ("alone",), (None,), ("unused",)])
-    kept = keep_matching(frame(POINTS, [*uneven_points(), (None, None, -1, 0)]), wanted)
+    points = frame(POINTS, [*uneven_points(), (None, None, -1, 0)])
+    kept = keep_matching(points, wanted)
     assert Counter(key for key, in rows(kept, "key")) == {"hot": 601, "alone": 1, None: 1}
+    assert rows(drop_matching(points, wanted), "key") == [("cold",), ("cold",)]
+
+
+def test_a_lookup_is_broadcast_only_when_it_is_small(spark, tiny_tasks, capsys):
+    points = frame(POINTS, uneven_points())
+    for keys, is_small in ((["hot", "cold"], True), (["hot", "cold", "unused"], False)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            joined = join_lookup(points, frame("key STRING", [(key,) for key in keys]), ["key"])
+            joined.explain()
+        assert ("SortMergeJoin" not in capsys.readouterr().out) == is_small and joined.count() == 603
 
 
 def test_components_follow_long_chains_hubs_and_cycles(both_paths):

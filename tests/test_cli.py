@@ -5,6 +5,7 @@ import json
 import pytest
 
 from barloom.cli import main
+from barloom.providers import CREDENTIALS
 from tests.support import by_sql
 
 
@@ -21,7 +22,7 @@ def barloom(small_data_dir, tmp_path, capsys):
     "command, figure, definition",
     [
         ("transform --store @bars --day 2024-02-07", "bars", "daily_bars_job"),
-        ("backfill --store @bars --merge", "bars", "backfill_bars_job"),
+        ("backfill --store @bars --buckets 2 --merge", "bars", "backfill_bars_job"),
         ("run-day --store @bars --landing @landing --day 2024-03-05", "bars", "scheduled_run_job"),
         ("ingest --landing @landing", "runs", "ingest_job"),
         ("plan-restart --output @out", "open_requests", "resume_ingest_plan"),
@@ -36,10 +37,22 @@ def test_a_command_reports_what_it_wrote(barloom, small_data_dir, command, figur
     assert barloom(command)[figure] == by_sql(definition, small_data_dir).num_rows
 
 
-def test_commands_build_on_one_store(barloom):
-    assert barloom("merge --store @bars")["rows_rewritten"] > 0
+def test_commands_build_on_one_store(barloom, small_data_dir):
+    assert barloom("merge --store @bars")["bars"] == by_sql("dedup_bars", small_data_dir).num_rows
     assert barloom("catch-up --store @bars")["days"] and not barloom("catch-up --store @bars")["days"]
-    assert barloom("publish --store @bars --output @daily")["bars"] > 0
+    assert barloom("copy-store --store @bars --output @bucketed --buckets 2")["bars"] > 0
+    published = [barloom(f"publish --store @{name} --output @daily-{name}")["bars"] for name in ("bars", "bucketed")]
+    assert published[0] == published[1] > 0
+
+
+def test_live_commands_without_secrets_call_nobody(tmp_path, monkeypatch, capsys):
+    for name in CREDENTIALS:
+        monkeypatch.delenv(name, raising=False)
+    folders = ["--data", f"{tmp_path}/data", "--landing", f"{tmp_path}/landing"]
+    assert main(["nightly", *folders, "--store", f"{tmp_path}/bars"]) == 1
+    assert main(["collect", *folders, "--symbols", "A,B", "--only", "finnhub", "--finnhub-lanes", "1"]) == 0
+    nightly, collect = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (nightly["stage"], collect["total"], collect["errors"]) == ("check", 2, 2)
 
 
 def test_fetching_a_day_without_runs_calls_nobody(barloom):

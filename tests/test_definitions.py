@@ -11,7 +11,8 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 SPLIT_WHEN_HOT = """
     response_throttled catch_up_days_job merge_bars_job read_watchlist_range bar_revision_history
     checkpoint_open_failures overwrite_loss_audit price_jump_alerts intraday_prior_close intraday_running_vwap
-    max_drawdown stream_provider_match stream_route_responses stream_throttle_bursts
+    max_drawdown bar_settling_times split_adjusted_bars scheduled_run_job
+    stream_provider_match stream_route_responses stream_throttle_bursts
 """.split()
 
 

@@ -1,50 +1,16 @@
 """The fetch job against a scripted provider and clock. The keys and answers are made up for the tests."""
 
 import io
-import json
-import sys
 import urllib.error
 import urllib.request
 
 import pytest
-from pyspark import cloudpickle
 
-from barloom.plans.fetch import fetch, response_log
-from barloom.providers import ALPHA, FINNHUB
+from barloom.plans.fetch import REQUESTS_PER_STEP, fetch, response_log
 from barloom.schemas import RUNS, WATCH_LIST
-from barloom.sources.provider_api import Answer, FetchPolicy, HttpClient
-from tests.support import at, frame, records, rows, run
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-KEYS = {ALPHA.credential: "made-up/alpha", FINNHUB.credential: "made-up-finnhub"}
-
-
-class ScriptedClient(HttpClient):
-    """Throttles SLOW once, never reaches DOWN, and otherwise answers well, echoing the request."""
-
-    def __init__(self, calls, start="2024-03-05T18:00"):
-        self.calls, self.clock, self.seen = calls, at(start).timestamp(), set()
-
-    def now(self):
-        return self.clock
-
-    def sleep(self, seconds):
-        self.clock += seconds
-
-    def get(self, url, headers):
-        self.calls.add(1)
-        if "DOWN" in url:
-            return Answer(transport_error=f"no route to {url}")
-        if "SLOW" in url and url not in self.seen:
-            self.seen.add(url)
-            return Answer(429, "slow down", retry_after="120")
-        return Answer(200, json.dumps({"s": "ok", "chart": {"result": []}, "url": url, "headers": dict(headers)}))
-
-
-@pytest.fixture
-def calls(spark):
-    return spark.sparkContext.accumulator(0)
+from barloom.sources.provider_api import Answer, FetchPolicy, HttpClient, ProviderAccess
+from tests.scripted_provider import KEYS, ScriptedClient
+from tests.support import frame, records, rows, run
 
 
 @pytest.fixture
@@ -52,8 +18,9 @@ def log(spark, tmp_path):
     return response_log(spark, tmp_path / "responses")
 
 
-def fetch_run(log, client, symbols, keys=KEYS, **flags):
-    return fetch(frame(RUNS, [run(1, symbols, **flags)]), frame(WATCH_LIST, []), log, keys, client=client)
+def fetch_run(log, client, symbols, keys=KEYS, step=REQUESTS_PER_STEP, **flags):
+    runs = frame(RUNS, [run(1, symbols, **flags)])
+    return fetch(runs, frame(WATCH_LIST, []), log, ProviderAccess(keys, client=client), step)
 
 
 def pauses(attempts):
@@ -75,6 +42,15 @@ def test_retries_wait_as_asked_give_up_and_resume_where_they_failed(log, calls):
     assert fetch_run(log, ScriptedClient(calls, "2024-03-05T20:00"), "SLOW,DOWN,FINE", only_yahoo=True) == 10
 
 
+def test_a_stopped_fetch_keeps_its_finished_steps(log, calls, monkeypatch):
+    symbols, real, appends = ",".join(f"S{number}" for number in range(12)), log.append, iter([True, False])
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(log, "append", lambda answers: real(answers) if next(appends) else 1 / 0)
+        fetch_run(log, ScriptedClient(calls), symbols, step=4, only_yahoo=True)
+    kept = log.read().count()
+    assert 0 < kept < 12 and fetch_run(log, ScriptedClient(calls), symbols, only_yahoo=True) == 12 - kept
+
+
 def test_keys_are_sent_but_never_logged(log, calls):
     fetch_run(log, ScriptedClient(calls), "FINE,DOWN")
     logged = str(records(log.read()))

@@ -4,8 +4,9 @@ import json
 import random
 from datetime import date, timedelta
 
+from barloom.functions.prices import values_from_text
 from barloom.operators.bars import newest_bars
-from barloom.operators.flatten import flatten
+from barloom.operators.flatten import blocks_as_sent, flatten, zip_quotes
 from barloom.schemas import BAR_KEY, VALUES
 from tests.support import at, frame, rows
 
@@ -64,7 +65,8 @@ def test_only_members_that_are_objects_are_alpha_bars():
 
 def test_the_alpha_member_that_stands_last_wins():
     def series(*members):
-        return '{"Time Series (Daily)": {%s}}' % ",".join(f'"{name}": {{"4. close": {close}}}' for name, close in members)
+        bars = ",".join(f'"{name}": {{"4. close": {close}}}' for name, close in members)
+        return '{"Time Series (Daily)": {' + bars + "}}"
 
     payloads = [
         series(("2024-02-05", 1), ("2024-02-05", 2)),
@@ -106,3 +108,27 @@ def test_malformed_documents_give_no_bars_and_no_failure():
         assert rows(flatten(documents(source, *broken)), *BAR_KEY) == []
     assert rows(flatten(documents("trialfeed", whole)), *BAR_KEY) == []
     assert flatten(documents("yahoo")).schema == flatten(documents("finnhub", whole)).schema
+
+
+def damaged(value, chance):
+    """A copy of a JSON value in which a few parts are replaced by values of other kinds."""
+    if chance.random() < 0.03:
+        return chance.choice([None, True, "", "NaN", "7", "1e3", 2.5, -4, 10**30, 1e300, [], [1], [[2]], {}, {"s": 1}])
+    if isinstance(value, dict):
+        return {name: damaged(part, chance) for name, part in value.items()}
+    return [damaged(part, chance) for part in value] if isinstance(value, list) else value
+
+
+def test_the_quick_reader_agrees_with_the_tolerant_one_on_damaged_documents():
+    chance = random.Random(8)
+    days = {f"2024-02-0{day}": dict.fromkeys(ALPHA_FIELDS, "1.5") for day in (3, 2, 1)}
+    shapes = {
+        "alpha_vantage": {"Time Series (Daily)": days},
+        "yahoo": chart(result([60, 120], [1, 2]), result([180], [3])),
+        "finnhub": candles(),
+    }
+    for source, shape in shapes.items():
+        texts = [json.dumps(damaged(shape, chance)).replace("1e+300", "1e999") for _ in range(500)]
+        given, compared = documents(source, *texts), ["symbol", "result_pos", "time", *VALUES]
+        tolerant = zip_quotes(blocks_as_sent(given)).withColumns(values_from_text())
+        assert rows(flatten(given), *compared) == rows(tolerant, *compared)

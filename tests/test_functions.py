@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from barloom.functions.json import error_envelope, json_type, with_json
+from barloom.functions.json import error_envelope, json_type, with_json, with_typed_json
 from barloom.functions.numbers import parse_finite, parse_whole
 from barloom.functions.paths import percent_decode, percent_encode, storage_key_parts, summary_key
 from barloom.functions.prices import broken_rules
@@ -88,6 +88,15 @@ def test_json_validity_agrees_with_a_strict_parser(texts):
     assert {text: kind is not None for text, kind in json_types(texts).items()} == {t: is_json(t) for t in texts}
 
 
+def test_typed_json_is_exactly_one_object_that_fits():
+    good = {'{"a":[1,null],"other":{}}': {"a": [1, None]}, ' {"a":[1],"a":null}\n': {"a": None}, "{}": {"a": None}}
+    misfits = ['{"a":[1.5]}', '{"a":["1"]}', '{"a":{}}', '{"a":""}', "[{}]", "null", "1"]
+    malformed = ["", None, '{"a":[1]', "{'a':[1]}", '{"b":NaN}', '{"b":"\t"}', "{} x", "{},{}", '{}],"values":[{},{}']
+    expected = good | dict.fromkeys(misfits + malformed)
+    parsed = with_typed_json(frame("text STRING", [(text,) for text in expected]), "text", "value", "a: array<int>")
+    assert {row["text"]: row["value"] for row in records(parsed)} == expected
+
+
 def test_envelopes_escape_only_what_json_requires():
     text = 'a "b" \\ / \t\r\n é 株 😀'
     check(error_envelope, {text: json.dumps({"error": text}, ensure_ascii=False, separators=(",", ":"))})
@@ -100,7 +109,8 @@ def test_percent_encoding_follows_the_uri_rules():
 
 
 def test_only_storage_keys_have_a_fetch_date():
-    strays = ["yahoo/2024/02/30/A.json", "yahoo/2024/02/07/_A.json", "yahoo/2024/02/07/.json", "Yahoo/2024/02/07/A.json"]
+    strays = ["yahoo/2024/02/30/A.json", "yahoo/2024/02/07/_A.json", "yahoo/2024/02/07/.json"]
+    strays += ["Yahoo/2024/02/07/A.json", "yahoo/0000/02/07/A.json", "yahoo/2024/2/07/A.json"]
     strays += ["yahoo/2024/02/07/b/A.json", "yahoo/2024/02/07/A.json\n", "errors/errors/yahoo/2024/02/07/A.json"]
     keys = dict.fromkeys(["yahoo/2024/02/07/A.B.json", "errors/finnhub/2024/02/07/^a%20.json"], date(2024, 2, 7))
     check(lambda path: storage_key_parts(path)["fetch_date"], keys | dict.fromkeys(strays))

@@ -152,10 +152,12 @@ def run_scheduled_day(spark, watch_list, landing, tmp_path):
     body = finnhub_json({"2024-03-04": 5.0})
     runs = [run(1, "A,LATE"), run(2, "KEYLESS"), run(3, "DRY", dry_run=True), run(4, "NEXT", "2024-03-06")]
     log = [response(number, body=body, run_id=number) for number in (1, 2, 3, 4)]
-    log += [response(5, body=body, position=1, fetched="2024-03-06"), response(6, ALPHA, run_id=2, has_credential=False)]
+    log += [response(5, body=body, position=1, fetched="2024-03-06")]
+    log += [response(6, ALPHA, run_id=2, has_credential=False)]
     store = BarStore(spark, tmp_path / "bars")
     inputs = (frame(RUNS, runs), watch_list, frame(RESPONSES, log))
-    return lambda: (scheduled.run_day(*inputs, landing, store, date(2024, 3, 5), retries=scheduled.Retries(1, 0)), store)
+    once_more = scheduled.Retries(1, 0)
+    return lambda: (scheduled.run_day(*inputs, landing, store, date(2024, 3, 5), retries=once_more), store)
 
 
 def test_a_scheduled_day_refuses_keyless_runs_and_retries_only_the_failed_stage(run_scheduled_day, monkeypatch):
@@ -171,9 +173,9 @@ def test_a_scheduled_day_refuses_keyless_runs_and_retries_only_the_failed_stage(
         monkeypatch.setattr(scheduled, name, stage)
 
     spy("ingest", scheduled.ingest, 0)
-    spy("load_documents", scheduled.load_documents, 1)
+    spy("load_day", scheduled.load_day, 1)
     report, store = run_scheduled_day()
-    assert calls == ["ingest", "load_documents", "load_documents"]
+    assert calls == ["ingest", "load_day", "load_day"]
     assert (report.accepted_runs, report.refused_runs, report.bars) == (1, 1, 1)
     assert records(report.refused) == [{"run_id": 2, "missing_credentials": [ALPHA]}]
     assert rows(store.read(), "symbol", "close", "ingestion_time") == [("A", 5.0, at("2024-03-05T18:00"))]

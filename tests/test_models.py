@@ -47,14 +47,16 @@ def test_volume_forecasts_beat_the_baseline_without_seeing_the_day(spark, data_d
     inflated = F.when(F.col("timestamp") >= at("2024-01-10"), F.col("volume") * 50).otherwise(F.col("volume"))
     changed = forecast_volumes(bars.withColumn("volume", inflated), DAY_CUTOFF)
     before, after = (
-        dict(rows(each.predictions.where("day = '2024-01-10'"), "symbol", "predicted_volume")) for each in (result, changed)
+        dict(rows(each.predictions.where("day = '2024-01-10'"), "symbol", "predicted_volume"))
+        for each in (result, changed)
     )
     assert before and after == pytest.approx(before)
 
 
 def test_without_training_days_the_forecast_is_the_symbols_level():
     bars = frame(BARS, [bar("A", f"2024-01-0{day}", "alpha_vantage") for day in range(1, 7)])
-    assert rows(forecast_volumes(bars, DAY_CUTOFF).predictions) == [("A", date(2024, 1, 6), 100, 100, pytest.approx(100))]
+    forecast = forecast_volumes(bars, DAY_CUTOFF)
+    assert rows(forecast.predictions) == [("A", date(2024, 1, 6), 100, 100, pytest.approx(100))]
 
 
 def test_ticks_are_judged_by_their_own_series_and_splits_are_not_errors(both_paths):
@@ -67,7 +69,8 @@ def test_ticks_are_judged_by_their_own_series_and_splits_are_not_errors(both_pat
             volume = chance.randint(900, 1100) * (1000 if day == 80 else 1)
             bars.append(bar(symbol, at("2024-01-01") + timedelta(days=day), close=close, volume=volume))
     scored = score_ticks(frame(BARS, bars))
-    assert scored.where(F.col("score").between(0, 1) & ((F.col("score") > 0.5) == F.col("suspect"))).count() == len(bars)
+    consistent = F.col("score").between(0, 1) & ((F.col("score") > 0.5) == F.col("suspect"))
+    assert scored.where(consistent).count() == len(bars)
     assert rows(scored.where("suspect"), "symbol", "timestamp", "reasons") == [
         ("CALM", None, "no_time"),
         ("CALM", at("2024-01-21"), "price_spike"),
@@ -80,7 +83,8 @@ def test_ticks_are_judged_by_their_own_series_and_splits_are_not_errors(both_pat
 
 def test_templates_mask_known_parts_learn_others_and_mark_new_ones(both_paths):
     letters = [(symbol, 1, {"Error Message": f"No listing for {symbol}."}) for symbol in ("A+B", "^Q", "0700")]
-    letters += [(host, 2, {"error": {"text": f"host {host.lower()} refused call 17"}}) for host in ("ASH", "ELM", "OAK")]
+    hosts = ("ASH", "ELM", "OAK")
+    letters += [(host, 2, {"error": {"text": f"host {host.lower()} refused call 17"}}) for host in hosts]
     letters += [("A", 3, {"error": "<p>node 1 is down</p>\n" * times}) for times in (1, 500)]
     letters += [("A", 20, {"error": "certificate has expired"}), ("A", 20, {"s": "no_data"}), ("A", 20, None)]
     table = [("yahoo", symbol, date(2024, 2, day), json.dumps(letter)) for symbol, day, letter in letters]

@@ -1,18 +1,19 @@
 """Audits on their edge cases, and sketches against exact counts. The payloads are made up for the tests."""
 
+import json
 from datetime import date
 
 import numpy as np
 
-from barloom.monitoring.dead_letters import recoveries, triage
+from barloom.monitoring.dead_letters import recoveries, salvaged_bars, triage
 from barloom.monitoring.health import outage_windows
 from barloom.monitoring.raw_zone import member_drift
 from barloom.monitoring.runs import run_timings
-from barloom.monitoring.store import price_jumps, trading_day_gaps
+from barloom.monitoring.store import price_jumps, repair_plan, trading_day_gaps
 from barloom.operators.documents import dead_letters, documents
 from barloom.queries import monitoring
 from barloom.schemas import BARS, FILE_WRITES, RESPONSES, RUNS
-from tests.support import at, bar, by_sql, frame, records, response, rows, run, write
+from tests.support import at, bar, by_sql, finnhub_json, frame, records, response, rows, run, write
 
 
 def by_key(table, *key):
@@ -42,6 +43,17 @@ def test_only_a_strictly_later_document_is_a_recovery():
     assert rows(recoveries(frame(FILE_WRITES, writes)), "day_covered", "recovery_seconds") == [(True, 0.5)]
 
 
+def test_only_whole_bodies_of_uncovered_days_are_salvaged():
+    body = finnhub_json({"2024-02-06": 4.0})
+    bodies = {"WHOLE": body, "CUT": body[:-1], "COVERED": body, "PAGE": "<html>{}</html>"}
+    writes = [
+        write(number, f"errors/finnhub/2024/02/07/{symbol}.json", json.dumps({"error": {"status": 502, "text": text}}))
+        for number, (symbol, text) in enumerate(bodies.items())
+    ]
+    writes.append(write(9, "finnhub/2024/02/07/COVERED.json", body))
+    assert rows(salvaged_bars(frame(FILE_WRITES, writes)), "symbol", "close") == [("WHOLE", 4.0)]
+
+
 def test_drift_counts_empty_objects_and_the_last_of_a_repeated_member():
     payloads = ['{"a":1,"a":"[]","":true}', "{}", "[1]", '{"a":']
     writes = [write(number, f"yahoo/2024/02/07/{number}.json", text) for number, text in enumerate(payloads)]
@@ -75,6 +87,16 @@ def test_a_weekend_bar_does_not_split_a_gap():
     assert rows(trading_day_gaps(bars)) == [("A", "yahoo", date(2024, 1, 5), date(2024, 1, 8), 2)]
 
 
+def test_one_call_is_planned_for_all_of_a_series_gaps_and_its_lag():
+    calendar = [bar("MARKET", f"2024-01-0{day}", "alpha_vantage") for day in (2, 3, 4, 5, 8, 9)]
+    held = {"GAPS": (2, 4, 6), "BEHIND": (5, 8), "NEW": (9,)}
+    bars = frame(BARS, calendar + [bar(symbol, f"2024-01-0{day}") for symbol in held for day in held[symbol]])
+    assert rows(repair_plan(bars, reach=4).drop("source")) == [
+        ("BEHIND", date(2024, 1, 9), 1, 1, True),
+        ("GAPS", date(2024, 1, 3), 4, 5, False),
+    ]
+
+
 def test_jumps_are_told_apart(both_paths):
     closes = [10.0, 1000.0, 10.0, None, 5.0, 5.0, 7.5]
     bars = frame(BARS, [bar(timestamp=f"2024-01-0{day + 1}", close=close) for day, close in enumerate(closes)])

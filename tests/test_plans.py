@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from barloom.operators.bars import document_bars
+from barloom.operators.documents import documents
 from barloom.queries import analytics, ingest, monitoring, store, transform
 from barloom.queries.stages import flattening
 from barloom.session import settings
+from barloom.sources.inputs import Inputs
 
 
 @pytest.fixture
@@ -27,6 +30,7 @@ def shuffles(plan):
 def test_flattening_scans_and_parses_once_in_the_jvm_and_adds_no_shuffle(plan_of, query):
     plan = plan_of(query)
     assert (plan.count("FileScan"), plan.count("parseJson"), shuffles(plan)) == (1, 1, 1)
+    assert plan.count("from_json(StructField(values") == 1
     assert "Python" not in plan
 
 
@@ -61,3 +65,13 @@ def test_top_movers_are_limited_before_the_shuffle(plan_of):
 
 def test_planning_requests_needs_no_join_or_shuffle(plan_of):
     assert not re.search("Join|Exchange", plan_of(ingest.request_plan))
+
+
+def test_one_days_bars_are_deduplicated_where_their_documents_are(plan_of):
+    assert shuffles(plan_of(lambda spark, folder: document_bars(documents(Inputs(spark, folder).raw_writes)))) == 1
+
+
+@pytest.mark.parametrize("query, scans", [(monitoring.price_jump_alerts, 1), (analytics.max_drawdown, 2)])
+def test_slicing_long_series_keeps_the_plan_small(plan_of, tiny_tasks, query, scans):
+    plan = plan_of(query)
+    assert "_slice" in plan and plan.count("FileScan") == scans and len(plan) < 30_000

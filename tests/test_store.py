@@ -11,9 +11,12 @@ from barloom.schemas import BARS, LEGACY_BARS, STAGED_BARS, WATCH_LIST
 from barloom.session import settings
 from barloom.sources.bar_store import BarStore
 from barloom.sources.file_table import FileTable
+from barloom.sources.inputs import Inputs
 from tests.support import at, bar, data_files, frame, rows
 
-ODD_SYMBOLS = ["BRK.B", "^IDX", "A+B", "0700", "700", "a", "A", "", "A%20B", "X:Y", "A/B", "A=X", "_A", "{A}", "~*", "株 "]
+ODD_SYMBOLS = ["BRK.B", "^IDX", "A+B", "0700", "700", "a", "A", "", "A%20B", "X:Y", "A/B", "A=X"]
+ODD_SYMBOLS += ["_A", "{A}", "~*", "株 "]
+LAYOUTS = pytest.mark.parametrize("buckets", [None, 2])
 
 
 @pytest.fixture
@@ -22,14 +25,20 @@ def root(tmp_path):
 
 
 @pytest.fixture
-def store(spark, root):
-    return BarStore(spark, root)
+def buckets():
+    return None
+
+
+@pytest.fixture
+def store(spark, root, buckets):
+    return BarStore(spark, root, buckets)
 
 
 def bars(*records):
     return frame(BARS, records)
 
 
+@LAYOUTS
 def test_a_store_that_was_never_written_is_empty_with_the_bar_schema(store):
     empty = store.read()
     assert store.replace(bars()) == 0
@@ -37,7 +46,9 @@ def test_a_store_that_was_never_written_is_empty_with_the_bar_schema(store):
     assert empty.isEmpty() and empty.dtypes == store.read().dtypes
 
 
-@pytest.mark.parametrize("symbols", [ODD_SYMBOLS, [symbol for symbol in ODD_SYMBOLS if symbol]])
+@pytest.mark.parametrize(
+    "symbols, buckets", [(ODD_SYMBOLS, None), (ODD_SYMBOLS, 3), ([symbol for symbol in ODD_SYMBOLS if symbol], None)]
+)
 def test_symbols_survive_writing_merging_and_reading_by_name(store, both_paths, symbols):
     store.replace(bars(*(bar(symbol) for symbol in symbols)))
     store.merge(bars(*(bar(symbol, "2024-01-03") for symbol in symbols)))
@@ -52,13 +63,39 @@ def test_replacing_rewrites_only_the_partitions_in_the_batch(store, root):
     untouched = {path for path in data_files(root) if "year=2023" in path.parts or "symbol=B" in path.parts}
     for _ in range(2):
         assert store.replace(bars(bar("A", "2024-01-05", close=1.0), bar("A", None, close=2.0))) == 2
-        assert rows(store.read(), "symbol", "month", "close") == [("A", None, 2), ("A", 1, 1), ("A", 12, 10), ("B", 1, 10)]
+        found = rows(store.read(), "symbol", "month", "close")
+        assert found == [("A", None, 2), ("A", 1, 1), ("A", 12, 10), ("B", 1, 10)]
     assert len(untouched) == 2 and untouched < data_files(root)
 
 
-@pytest.mark.parametrize("layout", [("symbol", "year", "month"), ("year", "month")])
-def test_merging_keeps_history_and_never_goes_back_in_time(spark, root, both_paths, layout):
-    store = BarStore(spark, root, layout)
+@pytest.mark.parametrize("buckets", [1])
+def test_replacing_a_symbol_month_keeps_the_other_symbols_in_its_bucket(store, root, both_paths):
+    store.replace(bars(bar("A", "2023-12-29"), bar("A", source="finnhub"), bar("A", None), bar("B"), bar("B", None)))
+    december = {path for path in data_files(root) if "year=2023" in path.parts}
+    for _ in range(2):
+        assert store.replace(bars(bar("A", "2024-01-05", close=1.0), bar("A", None, close=2.0), bar("C"))) == 3
+        assert rows(store.read(), "symbol", "month", "close") == [
+            *[("A", None, 2), ("A", 1, 1), ("A", 12, 10)],
+            *[("B", None, 10), ("B", 1, 10), ("C", 1, 10)],
+        ]
+    assert december < data_files(root)
+
+
+def test_a_store_remembers_its_layout_and_refuses_another(spark, tmp_path):
+    many = bars(*(bar(f"S{number}") for number in range(50)))
+    BarStore(spark, tmp_path / "bucketed", 4).replace(many)
+    BarStore(spark, tmp_path / "plain").replace(bars(bar()))
+    reopened = BarStore(spark, tmp_path / "bucketed")
+    assert (reopened.buckets, reopened.read().count(), len(data_files(tmp_path / "bucketed"))) == (4, 50, 4)
+    found = reopened.read_range(frame(WATCH_LIST, [(0, "S7")]), at("2024-01-01"), at("2024-02-01"))
+    assert rows(found, "symbol") == [("S7",)] and len(found.inputFiles()) == 1
+    for name in ("bucketed", "plain"):
+        with pytest.raises(ValueError, match="not created with 5 buckets"):
+            BarStore(spark, tmp_path / name, 5)
+
+
+@LAYOUTS
+def test_merging_keeps_history_and_never_goes_back_in_time(store, root, both_paths):
     store.replace(bars(bar("A", "2023-12-29"), bar("A", None), bar("A"), bar("B"), bar("B", source="finnhub")))
     december = {path for path in data_files(root) if "year=2023" in path.parts}
     batch = bars(bar("A", None, close=1.0), bar("A", close=None), bar("B", close=3.0, loaded="2024-05-01"), bar("C"))
@@ -119,6 +156,13 @@ def test_a_range_read_opens_only_the_folders_that_it_needs(store):
     assert all("symbol=A" in path for path in found.inputFiles())
 
 
+@LAYOUTS
+def test_a_store_can_serve_as_the_table_of_stored_bars(spark, tmp_path, buckets):
+    inputs, given = Inputs(spark, str(tmp_path)), bars(bar("0700"), bar("B", None))
+    BarStore(spark, inputs.path("stored_bars"), buckets).replace(given)
+    assert rows(inputs.stored_bars) == rows(given)
+
+
 def test_migration_accounts_for_every_row(spark, store, tmp_path):
     def legacy(symbol, timestamp, volume):
         return dict(symbol=symbol, timestamp=timestamp, source="yahoo", volume=volume, ingestion_time=at("2023-07-10"))

@@ -87,3 +87,12 @@ def test_a_late_call_joins_two_bursts(spark, tmp_path):
         (at("2024-03-05T18:01"), 3, 2),
         (at("2024-03-05T18:16:00.1"), 1, 1),
     ]
+
+
+def test_a_stream_with_a_lateness_forgets_old_state_and_keeps_what_it_published(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, "responses"), ErrorRates(spark, tmp_path / "job", lateness="1 day")
+    job.drain(feed.add([*(response(number) for number in range(50)), response(50, fetched="2024-03-09")]))
+    query = job.start(feed.add([response(1), response(51, fetched="2024-03-08T12:00")]))
+    query.awaitTermination()
+    assert rows(job.read(), "calls") == [(1,)] * 6 + [(50,)] * 3
+    assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) == 2 + 6

@@ -32,7 +32,8 @@ def plant(root, files):
 def day_writes(*days):
     """One document per day of February, holding that day's bar; the first day also brings one of January."""
     closes = {day: {f"2024-02-{day:02}": float(day)} | ({"2024-01-31": 0.5} if day == 1 else {}) for day in days}
-    return frame(FILE_WRITES, [write(day, f"finnhub/2024/02/{day:02}/A.json", finnhub_json(closes[day])) for day in days])
+    writes = [write(day, f"finnhub/2024/02/{day:02}/A.json", finnhub_json(closes[day])) for day in days]
+    return frame(FILE_WRITES, writes)
 
 
 def test_a_folder_tree_gives_the_same_store_as_its_write_log(spark, small_data_dir, store, tmp_path):
@@ -43,7 +44,8 @@ def test_a_folder_tree_gives_the_same_store_as_its_write_log(spark, small_data_d
 
 
 def test_the_daily_job_keeps_odd_names_and_skips_everything_else(spark, store, tmp_path):
-    symbols, good = ["0700", "A B", "A%20", "A+B", "A=X", "BRK.B", "X:Y", "^IDX", "株"], finnhub_json({"2024-02-06": 1.0})
+    symbols = ["0700", "A B", "A%20", "A+B", "A=X", "BRK.B", "X:Y", "^IDX", "株"]
+    good = finnhub_json({"2024-02-06": 1.0})
     decoys = ["finnhub/2024/02/06/OLD.json", "errors/finnhub/2024/02/07/DEAD.json", "checkpoints/checkpoint_1.json"]
     decoys += [f"finnhub/2024/02/07/{name}" for name in ("T.txt", "_U.json", ".H.json", "backup/S.json")]
     files = dict.fromkeys(decoys + [f"finnhub/2024/02/07/{symbol}.json" for symbol in symbols], good)
@@ -110,8 +112,8 @@ def test_a_late_older_day_does_not_displace_newer_ones_even_across_a_stop(store,
 
 def test_compaction_keeps_the_last_write_of_each_zone(tmp_path):
     path, emptied = "yahoo/2024/02/07/A.json", "yahoo/2024/02/07/B.json"
-    writes = [write(1, path, "x", "2024-02-08"), write(2, path, ""), write(3, path, "x"), write(4, f"errors/{path}", "e")]
-    writes += [write(5, emptied, "x"), write(6, emptied, "")]
+    writes = [write(1, path, "x", "2024-02-08"), write(2, path, ""), write(3, path, "x")]
+    writes += [write(4, f"errors/{path}", "e"), write(5, emptied, "x"), write(6, emptied, "")]
     for _ in range(2):
         compacted = compact_raw_files(frame(FILE_WRITES, writes), tmp_path).read()
         assert rows(compacted, "zone", "write_id", "writes", "versions") == [("errors", 4, 1, 1), ("raw", 1, 3, 2)]
