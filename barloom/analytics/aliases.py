@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.prices import is_usable
 from barloom.operators.components import component_roots
-from barloom.operators.skew import join_salted
+from barloom.operators.skew import join_salted, split_near
 from barloom.schemas import PRICES, VALUES
 from barloom.session import durable
 
@@ -43,9 +43,13 @@ def alias_groups(bars: DataFrame, min_shared: int = 3) -> DataFrame:
 def _shared_holdings(bars: DataFrame) -> DataFrame:
     """One row per symbol and bar that other symbols have too, with the bar's number of ``holders``."""
     traded = bars.where(is_usable(*PRICES) & (F.col("volume") > 0)).select("symbol", *_CONTENT)
-    contents = traded.groupBy(*_CONTENT).agg(F.min("symbol").alias("anchor"), F.count("*").alias("holders"))
+    # Nearly all bars are unique. Only their digests are shuffled, to find the few bars that may not be.
+    traded = traded.withColumn("digest", F.xxhash64(*_CONTENT))
+    repeated = traded.groupBy("digest").count().where(F.col("count") > 1)
+    candidates = durable(split_near(traded, repeated, ["digest"])[0].drop("digest"))
+    contents = candidates.groupBy(*_CONTENT).agg(F.min("symbol").alias("anchor"), F.count("*").alias("holders"))
     shared = contents.where(F.col("holders") > 1)
-    return join_salted(traded, shared, _CONTENT).select(*_SHARED_BAR, "holders", "symbol")
+    return join_salted(candidates, shared, _CONTENT).select(*_SHARED_BAR, "holders", "symbol")
 
 
 def _doubtful_holdings(holdings: DataFrame, roots: DataFrame) -> DataFrame:

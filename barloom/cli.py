@@ -12,6 +12,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.times import as_utc
+from barloom.operators.skew import keep_matching
 from barloom.operators.summaries import COUNTS, run_totals
 from barloom.plans import live, maintenance, transform
 from barloom.plans.fetch import fetch, response_log
@@ -45,7 +47,16 @@ def _collect(inputs: Inputs, args: Namespace) -> dict:
     """Make one run now: call the providers, and store payloads, dead letters and its summary."""
     options = live.RunOptions(args.run_time, args.symbols, args.only, args.dry_run, not args.no_summary)
     landing = Landing.under(inputs.spark, args.landing)
-    return live.fetch_and_ingest(inputs, options, _access(args), landing).select("run_id", *COUNTS).first().asDict()
+    return _summed(live.fetch_and_ingest(inputs, live.new_run(inputs.spark, options), _access(args), landing))
+
+
+def _restart(inputs: Inputs, args: Namespace) -> dict:
+    """Write the work list of what today's runs left unfetched, and fetch and ingest just that."""
+    todays = runs_of_day(inputs.runs, as_utc(args.run_time).date())
+    answers = keep_matching(inputs.responses, todays.select("run_id"))
+    work = plan_restart(todays, inputs.watch_list, answers, args.output, args.run_time)
+    landing = Landing.under(inputs.spark, args.landing)
+    return _summed(live.fetch_and_ingest(inputs, live.restart_runs(work, args.run_time), _access(args), landing))
 
 
 def _nightly(inputs: Inputs, args: Namespace) -> dict:
@@ -65,8 +76,7 @@ def _ingest(inputs: Inputs, args: Namespace) -> dict:
     """Validate the runs' responses, and store payloads, dead letters and run summaries."""
     landing = Landing.under(inputs.spark, args.landing)
     entries = ingest(inputs.runs, inputs.watch_list, inputs.responses, landing, args.dry_run)
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS]
-    return run_totals(inputs.runs, entries).agg(F.count("*").alias("runs"), *sums).first().asDict()
+    return _summed(run_totals(inputs.runs, entries))
 
 
 def _plan_restart(inputs: Inputs, args: Namespace) -> dict:
@@ -121,6 +131,11 @@ def _compact(inputs: Inputs, args: Namespace) -> dict:
     return {"files": maintenance.compact_raw_files(_raw_writes(inputs, args), args.output).read().count()}
 
 
+def _compact_landing(inputs: Inputs, args: Namespace) -> dict:
+    """Gather the small files that a finished day's runs or streams left in the raw zone and the dead letters."""
+    return {"records": Landing.under(inputs.spark, args.landing).compact(args.day)}
+
+
 def _copy_store(inputs: Inputs, args: Namespace) -> dict:
     """Merge the bar store into another, such as a new one with a different number of buckets."""
     source = BarStore(inputs.spark, args.store)
@@ -163,6 +178,11 @@ def _retries(args: Namespace) -> Retries:
     return Retries(args.retries, args.retry_delay)
 
 
+def _summed(totals: DataFrame) -> dict:
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS]
+    return totals.agg(F.count("*").alias("runs"), *sums).first().asDict()
+
+
 def _figures(report: DayReport) -> dict:
     return {name: getattr(report, name) for name in ("day", "accepted_runs", "refused_runs", "bars")}
 
@@ -179,6 +199,7 @@ _STORE = "--store --buckets"
 _COMMANDS = {
     "collect": (_collect, f"--landing --symbols --only --dry-run --no-summary --run-time {_CALLS}"),
     "nightly": (_nightly, f"--landing {_STORE} --symbols --only --run-time --merge --retries --retry-delay {_CALLS}"),
+    "restart": (_restart, f"--landing --output --run-time {_CALLS}"),
     "fetch": (_fetch, f"--output --day {_CALLS}"),
     "ingest": (_ingest, "--landing --dry-run"),
     "plan-restart": (_plan_restart, "--output --run-time"),
@@ -190,6 +211,7 @@ _COMMANDS = {
     "screen": (_screen, "--output"),
     "migrate": (_migrate, f"{_STORE} --output"),
     "compact": (_compact, "--raw-folder --output"),
+    "compact-landing": (_compact_landing, "--landing --day"),
     "copy-store": (_copy_store, f"{_STORE} --output"),
     "publish": (_publish, "--store --output"),
     "stream": (_stream, "stream --output --interval"),

@@ -65,7 +65,7 @@ def json_type(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The text of a JSON string; null for a value of any other kind."""
-    return F.when(json_type(value) == "string", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def as_integer(value: Column) -> Column:

@@ -31,7 +31,7 @@ def parse_finite(text: Column) -> Column:
 
 def parse_whole(text: Column) -> Column:
     """A decimal number cut toward zero, exact over all 64 bits; null beyond them and for any other text."""
-    size = F.abs(parse_finite(text))
+    size = F.abs(parse_decimal(text))
     return (
         F.when(text.rlike(_PLAIN), F.substring_index(text, ".", 1).try_cast("bigint"))
         .when(size < 0.5, F.lit(0))

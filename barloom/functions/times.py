@@ -7,8 +7,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import parse_whole
-
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -68,9 +66,8 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
-def parse_epoch(text: Column) -> Column:
-    """The instant in a text that holds epoch seconds; null outside years 1 to 9999, as for milliseconds."""
-    seconds = parse_whole(text)
+def from_epoch(seconds: Column) -> Column:
+    """The instant at whole epoch seconds; null outside years 1 to 9999, as for milliseconds."""
     return F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.json import as_string, member, with_json
+from barloom.functions.logic import evaluated_once
 from barloom.operators.responses import has_provider_shape
 from barloom.operators.skew import join_salted
 from barloom.operators.versions import latest_per_key
@@ -70,7 +71,7 @@ def mine_templates(letters: DataFrame, min_variants: int = 3, max_wildcards: int
 def _patterns(letters: DataFrame) -> DataFrame:
     """Each letter's ``message`` and its masked ``pattern``. A body that is data and not prose gets a fixed one."""
     found = F.coalesce(*(as_string(member("letter", *path)) for path in _MESSAGE_MEMBERS), as_string(F.col("letter")))
-    messages = with_json(letters, "payload", "letter").select("source", "fetch_date", "symbol", found.alias("message"))
+    messages = with_json(letters, "payload", "letter").withColumn("message", evaluated_once(found))
     message = F.col("message")
     pattern = (
         F.when(has_provider_shape(F.col("source"), "body") & ~message.contains('"error":{'), "<price document>")

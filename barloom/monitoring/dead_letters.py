@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from barloom.functions.json import as_integer, as_string, json_type, member, with_json
 from barloom.functions.logic import any_of
-from barloom.functions.paths import ERRORS, RAW
+from barloom.functions.paths import RAW
 from barloom.functions.times import seconds_between
 from barloom.operators.bars import document_bars
-from barloom.operators.documents import current_files, dead_letters, documents, fingerprinted, locate_writes
+from barloom.operators.documents import dead_letters, file_index
 from barloom.providers import HTTP_NOT_FOUND, HTTP_THROTTLED
 from barloom.schemas import BAR_KEY, DOCUMENT_KEY, VALUES
 
@@ -44,7 +44,7 @@ def recoveries(writes: DataFrame) -> DataFrame:
     Letters and documents share one timeline per provider and symbol. It holds only the standing files, at most
     two a day, so a window over it replaces a range join.
     """
-    files = current_files(locate_writes(fingerprinted(writes), [RAW, ERRORS]).drop("path"))
+    files = file_index(writes)
     is_document = F.col("zone") == RAW
     newest_first = Window.partitionBy("source", "symbol").orderBy(-F.unix_micros("written_at"))
     later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
@@ -70,6 +70,6 @@ def salvaged_bars(writes: DataFrame) -> DataFrame:
     """
     letters = with_json(dead_letters(writes), "payload", "letter")
     bodies = letters.withColumn("payload", as_string(member("letter", "error", "text"))).drop("letter")
-    covered = documents(fingerprinted(writes)).select(*DOCUMENT_KEY)
+    covered = file_index(writes, [RAW]).select(*DOCUMENT_KEY)
     bars = document_bars(bodies.where(F.col("payload").contains("{")))
     return bars.join(covered, list(DOCUMENT_KEY), "left_anti").select(*BAR_KEY, *VALUES, "fetch_date")

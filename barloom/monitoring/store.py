@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.analytics.intraday import close_series
@@ -13,6 +13,7 @@ from barloom.operators.bars import with_year_month
 from barloom.operators.skew import join_null_safe, keep_matching
 from barloom.providers import PRIMARY, SOURCES
 from barloom.schemas import BAR_KEY, BAR_PARTITION, SERIES_KEY, VALUES
+from barloom.session import durable
 
 
 def overwrite_losses(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -89,20 +90,19 @@ def repair_plan(bars: DataFrame, reach: int = 100) -> DataFrame:
     Providers serve the latest so many bars, so one call repairs all of a series' gaps if it asks for
     ``bars_to_request``. Series that a usual call for ``reach`` bars would repair are ``within_reach``.
     """
-    # Trading days are numbered back from the newest. The window holds one row per calendar day.
-    calendar = _trading_days(bars).withColumn("age", F.row_number().over(Window.orderBy(F.desc("trading_day"))))
+    newest_first = _trading_days(bars).agg(F.sort_array(F.collect_list("trading_day"), asc=False).alias("days"))
+    calendar = newest_first.select(F.posexplode("days").alias("age", "trading_day"))
     covered = _covered_days(bars).join(F.broadcast(calendar), F.col("day") == F.col("trading_day"))
-    missed_next = F.col("age") - F.lead("age", 1, 0).over(along_days()) - 1
+    missed_next = F.col("age") - F.lead("age", 1, -1).over(along_days()) - 1
     needs = (
         covered.withColumn("missed", missed_next)
         .where(F.col("missed") > 0)
         .groupBy(*SERIES_KEY)
-        .agg(F.sum("missed").alias("missing_days"), (F.max("age") - 1).alias("bars_to_request"))
+        .agg(F.sum("missed").alias("missing_days"), F.max("age").alias("bars_to_request"))
     )
-    first_missing = F.broadcast(calendar.toDF("first_missing_day", "bars_to_request"))
-    return needs.join(first_missing, "bars_to_request").select(
+    return needs.join(F.broadcast(calendar), F.col("bars_to_request") - 1 == F.col("age")).select(
         *SERIES_KEY,
-        "first_missing_day",
+        F.col("trading_day").alias("first_missing_day"),
         "missing_days",
         "bars_to_request",
         (F.col("bars_to_request") <= reach).alias("within_reach"),
@@ -126,8 +126,9 @@ def freshness(bars: DataFrame) -> DataFrame:
         F.max("last_timestamp").alias("last_timestamp"),
         F.max_by("close", "priced_at").alias("last_close"),
     )
-    expected = bars.select("symbol").distinct().withColumn("source", F.explode(F.lit(list(SOURCES))))
-    newest_day = bars.agg(utc_day(F.max("timestamp"))).scalar()
+    series = durable(series)
+    expected = series.select("symbol").distinct().withColumn("source", F.explode(F.lit(list(SOURCES))))
+    newest_day = series.agg(utc_day(F.max("last_timestamp"))).scalar()
     return (
         expected.join(series, list(SERIES_KEY), "left")
         .fillna(0, ["bars", "days_covered"])

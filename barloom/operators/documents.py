@@ -55,6 +55,12 @@ def dead_letters(writes: DataFrame) -> DataFrame:
     return current_files(locate_writes(writes, [ERRORS]))
 
 
+def file_index(writes: DataFrame, zones: Sequence[str] = (RAW, ERRORS)) -> DataFrame:
+    """The key and the write time of each standing file. No payload enters the shuffle."""
+    marked = locate_writes(writes, zones).select(*FILE_KEY, *WRITE_ORDER, (F.col("payload") != "").alias("filled"))
+    return latest_per_key(marked, FILE_KEY, WRITE_ORDER).where("filled").drop("filled")
+
+
 def fingerprinted(writes: DataFrame) -> DataFrame:
     """Replace each payload by its SHA-256, for work that only compares payloads. Empty ones stay empty."""
     payload = F.col("payload")

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.json import member, with_json, with_typed_json
+from barloom.functions.logic import evaluated_once
 from barloom.functions.numbers import finite, parse_decimal, parse_whole
-from barloom.functions.times import parse_day, parse_epoch, utc_time
+from barloom.functions.times import from_epoch, parse_day, utc_time
 from barloom.providers import ALPHA, ALPHA_SERIES, FINNHUB, FINNHUB_OK, YAHOO
 from barloom.schemas import PRICES, VALUES
 
@@ -62,8 +63,10 @@ def flatten(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     quotes = zip_quotes(_unnest(parsed, blocks, "result_pos", consumed, keep_empty), keep_empty)
 
     time = F.col("time")
-    timestamp = F.when(F.col("source") == ALPHA.source, utc_time(parse_day(time))).otherwise(parse_epoch(time))
-    return quotes.withColumns({"timestamp": timestamp, **{name: finite(F.col(name)) for name in PRICES}})
+    midnight = F.unix_seconds(utc_time(parse_day(time)))
+    seconds = F.when(F.col("source") == ALPHA.source, midnight).otherwise(parse_whole(time))
+    typed = {"timestamp": from_epoch(F.col("timestamp")), **{name: finite(F.col(name)) for name in PRICES}}
+    return quotes.withColumn("timestamp", evaluated_once(seconds)).withColumns(typed)
 
 
 def blocks_as_sent(documents: DataFrame) -> DataFrame:

@@ -11,14 +11,15 @@ from barloom.functions.prices import same_values
 from barloom.functions.times import instant, utc_day
 from barloom.operators.bars import DELIVERY_ORDER, latest_deliveries
 from barloom.operators.series import Series
-from barloom.operators.skew import join_null_safe
+from barloom.operators.skew import join_null_safe, split_near
 from barloom.operators.versions import latest_per_key
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, VALUES
 
 
 def change_feed(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The bars that merging ``staged`` would insert or really update, with the values they replace."""
-    old = stored.select(*BAR_KEY, *(F.col(name).alias(f"old_{name}") for name in (*VALUES, "ingestion_time")))
+    near, _ = _split_store(stored, staged)
+    old = near.select(*BAR_KEY, *(F.col(name).alias(f"old_{name}") for name in (*VALUES, "ingestion_time")))
     loaded_before = F.col("old_ingestion_time")
     is_update = (loaded_before <= F.col("ingestion_time")) & ~same_values("old_")
     change = F.when(loaded_before.isNull(), "insert").when(is_update, "update")
@@ -61,13 +62,20 @@ def settling_times(staged: DataFrame) -> DataFrame:
 
 def known_at(stored: DataFrame, staged: DataFrame, moment: datetime) -> DataFrame:
     """The bars as they were known at ``moment``, free of later revisions; ``origin`` names the table."""
+    loaded = F.col("ingestion_time") <= instant(moment)
+    near, untouched = _split_store(stored.where(loaded).select(*BAR_COLUMNS), staged.where(loaded))
     # A stored bar has no row_id, so it loses a tie in time to any staged row.
-    versions = staged.unionByName(stored.select(*BAR_COLUMNS), allowMissingColumns=True)
-    known = latest_per_key(versions.where(F.col("ingestion_time") <= instant(moment)), BAR_KEY, DELIVERY_ORDER)
+    versions = staged.where(loaded).unionByName(near, allowMissingColumns=True)
+    known = latest_per_key(versions, BAR_KEY, DELIVERY_ORDER).unionByName(untouched, allowMissingColumns=True)
     origin = F.when(F.col("row_id").isNull(), "stored").otherwise("staged")
     return known.select(*BAR_COLUMNS, origin.alias("origin"))
 
 
+def _split_store(stored: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored bars that a batch may hold again, and the far larger rest, which need not enter any shuffle."""
+    return split_near(stored, staged, ["symbol", utc_day("timestamp")])
+
+
 def _loads_in_turn(staged: DataFrame) -> Series:
     """Each dated bar once per load, with the values that it had ``before`` and the time of its ``next_load``."""
     dated = staged.where(F.col("timestamp").isNotNull())

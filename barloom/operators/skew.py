@@ -1,11 +1,11 @@
-"""Joins that stay balanced when a single key holds a large share of all rows.
+"""Joins that stay balanced when a single key holds a large share of all rows, and that shuffle no more than needed.
 
 Nothing here changes a result. It only decides which task does the work, from measured sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,8 @@ _MAX_HOT_KEYS = 10_000
 _MAX_PARTS = 16_384
 # Sizes are estimated from this many sampled rows per part, which puts them within about an eighth.
 _SAMPLES_PER_PART = 64
+# The 64-bit words of a Bloom filter: 8 MiB, which tells some ten million keys apart from the rest.
+_FILTER_WORDS = 2**20
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -119,23 +121,46 @@ def join_lookup(
 
 def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose keys occur in ``wanted``: by a filter or broadcast if the keys are few, else by a salted join."""
-    return _match(rows, wanted, "left_semi")
+    keys = wanted.distinct()
+    few = fetch_if_small(keys)
+    if few is None:
+        return join_salted(rows, keys, keys.columns, "left_semi")
+    if few.num_columns == 1 and few.num_rows <= MAX_LISTED_VALUES:
+        # Unlike a join, a filter reaches the scan, and lets it skip folders and row groups.
+        return rows.where(is_among(F.col(keys.columns[0]), few[0].to_pylist()))
+    return join_null_safe(rows, _broadcast(few, keys), keys.columns, "left_semi")
 
 
 def drop_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that :func:`keep_matching` would leave out."""
-    return _match(rows, unwanted, "left_anti")
+    return join_lookup(rows, unwanted.distinct(), unwanted.columns, "left_anti")
 
 
-def _match(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-    keys = other.distinct()
-    few = fetch_if_small(keys)
-    if few is None:
-        return join_salted(rows, keys, keys.columns, how)
-    if how == "left_semi" and few.num_columns == 1 and few.num_rows <= MAX_LISTED_VALUES:
-        # Unlike a join, a filter reaches the scan, and lets it skip folders and row groups.
-        return rows.where(is_among(F.col(keys.columns[0]), few[0].to_pylist()))
-    return join_null_safe(rows, _broadcast(few, keys), keys.columns, how)
+def split_near(rows: DataFrame, batch: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose ``keys`` may occur in ``batch`` and those whose keys don't.
+
+    The batch's keys set bits in a Bloom filter of a fixed size, which is safe to broadcast. The more keys there are,
+    the more rows count as near without being so; none is ever wrongly counted as far.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi"), rows.join(F.broadcast(words), is_set, "left_anti")
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie close together in a task, without a shuffle. Others remain.
+
+    A stream's ``dropDuplicates`` has no such step of its own, and would send every copy of a row to one task.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema)
 
 
 def _broadcast(fetched: pa.Table, origin: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from barloom.providers import PROVIDERS
 from barloom.schemas import FILE_KEY, REQUEST_KEY
 
 
-def request_statuses(requests: DataFrame, responses: DataFrame, keep_bodies: bool = False) -> DataFrame:
+def request_statuses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each planned request the ``status``, ``response_id``, ``fetched_at`` and ``payload`` it ends with.
 
     The last attempt decides, even after an earlier success. An unselected request is skipped, and a selected
     one that was never answered is an error dated at the start of its run. Good bodies are most of the bytes,
-    so ``payload`` holds only error values unless ``keep_bodies`` is set.
+    so ``payload`` holds only error values; :func:`with_bodies` adds the others.
     """
-    payload = F.col("payload") if keep_bodies else F.when(F.col("status") == ERROR, F.col("payload"))
+    payload = F.when(F.col("status") == ERROR, F.col("payload"))
     attempts = judge_responses(responses).select(
         *REQUEST_KEY, "status", "response_id", "fetched_at", payload.alias("payload")
     )
@@ -39,9 +39,15 @@ def request_statuses(requests: DataFrame, responses: DataFrame, keep_bodies: boo
     )
 
 
+def with_bodies(good_outcomes: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give good outcomes their response's body as ``payload``. It is only copied, not parsed a second time."""
+    bodies = responses.select("response_id", F.col("body").alias("payload")).dropDuplicates(["response_id"])
+    return good_outcomes.drop("payload").join(bodies, "response_id")
+
+
 def entry_statuses(statuses: DataFrame) -> DataFrame:
     """One row per list entry, with each provider's status and error value, and its last ``fetched_at``."""
-    fields = {"status": F.col("status"), "error": F.when(F.col("status") == ERROR, F.col("payload"))}
+    fields = {"status": F.col("status"), "error": F.col("payload")}
     per_provider = [
         F.max(F.when(F.col("source") == provider.source, value)).alias(f"{provider.short_name}_{field}")
         for field, value in fields.items()

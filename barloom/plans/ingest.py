@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from barloom.functions.paths import ERRORS, RAW
 from barloom.functions.times import as_utc
 from barloom.operators.requests import plan_requests
-from barloom.operators.statuses import entry_statuses, open_requests, request_statuses, route
+from barloom.operators.statuses import entry_statuses, open_requests, request_statuses
 from barloom.operators.summaries import COUNTS, run_totals, summary_pages
-from barloom.session import cached, durable
+from barloom.session import durable
 from barloom.sources.file_table import FileTable
 from barloom.sources.landing import Landing
 
@@ -32,12 +32,13 @@ def ingest(
     is stored for a run marked ``dry_run``, nor for any run when the argument is set. Running again adds no
     copies, and a failed write fails the job.
     """
+    statuses = request_statuses(plan_requests(runs, watch_list, "dry_run"), responses)
     if dry_run:
-        return entry_statuses(request_statuses(plan_requests(runs, watch_list), responses))
-    is_real = ~F.col("dry_run")
-    with cached(request_statuses(plan_requests(runs, watch_list, "dry_run"), responses, keep_bodies=True)) as statuses:
-        landing.store_records(route(statuses.where(is_real)))
-        entries = durable(entry_statuses(statuses))
+        return entry_statuses(statuses)
+    statuses = durable(statuses)
+    is_real, entries = ~F.col("dry_run"), entry_statuses(statuses)
+    landing.store_payloads(statuses.where(is_real), responses)
+    landing.store_dead_letters(statuses.where(is_real))
     landing.store_summaries(summary_pages(runs.where(is_real & F.col("save_checkpoint")), entries))
     return entries
 

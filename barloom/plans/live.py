@@ -1,12 +1,12 @@
-"""Live runs: record a new run in the data folder, call the providers for it, and ingest or load what they say."""
+"""Live runs: record new runs in the data folder, call the providers for them, and ingest or load what they say."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import as_utc, instant
@@ -17,6 +17,7 @@ from barloom.plans.ingest import ingest
 from barloom.plans.scheduled import DayReport, Retries, run_day
 from barloom.providers import PROVIDERS, SOURCES
 from barloom.schemas import WATCH_LIST
+from barloom.session import durable
 from barloom.sources.bar_store import BarStore
 from barloom.sources.inputs import Inputs
 from barloom.sources.landing import Landing
@@ -25,6 +26,8 @@ from barloom.sources.provider_api import ProviderAccess
 # The symbols on the watch list of a new data folder.
 FIRST_WATCH_LIST = ("AAPL", "MSFT", "GOOGL", "AMZN", "TSLA")
 
+_SYMBOLS_PER_RESTART = 1_000
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -41,36 +44,30 @@ class RunOptions:
             raise ValueError(f"Unknown sources: {sorted(unknown)}")
 
 
-def start_run(inputs: Inputs, options: RunOptions) -> DataFrame:
-    """Add a run to the table of runs, and return its row. A new data folder also gets a watch list.
+def new_run(spark: SparkSession, options: RunOptions) -> DataFrame:
+    """One run as a row. Its id is a hash of its options and start, so making the same run again resumes it."""
+    selected = {source: F.lit(source in options.only) for source in SOURCES}
+    return _as_runs(spark.range(1, numPartitions=1), F.lit(options.symbols).cast("string"), selected, options)
 
-    A run's id is a hash of its options, start time included, so starting the same run again resumes it.
-    """
-    spark = inputs.spark
-    first_list = spark.createDataFrame(enumerate(FIRST_WATCH_LIST), WATCH_LIST).coalesce(1)
-    first_list.write.mode("ignore").parquet(inputs.path("default_symbols"))
-    run = spark.range(1, numPartitions=1).select(
-        instant(options.started_at).alias("run_ts"),
-        F.lit(options.symbols).cast("string").alias("symbol_list"),
-        *(F.lit(each.source in options.only).alias(f"only_{each.short_name}") for each in PROVIDERS),
-        F.lit(options.dry_run).alias("dry_run"),
-        F.lit(options.save_summary).alias("save_checkpoint"),
-    )
-    run = run.select(F.xxhash64(*run.columns).alias("run_id"), "*")
-    run.write.mode("ignore").parquet(inputs.path("fetch_runs"))
-    if inputs.runs.join(run, "run_id", "left_semi").isEmpty():
-        run.write.mode("append").parquet(inputs.path("fetch_runs"))
-    return run
 
+def restart_runs(work_list: DataFrame, started_at: datetime) -> DataFrame:
+    """Runs that ask each provider once for the symbols that it owes, some hundreds of symbols to a run."""
+    owed = work_list.select("source", "symbol").distinct()
+    part = F.pmod(F.hash("symbol"), F.lit(owed.count() // _SYMBOLS_PER_RESTART + 1))
+    lists = owed.groupBy("source", part).agg(F.sort_array(F.collect_list("symbol")).alias("symbols"))
+    selected = {source: F.col("source") == source for source in SOURCES}
+    return _as_runs(lists, F.array_join("symbols", ","), selected, RunOptions(started_at))
 
-def fetch_and_ingest(inputs: Inputs, options: RunOptions, access: ProviderAccess, landing: Landing) -> DataFrame:
-    """Make one run from its calls to its stored summary, and return its counts as one row.
 
-    A dry run calls and validates like any other and is logged, but stores no payload, dead letter or summary.
+def fetch_and_ingest(inputs: Inputs, runs: DataFrame, access: ProviderAccess, landing: Landing) -> DataFrame:
+    """Take new runs from their calls to their stored summaries, and return each run's counts.
+
+    A dry run is recorded, called and validated like any other, but stores no payload, dead letter or summary.
     """
-    run = start_run(inputs, options)
-    responses = keep_matching(_fetched(inputs, run, access), run.select("run_id"))
-    return run_totals(run, ingest(run, inputs.watch_list, responses, landing, options.dry_run))
+    runs = durable(runs)
+    responses = keep_matching(_record_and_fetch(inputs, runs, access), runs.select("run_id"))
+    all_dry = runs.where(~F.col("dry_run")).isEmpty()
+    return run_totals(runs, ingest(runs, inputs.watch_list, responses, landing, all_dry))
 
 
 def fetch_and_run_day(
@@ -87,13 +84,33 @@ def fetch_and_run_day(
     A missing secret fails the day at once, before any provider's allowance is spent.
     """
     Retries(times=0).run("check", access.require_credentials)
-    responses = retries.run("fetch", lambda: _fetched(inputs, start_run(inputs, options), access))
+    responses = retries.run("fetch", lambda: _record_and_fetch(inputs, new_run(inputs.spark, options), access))
     day = as_utc(options.started_at).date()
     return run_day(inputs.runs, inputs.watch_list, responses, landing, store, day, merge, retries)
 
 
-def _fetched(inputs: Inputs, run: DataFrame, access: ProviderAccess) -> DataFrame:
-    """The data folder's response log, once the run's calls are made."""
+def _as_runs(rows: DataFrame, symbols: Column, selected: Mapping[str, Column], options: RunOptions) -> DataFrame:
+    runs = rows.select(
+        instant(options.started_at).alias("run_ts"),
+        symbols.alias("symbol_list"),
+        *(selected[provider.source].alias(f"only_{provider.short_name}") for provider in PROVIDERS),
+        F.lit(options.dry_run).alias("dry_run"),
+        F.lit(options.save_summary).alias("save_checkpoint"),
+    )
+    return runs.select(F.xxhash64(*runs.columns).alias("run_id"), "*")
+
+
+def _record_and_fetch(inputs: Inputs, runs: DataFrame, access: ProviderAccess) -> DataFrame:
+    """Add the runs to the data folder, make their calls, and return its response log.
+
+    A new data folder also gets its first watch list.
+    """
+    first_list = inputs.spark.createDataFrame(enumerate(FIRST_WATCH_LIST), WATCH_LIST).coalesce(1)
+    first_list.write.mode("ignore").parquet(inputs.path("default_symbols"))
+    runs.write.mode("ignore").parquet(inputs.path("fetch_runs"))
+    unknown = runs.join(inputs.runs, "run_id", "left_anti")
+    if not unknown.isEmpty():
+        unknown.write.mode("append").parquet(inputs.path("fetch_runs"))
     log = response_log(inputs.spark, inputs.path("responses"))
-    fetch(run, inputs.watch_list, log, access)
+    fetch(runs, inputs.watch_list, log, access)
     return log.read().drop("fetch_date")

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.requests import expand_symbols, plan_requests, with_targets
-from barloom.operators.responses import ERROR, judged_attempts, throttled_calls
-from barloom.operators.statuses import entry_statuses, request_statuses, route, standing_records
+from barloom.operators.responses import judged_attempts, throttled_calls
+from barloom.operators.statuses import entry_statuses, request_statuses, standing_records
 from barloom.operators.summaries import summary_digests, summary_pages
 from barloom.plans.ingest import ingest, ingest_report, plan_restart
 from barloom.plans.scheduled import run_day
 from barloom.schemas import REQUEST_KEY
-from barloom.session import cached, fresh_folder
+from barloom.session import durable, fresh_folder
 from barloom.sources.bar_store import BarStore
 from barloom.sources.inputs import Inputs
 from barloom.sources.landing import Landing
@@ -51,7 +51,7 @@ def fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final status and error value of each planned request."""
     inputs = Inputs(spark, data_dir)
     statuses = request_statuses(plan_requests(inputs.runs, inputs.watch_list), inputs.responses)
-    error = F.when(F.col("status") == ERROR, F.col("payload")).alias("error")
+    error = F.col("payload").alias("error")
     return statuses.select(*REQUEST_KEY, "symbol", "status", "response_id", "fetched_at", error)
 
 
@@ -60,8 +60,9 @@ def route_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     landing = Landing.under(spark, fresh_folder(spark, "landing"))
     requests = plan_requests(inputs.runs.where(~F.col("dry_run")), inputs.watch_list)
-    with cached(route(request_statuses(requests, inputs.responses, keep_bodies=True))) as routed:
-        landing.store_records(routed)
+    statuses = durable(request_statuses(requests, inputs.responses))
+    landing.store_payloads(statuses, inputs.responses)
+    landing.store_dead_letters(statuses)
     return standing_records(landing.records()).drop("response_id")
 
 

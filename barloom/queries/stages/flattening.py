@@ -12,7 +12,7 @@ from barloom.functions.paths import ERRORS, RAW
 from barloom.functions.prices import values_from_text
 from barloom.functions.times import instant
 from barloom.operators.bars import newest_bars, stamped, with_year_month
-from barloom.operators.documents import current_files, documents, locate_writes
+from barloom.operators.documents import current_files, documents, file_index, locate_writes
 from barloom.operators.flatten import QUOTE_FIELDS, blocks_as_sent, flatten, zip_quotes
 from barloom.providers import ALPHA, FINNHUB, PROVIDERS, SOURCES, YAHOO, Provider
 from barloom.queries.transform import BACKFILL_TIME, FETCH_DAY
@@ -51,8 +51,8 @@ def scan_empty_source(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(source).alias("source"), F.count_if(F.col("source") == source).alias("document_count"))
         for source in SOURCES
     ]
-    days = _documents(spark, data_dir, *PROVIDERS).groupBy("fetch_date").agg(F.array(*counts).alias("counts"))
-    return days.select("fetch_date", F.inline("counts"))
+    days = file_index(Inputs(spark, data_dir).raw_writes, [RAW]).groupBy("fetch_date")
+    return days.agg(F.array(*counts).alias("counts")).select("fetch_date", F.inline("counts"))
 
 
 def alpha_series_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from barloom.providers import ALPHA, FINNHUB, YAHOO, Provider
 from barloom.schemas import REQUEST_KEY
 from barloom.session import fresh_folder
 from barloom.sources.inputs import Inputs
-from barloom.sources.landing import RECORD_KEY, Landing
+from barloom.sources.landing import Landing
 
 
 def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,16 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the real runs' good payloads to the raw zone, and read every record back."""
-    return _written_zone(Inputs(spark, data_dir), RAW)
+    inputs, landing = Inputs(spark, data_dir), Landing.under(spark, fresh_folder(spark, "landing"))
+    landing.store_payloads(_statuses(inputs).where(~F.col("dry_run")), inputs.responses)
+    return landing.zones[RAW].read()
 
 
 def sink_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the real runs' failures to the dead letters, and read every record back."""
-    return _written_zone(Inputs(spark, data_dir), ERRORS)
+    landing = Landing.under(spark, fresh_folder(spark, "landing"))
+    landing.store_dead_letters(_statuses(Inputs(spark, data_dir)).where(~F.col("dry_run")))
+    return landing.zones[ERRORS].read()
 
 
 def _judged(spark: SparkSession, data_dir: str, provider: Provider, *columns: str) -> DataFrame:
@@ -86,12 +90,4 @@ def _judged(spark: SparkSession, data_dir: str, provider: Provider, *columns: st
 
 
 def _statuses(inputs: Inputs) -> DataFrame:
-    return request_statuses(plan_requests(inputs.runs, inputs.watch_list), inputs.responses)
-
-
-def _written_zone(inputs: Inputs, zone: str) -> DataFrame:
-    requests = plan_requests(inputs.runs.where(~F.col("dry_run")), inputs.watch_list)
-    routed = route(request_statuses(requests, inputs.responses, keep_bodies=zone == RAW))
-    table = Landing.under(inputs.spark, fresh_folder(inputs.spark, "landing")).zones[zone]
-    table.append_missing(routed.where(F.col("zone") == zone), RECORD_KEY)
-    return table.read()
+    return request_statuses(plan_requests(inputs.runs, inputs.watch_list, "dry_run"), inputs.responses)

@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark remove the checkpoints that this session made, once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # JSON shrinks tenfold in a shuffle and is costly to parse, so even a small one is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # With a single session there is nothing to isolate, and every class lookup of generated code gets cheaper.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

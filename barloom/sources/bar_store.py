@@ -28,6 +28,8 @@ class BarStore:
     def __init__(
         self, spark: SparkSession, root: str, buckets: int | None = None, schema: str = PARTITIONED_BARS
     ) -> None:
+        if buckets is not None and buckets < 1:
+            raise ValueError("A store needs at least one bucket.")
         self._layout = Location(spark, str(root)) / "_buckets"
         self.table = FileTable(spark, root, schema, BAR_PARTITION, ["source", "timestamp"])
         recorded = next(map(int, self._layout.names()), None)

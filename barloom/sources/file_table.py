@@ -8,10 +8,10 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from barloom.functions.logic import is_among
-from barloom.operators.skew import MAX_LISTED_VALUES, drop_matching, fetch_if_small, join_null_safe, keep_matching
+from barloom.operators import skew
 from barloom.operators.versions import latest_per_key
 from barloom.session import settings
 from barloom.sources.files import PLAIN_LOCAL_FILES, Location
@@ -38,7 +38,7 @@ class FileTable:
     """Files under ``root`` in ``column=value`` folders, with a fixed schema. One writer at a time.
 
     Every write rebalances rows by the partition columns: a small partition becomes one file, and an outsize
-    one is split over many tasks. Writes return the number of rows that they were given.
+    one is split over many tasks. Writes return the number of rows that they took in.
     """
 
     def __init__(
@@ -56,6 +56,9 @@ class FileTable:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.file_format = file_format
+        # Prices hardly repeat, so building Parquet dictionaries for them only costs time.
+        prices = [field.name for field in self.schema if field.dataType == DoubleType()]
+        self._write_options = PLAIN_LOCAL_FILES | {f"parquet.enable.dictionary#{name}": "false" for name in prices}
 
     def is_empty(self) -> bool:
         """Whether the table has no partition."""
@@ -78,11 +81,11 @@ class FileTable:
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The rows of at least the partitions that ``batch`` falls into, by those partition columns that it has."""
         touched = batch.select(*(name for name in self.partition_by if name in batch.columns)).distinct()
-        listed = fetch_if_small(touched)
+        listed = skew.fetch_if_small(touched)
         only = {}
         for name in touched.columns:
-            found = listed if listed is not None else fetch_if_small(touched.select(name).distinct())
-            if found is not None and len(values := found[name].unique()) <= MAX_LISTED_VALUES:
+            found = listed if listed is not None else skew.fetch_if_small(touched.select(name).distinct())
+            if found is not None and len(values := found[name].unique()) <= skew.MAX_LISTED_VALUES:
                 only[name] = values.to_pylist()
         return self.read(only)
 
@@ -91,14 +94,15 @@ class FileTable:
         self.recover()
         return self._write(rows, "append")
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add the rows whose ``key`` is not stored yet, so that a repeated or resumed write adds no copies.
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose ``key`` is not stored yet. A key must always fall into the same partition."""
+        if self.is_empty():
+            return rows
+        return skew.join_null_safe(rows, self.read_near(rows).select(*key), key, "left_anti")
 
-        ``rows`` must be unique by ``key``, and a key must always fall into the same partition.
-        """
-        if not self.is_empty():
-            rows = join_null_safe(rows, self.read_near(rows).select(*key), key, "left_anti")
-        return self.append(rows)
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
+        """Add the missing ones of ``rows``, which are unique by ``key``, so that a repeated write adds no copies."""
+        return self.append(self.missing(rows, key))
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Make every partition that ``rows`` fall into hold exactly those rows. No other file is touched."""
@@ -113,8 +117,9 @@ class FileTable:
         """
 
         def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            versions = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-            return latest_per_key(versions, key, [*order, "_incoming"]).drop("_incoming")
+            near, unchanged = skew.split_near(stored, incoming, key)
+            versions = near.unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
+            return latest_per_key(versions, key, [*order, "_incoming"]).drop("_incoming").unionByName(unchanged)
 
         return self._rewrite(rows, newest)
 
@@ -122,7 +127,13 @@ class FileTable:
         """Make every ``group`` that occurs in ``rows`` hold exactly those rows. A group lies within one partition."""
         if set(group) == set(self.partition_by):
             return self.replace_partitions(rows)
-        return self._rewrite(rows, lambda stored, new: drop_matching(stored, new.select(*group)).unionByName(new))
+        return self._rewrite(rows, lambda stored, new: skew.drop_matching(stored, new.select(*group)).unionByName(new))
+
+    def compact(self, only: Mapping[str, Collection]) -> int:
+        """Rewrite the chosen partitions, which many appends may have filled with small files."""
+        self.recover()
+        with self._journals.scratch_folder() as journal:
+            return self._swap_in(self.read(only), journal)
 
     def recover(self) -> None:
         """Finish a rewrite that stopped while swapping partitions. Every write does this first."""
@@ -136,26 +147,34 @@ class FileTable:
         return self.location / "_journal"
 
     def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Give the partitions that ``rows`` fall into what ``combine`` makes of their stored rows and these.
-
-        Swapping a partition's folder is not atomic, and its stored rows exist nowhere else. So the new content is
-        first saved as a journal, from which :meth:`recover` finishes an interrupted swap.
-        """
+        """Give the partitions that ``rows`` fall into what ``combine`` makes of their stored rows and these."""
         self.recover()
         if self.is_empty():
             return self._write(rows, "append")
         with self._journals.scratch_folder() as journal:
             # The rows are needed several times, and may be a stream's batch that should be computed only once.
-            self._conformed(rows).write.parquet((journal / "incoming").path)
+            self._save(rows, journal / "incoming")
             incoming = self._saved(journal / "incoming")
-            stored = keep_matching(self.read_near(incoming), incoming.select(*self.partition_by))
-            combine(stored, incoming).write.parquet((journal / "result").path)
-            with journal.flag("_READY"):
-                self._publish(journal)
+            stored = skew.keep_matching(self.read_near(incoming), incoming.select(*self.partition_by))
+            self._swap_in(combine(stored, incoming), journal)
             return incoming.count()
 
-    def _publish(self, journal: Location) -> None:
-        self._write(self._saved(journal / "result"), "overwrite")
+    def _swap_in(self, partitions: DataFrame, journal: Location) -> int:
+        """Replace partitions by rows that were made from them.
+
+        Swapping a partition's folder is not atomic, and its stored rows exist nowhere else. So the new content is
+        first saved in the journal, from which :meth:`recover` finishes an interrupted swap.
+        """
+        self._save(partitions, journal / "result")
+        with journal.flag("_READY"):
+            return self._publish(journal)
+
+    def _publish(self, journal: Location) -> int:
+        return self._write(self._saved(journal / "result"), "overwrite")
+
+    def _save(self, rows: DataFrame, folder: Location) -> None:
+        with settings(rows.sparkSession, _WRITE_SETTINGS):
+            self._conformed(rows).write.options(**self._write_options).parquet(folder.path)
 
     def _saved(self, folder: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.pattern)
@@ -173,7 +192,7 @@ class FileTable:
                 .sortWithinPartitions(*self.partition_by, *self.sort_by)
                 .write.partitionBy(*self.partition_by)
                 .option("partitionOverwriteMode", "dynamic")
-                .options(ignoreNullFields=False, **PLAIN_LOCAL_FILES)
+                .options(ignoreNullFields=False, **self._write_options)
                 # An attempt number of its own keeps this write from committing a killed job's leftover files.
                 .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
             )

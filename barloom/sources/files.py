@@ -46,8 +46,9 @@ class Location:
         """The names in this folder, fetched as they are needed and in no order; none if it is missing."""
         system, path = self._resolve()
         if system.exists(path):
-            for status in system.listStatus(path):
-                yield status.getPath().getName()
+            entries = system.listStatusIterator(path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def touch(self) -> None:
         """Create an empty marker file, unless it exists."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import ERRORS, RAW
-from barloom.operators.statuses import standing_records
+from barloom.operators.statuses import route, standing_records, with_bodies
 from barloom.providers import SOURCES
 from barloom.schemas import LANDED_RECORDS, REQUEST_KEY, RUN_SUMMARIES
 from barloom.sources.file_table import FileTable
@@ -35,8 +35,18 @@ class Landing:
         """The three outputs as the folders ``raw``, ``errors`` and ``summaries`` of one root."""
         return cls(spark, f"{root}/{RAW}", f"{root}/{ERRORS}", f"{root}/summaries")
 
+    def store_payloads(self, statuses: DataFrame, responses: DataFrame) -> None:
+        """Add the body of each good outcome to the raw zone, unless it is there already."""
+        raw = self.zones[RAW]
+        new = raw.missing(route(statuses).where(F.col("zone") == RAW), RECORD_KEY)
+        raw.append(with_bodies(new, responses))
+
+    def store_dead_letters(self, statuses: DataFrame) -> None:
+        """Add the error value of each failed outcome to the dead letters, unless it is there already."""
+        self.zones[ERRORS].append_missing(route(statuses).where(F.col("zone") == ERRORS), RECORD_KEY)
+
     def store_records(self, routed: DataFrame) -> None:
-        """Add each routed outcome to its zone, unless it is there already."""
+        """Add routed outcomes that carry their own payloads to their zones, unless they are there already."""
         for zone, table in self.zones.items():
             table.append_missing(routed.where(F.col("zone") == zone), RECORD_KEY)
 
@@ -44,6 +54,10 @@ class Landing:
         """Store run summaries, replacing earlier ones of the same runs."""
         self.summaries.upsert(pages, ["run_id", "page"])
 
+    def compact(self, day: date) -> int:
+        """Gather a finished fetch day's records into large files, and return their number."""
+        return sum(table.compact({"source": SOURCES, "fetch_date": [day]}) for table in self.zones.values())
+
     def records(self) -> DataFrame:
         """Every stored record of both zones, superseded ones too, with its ``zone``."""
         raw, errors = (table.read().select(F.lit(zone).alias("zone"), "*") for zone, table in self.zones.items())

@@ -51,6 +51,10 @@ class FetchPolicy:
     first_backoff: float = 1.0
     max_jitter: float = 3.0
 
+    def __post_init__(self) -> None:
+        if min(self.calls_per_second, self.lanes, self.max_attempts) <= 0:
+            raise ValueError("The rate, the lanes and the attempts must all be positive.")
+
     def wait_after(self, attempt: int, retry_after: str | None, longest_wait: float) -> float:
         """How long to pause after a failed attempt: doubling, and no less than the provider asked for."""
         header = (retry_after or "").strip()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.times import seconds_between, utc_day
 from barloom.operators.requests import selected_requests
 from barloom.operators.responses import ERROR, judge_responses
-from barloom.operators.skew import join_salted
+from barloom.operators.skew import join_salted, thin_copies
 from barloom.operators.statuses import route
 from barloom.providers import HTTP_THROTTLED, PROVIDERS
 from barloom.schemas import REQUEST_KEY
@@ -61,7 +61,8 @@ class _CallCounts(StreamJob):
         self.lateness = lateness
 
     def _each_once(self, responses: DataFrame, *columns: str) -> DataFrame:
-        calls = responses.select("response_id", "source", "fetched_at", *columns)
+        calls = responses.select("response_id", "source", F.unix_micros("fetched_at").alias("fetched_at"), *columns)
+        calls = thin_copies(calls).withColumn("fetched_at", F.timestamp_micros("fetched_at"))
         if self.lateness:
             calls = calls.withWatermark("fetched_at", self.lateness)
         return calls.dropDuplicates(["response_id", "fetched_at"])

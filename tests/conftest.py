@@ -16,8 +16,10 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session", autouse=True)
 def spark():
     options = {
-        "spark.master": "local[8]",
+        # A failed task is tried once more, as on a cluster.
+        "spark.master": "local[8, 2]",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A plan too large to compile must fail a test, and not quietly run interpreted.

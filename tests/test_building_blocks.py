@@ -18,6 +18,8 @@ from barloom.operators.skew import (
     join_null_safe,
     join_salted,
     keep_matching,
+    split_near,
+    thin_copies,
 )
 from barloom.operators.versions import latest_per_key
 from barloom.session import settings
@@ -115,6 +117,21 @@ def test_a_lookup_is_broadcast_only_when_it_is_small(spark, tiny_tasks, capsys):
         assert ("SortMergeJoin" not in capsys.readouterr().out) == is_small and joined.count() == 603
 
 
+def test_a_bloom_filter_parts_all_rows_and_misses_no_key(spark):
+    everything = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    batch = everything.where(F.zeroifnull("key") % 10 == 0)
+    near, far = (set(rows(part)) for part in split_near(everything, batch, ["key"]))
+    assert set(rows(batch)) <= near and len(near) < 5_100
+    assert near | far == set(rows(everything)) and not near & far
+
+
+def test_thinning_leaves_few_copies_and_loses_no_row(spark):
+    key = F.when(F.col("id") % 1000 == 0, F.col("id")).alias("key")
+    copies = spark.range(0, 60_000, 1, 2).select(key, F.lit("text").alias("other"))
+    thinned = rows(thin_copies(copies))
+    assert set(thinned) == set(rows(copies)) and len(thinned) < 70
+
+
 def test_components_follow_long_chains_hubs_and_cycles(both_paths):
     chain = random.Random(2).sample(range(60), 60)
     hub = [(190, spoke) for spoke in range(100, 140)]

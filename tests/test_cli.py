@@ -48,11 +48,15 @@ def test_commands_build_on_one_store(barloom, small_data_dir):
 def test_live_commands_without_secrets_call_nobody(tmp_path, monkeypatch, capsys):
     for name in CREDENTIALS:
         monkeypatch.delenv(name, raising=False)
-    folders = ["--data", f"{tmp_path}/data", "--landing", f"{tmp_path}/landing"]
+    folders = ["--data", f"{tmp_path}/data", "--landing", f"{tmp_path}/landing", "--run-time", "2024-03-05T18:00"]
     assert main(["nightly", *folders, "--store", f"{tmp_path}/bars"]) == 1
     assert main(["collect", *folders, "--symbols", "A,B", "--only", "finnhub", "--finnhub-lanes", "1"]) == 0
-    nightly, collect = map(json.loads, capsys.readouterr().out.splitlines())
-    assert (nightly["stage"], collect["total"], collect["errors"]) == ("check", 2, 2)
+    assert main(["restart", *folders, "--output", f"{tmp_path}/work"]) == 0
+    day = min(path.name for path in tmp_path.glob("landing/errors/*/fetch_date=*")).removeprefix("fetch_date=")
+    assert main(["compact-landing", "--landing", f"{tmp_path}/landing", "--day", day]) == 0
+    nightly, collect, restart, compact = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (nightly["stage"], collect["total"], collect["errors"], restart["total"]) == ("check", 2, 2, 2)
+    assert compact["records"] > 0
 
 
 def test_fetching_a_day_without_runs_calls_nobody(barloom):

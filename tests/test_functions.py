@@ -12,7 +12,7 @@ from barloom.functions.json import error_envelope, json_type, with_json, with_ty
 from barloom.functions.numbers import parse_finite, parse_whole
 from barloom.functions.paths import percent_decode, percent_encode, storage_key_parts, summary_key
 from barloom.functions.prices import broken_rules
-from barloom.functions.times import parse_any_time, parse_day, parse_epoch, period_start, utc_day
+from barloom.functions.times import from_epoch, parse_any_time, parse_day, period_start, utc_day
 from barloom.schemas import BARS
 from tests.support import at, bar, frame, records
 
@@ -52,7 +52,8 @@ def test_dates_must_be_exact_and_real():
 
 def test_epochs_stay_apart_when_clocks_go_back():
     good = {"1699162200": at("2023-11-05T05:30"), "1699165800": at("2023-11-05T06:30"), "-1": at("1969-12-31T23:59:59")}
-    check(parse_epoch, good | dict.fromkeys(["1699162200000", "253402300800", "9" * 25, "soon"]))
+    bad = ["1699162200000", "253402300800", "9" * 25, "soon"]
+    check(lambda text: from_epoch(parse_whole(text)), good | dict.fromkeys(bad))
 
 
 def test_legacy_times_come_in_three_forms():

@@ -2,7 +2,8 @@
 
 import pytest
 
-from barloom.plans.live import FIRST_WATCH_LIST, RunOptions, fetch_and_ingest, fetch_and_run_day
+from barloom.plans.ingest import plan_restart
+from barloom.plans.live import FIRST_WATCH_LIST, RunOptions, fetch_and_ingest, fetch_and_run_day, new_run, restart_runs
 from barloom.plans.scheduled import StageFailed
 from barloom.sources.bar_store import BarStore
 from barloom.sources.inputs import Inputs
@@ -31,21 +32,34 @@ def access(calls):
 
 
 def test_a_run_is_recorded_fetched_and_stored_once(spark, inputs, landing, access, calls, tmp_path):
-    options = RunOptions(EVENING, " A, B ", only=["finnhub"])
+    run = new_run(spark, RunOptions(EVENING, " A, B ", only=["finnhub"]))
     for _ in range(2):
-        assert rows(fetch_and_ingest(inputs, options, access, landing), "total", "fetched_selected") == [(2, 2)]
+        assert rows(fetch_and_ingest(inputs, run, access, landing), "total", "fetched_selected") == [(2, 2)]
         assert (calls.value, inputs.runs.count(), landing.summaries.read().count()) == (2, 1, 1)
         assert rows(landing.records(), "storage_key") == [(f"finnhub/2024/03/05/{name}.json",) for name in "AB"]
     progress = RunProgress(spark, tmp_path / "progress", inputs.runs, inputs.watch_list)
     assert rows(progress.drain(inputs.stream("responses")), "answered", "state") == [(2, "complete")]
 
 
-def test_a_dry_run_calls_but_stores_nothing(inputs, landing, access, tmp_path):
-    totals = fetch_and_ingest(inputs, RunOptions(EVENING, "A,DOWN", ["yahoo"], dry_run=True), access, landing)
+def test_a_dry_run_calls_but_stores_nothing(spark, inputs, landing, access, tmp_path):
+    run = new_run(spark, RunOptions(EVENING, "A,DOWN", ["yahoo"], dry_run=True))
+    totals = fetch_and_ingest(inputs, run, access, landing)
     assert rows(totals, "total", "fetched_selected") == [(2, 1)]
     assert not (tmp_path / "landing").exists()
 
 
+def test_a_restart_fetches_only_what_is_owed(spark, inputs, landing, access, calls, tmp_path):
+    def work_list(listed_at):
+        return plan_restart(inputs.runs, inputs.watch_list, inputs.responses, tmp_path / "work", listed_at)
+
+    keyless = ProviderAccess({}, client=ScriptedClient(calls, "2024-03-05T17:00"))
+    first = new_run(spark, RunOptions(at("2024-03-05T17:00"), "A,B,A", ["yahoo", "finnhub"]))
+    fetch_and_ingest(inputs, first, keyless, landing)
+    totals = fetch_and_ingest(inputs, restart_runs(work_list(EVENING), EVENING), access, landing)
+    assert rows(totals, "total", "fetched_selected") == [(2, 2)] and calls.value == 3 + 2
+    assert work_list(at("2024-03-05T19:00")).isEmpty()
+
+
 def test_an_evening_goes_from_the_watch_list_to_the_store(spark, inputs, landing, access, tmp_path):
     store = BarStore(spark, tmp_path / "bars")
     report = fetch_and_run_day(inputs, RunOptions(EVENING), access, landing, store)

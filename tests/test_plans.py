@@ -52,7 +52,9 @@ def test_a_range_read_prunes_partitions_and_row_groups(plan_of):
 @pytest.mark.parametrize("query", [transform.scan_raw_documents, store.bars_as_of, analytics.daily_returns])
 def test_versions_are_reduced_before_the_shuffle(plan_of, query):
     plan = plan_of(query)
-    assert plan.index("partial_max_by") > plan.rindex("Exchange")
+    # Building a Bloom filter shuffles its words, and no rows.
+    *_, first_shuffle = re.finditer(r"Exchange hashpartitioning\((?!_word).*\n(.*)", plan)
+    assert "partial_max_by" in first_shuffle[1]
 
 
 def test_daily_closes_read_only_their_four_columns(plan_of):

@@ -92,6 +92,8 @@ def test_a_store_remembers_its_layout_and_refuses_another(spark, tmp_path):
     for name in ("bucketed", "plain"):
         with pytest.raises(ValueError, match="not created with 5 buckets"):
             BarStore(spark, tmp_path / name, 5)
+    with pytest.raises(ValueError, match="at least one"):
+        BarStore(spark, tmp_path / "new", -2)
 
 
 @LAYOUTS
@@ -136,6 +138,15 @@ def test_an_append_ignores_what_a_killed_job_left_behind(spark, root):
     assert rows(table.read()) == [(1, 1)]
 
 
+def test_compacting_gathers_the_files_of_the_chosen_partitions_only(spark, root):
+    table = FileTable(spark, root, "id INT, part INT", ["part"])
+    for number in range(3):
+        table.append(frame("id INT, part INT", [(number, 1), (number, 2)]))
+    before = rows(table.read())
+    assert [table.compact({"part": [part]}) for part in (1, 7)] == [3, 0]
+    assert rows(table.read()) == before and [len(data_files(root / f"part={part}")) for part in (1, 2)] == [1, 3]
+
+
 def test_a_hot_partition_is_written_by_many_tasks_in_sorted_files(spark, store, root):
     time = F.timestamp_seconds(1_704_067_200 + F.pmod(F.col("id") * 7919, F.lit(40_000)))
     hot = spark.range(0, 40_000, 1, 8).select(*(F.lit(value).alias(name) for name, value in bar("HOT").items()), time)
