@@ -25,6 +25,7 @@ from barloom.session import build_session
 from barloom.sources.bar_store import BarStore
 from barloom.sources.inputs import Inputs
 from barloom.sources.landing import Landing
+from barloom.sources.legacy_store import read_legacy_store
 from barloom.sources.provider_api import FetchPolicy, ProviderAccess
 from barloom.sources.raw_folder import read_raw_folder
 from barloom.streaming import bars, responses
@@ -46,7 +47,7 @@ _STREAMS: dict[str, tuple[str, type[StreamJob], Callable[[Inputs, Namespace], tu
 def _collect(inputs: Inputs, args: Namespace) -> dict:
     """Make one run now: call the providers, and store payloads, dead letters and its summary."""
     options = live.RunOptions(args.run_time, args.symbols, args.only, args.dry_run, not args.no_summary)
-    landing = Landing.under(inputs.spark, args.landing)
+    landing = _landing(inputs, args)
     return _summed(live.fetch_and_ingest(inputs, live.new_run(inputs.spark, options), _access(args), landing))
 
 
@@ -55,14 +56,14 @@ def _restart(inputs: Inputs, args: Namespace) -> dict:
     todays = runs_of_day(inputs.runs, as_utc(args.run_time).date())
     answers = keep_matching(inputs.responses, todays.select("run_id"))
     work = plan_restart(todays, inputs.watch_list, answers, args.output, args.run_time)
-    landing = Landing.under(inputs.spark, args.landing)
+    landing = _landing(inputs, args)
     return _summed(live.fetch_and_ingest(inputs, live.restart_runs(work, args.run_time), _access(args), landing))
 
 
 def _nightly(inputs: Inputs, args: Namespace) -> dict:
     """Check the secrets, make one run now, and load the day into the bar store."""
     options = live.RunOptions(args.run_time, args.symbols, args.only)
-    outputs = Landing.under(inputs.spark, args.landing), _store(inputs, args)
+    outputs = _landing(inputs, args), _store(inputs, args)
     return _figures(live.fetch_and_run_day(inputs, options, _access(args), *outputs, args.merge, _retries(args)))
 
 
@@ -74,7 +75,7 @@ def _fetch(inputs: Inputs, args: Namespace) -> dict:
 
 def _ingest(inputs: Inputs, args: Namespace) -> dict:
     """Validate the runs' responses, and store payloads, dead letters and run summaries."""
-    landing = Landing.under(inputs.spark, args.landing)
+    landing = _landing(inputs, args)
     entries = ingest(inputs.runs, inputs.watch_list, inputs.responses, landing, args.dry_run)
     return _summed(run_totals(inputs.runs, entries))
 
@@ -100,13 +101,13 @@ def _backfill(inputs: Inputs, args: Namespace) -> dict:
 
 def _catch_up(inputs: Inputs, args: Namespace) -> dict:
     """Apply the daily transforms that the bar store has missed."""
-    return {"days": transform.catch_up(_raw_writes(inputs, args), _store(inputs, args), args.last_day)}
+    return {"days": transform.catch_up(_raw_writes(inputs, args), _store(inputs, args), args.last_day, args.merge)}
 
 
 def _run_day(inputs: Inputs, args: Namespace) -> dict:
     """Take one day's recorded runs through credential check, ingest, transform and report."""
     tables = inputs.runs, inputs.watch_list, inputs.responses
-    outputs = Landing.under(inputs.spark, args.landing), _store(inputs, args)
+    outputs = _landing(inputs, args), _store(inputs, args)
     return _figures(run_day(*tables, *outputs, args.day, args.merge, _retries(args)))
 
 
@@ -123,7 +124,8 @@ def _screen(inputs: Inputs, args: Namespace) -> dict:
 
 def _migrate(inputs: Inputs, args: Namespace) -> dict:
     """Convert the legacy store, writing the rows that cannot be placed to the output folder."""
-    return asdict(maintenance.migrate_legacy(inputs.legacy_bars, _store(inputs, args), args.output))
+    legacy = read_legacy_store(inputs.spark, args.legacy_store) if args.legacy_store else inputs.legacy_bars
+    return asdict(maintenance.migrate_legacy(legacy, _store(inputs, args), args.output))
 
 
 def _compact(inputs: Inputs, args: Namespace) -> dict:
@@ -133,7 +135,7 @@ def _compact(inputs: Inputs, args: Namespace) -> dict:
 
 def _compact_landing(inputs: Inputs, args: Namespace) -> dict:
     """Gather the small files that a finished day's runs or streams left in the raw zone and the dead letters."""
-    return {"records": Landing.under(inputs.spark, args.landing).compact(args.day)}
+    return {"records": _landing(inputs, args).compact(args.day)}
 
 
 def _copy_store(inputs: Inputs, args: Namespace) -> dict:
@@ -166,6 +168,10 @@ def _store(inputs: Inputs, args: Namespace) -> BarStore:
     return BarStore(inputs.spark, args.store, args.buckets)
 
 
+def _landing(inputs: Inputs, args: Namespace) -> Landing:
+    return Landing.under(inputs.spark, args.landing or inputs.landing_root)
+
+
 def _access(args: Namespace) -> ProviderAccess:
     policies = {
         each.source: FetchPolicy(args.calls_per_second, getattr(args, f"{each.short_name}_lanes") or args.lanes)
@@ -205,16 +211,16 @@ _COMMANDS = {
     "plan-restart": (_plan_restart, "--output --run-time"),
     "transform": (_transform, f"{_STORE} --raw-folder --day --run-time --merge"),
     "backfill": (_backfill, f"{_STORE} --raw-folder --first-day --last-day --run-time --merge"),
-    "catch-up": (_catch_up, f"{_STORE} --raw-folder --last-day"),
+    "catch-up": (_catch_up, f"{_STORE} --raw-folder --last-day --merge"),
     "run-day": (_run_day, f"--landing {_STORE} --day --merge --retries --retry-delay"),
     "merge": (_merge, _STORE),
     "screen": (_screen, "--output"),
-    "migrate": (_migrate, f"{_STORE} --output"),
+    "migrate": (_migrate, f"{_STORE} --legacy-store --output"),
     "compact": (_compact, "--raw-folder --output"),
     "compact-landing": (_compact_landing, "--landing --day"),
     "copy-store": (_copy_store, f"{_STORE} --output"),
     "publish": (_publish, "--store --output"),
-    "stream": (_stream, "stream --output --interval"),
+    "stream": (_stream, "stream --output --interval --buckets --lateness"),
     "query": (_query, "query --output"),
 }
 
@@ -226,9 +232,10 @@ def _parser() -> ArgumentParser:
         "--log-level": dict(default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL"]),
         "--store": dict(required=True, help="root of the bar store"),
         "--buckets": dict(type=int, help="give a new store this many folders a month instead of one per symbol"),
-        "--landing": dict(required=True, help="root of the raw zone, dead letters and summaries"),
+        "--landing": dict(help="root of the raw zone, dead letters and summaries (default: <data>/landing)"),
         "--output": dict(required=True, help="folder to write to"),
         "--raw-folder": dict(help="read this tree of JSON files instead of the table raw_files"),
+        "--legacy-store": dict(help="read this old store instead of the table legacy_bars"),
         "--day": dict(type=date.fromisoformat, default=now.date(), help="UTC day (default: today)"),
         "--first-day": dict(type=date.fromisoformat, help="first fetch day to load"),
         "--last-day": dict(type=date.fromisoformat, help="last fetch day to load"),

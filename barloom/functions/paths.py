@@ -41,6 +41,11 @@ def summary_key(ended_at: Column) -> Column:
     return F.concat(F.lit(_SUMMARY_PREFIX), compact_utc(ended_at), F.lit(_SUFFIX))
 
 
+def summary_time(key: Column) -> Column:
+    """The time in the storage key of a summary."""
+    return F.try_to_timestamp(key, F.lit(f"'{_SUMMARY_PREFIX}'yyyyMMdd'T'HHmmssX'{_SUFFIX}'"))
+
+
 def is_summary_key(path: Column) -> Column:
     """Whether a path names a run summary."""
     return path.startswith(_SUMMARY_PREFIX) & path.endswith(_SUFFIX)

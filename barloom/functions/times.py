@@ -53,12 +53,16 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
 
 
+def utc_text(timestamp: Column | str) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss``."""
+    second = F.pmod(F.unix_seconds(timestamp), F.lit(DAY))
+    clock = F.format_string(" %02d:%02d:%02d", F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE)
+    return F.concat(utc_day(timestamp).cast("string"), clock)
+
+
 def compact_utc(timestamp: Column | str) -> Column:
     """A timestamp as ``YYYYMMDDTHHMMSSZ``."""
-    second = F.pmod(F.unix_seconds(timestamp), F.lit(DAY))
-    day = F.replace(utc_day(timestamp).cast("string"), F.lit("-"))
-    hours, minutes = F.floor(second / HOUR), F.floor(second % HOUR / MINUTE)
-    return F.format_string("%sT%02d%02d%02dZ", day, hours, minutes, second % MINUTE)
+    return F.concat(F.translate(utc_text(timestamp), " -:", "T"), F.lit("Z"))
 
 
 def parse_day(text: Column) -> Column:

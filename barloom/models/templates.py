@@ -83,8 +83,9 @@ def _patterns(letters: DataFrame) -> DataFrame:
 
 def _masked(message: Column, symbol: Column) -> Column:
     text = F.regexp_replace(message, r"</?[a-zA-Z][^<>]*+>", " ")
-    quoted_symbol = F.regexp_replace(symbol, r"\p{Punct}", r"\\$0")
-    text = F.regexp_replace(text, F.concat(F.lit(r"(?<!\w)"), quoted_symbol, F.lit(r"(?!\w)")), F.lit("<symbol>"))
+    whole_symbol = F.concat(F.lit(r"(?<!\w)"), F.regexp_replace(symbol, r"\p{Punct}", r"\\$0"), F.lit(r"(?!\w)"))
+    # That pattern differs from row to row, so it is compiled only where it can match.
+    text = F.when(message.contains(symbol), F.regexp_replace(text, whole_symbol, F.lit("<symbol>"))).otherwise(text)
     for pattern, mask in _MASKS:
         text = F.regexp_replace(text, pattern, mask)
     # An error page that repeats one line any number of times is still one message.

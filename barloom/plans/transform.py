@@ -59,12 +59,14 @@ def pending_days(writes: DataFrame, store: BarStore) -> list[date]:
     return [day for day in days if day >= unfinished[0]] if unfinished else []
 
 
-def catch_up(writes: DataFrame, store: BarStore, until: date | None = None, days_per_step: int = 31) -> list[date]:
+def catch_up(
+    writes: DataFrame, store: BarStore, until: date | None = None, merge: bool = False, days_per_step: int = 31
+) -> list[date]:
     """Bring the store to where the daily transforms up to ``until`` would have left it. Returns the days done.
 
     Run day by day, most symbol-months would be overwritten again and again. So the days of a step are applied
-    in one write, giving each the bars of the last day that touches it. Days are recorded as finished
-    only after their write, and a stopped job resumes with the first day that is not.
+    in one write, giving each the bars of the last day that touches it; with ``merge``, each bar its newest version.
+    Days are recorded as finished only after their write, and a stopped job resumes with the first day that is not.
     """
     ledger = _ledger(store)
     finished = set(ledger.names())
@@ -72,7 +74,7 @@ def catch_up(writes: DataFrame, store: BarStore, until: date | None = None, days
     days = [day for day in pending_days(writes, store) if day <= max(until or date.max, latest_finished)]
     for start in range(0, len(days), days_per_step):
         step = days[start : start + days_per_step]
-        _apply_days(documents(writes, first_day=step[0], last_day=step[-1]), store)
+        _apply_days(documents(writes, first_day=step[0], last_day=step[-1]), store, merge)
         log.info("Applied fetch days %s to %s", step[0], step[-1])
         # A late day counts as finished only once the days after it have been applied again.
         if step[-1] >= latest_finished:
@@ -89,10 +91,14 @@ def _load(bars: DataFrame, store: BarStore, run_time: datetime, merge: bool) ->
     return count
 
 
-def _apply_days(raw_documents: DataFrame, store: BarStore) -> None:
+def _apply_days(raw_documents: DataFrame, store: BarStore, merge: bool) -> None:
+    run_time = utc_time("fetch_date", SCHEDULED_HOUR * HOUR)
+    if merge:
+        store.merge(stamped(newest_bars(raw_documents), run_time))
+        return
     with cached(with_year_month(document_bars(raw_documents))) as bars:
         last_days = bars.groupBy(*BAR_PARTITION).agg(F.max("fetch_date").alias("fetch_date"))
-        store.replace(stamped(keep_matching(bars, last_days), utc_time("fetch_date", SCHEDULED_HOUR * HOUR)))
+        store.replace(stamped(keep_matching(bars, last_days), run_time))
 
 
 def _ledger(store: BarStore) -> Location:

@@ -1,4 +1,4 @@
-"""Column groups and the fixed schemas of everything that is read or stored. No schema is ever inferred."""
+"""Column groups and the fixed schemas of everything that is read or stored."""
 
 PRICES = ("open", "high", "low", "close")
 VALUES = (*PRICES, "volume")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from barloom import schemas
 from barloom.sources.files import Location
+from barloom.sources.landing import Landing
 
 TABLE_SCHEMAS = {
     "default_symbols": schemas.WATCH_LIST,
@@ -32,6 +33,11 @@ class Inputs:
         """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
+    @property
+    def landing_root(self) -> str:
+        """Where ingestion lands unless it is told another place."""
+        return f"{self.data_dir}/landing"
+
     def table(self, name: str) -> DataFrame:
         """A table as it stands. It may be partitioned, so a bar store can serve as ``stored_bars``."""
         schema = StructType.fromDDL(TABLE_SCHEMAS[name])
@@ -62,7 +68,10 @@ class Inputs:
 
     @property
     def raw_writes(self) -> DataFrame:
-        """Every write to the raw folder."""
+        """Every write to the raw folder. A data folder without that table offers what has landed in it instead."""
+        table, landing = Location(self.spark, self.path("raw_files")), Location(self.spark, self.landing_root)
+        if landing.exists() and not table.exists():
+            return Landing.under(self.spark, self.landing_root).as_writes()
         return self.table("raw_files")
 
     @property

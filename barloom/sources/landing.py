@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.paths import ERRORS, RAW
+from barloom.functions.paths import ERRORS, RAW, summary_time
 from barloom.operators.statuses import route, standing_records, with_bodies
+from barloom.operators.summaries import COUNTS
 from barloom.providers import SOURCES
 from barloom.schemas import LANDED_RECORDS, REQUEST_KEY, RUN_SUMMARIES
 from barloom.sources.file_table import FileTable
@@ -63,6 +64,23 @@ class Landing:
         raw, errors = (table.read().select(F.lit(zone).alias("zone"), "*") for zone, table in self.zones.items())
         return raw.unionByName(errors)
 
+    def as_writes(self) -> DataFrame:
+        """Records and summaries as writes to their storage keys, which backfills and the raw-file audits take."""
+        records = self.records().select(
+            F.xxhash64(*RECORD_KEY).alias("write_id"),
+            F.col("storage_key").alias("path"),
+            F.col("fetched_at").alias("written_at"),
+            "payload",
+        )
+        summaries = self.summaries.read().select(
+            # The pages of one summary get ascending ids, which keeps its entries in list order.
+            (F.shiftright(F.xxhash64("run_id"), 1) + F.col("page")).alias("write_id"),
+            F.col("storage_key").alias("path"),
+            summary_time(F.col("storage_key")).alias("written_at"),
+            F.to_json(F.struct(*COUNTS, "per_symbol")).alias("payload"),
+        )
+        return records.unionByName(summaries)
+
     def documents(self, day: date) -> DataFrame:
         """The good payloads that stand for one fetch day, ready to be flattened."""
         records = self.zones[RAW].read({"source": SOURCES, "fetch_date": [day]})

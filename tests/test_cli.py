@@ -30,6 +30,8 @@ def barloom(small_data_dir, tmp_path, capsys):
         ("migrate --store @bars --output @out", "written", "migrate_legacy_store"),
         ("compact --output @out", "files", "compact_raw_zone"),
         ("stream latest-bars --output @out", "rows", "stream_latest_bar"),
+        ("stream raw-to-bars --output @out --buckets 2", "rows", "stream_raw_to_bars"),
+        ("stream throttle-bursts --output @out", "rows", "stream_throttle_bursts"),
         ("query daily_returns --output @out", "rows", "daily_returns"),
     ],
 )

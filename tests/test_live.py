@@ -5,6 +5,7 @@ import pytest
 from barloom.plans.ingest import plan_restart
 from barloom.plans.live import FIRST_WATCH_LIST, RunOptions, fetch_and_ingest, fetch_and_run_day, new_run, restart_runs
 from barloom.plans.scheduled import StageFailed
+from barloom.queries import monitoring, transform
 from barloom.sources.bar_store import BarStore
 from barloom.sources.inputs import Inputs
 from barloom.sources.landing import Landing
@@ -67,6 +68,16 @@ def test_an_evening_goes_from_the_watch_list_to_the_store(spark, inputs, landing
     assert rows(store.read(), "symbol") == sorted((symbol,) for symbol in FIRST_WATCH_LIST)
 
 
+def test_what_has_landed_can_be_audited_and_backfilled(spark, inputs, access):
+    run = new_run(spark, RunOptions(EVENING, "A,B", ["alpha_vantage", "finnhub"]))
+    fetch_and_ingest(inputs, run, access, Landing.under(spark, inputs.landing_root))
+    assert rows(transform.backfill_bars_job(spark, inputs.data_dir), "symbol") == [("A",), ("B",)]
+    assert rows(monitoring.dead_letter_triage(spark, inputs.data_dir), "cause") == [("shape",)] * 2
+    [(ended_at,)] = rows(inputs.responses.agg({"fetched_at": "max"}))
+    owed = rows(monitoring.checkpoint_open_failures(spark, inputs.data_dir), "symbol", "source", "failing_since")
+    assert owed == [(symbol, "alpha_vantage", ended_at) for symbol in "AB"]
+
+
 def test_a_missing_secret_fails_the_evening_before_any_call(spark, inputs, landing, calls, tmp_path):
     keyless, store = ProviderAccess({}, client=ScriptedClient(calls)), BarStore(spark, tmp_path / "bars")
     with pytest.raises(StageFailed) as failure:

@@ -52,9 +52,10 @@ def test_a_range_read_prunes_partitions_and_row_groups(plan_of):
 @pytest.mark.parametrize("query", [transform.scan_raw_documents, store.bars_as_of, analytics.daily_returns])
 def test_versions_are_reduced_before_the_shuffle(plan_of, query):
     plan = plan_of(query)
-    # Building a Bloom filter shuffles its words, and no rows.
-    *_, first_shuffle = re.finditer(r"Exchange hashpartitioning\((?!_word).*\n(.*)", plan)
-    assert "partial_max_by" in first_shuffle[1]
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    # Building a Bloom filter shuffles its bits, and no rows.
+    first_rows_shuffled = [step for step in shuffled if "partial_bit_or" not in step][-1]
+    assert "partial_max_by" in first_rows_shuffled
 
 
 def test_daily_closes_read_only_their_four_columns(plan_of):

@@ -12,6 +12,7 @@ from barloom.session import settings
 from barloom.sources.bar_store import BarStore
 from barloom.sources.file_table import FileTable
 from barloom.sources.inputs import Inputs
+from barloom.sources.legacy_store import read_legacy_store
 from tests.support import at, bar, data_files, frame, rows
 
 ODD_SYMBOLS = ["BRK.B", "^IDX", "A+B", "0700", "700", "a", "A", "", "A%20B", "X:Y", "A/B", "A=X"]
@@ -188,6 +189,16 @@ def test_migration_accounts_for_every_row(spark, store, tmp_path):
         assert reasons == [("no_symbol",), ("no_time",), ("unreadable_time",)]
 
 
+@pytest.mark.parametrize("kind, time", [("STRING", "1962-01-02 14:30:05"), ("TIMESTAMP", at("1962-01-02T14:30:05"))])
+def test_an_old_partitioned_store_is_migrated_whatever_its_type_of_time(spark, store, tmp_path, kind, time):
+    old = [(symbol, time, "yahoo", "1", "2", "1", "1.5", "7", at("2023-07-10")) for symbol in ("0700", "")]
+    old = frame(LEGACY_BARS.replace("timestamp STRING", f"timestamp {kind}"), old).withColumn("year", F.lit(1962))
+    old.write.partitionBy("symbol", "year").parquet(str(tmp_path / "old"))
+    report = migrate_legacy(read_legacy_store(spark, tmp_path / "old"), store, tmp_path / "rejects")
+    assert report == MigrationReport(read=2, rejected=1, repeats=0, written=1)
+    assert rows(store.read(), "symbol", "timestamp", "close") == [("0700", at("1962-01-02T14:30:05"), 1.5)]
+
+
 def test_each_staged_row_lands_once_in_the_clean_table_or_the_quarantine(tmp_path):
     staged = frame(STAGED_BARS, [bar(row_id=1), bar(row_id=2, volume=None), bar(row_id=3, timestamp=None)] * 2)
     for _ in range(2):

@@ -76,11 +76,12 @@ def test_a_backfill_takes_an_inclusive_range_of_days(store):
     assert rows(store.read(), "close") == [(2,), (3,)]
 
 
-def test_catching_up_equals_running_each_day_in_turn(spark, store, tmp_path):
+@pytest.mark.parametrize("merge", [False, True])
+def test_catching_up_equals_running_each_day_in_turn(spark, store, tmp_path, merge):
     writes, day_by_day = day_writes(1, 2, 5), BarStore(spark, tmp_path / "day-by-day")
     for day in (1, 2, 5):
-        transform_day(writes, day_by_day, date(2024, 2, day), at(f"2024-02-{day:02}T18:00"))
-    assert catch_up(writes, store) == [date(2024, 2, day) for day in (1, 2, 5)]
+        transform_day(writes, day_by_day, date(2024, 2, day), at(f"2024-02-{day:02}T18:00"), merge)
+    assert catch_up(writes, store, merge=merge) == [date(2024, 2, day) for day in (1, 2, 5)]
     assert rows(store.read()) == rows(day_by_day.read())
 
     files = data_files(tmp_path / "bars")
