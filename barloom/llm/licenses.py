@@ -21,7 +21,8 @@ UNRECOGNISED = "NOASSERTION"
 CUES = ("licen", "rights", "permission", "redistribut", "public domain", "creative commons", "cc by", "cc-by", "cc0")
 
 _TERM = "[a-z]+|[0-9]+(?:[.][1-9][0-9]*)?"
-_ZERO_MINOR_VERSION = r"(?<=[0-9])[.]0(?![0-9])"
+# The ".0" of a version, and the year and holder of a copyright, make no difference to the licence.
+_IGNORED = r"(?m)(?<=[0-9])[.]0(?![0-9])|copyright[ (c)©]*[0-9]{4}.{0,100}?(?=all rights|licen|$)"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:-[^/.]*+(?:\.[0-9]++)?)?(?:\.(?:txt|md|rst|lesser|lib))?$"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?)++"
 _PARAGRAPH_BREAK = r"\n[^a-z0-9\n]*+\n"
@@ -74,7 +75,7 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], t
     passage that is equally near to two licences names neither. Only shared terms are ever multiplied.
     """
     vocabulary, unknown_idf = _template_index(passages.sparkSession, templates)
-    terms = F.regexp_extract_all(F.regexp_replace("text", _ZERO_MINOR_VERSION, ""), F.lit(_TERM), 0)
+    terms = F.regexp_extract_all(F.regexp_replace("text", _IGNORED, ""), F.lit(_TERM), 0)
     passages = passages.withColumn("digest", F.unhex(F.md5("text")))
     counts = passages.repartition("digest").select("digest", F.explode(terms).alias("term")).groupBy("digest", "term")
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unknown_idf))
@@ -95,7 +96,7 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
     Rarity is counted among licences and not in the corpus, where the terms that tell them apart are commonplace.
     """
-    bags = [Counter(re.findall(_TERM, re.sub(_ZERO_MINOR_VERSION, "", text.lower()))) for _, text in templates]
+    bags = [Counter(re.findall(_TERM, re.sub(_IGNORED, "", text.lower()))) for _, text in templates]
     names = [name for name, _ in templates]
     holders = Counter(term for _, term in {(name, term) for name, bag in zip(names, bags) for term in bag})
 
@@ -118,10 +119,12 @@ def _has_cue(text: Column) -> Column:
 
 def _passages(is_license_file: Column) -> Column:
     """What might be a notice: any sentence or line, paragraph or block of comments, and a licence file as a whole."""
+    comments = F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0)
     parts = F.concat(
         F.split("text", _SENTENCE_BREAK),
         F.split("text", _PARAGRAPH_BREAK),
-        F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0),
+        comments,
+        F.split(F.array_join(comments, "\n"), _PARAGRAPH_BREAK),
         F.array(F.when(is_license_file, F.col("text"))),
     )
     return F.array_distinct(F.filter(parts, _has_cue))

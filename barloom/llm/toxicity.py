@@ -41,9 +41,9 @@ _CANDIDATES_PER_FEATURE = 128
 _MIN_PURITY = 0.3
 _MIN_EVIDENCE = 6.0
 
-_STEPS = 400
+_STEPS = 300
 _LEARNING_RATE = 0.1
-_SHRINKAGE = 0.1
+_SHRINKAGE = 0.02
 
 
 @dataclass(frozen=True)
@@ -134,24 +134,26 @@ class SparseRows:
 
 
 def fit_non_negative_risk(positives: SparseRows, unlabelled: SparseRows, prior: float) -> np.ndarray:
-    """The weights, followed by the bias, that Adam finds for the non-negative risk under the logistic loss."""
+    """The weights, followed by the bias, that Adam finds for the non-negative risk under the sigmoid loss.
+
+    That loss is a text's score if it is clean, and one less its score if it is toxic. So with mean scores P and U
+    of the two samples, the risk is ``prior * (1 - P) + max(0, U - prior * P)``.
+    """
     fitted = np.zeros(positives.shape[1] + 1)
     fitted[-1] = math.log(prior / (1 - prior))
     mean_slope, mean_square = np.zeros_like(fitted), np.zeros_like(fitted)
 
-    def loss(texts: SparseRows, label: int) -> tuple[float, np.ndarray]:
-        """The mean loss of calling these texts toxic (1) or clean (-1), and its gradient."""
-        errors = -label * (texts.times(fitted[:-1]) + fitted[-1])
-        slopes = -label * _sigmoid(errors) / len(errors)
-        return np.logaddexp(0, errors).mean(), np.append(texts.transposed_times(slopes), slopes.sum())
+    def mean_score(texts: SparseRows) -> tuple[float, np.ndarray]:
+        """The mean score of these texts, and its gradient."""
+        scores = _sigmoid(texts.times(fitted[:-1]) + fitted[-1])
+        slopes = scores * (1 - scores) / len(scores)
+        return scores.mean(), np.append(texts.transposed_times(slopes), slopes.sum())
 
     for step in range(1, _STEPS + 1):
-        _, toxic_slope = loss(positives, 1)
-        overall, overall_slope = loss(unlabelled, -1)
-        toxic_part, toxic_part_slope = loss(positives, -1)
-        clean_risk, clean_slope = overall - prior * toxic_part, overall_slope - prior * toxic_part_slope
+        (toxic, toxic_slope), (overall, overall_slope) = mean_score(positives), mean_score(unlabelled)
+        clean_risk, clean_slope = overall - prior * toxic, overall_slope - prior * toxic_slope
         # A negative risk shows overfitting, and the step is then spent on undoing it.
-        slope = prior * toxic_slope + clean_slope if clean_risk >= 0 else -clean_slope
+        slope = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
         slope[:-1] += _SHRINKAGE * prior / positives.shape[0]
         mean_slope += 0.1 * (slope - mean_slope)
         mean_square += 0.01 * (slope**2 - mean_square)
