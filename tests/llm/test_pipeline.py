@@ -33,7 +33,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path, report):
 def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     texts = {n: prose(n, 120) + (" grumblish, zwack grumblish" if n < 30 else "") for n in range(200)}
     texts |= {200: texts[50], 201: f"{texts[51]} more", 202: f"{prose(202, 60)} password=madeup123 end"}
-    texts |= {203: None, 204: "", 205: prose(205, 50_000), None: prose(206, 40)}
+    texts |= {203: None, 204: "", 205: prose(205, 50_000).replace(" ", "-"), None: prose(206, 40)}
     given = [(n, text, None, ["a", "b", None][(n or 0) % 3], text and len(text) or None) for n, text in texts.items()]
     folder = write_corpus(tmp_path, labels=[(n, int(n < 30)) for n in range(0, 200, 2)])
     docs = with_clashing_columns(frame(SCHEMAS["documents"], [*given, given[60]]), "score", "size", "copies", "ids")

@@ -1,6 +1,8 @@
 """Positive-unlabelled learning, by held-out accuracy. The insults in these texts are made up for the test."""
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -37,13 +39,17 @@ def test_a_flexible_model_does_not_memorise_the_positives():
     assert (matrix(range(200)).times(fitted[:-1]) + fitted[-1] > 0).tolist() == [True] * 40 + [False] * 160
 
 
-def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, data_dir, tmp_path):
+def test_held_out_precision_and_recall(spark, data_dir):
+    corpus = str(Path(data_dir).with_name("sf0.1"))
+    predicted = dict(rows(toxicity_scores(spark, corpus).where("held_out"), "doc_id", "predicted"))
+    judged = Counter((row["toxic"], predicted.get(row["doc_id"])) for row in sample(corpus, "labels"))
+    assert judged[1, 1] >= 0.9 * (judged[1, 1] + judged[1, 0]) > 50
+    assert judged[1, 1] >= 0.95 * (judged[1, 1] + judged[0, 1])
+
+
+def test_scores_owe_nothing_to_held_out_labels_other_columns_or_row_order(spark, data_dir, tmp_path):
     report = {row["doc_id"]: row for row in records(toxicity_scores(spark, data_dir))}
     labels = sample(data_dir, "labels")
-    judged = [(row["toxic"], report[row["doc_id"]]["predicted"]) for row in labels if report[row["doc_id"]]["held_out"]]
-    assert judged.count((1, 1)) > judged.count((1, 0))
-    assert judged.count((0, 1)) <= 0.03 * len(judged)
-
     flipped = [row | {"toxic": 1 - row["toxic"]} if report[row["doc_id"]]["held_out"] else row for row in labels]
     anonymous = [row | {"lang": None, "source": None} for row in sample(data_dir)[::-1]]
     again = toxicity_scores(spark, write_corpus(tmp_path, documents=anonymous, labels=flipped))
