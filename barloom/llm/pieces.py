@@ -9,6 +9,7 @@ keeps the work linear in the length of the text.
 from __future__ import annotations
 
 import math
+import sys
 from functools import lru_cache
 from pathlib import Path
 
@@ -91,10 +92,10 @@ class BacktrackingEncoder:
     def check_merge_type(self) -> None:
         """Refuse a model whose own pieces, run together, the library splits otherwise than merging does."""
         pieces = list(self._ids)
-        # User-defined symbols come first in a vocabulary.
-        probe = "".join(pieces[:1_000] + pieces[1_000::50])
+        # User-defined symbols come first in a vocabulary, and no vocabulary has the last code point.
+        probe = "".join(pieces[:1_000] + pieces[1_000::50]) + chr(sys.maxunicode)
         if self.encode(pa.array([probe]))[0].as_py() != self.model.encode(probe):
-            raise ValueError("Only BPE models without user-defined symbols can be encoded by merging.")
+            raise ValueError("The model must be BPE with byte fallback and without user-defined symbols.")
 
     def merge(self, text: str) -> list[str]:
         """Join the neighbours that make the best-scoring piece, the leftmost first, until none make a piece."""

@@ -64,3 +64,7 @@ def test_the_nearest_licence_file_is_inherited(both_paths):
     found = rows(scan_licenses(given), "path", "text", "license", "license_origin", "license_path", "folder")
     assert len(found) == len(expected) + 1
     assert set(found) == {(*file, *finding, "mine") for file, finding in expected.items()}
+
+
+def test_no_files_give_no_rows():
+    assert rows(scan_licenses(frame(FILES, [])), "license") == []
