@@ -1,7 +1,7 @@
 """Scoring every stored bar for being a provider error, against what is normal for its own series.
 
-A series' normal is learned from medians and quartiles, which the errors themselves barely move. A price that
-leaves both of its neighbours in the same direction is suspect. One that moves and stays, as in a split, is not.
+A series' normal is learned from medians and quartiles, which the errors themselves barely move. A price far
+from the median of the bars around it is suspect. One that moves and stays, as in a split, is not.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from barloom.session import durable
 _LEAST_MOVE = 0.002
 _LEAST_VOLUME_SPREAD = 0.25
 _ACCURACY = 200
+# A close is measured against so many bars on each side, so a fault may last as many.
+_REACH = 4
 
 
 def score_ticks(bars: DataFrame, tolerance: float = 12.0) -> DataFrame:
@@ -70,16 +72,12 @@ def _measure(bars: DataFrame) -> DataFrame:
         (F.log(F.greatest(*PRICES)) - F.log(F.least(*PRICES))).alias("range"),
         F.log("volume").alias("log_volume"),
     )
-    level = F.log("close")
-    series = Series.of(own, SERIES_KEY, ["timestamp"]).with_neighbours({"before": level}, {"after": level})
-    from_before, from_after = level - F.col("before"), level - F.col("after")
-    return series.rows.select(*own.columns, F.abs(from_before).alias("move"), _spike(from_before, from_after))
-
-
-def _spike(from_before: Column, from_after: Column) -> Column:
-    """The distance to the nearer neighbour, if both lie on the same side.
-
-    A last bar has only its move to go by, until the next bar confirms or undoes it. A first bar is not judged.
-    """
-    between = F.when(from_before * from_after > 0, F.least(F.abs(from_before), F.abs(from_after))).otherwise(0.0)
-    return F.when(from_after.isNull(), F.abs(from_before)).otherwise(between).alias("spike")
+    offsets = {f"close_{_REACH + offset}": offset for offset in range(-_REACH, _REACH + 1) if offset}
+    nearby = Series.of(own, SERIES_KEY, ["timestamp"]).where_neighbours("close", offsets, F.lit(True))
+    nearby = nearby.withColumn("around", F.sort_array(F.array_compact(F.array("close", *offsets))))
+    level, count = F.log("close"), F.size("around")
+    lower, upper = (F.log(F.get("around", (middle / 2).cast("int"))) for middle in (count - 1, count))
+    # The latest bars after a jump count as a spike until enough further ones have confirmed it.
+    spike = F.greatest(level - upper, lower - level, F.lit(0.0))
+    move = F.abs(level - F.log(f"close_{_REACH - 1}"))
+    return nearby.select(*own.columns, move.alias("move"), spike.alias("spike"))

@@ -31,11 +31,12 @@ _MASKS = (
 )
 
 
-def mine_templates(letters: DataFrame, min_variants: int = 3, max_wildcards: int = 2, new_days: int = 3) -> DataFrame:
+def mine_templates(letters: DataFrame, min_variants: int = 3, new_days: int = 3) -> DataFrame:
     """One row per provider and ``template``, with its letters, symbols, first and last day and an ``example``.
 
-    A word becomes a wildcard once it has ``min_variants`` spellings. A template ``is_new`` when it first appeared
-    in the last ``new_days`` days of the letters. Letters without any text are left out.
+    A word becomes a wildcard once it has ``min_variants`` spellings, and merging goes on until nothing changes. A
+    template ``is_new`` when it first appeared in the last ``new_days`` days of the letters. Letters without any text
+    are left out.
     """
     # Everything below works on these counts, so a message that makes up most letters is a single row per symbol.
     usage = durable(
@@ -49,8 +50,8 @@ def mine_templates(letters: DataFrame, min_variants: int = 3, max_wildcards: int
         )
     )
     templates = usage.select("pattern", F.col("pattern").alias("template")).distinct()
-    for _ in range(max_wildcards):
-        merged = join_salted(templates, _merges(templates, min_variants), ["template"], "left")
+    while not (merges := durable(_merges(templates, min_variants).where("merged != template"))).isEmpty():
+        merged = join_salted(templates, merges, ["template"], "left")
         templates = durable(merged.select("pattern", F.coalesce("merged", "template").alias("template")))
 
     last_day = usage.agg(F.max("last_seen")).scalar()

@@ -21,7 +21,6 @@ from barloom.session import durable
 _MIN_HISTORY = 5
 _LEVEL_DAYS = 60
 _RECENT_DAYS = {"last_day": 1, "last_week": 5, "last_month": 20}
-_MIN_TRAINING_ROWS = 30
 
 
 def forecast_volumes(bars: DataFrame, cutoff: date) -> HeldOut:
@@ -62,8 +61,8 @@ def _daily_features(bars: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The predicted distance from the level. With too little to learn from, that is none."""
-    if len(training.take(_MIN_TRAINING_ROWS)) < _MIN_TRAINING_ROWS:
+    """The predicted distance from the level. With nothing to learn from, that is none."""
+    if training.isEmpty():
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(_RECENT_DAYS), outputCol="features").transform(training)
     model = LinearRegression(solver="normal", regParam=0.01).fit(vectors)

@@ -1,5 +1,6 @@
 """Models by held-out accuracy, freedom from leaks, and planted faults. The error texts are made up for the tests."""
 
+import itertools
 import json
 import math
 import random
@@ -59,6 +60,26 @@ def test_without_training_days_the_forecast_is_the_symbols_level():
     assert rows(forecast.predictions) == [("A", date(2024, 1, 6), 100, 100, pytest.approx(100))]
 
 
+def test_even_a_few_training_days_are_learned_from():
+    days = [at("2024-01-01") + timedelta(days=offset) for offset in range(-34, 1)]
+    bars = [bar("A", day, "alpha_vantage", volume=(100, 1_000)[number % 2]) for number, day in enumerate(days)]
+    for count, most in ((35, 120), (7, 2_000)):
+        [(predicted,)] = rows(forecast_volumes(frame(BARS, bars[-count:]), DAY_CUTOFF).predictions, "predicted_volume")
+        assert 80 < predicted < most
+
+
+def test_faults_at_the_ends_in_runs_and_around_a_good_bar_are_found_in_noisy_series(both_paths):
+    chance, bars, planted = random.Random(8), [], set()
+    for number, faults in enumerate([{0}, {0, 1}, {20, 21}, {20, 22}, {30, 31, 32}, {79}, set()] * 3):
+        level = 50.0
+        for day in range(80):
+            level *= math.exp(chance.gauss(0, 0.02)) / (3 if day == 50 else 1)
+            close = level * chance.choice([100, 0.01]) if day in faults else level
+            bars.append(bar(f"S{number}", at("2024-01-01") + timedelta(days=day), close=close))
+            planted |= {(f"S{number}", bars[-1]["timestamp"])} if day in faults else set()
+    assert set(rows(score_ticks(frame(BARS, bars)).where("suspect"), "symbol", "timestamp")) == planted
+
+
 def test_ticks_are_judged_by_their_own_series_and_splits_are_not_errors(both_paths):
     chance, bars = random.Random(7), [bar("CALM", None)]
     for symbol, move in (("CALM", 0.002), ("WILD", 0.05)):
@@ -95,3 +116,10 @@ def test_templates_mask_known_parts_learn_others_and_mark_new_ones(both_paths):
         ("host <*> refused call <n>", 3, 3, False),
         ("node <n> is down", 2, 1, False),
     ]
+
+
+def test_templates_are_merged_until_nothing_changes():
+    texts = (f"host {a} in {b} refused {c}" for a, b, c in itertools.product(("ash", "elm", "oak"), repeat=3))
+    table = [("yahoo", "A", date(2024, 2, 1), json.dumps({"error": text})) for text in texts]
+    mined = mine_templates(frame("source STRING, symbol STRING, fetch_date DATE, payload STRING", table))
+    assert rows(mined, "template", "letters") == [("host <*> in <*> refused <*>", 27)]
