@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.analytics.resample import daily_closes
+from barloom.operators.skew import join_lookup
 from barloom.providers import PROVIDERS, SOURCES
 from barloom.session import durable
 
-_MAX_SOURCES = 100
 _LEAST_LOSS = 1e-9
 
 
@@ -41,39 +39,30 @@ def trust_weights(bars: DataFrame, iterations: int = 10) -> DataFrame:
 
     This is truth discovery after Li et al., "Resolving Conflicts in Heterogeneous Data by Truth Discovery and
     Source Reliability Estimation" (2014). The days with closes from two or more sources are checkpointed once,
-    one row each, so that an iteration is a single scan that yields one row per source.
+    one row each. An iteration looks up the weights of each row's ``panel`` of sources, and yields one row per source.
     """
-    sources = sorted(row.source for row in bars.select("source").distinct().take(_MAX_SOURCES + 1)) or SOURCES
-    if len(sources) > _MAX_SOURCES:
-        raise ValueError(f"The bars name over {_MAX_SOURCES} sources.")
-    log_closes = F.array(*(F.max(F.when(F.col("source") == source, F.log("close"))) for source in sources))
-    days = daily_closes(bars).groupBy("symbol", "day").agg(log_closes.alias("x"))
-    cases = durable(days.select("x").where(F.size(F.array_compact("x")) > 1))
+    offers = F.sort_array(F.collect_list(F.struct("source", F.log("close").alias("x"))))
+    days = daily_closes(bars).groupBy("symbol", "day").agg(offers.alias("offers")).where(F.size("offers") > 1)
+    cases = durable(days.select(F.col("offers.source").alias("panel"), "offers.x"))
+    seats = durable(cases.select("panel").distinct().select("panel", F.explode("panel").alias("source")))
 
-    weights = dict.fromkeys(sources, 1.0)
+    weights = _reweigh(cases.withColumn("weights", F.array_repeat(F.lit(1.0), F.size("x"))))
     for _ in range(iterations - 1):
-        weights |= {row.source: row.weight for row in _reweigh(cases, weights).collect()}
-    return _reweigh(cases, weights)
+        in_order = F.sort_array(F.collect_list(F.struct("source", "weight")))["weight"]
+        panels = seats.join(weights, "source").groupBy("panel").agg(in_order.alias("weights"))
+        weights = _reweigh(join_lookup(cases, panels, ["panel"]))
+    return weights.withColumn("weight", F.col("weight") / weights.agg(F.sum("weight")).first()[0])
 
 
-def _reweigh(cases: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """One iteration. ``weights`` lists the sources in the order of the array ``x``."""
-    values = {source: F.col("x")[index] for index, source in enumerate(weights)}
-    weighted = sum(F.zeroifnull(values[source] * weight) for source, weight in weights.items())
-    present = sum(F.when(values[source].isNotNull(), weight).otherwise(0.0) for source, weight in weights.items())
-    consensus = weighted / present
-    losses = [
-        F.struct(
-            F.lit(source).alias("source"),
-            F.count(value).alias("cases"),
-            (F.avg(F.abs(value - consensus)) + _LEAST_LOSS).alias("loss"),
-        )
-        for source, value in values.items()
-    ]
-    all_losses = F.aggregate("sources.loss", F.lit(0.0), lambda total, loss: total + loss)
-    all_merits = F.aggregate("sources.loss", F.lit(0.0), lambda total, loss: total + F.log(all_losses / loss))
-    return (
-        cases.agg(F.filter(F.array(*losses), lambda source: source["cases"] > 0).alias("sources"))
-        .select("sources", F.inline("sources"))
-        .select("source", "cases", "loss", (F.log(all_losses / F.col("loss")) / all_merits).alias("weight"))
-    )
+def _reweigh(cases: DataFrame) -> DataFrame:
+    """One iteration. Its weights are not scaled, as that makes no difference to a consensus."""
+
+    def total(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    consensus = total(F.zip_with("x", "weights", lambda x, weight: x * weight)) / total("weights")
+    offers = cases.withColumn("consensus", consensus).select("consensus", F.inline(F.arrays_zip("panel", "x")))
+    loss = F.avg(F.abs(F.col("x") - F.col("consensus"))) + _LEAST_LOSS
+    by_source = offers.groupBy(F.col("panel").alias("source"))
+    losses = durable(by_source.agg(F.count("*").alias("cases"), loss.alias("loss")))
+    return losses.withColumn("weight", F.log(F.lit(losses.agg(F.sum("loss")).first()[0]) / F.col("loss")))

@@ -2,14 +2,15 @@
 
 Candidates come from random hyperplanes (Charikar, "Similarity Estimation Techniques from Rounding Algorithms",
 2002): two return vectors at angle t fall on the same side of one with probability 1 - t/pi. Symbols meet only
-when they agree on a whole band of hyperplanes, and bands widen with the number of symbols, so buckets stay
-small. Every candidate is then checked exactly.
+when they agree on a whole band of hyperplanes. Returns share a market factor, so how crowded the buckets get is
+measured, and the bands are widened, and added to, until each symbol meets a bounded number of others. Every
+candidate is then checked exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,10 @@ from barloom.schemas import SERIES_KEY
 from barloom.session import durable
 
 _SKETCH_WORDS = 8
-_ROWS_PER_PRODUCT = 512
+_WIDTHS = range(8, 42, 2)
+_MEETINGS_PER_VECTOR = 32
+# The most numbers in one product of vectors and hyperplanes.
+_PRODUCT_SIZE = 2**22
 # In a join where each row has many partners, a key is split as soon as it has this many rows.
 _PAIRING_ROWS = 256
 
@@ -37,13 +41,22 @@ class Banding:
     max_distance: int
 
     @classmethod
-    def plan(cls, vectors: int, threshold: float, miss_rate: float) -> Banding:
-        """Bands with far more buckets than vectors, and enough of them to miss a pair only at ``miss_rate``."""
+    def plan(cls, vectors: int, collisions: Mapping[int, float], threshold: float, miss_rate: float) -> Banding:
+        """The narrowest bands that keep the meetings linear, and enough to miss a pair only at ``miss_rate``.
+
+        ``collisions`` are the pairs that share a bucket in one band, by its width. Widening stops early once it no
+        longer thins them out, because the pairs that remain are then the ones being looked for.
+        """
         differ = math.acos(threshold) / math.pi
-        width = min(math.ceil(math.log2(max(vectors, 2))) + 4, 32)
-        bands = math.ceil(-math.log(miss_rate) / (1 - differ) ** width)
+        needed = {width: math.ceil(-math.log(miss_rate) / (1 - differ) ** width) for width in _WIDTHS}
+        meetings = {width: needed[width] * collisions.get(width, 0) for width in _WIDTHS}
+        width = _WIDTHS[0]
+        for wider in _WIDTHS[1:]:
+            if meetings[width] <= _MEETINGS_PER_VECTOR * vectors or meetings[wider] > 0.9 * meetings[width]:
+                break
+            width = wider
         bits = 64 * _SKETCH_WORDS
-        return cls(width, bands, math.ceil(bits * differ + 4 * math.sqrt(bits * differ * (1 - differ))))
+        return cls(width, needed[width], math.ceil(bits * differ + 4 * math.sqrt(bits * differ * (1 - differ))))
 
 
 def correlated_pairs(bars: DataFrame, threshold: float = 0.9, miss_rate: float = 0.002) -> DataFrame:
@@ -53,8 +66,8 @@ def correlated_pairs(bars: DataFrame, threshold: float = 0.9, miss_rate: float =
     and closer pairs far less often. Symbols with identical returns are searched for once, as one vector.
     """
     symbols = durable(_return_vectors(bars))
-    vectors = symbols.drop("symbol").dropDuplicates(["vector"])
-    candidates = _candidates(vectors, Banding.plan(symbols.count(), threshold, miss_rate))
+    vectors = durable(symbols.drop("symbol").dropDuplicates(["vector"]))
+    candidates = _candidates(vectors, Banding.plan(vectors.count(), _collisions(vectors), threshold, miss_rate))
     twins = symbols.groupBy("vector").count().where(F.col("count") > 1)
     candidates = durable(candidates.union(twins.select("vector", "vector")))
 
@@ -91,9 +104,19 @@ def _return_vectors(bars: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(vectors: DataFrame, banding: Banding) -> DataFrame:
+def _collisions(vectors: DataFrame) -> dict[int, float]:
+    """For each width, how many pairs share a bucket of one band. The words of the sketches serve as trial bands."""
+    words = _signatures(vectors, width=1, bands=1).select(F.posexplode("sketch").alias("trial", "bits"))
+    trials = words.withColumn("width", F.explode(F.lit(list(_WIDTHS))))
+    sizes = trials.groupBy("trial", "width", F.call_function("shiftright", "bits", 64 - F.col("width"))).count()
+    pairs = sizes.groupBy("width").agg(F.sum(F.col("count") / 2 * (F.col("count") - 1)) / _SKETCH_WORDS)
+    return dict(pairs.collect())
+
+
+def _signatures(vectors: DataFrame, width: int, bands: int) -> DataFrame:
     """Each vector's bucket in every band, and a sketch from which its angle to another can be estimated."""
-    width, bands, sketch_bits, chunk_rows = banding.width, banding.bands, 64 * _SKETCH_WORDS, _ROWS_PER_PRODUCT
+    sketch_bits = 64 * _SKETCH_WORDS
+    chunk_rows = _PRODUCT_SIZE // (sketch_bits + bands * width) + 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +141,8 @@ def _signatures(vectors: DataFrame, banding: Banding) -> DataFrame:
 
 def _candidates(vectors: DataFrame, banding: Banding) -> DataFrame:
     """Pairs of vectors that share a bucket. Those whose sketches are far apart never leave the join."""
-    placed = durable(_signatures(vectors, banding)).select("vector", "sketch", F.explode("buckets").alias("bucket"))
+    signed = durable(_signatures(vectors, banding.width, banding.bands))
+    placed = signed.select("vector", "sketch", F.explode("buckets").alias("bucket"))
     a, b = (_side(placed, side).withColumnRenamed(f"bucket_{side}", "bucket") for side in "ab")
     words = (F.col("sketch_a")[word].bitwiseXOR(F.col("sketch_b")[word]) for word in range(_SKETCH_WORDS))
     close = (F.col("vector_a") < F.col("vector_b")) & (sum(map(F.bit_count, words)) <= banding.max_distance)

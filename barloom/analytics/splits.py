@@ -1,42 +1,69 @@
 """Finding share splits in unadjusted prices, and adjusting the bars before them.
 
-No provider announces a split, so it has to be told from a crash and from a bad tick by the prices alone: it changes
-the price by a whole factor, it lasts, and it shows at several providers on the same day.
+No provider announces a split, so it has to be told from a crash and from a bad tick by the bars alone: it changes
+the price overnight and by a whole, usually round factor, it lasts, and it shows at several providers on the same day.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.analytics.resample import along_days, daily_closes
+from barloom.analytics.resample import along_days
+from barloom.functions.logic import all_of
+from barloom.functions.prices import is_price, is_usable
 from barloom.functions.times import utc_day
 from barloom.operators.skew import join_lookup
-from barloom.schemas import BAR_KEY, PRICES
+from barloom.schemas import BAR_KEY, PRICES, SERIES_KEY
 from barloom.session import durable
 
-# A larger factor is more likely a change of unit, such as from cents to dollars, than a split.
-_LARGEST_FACTOR = 50
+# The usual factors below ten, and from there on their usual first two digits, at any power of ten.
+_SMALL_FACTORS = (2, 3, 4, 5, 6, 7, 8)
+_ROUND_FACTORS = (10, 12, 15, 20, 25, 30, 40, 50, 60, 80, 100)
+# Any other whole factor must be met this closely.
+_UNUSUAL_TOLERANCE = 0.05
+# Tolerances in multiples of a series' median overnight move.
+_WIDE_MOVES = 6
+_NARROW_MOVES = 2
+_VOLUME_DAYS = 5
+# By how much the logarithm of a day's volume stands out in a panic.
+_PANIC = 1.0
 
 
-def find_splits(bars: DataFrame, tolerance: float = 0.1, min_providers: int = 2) -> DataFrame:
+def find_splits(bars: DataFrame, tolerance: float = 0.06, min_providers: int = 2) -> DataFrame:
     """Each split by its first day: ``old_shares`` became ``new_shares``, as so many ``providers`` agree.
 
-    The daily close may differ by ``tolerance`` from what the factor alone would make of it. The change has lasted
-    if, a day further out on both sides, closes are still nearer to their own side than to the other.
+    The factor is the usual one nearest to the gap between a close and the next open, which may miss it by
+    ``tolerance`` between logarithms. Volume is further evidence: if it steps the opposite way and stays, the gap may
+    miss by as much as the series' own volatility explains, and if it only flares up, as in a crash, by hardly
+    anything. The change has lasted if, a day further out on both sides, closes are still nearer to their own side.
     """
     level, days = F.log("close"), along_days()
-    steps = daily_closes(bars).withColumn("step", level - F.lag(level).over(days))
-    size = F.abs("step")
-    lasting = (F.abs(F.lead("step").over(days)) < size / 2) & (F.abs(F.lag("step").over(days)) < size / 2)
-    factor = F.round(F.exp(size)).try_cast("int")
-    fell = F.col("step") < 0
+    steps = _daily_levels(bars).withColumns(
+        {
+            "step": level - F.lag(level).over(days),
+            "gap": F.log("open") - F.lag(level).over(days),
+            "volume_before": F.avg("log_volume").over(days.rowsBetween(-_VOLUME_DAYS, -1)),
+            "volume_after": F.avg("log_volume").over(days.rowsBetween(1, _VOLUME_DAYS)),
+        }
+    )
+    size, fell = F.abs("gap"), F.col("gap") < 0
+    other_moves = (F.lag("step").over(days), F.col("step") - F.col("gap"), F.lead("step").over(days))
+    lasting = all_of(F.abs(move) < size / 2 for move in other_moves)
+    steps = steps.withColumns({"lasting": lasting, "usual_move": F.median(size).over(Window.partitionBy(*SERIES_KEY))})
+
+    confirmed = (F.col("volume_before") - F.col("volume_after")) * F.signum("gap") >= size / 2
+    panic = F.col("log_volume") - F.greatest("volume_before", "volume_after") >= _PANIC
+    allowed = (
+        F.when(confirmed, F.greatest(F.lit(tolerance), _WIDE_MOVES * F.col("usual_move")))
+        .when(panic, F.least(F.lit(tolerance), _NARROW_MOVES * F.col("usual_move")))
+        .otherwise(tolerance)
+    )
+    factor = F.col("factor")
     return (
-        steps.withColumn("lasting", lasting)
-        .where(F.col("lasting") & factor.between(2, _LARGEST_FACTOR))
-        .where(F.abs(size - F.log(factor)) <= math.log1p(tolerance))
+        steps.where(F.col("lasting") & (F.exp(size) >= 1.5))
+        .withColumn("factor", _whole_factor(size, allowed))
+        .where(factor.isNotNull())
         .groupBy(
             "symbol",
             "day",
@@ -68,3 +95,23 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
         F.when(factor == 1, volume).otherwise(F.round(volume * factor).try_cast("bigint")).alias("volume"),
         factor.alias("split_factor"),
     )
+
+
+def _daily_levels(bars: DataFrame) -> DataFrame:
+    """Each series' first price, last close and logarithm of volume per UTC day."""
+    days = bars.where(is_usable("close")).groupBy(*SERIES_KEY, utc_day("timestamp").alias("day"))
+    return days.agg(
+        F.min_by(F.when(is_price("open"), F.col("open")).otherwise(F.col("close")), "timestamp").alias("open"),
+        F.max_by("close", "timestamp").alias("close"),
+        F.log(F.sum(F.greatest("volume", F.lit(0.0)))).alias("log_volume"),
+    )
+
+
+def _whole_factor(size: Column, allowed: Column) -> Column:
+    """The factor whose logarithm is ``size``: a usual one within what is ``allowed``, or else an exact one."""
+    ratio = F.exp(size)
+    scale = F.pow(F.lit(10), F.greatest(F.floor(F.log10(ratio)) - 1, F.lit(0)))
+    usual = [*(F.lit(float(factor)) for factor in _SMALL_FACTORS), *(factor * scale for factor in _ROUND_FACTORS)]
+    nearest = F.least(*(F.struct(F.abs(size - F.log(each)).alias("miss"), each.alias("factor")) for each in usual))
+    exact = F.when(F.abs(ratio - F.rint(ratio)) <= _UNUSUAL_TOLERANCE, F.rint(ratio))
+    return F.when(nearest["miss"] <= allowed, nearest["factor"]).otherwise(exact).try_cast("int")
