@@ -2,7 +2,8 @@
 
 Pairing up all holders of a bar would be quadratic. Instead each holder is compared only with the bar's *anchor*,
 its least holder, which is linear and finds nearly every link. A link missed that way can rest only on bars
-whose holders still lie in different groups, and a second, exact step looks at just those.
+whose holders still lie in different groups. Two more linear steps work on just those until they find nothing new, and
+only the holders that then still stand outside a bar's largest group are paired up.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.prices import is_usable
+from barloom.functions.times import utc_day
 from barloom.operators.components import component_roots
-from barloom.operators.skew import join_salted, split_near
+from barloom.operators.skew import drop_matching, join_lookup, join_salted, split_near
 from barloom.schemas import PRICES, VALUES
 from barloom.session import durable
 
@@ -30,9 +32,12 @@ def alias_groups(bars: DataFrame, min_shared: int = 3) -> DataFrame:
     holdings = durable(_shared_holdings(bars))
     anchor_links = holdings.groupBy("anchor", "symbol").count().where(F.col("count") >= min_shared)
     roots = component_roots(anchor_links.drop("count"))
-    doubtful = durable(_doubtful_holdings(holdings, roots))
-    if not doubtful.isEmpty():
-        roots = component_roots(roots.union(_links_between_groups(doubtful, min_shared)))
+    while not (holdings := durable(_doubtful_holdings(holdings, roots, min_shared))).isEmpty():
+        links = durable(_twin_links(holdings, min_shared).union(_hub_links(holdings, min_shared)))
+        if links.isEmpty():
+            roots = component_roots(roots.union(_links_between_groups(holdings, min_shared)))
+            break
+        roots = component_roots(roots.union(links))
 
     members = bars.select("symbol").distinct().join(roots, F.col("symbol") == F.col("node"), "left")
     members = durable(members.select("symbol", F.coalesce("root", "symbol").alias("group_symbol")))
@@ -40,6 +45,27 @@ def alias_groups(bars: DataFrame, min_shared: int = 3) -> DataFrame:
     return join_salted(members, sizes, ["group_symbol"])
 
 
+def stitched_bars(bars: DataFrame, groups: DataFrame) -> DataFrame:
+    """The dated bars of each group under its ``current_symbol``, the least of those that traded on its last day.
+
+    Of the ``candidates`` for one time and source, a bar with usable prices wins, and then that of the more current
+    symbol, which is kept as ``original_symbol``. Only the bars of symbols with an alias are compared at all.
+    """
+    dated = bars.where(F.col("timestamp").isNotNull()).select("symbol", *_CONTENT)
+    last_days = dated.groupBy("symbol").agg(F.max(F.unix_date(utc_day("timestamp"))).alias("last_day"))
+    seniority = F.struct(-F.col("last_day"), "symbol")
+    members = durable(groups.where(F.col("group_size") > 1).join(last_days, "symbol"))
+    currents = members.groupBy("group_symbol").agg(F.min_by("symbol", seniority).alias("current_symbol"))
+    aliases = durable(join_salted(members, currents, ["group_symbol"]).select("symbol", "last_day", "current_symbol"))
+
+    best = F.min_by(F.struct("symbol", *VALUES), F.struct(~is_usable(*PRICES).eqNullSafe(True), seniority))
+    rivals = join_lookup(dated, aliases, ["symbol"]).groupBy("current_symbol", "timestamp", "source")
+    winners = rivals.agg(best.alias("best"), F.count("*").alias("candidates")).select("*", "best.*").drop("best")
+    alone = drop_matching(dated, aliases.select("symbol"))
+    alone = alone.withColumns({"current_symbol": F.col("symbol"), "candidates": F.lit(1)})
+    return winners.unionByName(alone).withColumnRenamed("symbol", "original_symbol")
+
+
 def _shared_holdings(bars: DataFrame) -> DataFrame:
     """One row per symbol and bar that other symbols have too, with the bar's number of ``holders``."""
     traded = bars.where(is_usable(*PRICES) & (F.col("volume") > 0)).select("symbol", *_CONTENT)
@@ -52,12 +78,51 @@ def _shared_holdings(bars: DataFrame) -> DataFrame:
     return join_salted(candidates, shared, _CONTENT).select(*_SHARED_BAR, "holders", "symbol")
 
 
-def _doubtful_holdings(holdings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The holdings of the bars that span several groups, each with its symbol's ``group``."""
-    rooted = join_salted(holdings, roots.withColumnRenamed("node", "symbol"), ["symbol"], "left")
+def _doubtful_holdings(holdings: DataFrame, roots: DataFrame, min_shared: int) -> DataFrame:
+    """The holdings of the bars that span several groups, by the symbols that have enough of them for a link.
+
+    Each has its symbol's ``group`` and ``company`` over all these bars, and its ``rank`` from the commonest one down.
+    """
+    own = holdings.select(*_SHARED_BAR, "holders", "symbol")
+    rooted = join_salted(own, roots.withColumnRenamed("node", "symbol"), ["symbol"], "left")
     grouped = rooted.withColumn("group", F.coalesce("root", "symbol")).drop("root")
     spans = grouped.groupBy(*_SHARED_BAR).agg((F.min("group") < F.max("group")).alias("spans_groups"))
-    return join_salted(grouped, spans.where("spans_groups"), _SHARED_BAR, "left_semi")
+    spanning = join_salted(grouped, spans.where("spans_groups"), _SHARED_BAR, "left_semi")
+    by_symbol = Window.partitionBy("symbol")
+    measures = {
+        "rank": F.row_number().over(by_symbol.orderBy(F.desc("holders"), *_SHARED_BAR)),
+        "company": F.sum("holders").over(by_symbol),
+        "bars": F.count("*").over(by_symbol),
+    }
+    return spanning.withColumns(measures).where(F.col("bars") >= min_shared)
+
+
+def _twin_links(doubtful: DataFrame, min_shared: int) -> DataFrame:
+    """Links between the groups of symbols whose ``min_shared`` commonest bars are the same."""
+    commonest = doubtful.where(F.col("rank") <= min_shared).groupBy("symbol", "group")
+    keyed = commonest.agg(F.sort_array(F.collect_list(F.struct(*_SHARED_BAR))).alias("commonest"))
+    firsts = keyed.groupBy("commonest").agg(F.min("group").alias("first"))
+    return join_salted(keyed, firsts, ["commonest"]).where(F.col("group") != F.col("first")).select("group", "first")
+
+
+def _hub_links(doubtful: DataFrame, min_shared: int) -> DataFrame:
+    """Links between groups, from comparing each holder of a bar with the one that has the most company."""
+    hubs = doubtful.groupBy(*_SHARED_BAR).agg(F.max(F.struct("company", "symbol", "group")).alias("hub"))
+    apart = join_salted(doubtful, hubs, _SHARED_BAR).where(F.col("group") != F.col("hub.group"))
+    shared = apart.groupBy("symbol", "group", "hub").count().where(F.col("count") >= min_shared)
+    return shared.select("group", F.col("hub.group").alias("hub_group"))
+
+
+def _pairs_across_groups(holdings: DataFrame) -> DataFrame:
+    """The pairs of symbols of different groups that share any of these bars, with the number of ``rare_bars``."""
+    sizes = holdings.groupBy(*_SHARED_BAR, "group").count().groupBy(*_SHARED_BAR)
+    largest = sizes.agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    strays = durable(join_salted(holdings, largest, _SHARED_BAR).where(F.col("group") != F.col("largest")))
+    others = holdings.withColumnsRenamed({"symbol": "other", "group": "other_group"})
+    once = (F.col("other_group") == F.col("largest")) | (F.col("group") < F.col("other_group"))
+    met = join_salted(others, strays, _SHARED_BAR, condition=once, part_rows=_PAIRING_ROWS)
+    pair = (F.least("symbol", "other").alias("symbol"), F.greatest("symbol", "other").alias("other"))
+    return met.groupBy(*pair).agg(F.count("*").alias("rare_bars"))
 
 
 def _links_between_groups(doubtful: DataFrame, min_shared: int) -> DataFrame:
@@ -66,17 +131,8 @@ def _links_between_groups(doubtful: DataFrame, min_shared: int) -> DataFrame:
     Symbols that share ``min_shared`` bars still share one when each sets its ``min_shared - 1`` commonest bars
     aside. So a placeholder bar that a provider served for every symbol never pairs anything up.
     """
-    commonest_first = Window.partitionBy("symbol").orderBy(F.desc("holders"), *_SHARED_BAR)
-    ranked = doubtful.withColumn("rank", F.row_number().over(commonest_first))
-    set_aside = ranked.where(F.col("rank") < min_shared).select("symbol", *_SHARED_BAR)
-    marked = doubtful.join(set_aside.withColumn("aside", F.lit(True)), ["symbol", *_SHARED_BAR], "left")
-    marked = durable(marked.select(*_SHARED_BAR, "symbol", "group", F.col("aside").isNotNull().alias("aside")))
-
-    rare = marked.where(~F.col("aside")).drop("aside")
-    others = rare.withColumnsRenamed({"symbol": "other", "group": "other_group"})
-    across_groups = F.col("group") < F.col("other_group")
-    met = join_salted(rare, others, _SHARED_BAR, condition=across_groups, part_rows=_PAIRING_ROWS)
-    pairs = durable(met.groupBy("symbol", "other").agg(F.count("*").alias("rare_bars")))
+    marked = doubtful.select(*_SHARED_BAR, "symbol", "group", (F.col("rank") < min_shared).alias("aside"))
+    pairs = durable(_pairs_across_groups(marked.where(~F.col("aside")).drop("aside")))
 
     # The other bars that a pair shares are among the few that one of the two set aside.
     directions = F.array(F.array("symbol", "other"), F.array("other", "symbol"))

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import as_utc
-from barloom.operators.skew import keep_matching
-from barloom.operators.summaries import COUNTS, run_totals
-from barloom.plans import live, maintenance, transform
-from barloom.plans.fetch import fetch, response_log
+from barloom.operators.summaries import COUNTS, outcome_report
+from barloom.plans import live, maintenance, publish, transform
+from barloom.plans.fetch import fetch
 from barloom.plans.ingest import ingest, plan_restart
 from barloom.plans.scheduled import DayReport, Retries, StageFailed, run_day, runs_of_day
 from barloom.providers import PROVIDERS, SOURCES
@@ -28,18 +27,21 @@ from barloom.sources.landing import Landing
 from barloom.sources.legacy_store import read_legacy_store
 from barloom.sources.provider_api import FetchPolicy, ProviderAccess
 from barloom.sources.raw_folder import read_raw_folder
+from barloom.sources.run_log import RunLog
 from barloom.streaming import bars, responses
 from barloom.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 # Each stream's input table, its job, and the job's arguments after the session and the root folder.
 _STREAMS: dict[str, tuple[str, type[StreamJob], Callable[[Inputs, Namespace], tuple]]] = {
     "raw-to-bars": ("raw_files", bars.RawToBars, lambda _, args: (args.buckets,)),
-    "latest-bars": ("staged_bars", bars.LatestBars, lambda *_: ()),
+    "latest-bars": ("staged_bars", bars.LatestBars, lambda _, args: (args.buckets,)),
     "hourly-candles": ("staged_bars", bars.HourlyCandles, lambda *_: ()),
     "provider-match": ("staged_bars", bars.ProviderMatch, lambda *_: ()),
     "route": ("responses", responses.RouteResponses, lambda inputs, _: (lambda: inputs.runs,)),
-    "error-rates": ("responses", responses.ErrorRates, lambda _, args: (args.lateness,)),
-    "throttle-bursts": ("responses", responses.ThrottleBursts, lambda _, args: (args.lateness,)),
+    "error-rates": ("responses", responses.ErrorRates, lambda *_: ()),
+    "throttle-bursts": ("responses", responses.ThrottleBursts, lambda *_: ()),
     "run-progress": ("responses", responses.RunProgress, lambda inputs, _: (inputs.runs, inputs.watch_list)),
 }
 
@@ -48,16 +50,15 @@ def _collect(inputs: Inputs, args: Namespace) -> dict:
     """Make one run now: call the providers, and store payloads, dead letters and its summary."""
     options = live.RunOptions(args.run_time, args.symbols, args.only, args.dry_run, not args.no_summary)
     landing = _landing(inputs, args)
-    return _summed(live.fetch_and_ingest(inputs, live.new_run(inputs.spark, options), _access(args), landing))
+    return _reported(live.fetch_and_ingest(inputs, live.new_run(inputs.spark, options), _access(args), landing))
 
 
 def _restart(inputs: Inputs, args: Namespace) -> dict:
     """Write the work list of what today's runs left unfetched, and fetch and ingest just that."""
     todays = runs_of_day(inputs.runs, as_utc(args.run_time).date())
-    answers = keep_matching(inputs.responses, todays.select("run_id"))
-    work = plan_restart(todays, inputs.watch_list, answers, args.output, args.run_time)
+    work = plan_restart(todays, inputs.watch_list, inputs.responses_of(todays), args.output, args.run_time)
     landing = _landing(inputs, args)
-    return _summed(live.fetch_and_ingest(inputs, live.restart_runs(work, args.run_time), _access(args), landing))
+    return _reported(live.fetch_and_ingest(inputs, live.restart_runs(work, args.run_time), _access(args), landing))
 
 
 def _nightly(inputs: Inputs, args: Namespace) -> dict:
@@ -69,15 +70,15 @@ def _nightly(inputs: Inputs, args: Namespace) -> dict:
 
 def _fetch(inputs: Inputs, args: Namespace) -> dict:
     """Call the providers for the recorded runs of one day, and add their answers to a response log."""
-    log = response_log(inputs.spark, args.output)
-    return {"attempts": fetch(runs_of_day(inputs.runs, args.day), inputs.watch_list, log, _access(args))}
+    calls = RunLog(inputs.spark, args.output)
+    return {"attempts": fetch(runs_of_day(inputs.runs, args.day), inputs.watch_list, calls, _access(args))}
 
 
 def _ingest(inputs: Inputs, args: Namespace) -> dict:
     """Validate the runs' responses, and store payloads, dead letters and run summaries."""
     landing = _landing(inputs, args)
     entries = ingest(inputs.runs, inputs.watch_list, inputs.responses, landing, args.dry_run)
-    return _summed(run_totals(inputs.runs, entries))
+    return _reported(outcome_report(inputs.runs, entries))
 
 
 def _plan_restart(inputs: Inputs, args: Namespace) -> dict:
@@ -89,7 +90,8 @@ def _plan_restart(inputs: Inputs, args: Namespace) -> dict:
 def _transform(inputs: Inputs, args: Namespace) -> dict:
     """Load one fetch day's raw documents into the bar store."""
     writes = _raw_writes(inputs, args, args.day, args.day)
-    return {"bars": transform.transform_day(writes, _store(inputs, args), args.day, args.run_time, args.merge)}
+    load = transform.transform_day(writes, _store(inputs, args), args.day, args.run_time, args.merge)
+    return {"bars": load.bars, "preview": load.preview.toArrow().to_pylist()}
 
 
 def _backfill(inputs: Inputs, args: Namespace) -> dict:
@@ -106,7 +108,7 @@ def _catch_up(inputs: Inputs, args: Namespace) -> dict:
 
 def _run_day(inputs: Inputs, args: Namespace) -> dict:
     """Take one day's recorded runs through credential check, ingest, transform and report."""
-    tables = inputs.runs, inputs.watch_list, inputs.responses
+    tables = inputs.runs, inputs.watch_list, inputs.responses_of
     outputs = _landing(inputs, args), _store(inputs, args)
     return _figures(run_day(*tables, *outputs, args.day, args.merge, _retries(args)))
 
@@ -147,7 +149,24 @@ def _copy_store(inputs: Inputs, args: Namespace) -> dict:
 def _publish(inputs: Inputs, args: Namespace) -> dict:
     """Publish one daily bar per symbol from the bar store."""
     stored = BarStore(inputs.spark, args.store).read()
-    return {"bars": maintenance.publish_daily_bars(stored, args.output).read().count()}
+    return {"bars": publish.publish_daily_bars(stored, args.output).read().count()}
+
+
+def _refresh(inputs: Inputs, args: Namespace) -> dict:
+    """Screen and merge the staged bars, and refresh the days that they touch in the published daily table."""
+    published = publish.daily_table(inputs.spark, args.output)
+    return asdict(publish.load_and_refresh(inputs.staged_bars, _store(inputs, args), published, args.screened))
+
+
+def _stitch(inputs: Inputs, args: Namespace) -> dict:
+    """Publish one history per instrument under its current symbol."""
+    return {"bars": publish.publish_histories(BarStore(inputs.spark, args.store).read(), args.output).read().count()}
+
+
+def _expire(inputs: Inputs, args: Namespace) -> dict:
+    """Copy the raw documents without the old ones that later ones fully repeat, and list those."""
+    decisions = maintenance.expire_documents(_raw_writes(inputs, args), args.output, args.cutoff)
+    return dict(decisions.groupBy("decision").count().collect())
 
 
 def _stream(inputs: Inputs, args: Namespace) -> dict:
@@ -184,9 +203,17 @@ def _retries(args: Namespace) -> Retries:
     return Retries(args.retries, args.retry_delay)
 
 
-def _summed(totals: DataFrame) -> dict:
+def _reported(outcomes: DataFrame) -> dict:
+    """Log how each symbol fared, as far as the log level asks, and return the totals of all runs."""
+    names = [provider.short_name for provider in PROVIDERS]
+    failed = F.coalesce(*(f"{name}_error" for name in names)).isNotNull()
+    lines = outcomes.withColumn("level", F.when(failed, logging.WARNING).otherwise(logging.INFO))
+    wanted = lines.where(F.col("symbol").isNotNull() & (F.col("level") >= log.getEffectiveLevel()))
+    for entry in wanted.orderBy("run_id", "position").toLocalIterator():
+        fared = (" ".join(filter(None, (name, entry[f"{name}_outcome"], entry[f"{name}_error"]))) for name in names)
+        log.log(entry.level, "Run %d, %s: %s", entry.run_id, entry.symbol, "; ".join(fared))
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS]
-    return totals.agg(F.count("*").alias("runs"), *sums).first().asDict()
+    return outcomes.where(F.zeroifnull("position") == 0).agg(F.count("*").alias("runs"), *sums).first().asDict()
 
 
 def _figures(report: DayReport) -> dict:
@@ -220,7 +247,10 @@ _COMMANDS = {
     "compact-landing": (_compact_landing, "--landing --day"),
     "copy-store": (_copy_store, f"{_STORE} --output"),
     "publish": (_publish, "--store --output"),
-    "stream": (_stream, "stream --output --interval --buckets --lateness"),
+    "refresh": (_refresh, f"{_STORE} --screened --output"),
+    "stitch": (_stitch, "--store --output"),
+    "expire": (_expire, "--raw-folder --cutoff --output"),
+    "stream": (_stream, "stream --output --interval --buckets"),
     "query": (_query, "query --output"),
 }
 
@@ -239,6 +269,8 @@ def _parser() -> ArgumentParser:
         "--day": dict(type=date.fromisoformat, default=now.date(), help="UTC day (default: today)"),
         "--first-day": dict(type=date.fromisoformat, help="first fetch day to load"),
         "--last-day": dict(type=date.fromisoformat, help="last fetch day to load"),
+        "--cutoff": dict(type=date.fromisoformat, required=True, help="first fetch day that is always retained"),
+        "--screened": dict(required=True, help="folder for the clean and the quarantined rows"),
         "--run-time": dict(type=datetime.fromisoformat, default=now, help="UTC time to record (default: now)"),
         "--merge": dict(action="store_true", help="upsert bars instead of replacing their symbol-months"),
         "--dry-run": dict(action="store_true", help="validate, but store nothing"),
@@ -253,7 +285,6 @@ def _parser() -> ArgumentParser:
         "--retries": dict(type=int, default=Retries.times, help="further attempts of a failed stage"),
         "--retry-delay": dict(type=float, default=Retries.delay, help="seconds between attempts"),
         "--interval": dict(help="time between batches, such as '1 minute'"),
-        "--lateness": dict(help="let streams that count calls forget older state, such as '7 days'"),
         "stream": dict(choices=list(_STREAMS)),
         "query": dict(choices=list(named_queries()), metavar="query", help="one of: %(choices)s"),
     }

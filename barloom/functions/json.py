@@ -18,6 +18,14 @@ from barloom.functions.logic import evaluated_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+_LONG_EXPONENT = r"(?=[-\d.]{16})-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++(?!\s*+:)"
+_OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_LONG_EXPONENT})[-+.\deE]++'
+
+
+def quote_long_exponents(text: Column) -> Column:
+    """JSON whose many-digit numbers with an exponent are made strings, as a variant would round them to doubles."""
+    return F.regexp_replace(text, rf"\G((?:{_OTHER_TOKEN})*+)({_LONG_EXPONENT})", '$1"$2"')
+
 
 def with_typed_json(rows: DataFrame, text: str, name: str, members: str) -> DataFrame:
     """Add column ``name``: the JSON object in column ``text`` as a struct of ``members``, given as ``a: type, ...``.
@@ -37,10 +45,8 @@ def with_typed_json(rows: DataFrame, text: str, name: str, members: str) -> Data
 def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add column ``name``: the variant in ``text``, null unless that is exactly one JSON value.
 
-    Of repeated member names the last counts. Spark reads that switch when the plan runs, so it is left on in the
-    session.
+    Of repeated member names the last counts, given the session's required settings.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal

@@ -57,7 +57,11 @@ def deduplicate(staged: DataFrame) -> DataFrame:
     return with_year_month(bars).select(*BAR_COLUMNS, "year", "month", "versions")
 
 
+def first_bars(bars: DataFrame, size: int = 5) -> DataFrame:
+    """The first bars in key order, the same on every run."""
+    return bars.orderBy("symbol", F.asc_nulls_last("timestamp"), "source").limit(size)
+
+
 def preview(bars: DataFrame, size: int = 5) -> DataFrame:
-    """The first bars in key order, the same on every run, each with ``total_bars``, the count of all."""
-    first = bars.orderBy("symbol", F.asc_nulls_last("timestamp"), "source").limit(size)
-    return first.select(*BAR_COLUMNS, bars.agg(F.count("*")).scalar().alias("total_bars"))
+    """The first bars, each with ``total_bars``, the count of all."""
+    return first_bars(bars, size).select(*BAR_COLUMNS, bars.agg(F.count("*")).scalar().alias("total_bars"))

@@ -14,8 +14,6 @@ from barloom.operators.versions import latest_per_key
 from barloom.providers import SOURCES
 from barloom.schemas import FILE_KEY
 
-WRITE_ORDER = ("written_at", "write_id")
-
 
 def locate_writes(
     writes: DataFrame,
@@ -30,14 +28,18 @@ def locate_writes(
     and let it skip the data of other days and providers.
     """
     folders = [f"{ZONE_FOLDERS[zone]}{source}/" for zone in zones for source in sources]
-    wanted = any_of(_under_days(folder, first_day or date.min, last_day or date.max) for folder in folders)
+    days = (first_day or date.min, last_day or date.max)
+    wanted = any_of(_under_days(folder, *days) for folder in folders)
+    if "landed" in writes.columns:
+        zone, source, day = (F.col("landed")[name] for name in ("zone", "source", "fetch_date"))
+        writes = writes.where(zone.isin(*zones) & source.isin(*sources) & day.between(*days)).drop("landed")
     located = writes.where(wanted).withColumns(storage_key_parts(F.col("path")))
     return located.where(F.col("fetch_date").isNotNull())
 
 
 def current_files(located: DataFrame) -> DataFrame:
     """The last write to each storage key, unless it left the file empty."""
-    return latest_per_key(located, FILE_KEY, WRITE_ORDER).where(F.col("payload") != "")
+    return latest_per_key(located, FILE_KEY, _write_order(located)).where(F.col("payload") != "")
 
 
 def documents(
@@ -57,8 +59,9 @@ def dead_letters(writes: DataFrame) -> DataFrame:
 
 def file_index(writes: DataFrame, zones: Sequence[str] = (RAW, ERRORS)) -> DataFrame:
     """The key and the write time of each standing file. No payload enters the shuffle."""
-    marked = locate_writes(writes, zones).select(*FILE_KEY, *WRITE_ORDER, (F.col("payload") != "").alias("filled"))
-    return latest_per_key(marked, FILE_KEY, WRITE_ORDER).where("filled").drop("filled")
+    order = _write_order(writes)
+    marked = locate_writes(writes, zones).select(*FILE_KEY, *order, (F.col("payload") != "").alias("filled"))
+    return latest_per_key(marked, FILE_KEY, order).where("filled").drop("filled")
 
 
 def fingerprinted(writes: DataFrame) -> DataFrame:
@@ -76,6 +79,10 @@ def compacted_files(writes: DataFrame) -> DataFrame:
     return current_files(located).join(history, list(FILE_KEY))
 
 
+def _write_order(writes: DataFrame) -> list[str]:
+    return ["written_at", "tie_order" if "tie_order" in writes.columns else "write_id"]
+
+
 def _under_days(folder: str, first_day: date, last_day: date) -> Column:
     first, last = (folder + day.isoformat().replace("-", "/") for day in (first_day, last_day))
     # "0" is the character after "/", so the upper bound lies just past everything in the last day's folder.

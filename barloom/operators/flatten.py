@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.json import member, with_json, with_typed_json
+from barloom.functions.json import member, quote_long_exponents, with_json, with_typed_json
 from barloom.functions.logic import evaluated_once
 from barloom.functions.numbers import finite, parse_decimal, parse_whole
 from barloom.functions.times import from_epoch, parse_day, utc_time
@@ -93,7 +93,7 @@ def _parse(documents: DataFrame) -> DataFrame:
     no_repeats = F.array_distinct(dates).eqNullSafe(dates)
     typed = with_typed_json(documents, "payload", "_usual", _USUAL_MEMBERS)
     typed = typed.withColumn("_usual", F.when(no_repeats, F.col("_usual")))
-    both = with_json(typed, F.when(F.col("_usual").isNull(), F.col("payload")), "_variant")
+    both = with_json(typed, F.when(F.col("_usual").isNull(), quote_long_exponents(F.col("payload"))), "_variant")
     return both.withColumn("_odd", member("_variant", schema=_TEXT_SCHEMA))
 
 

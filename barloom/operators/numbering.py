@@ -22,4 +22,5 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     before = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy("_range")) - F.col("rows")
     # One row per task.
     shifts = F.broadcast(sizes.select("_range", (before - F.col("first_id")).alias("_shift")))
-    return ranges.join(shifts, "_range").withColumn(name, F.col("_id") + F.col("_shift")).drop("_range", "_id", "_shift")
+    shifted = ranges.join(shifts, "_range").withColumn(name, F.col("_id") + F.col("_shift"))
+    return shifted.drop("_range", "_id", "_shift")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from barloom.functions.logic import any_of
 from barloom.functions.paths import percent_encode
+from barloom.operators.numbering import numbered
+from barloom.operators.skew import group_rows, join_salted
 from barloom.providers import PROVIDERS, Provider
 
-# The watch list is configuration: it stands in for one run's symbol list, so it must fit one cell too.
-MAX_WATCH_LIST = 100_000
+_SYMBOLS_PER_PAGE = 1_000
 
 # What is left of a piece between commas once Unicode white space is stripped from both ends.
 _ENTRY = r"[^,\p{IsWhite_Space}](?:[^,]*[^,\p{IsWhite_Space}])?"
@@ -22,11 +23,19 @@ def expand_symbols(runs: DataFrame, watch_list: DataFrame) -> DataFrame:
     """One row per entry of each run's comma-separated list, with ``position`` from 0 and the run's columns.
 
     Blank pieces are dropped; order, case and repeats are kept. A null or zero-length list means the watch
-    list, while a list of only commas means no symbols.
+    list, while a list of only commas means no symbols. The watch list may be of any length: one that fits a page
+    is written into the plan, and a longer one is joined page by page to the runs that use it.
     """
+    has_list = F.coalesce(F.col("symbol_list") != "", F.lit(False))
     typed = F.regexp_extract_all("symbol_list", F.lit(_ENTRY), 0)
-    symbols = F.when(F.col("symbol_list") != "", typed).otherwise(_as_array(watch_list))
-    return runs.select("*", F.posexplode(symbols).alias("position", "symbol")).drop("symbol_list")
+    page_size = min(_SYMBOLS_PER_PAGE, group_rows(runs.sparkSession))
+    head = [row.symbol for row in watch_list.orderBy("position").select("symbol").take(page_size + 1)]
+    fits = len(head) <= page_size
+    symbols = F.when(has_list, typed).otherwise(F.from_json(F.lit(json.dumps(head if fits else [])), "array<string>"))
+    entries = runs.select("*", F.posexplode(symbols).alias("position", "symbol"))
+    if not fits:
+        entries = entries.unionByName(_with_every_symbol(runs.where(~has_list), watch_list, page_size))
+    return entries.drop("symbol_list")
 
 
 def plan_requests(runs: DataFrame, watch_list: DataFrame, *run_columns: str) -> DataFrame:
@@ -68,8 +77,11 @@ def with_targets(requests: DataFrame, resolution: str = "D", count: int = 100) -
     return requests.withColumn("target", target).withColumn("url", F.concat(origin, "target"))
 
 
-def _as_array(watch_list: DataFrame) -> Column:
-    rows = watch_list.orderBy("position").select("symbol").take(MAX_WATCH_LIST + 1)
-    if len(rows) > MAX_WATCH_LIST:
-        raise ValueError(f"The watch list has over {MAX_WATCH_LIST} symbols; list them in the runs instead.")
-    return F.from_json(F.lit(json.dumps([row.symbol for row in rows])), "array<string>")
+def _with_every_symbol(runs: DataFrame, watch_list: DataFrame, page_size: int) -> DataFrame:
+    listed = numbered(watch_list, ["position"], "place")
+    entry = F.struct(F.col("place").cast("int").alias("position"), "symbol")
+    page = F.floor(F.col("place") / page_size).alias("_page")
+    pages = listed.groupBy(page).agg(F.collect_list(entry).alias("_entries"))
+    every_page = F.explode(F.sequence(F.lit(0), F.lit((watch_list.count() - 1) // page_size).cast("bigint")))
+    joined = join_salted(runs.withColumn("_page", every_page), pages, ["_page"], part_rows=page_size)
+    return joined.select(*runs.columns, F.inline("_entries"))

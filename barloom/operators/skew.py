@@ -5,7 +5,7 @@ Nothing here changes a result. It only decides which task does the work, from me
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,8 +132,13 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def drop_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that :func:`keep_matching` would leave out."""
-    return join_lookup(rows, unwanted.distinct(), unwanted.columns, "left_anti")
+    """The rows that :func:`keep_matching` would leave out. However many the keys, these stay out of the shuffle."""
+    keys = unwanted.distinct()
+    few = fetch_if_small(keys)
+    if few is not None:
+        return join_null_safe(rows, _broadcast(few, keys), keys.columns, "left_anti")
+    near, far = split_near(rows, unwanted, keys.columns)
+    return far.unionByName(join_salted(near, keys, keys.columns, "left_anti").hint("rebalance"))
 
 
 def split_near(rows: DataFrame, batch: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
@@ -150,18 +155,5 @@ def split_near(rows: DataFrame, batch: DataFrame, keys: Sequence[Column | str])
     return rows.join(F.broadcast(words), is_set, "left_semi"), rows.join(F.broadcast(words), is_set, "left_anti")
 
 
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies of a row that lie close together in a task, without a shuffle. Others remain.
-
-    A stream's ``dropDuplicates`` has no such step of its own, and would send every copy of a row to one task.
-    """
-
-    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_batches, rows.schema)
-
-
 def _broadcast(fetched: pa.Table, origin: DataFrame) -> DataFrame:
     return F.broadcast(origin.sparkSession.createDataFrame(fetched, origin.schema))

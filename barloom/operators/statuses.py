@@ -9,45 +9,74 @@ from barloom.functions.json import error_envelope
 from barloom.functions.paths import ERRORS, RAW, storage_key
 from barloom.functions.times import utc_day
 from barloom.operators.responses import ERROR, OK, SKIPPED, judge_responses
+from barloom.operators.skew import group_rows, hot_keys, split_near
 from barloom.operators.versions import latest_per_key
 from barloom.providers import PROVIDERS
 from barloom.schemas import FILE_KEY, REQUEST_KEY
 
+# Which of two records that were fetched at the same instant counts as the later.
+RECORD_TIE_ORDER = ("run_id", "position", "response_id")
+OUTCOMES = tuple(f"{provider.short_name}_outcome" for provider in PROVIDERS)
+
 
 def request_statuses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each planned request the ``status``, ``response_id``, ``fetched_at`` and ``payload`` it ends with.
 
     The last attempt decides, even after an earlier success. An unselected request is skipped, and a selected
     one that was never answered is an error dated at the start of its run. Good bodies are most of the bytes,
-    so ``payload`` holds only error values; :func:`with_bodies` adds the others.
+    so ``payload`` holds only error values; :func:`with_bodies` adds the others. ``outcome`` is the status, or for
+    an error its reason, which is ``no_response`` if there was none.
     """
     payload = F.when(F.col("status") == ERROR, F.col("payload"))
     attempts = judge_responses(responses).select(
-        *REQUEST_KEY, "status", "response_id", "fetched_at", payload.alias("payload")
+        *REQUEST_KEY, "status", "response_id", "fetched_at", F.col("reason").alias("outcome"), payload.alias("payload")
     )
     final = latest_per_key(attempts, REQUEST_KEY, ["fetched_at", "response_id"])
 
     selected, unanswered = F.col("selected"), F.col("response_id").isNull()
     stored = F.when(unanswered, error_envelope(F.lit("no response"))).otherwise(F.col("payload"))
+    outcome = F.when(unanswered, "no_response").otherwise(F.coalesce("outcome", F.lit(OK)))
     return requests.join(final, list(REQUEST_KEY), "left").withColumns(
         {
             "status": F.when(selected, F.coalesce("status", F.lit(ERROR))).otherwise(SKIPPED),
             "response_id": F.when(selected, F.col("response_id")),
             "fetched_at": F.when(selected, F.coalesce("fetched_at", "run_ts")),
+            "outcome": F.when(selected, outcome).otherwise(SKIPPED),
             "payload": F.when(selected, stored),
         }
     )
 
 
-def with_bodies(good_outcomes: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give good outcomes their response's body as ``payload``. It is only copied, not parsed a second time."""
-    bodies = responses.select("response_id", F.col("body").alias("payload")).dropDuplicates(["response_id"])
-    return good_outcomes.drop("payload").join(bodies, "response_id")
+def with_bodies(routed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give good, routed outcomes their response's body as ``payload``. It is only copied, not parsed a second time.
+
+    Bodies are nearly all the bytes. A Bloom filter keeps those that are not wanted out of the shuffle, and a single
+    exchange finds the others their outcomes, drops their copies, and leaves them arranged by source and fetch date.
+    """
+    folder = ["source", "fetch_date"]
+    fullest = routed.groupBy(*folder).count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.xxhash64("response_id"), F.lit(fullest // group_rows(routed.sparkSession) + 1))
+    answers = responses.select("response_id", "source", utc_day("fetched_at").alias("fetch_date"), "body")
+    bodies, _ = split_near(answers, routed, ["response_id"])
+    if hot_keys(responses, ["response_id"]) is not None:
+        # A flood of copies of one response has to be thinned out where it lies.
+        bodies = bodies.dropDuplicates(["response_id"])
+    others = [name for name in routed.columns if name not in (*folder, "response_id", "payload")]
+    outcomes = routed.select("response_id", *folder, F.struct(*others).alias("outcome"))
+    return (
+        outcomes.unionByName(bodies, allowMissingColumns=True)
+        .withColumn("part", part)
+        .repartition(*folder, "part")
+        .groupBy(*folder, "part", "response_id")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("outcome", "body")))
+        .where(F.col("outcome").isNotNull())
+        .select(*folder, "response_id", "outcome.*", F.col("body").alias("payload"))
+    )
 
 
 def entry_statuses(statuses: DataFrame) -> DataFrame:
-    """One row per list entry, with each provider's status and error value, and its last ``fetched_at``."""
-    fields = {"status": F.col("status"), "error": F.col("payload")}
+    """One row per list entry, with each provider's status, error value and outcome, and its last ``fetched_at``."""
+    fields = {"status": F.col("status"), "error": F.col("payload"), "outcome": F.col("outcome")}
     per_provider = [
         F.max(F.when(F.col("source") == provider.source, value)).alias(f"{provider.short_name}_{field}")
         for field, value in fields.items()
@@ -71,8 +100,7 @@ def route(outcomes: DataFrame) -> DataFrame:
 
 def standing_records(records: DataFrame) -> DataFrame:
     """The record that stands under each storage key after reruns. Zones never displace each other."""
-    order = ["fetched_at", "run_id", "position", "response_id"]
-    return latest_per_key(records, FILE_KEY, order)
+    return latest_per_key(records, FILE_KEY, ["fetched_at", *RECORD_TIE_ORDER])
 
 
 def open_requests(statuses: DataFrame) -> DataFrame:

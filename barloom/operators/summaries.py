@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.logic import all_of, any_of
 from barloom.functions.paths import summary_key
 from barloom.functions.times import utc_day
 from barloom.operators.responses import ERROR, OK
+from barloom.operators.skew import group_rows, join_lookup
+from barloom.operators.statuses import OUTCOMES
 from barloom.providers import PROVIDERS
+from barloom.session import durable
 
 COUNTS = ("total", "fetched", "errors", "fetched_selected")
 
-# At one call a second, a run that keeps to its half-hour limit fits on one page.
-PAGE_ENTRIES = 2_000
-
 _STATUSES = [f"{provider.short_name}_status" for provider in PROVIDERS]
 _ERRORS = [f"{provider.short_name}_error" for provider in PROVIDERS]
 
@@ -42,30 +42,38 @@ def run_totals(runs: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def summary_pages(runs: DataFrame, entries: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
-    """The summaries to store: a run's totals with its entries nested in list order as ``per_symbol``.
+def run_summaries(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """One summary per run: its totals, with all its entries nested in list order as ``per_symbol``.
 
-    A longer list than ``page_entries`` continues in further records, numbered by ``page``, so that no task
-    gathers the error texts of a whole giant run.
+    The stretches of a long list are put in order by separate tasks, and only joined end to end by one.
     """
     entry = F.struct("position", "symbol", *_STATUSES, *_ERRORS)
-    page = F.floor(F.col("position") / page_entries).cast("int").alias("page")
-    pages = entries.groupBy("run_id", page).agg(F.sort_array(F.collect_list(entry)).alias("per_symbol"))
-    summaries = run_totals(runs, entries).join(pages, "run_id", "left")
-    return summaries.withColumns({"page": F.zeroifnull("page"), "per_symbol": F.coalesce("per_symbol", F.array())})
-
+    stretch = F.floor(F.col("position") / group_rows(runs.sparkSession)).alias("stretch")
+    stretches = entries.groupBy("run_id", stretch).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    joined = F.flatten(F.sort_array(F.collect_list(F.struct("stretch", "entries")))["entries"])
+    lists = stretches.groupBy("run_id").agg(joined.alias("per_symbol"))
+    summaries = run_totals(runs, entries).join(lists, "run_id", "left")
+    return summaries.withColumn("per_symbol", F.coalesce("per_symbol", F.array()))
 
-def summary_digests(pages: DataFrame) -> DataFrame:
-    """One line per stored summary: its counts, its ``symbols`` and its ``failed_symbols`` as comma lists.
 
-    Only the symbols are gathered per run, so a row is no larger than the run's own symbol list.
-    """
+def summary_digests(summaries: DataFrame) -> DataFrame:
+    """One line per stored summary: its counts, its ``symbols`` and its ``failed_symbols`` as comma lists."""
     failed = F.filter("per_symbol", lambda entry: any_of(entry[status] == ERROR for status in _STATUSES))
-    names = F.struct("page", F.col("per_symbol.symbol").alias("listed"), failed["symbol"].alias("failed"))
+    return summaries.select(
+        "run_id",
+        "storage_key",
+        *COUNTS,
+        F.array_join("per_symbol.symbol", ",").alias("symbols"),
+        F.array_join(failed["symbol"], ",").alias("failed_symbols"),
+    )
+
 
-    def joined(field: str) -> Column:
-        return F.array_join(F.flatten(F.col("pages")[field]), ",")
+def outcome_report(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every entry's outcome and error value at each provider, beside its run's totals.
 
-    header = ["run_id", "storage_key", *COUNTS]
-    runs = pages.groupBy(*header).agg(F.sort_array(F.collect_list(names)).alias("pages"))
-    return runs.select(*header, joined("listed").alias("symbols"), joined("failed").alias("failed_symbols"))
+    A run without entries has one row, of its totals alone.
+    """
+    totals = run_totals(runs, entries).join(runs.select("run_id", "dry_run"), "run_id")
+    totals = durable(totals.select("run_id", "dry_run", *COUNTS))
+    listed = join_lookup(entries.select("run_id", "position", "symbol", *OUTCOMES, *_ERRORS), totals, ["run_id"])
+    return listed.unionByName(totals.where(F.col("total") == 0), allowMissingColumns=True)

@@ -4,31 +4,24 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.times import utc_day
 from barloom.operators.requests import selected_requests
 from barloom.operators.responses import OK, judge_responses
-from barloom.operators.skew import keep_matching
-from barloom.schemas import REQUEST_KEY, RESPONSES
+from barloom.schemas import REQUEST_KEY
 from barloom.session import durable
-from barloom.sources.file_table import FileTable
 from barloom.sources.provider_api import ProviderAccess, call_providers
+from barloom.sources.run_log import RunLog
 
 # Ten minutes of calls, at one a second to each of three providers.
 REQUESTS_PER_STEP = 1_800
 
 
-def response_log(spark: SparkSession, root: str) -> FileTable:
-    """The append-only log of provider calls, partitioned by UTC fetch day."""
-    return FileTable(spark, root, f"{RESPONSES}, fetch_date DATE", ["fetch_date"], ["run_id", "position"])
-
-
 def fetch(
     runs: DataFrame,
     watch_list: DataFrame,
-    log: FileTable,
+    log: RunLog,
     access: ProviderAccess,
     requests_per_step: int = REQUESTS_PER_STEP,
 ) -> int:
@@ -38,13 +31,11 @@ def fetch(
     in the log are left out. So running again spends the providers' allowance only on what failed or was never
     reached, and a stop loses one step at most.
     """
-    logged = keep_matching(log.read(), runs.select("run_id"))
-    answered = judge_responses(logged).where(F.col("status") == OK).select(*REQUEST_KEY).distinct()
+    answered = judge_responses(log.of_runs(runs)).where(F.col("status") == OK).select(*REQUEST_KEY).distinct()
     pending = durable(selected_requests(runs, watch_list).join(answered, list(REQUEST_KEY), "left_anti"))
     steps = math.ceil(pending.count() / requests_per_step)
     attempts = 0
     for step in range(steps):
         requests = pending.where(F.pmod(F.hash("run_id", "position"), F.lit(steps)) == step)
-        answers = call_providers(requests, access)
-        attempts += log.append(answers.withColumn("fetch_date", utc_day("fetched_at")))
+        attempts += log.append(call_providers(requests, access))
     return attempts

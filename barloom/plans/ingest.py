@@ -11,7 +11,7 @@ from barloom.functions.paths import ERRORS, RAW
 from barloom.functions.times import as_utc
 from barloom.operators.requests import plan_requests
 from barloom.operators.statuses import entry_statuses, open_requests, request_statuses
-from barloom.operators.summaries import COUNTS, run_totals, summary_pages
+from barloom.operators.summaries import COUNTS, run_summaries, run_totals
 from barloom.session import durable
 from barloom.sources.file_table import FileTable
 from barloom.sources.landing import Landing
@@ -39,7 +39,7 @@ def ingest(
     is_real, entries = ~F.col("dry_run"), entry_statuses(statuses)
     landing.store_payloads(statuses.where(is_real), responses)
     landing.store_dead_letters(statuses.where(is_real))
-    landing.store_summaries(summary_pages(runs.where(is_real & F.col("save_checkpoint")), entries))
+    landing.store_summaries(run_summaries(runs.where(is_real & F.col("save_checkpoint")), entries))
     return entries
 
 
@@ -49,17 +49,17 @@ def ingest_report(runs: DataFrame, entries: DataFrame, landing: Landing) -> Data
         F.count_if(F.col("zone") == RAW).alias("raw_written"),
         F.count_if(F.col("zone") == ERRORS).alias("dead_written"),
     )
-    first_pages = landing.summaries.read().where(F.col("page") == 0).select("run_id", "page")
+    summarised = landing.summaries.read().select("run_id", F.lit(True).alias("summarised"))
     return (
         run_totals(runs, entries)
         .join(stored, "run_id", "left")
-        .join(first_pages, "run_id", "left")
+        .join(summarised, "run_id", "left")
         .select(
             "run_id",
             *COUNTS,
             F.zeroifnull("raw_written").alias("raw_written"),
             F.zeroifnull("dead_written").alias("dead_written"),
-            F.col("page").isNotNull().alias("summary_written"),
+            F.col("summarised").isNotNull().alias("summary_written"),
         )
     )
 

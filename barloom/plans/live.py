@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import as_utc, instant
-from barloom.operators.skew import keep_matching
-from barloom.operators.summaries import run_totals
-from barloom.plans.fetch import fetch, response_log
+from barloom.operators.summaries import outcome_report
+from barloom.plans.fetch import fetch
 from barloom.plans.ingest import ingest
 from barloom.plans.scheduled import DayReport, Retries, run_day
 from barloom.providers import PROVIDERS, SOURCES
@@ -22,6 +21,7 @@ from barloom.sources.bar_store import BarStore
 from barloom.sources.inputs import Inputs
 from barloom.sources.landing import Landing
 from barloom.sources.provider_api import ProviderAccess
+from barloom.sources.run_log import RunLog
 
 # The symbols on the watch list of a new data folder.
 FIRST_WATCH_LIST = ("AAPL", "MSFT", "GOOGL", "AMZN", "TSLA")
@@ -60,14 +60,14 @@ def restart_runs(work_list: DataFrame, started_at: datetime) -> DataFrame:
 
 
 def fetch_and_ingest(inputs: Inputs, runs: DataFrame, access: ProviderAccess, landing: Landing) -> DataFrame:
-    """Take new runs from their calls to their stored summaries, and return each run's counts.
+    """Take new runs from their calls to their stored summaries, and report each symbol's outcome.
 
     A dry run is recorded, called and validated like any other, but stores no payload, dead letter or summary.
     """
     runs = durable(runs)
-    responses = keep_matching(_record_and_fetch(inputs, runs, access), runs.select("run_id"))
+    _record_and_fetch(inputs, runs, access)
     all_dry = runs.where(~F.col("dry_run")).isEmpty()
-    return run_totals(runs, ingest(runs, inputs.watch_list, responses, landing, all_dry))
+    return outcome_report(runs, ingest(runs, inputs.watch_list, inputs.responses_of(runs), landing, all_dry))
 
 
 def fetch_and_run_day(
@@ -84,9 +84,9 @@ def fetch_and_run_day(
     A missing secret fails the day at once, before any provider's allowance is spent.
     """
     Retries(times=0).run("check", access.require_credentials)
-    responses = retries.run("fetch", lambda: _record_and_fetch(inputs, new_run(inputs.spark, options), access))
+    retries.run("fetch", lambda: _record_and_fetch(inputs, new_run(inputs.spark, options), access))
     day = as_utc(options.started_at).date()
-    return run_day(inputs.runs, inputs.watch_list, responses, landing, store, day, merge, retries)
+    return run_day(inputs.runs, inputs.watch_list, inputs.responses_of, landing, store, day, merge, retries)
 
 
 def _as_runs(rows: DataFrame, symbols: Column, selected: Mapping[str, Column], options: RunOptions) -> DataFrame:
@@ -100,8 +100,8 @@ def _as_runs(rows: DataFrame, symbols: Column, selected: Mapping[str, Column], o
     return runs.select(F.xxhash64(*runs.columns).alias("run_id"), "*")
 
 
-def _record_and_fetch(inputs: Inputs, runs: DataFrame, access: ProviderAccess) -> DataFrame:
-    """Add the runs to the data folder, make their calls, and return its response log.
+def _record_and_fetch(inputs: Inputs, runs: DataFrame, access: ProviderAccess) -> None:
+    """Add the runs to the data folder, and their calls to its response log.
 
     A new data folder also gets its first watch list.
     """
@@ -111,6 +111,4 @@ def _record_and_fetch(inputs: Inputs, runs: DataFrame, access: ProviderAccess) -
     unknown = runs.join(inputs.runs, "run_id", "left_anti")
     if not unknown.isEmpty():
         unknown.write.mode("append").parquet(inputs.path("fetch_runs"))
-    log = response_log(inputs.spark, inputs.path("responses"))
-    fetch(runs, inputs.watch_list, log, access)
-    return log.read().drop("fetch_date")
+    fetch(runs, inputs.watch_list, RunLog(inputs.spark, inputs.path("responses")), access)

@@ -1,20 +1,22 @@
-"""Jobs that keep the stored data in shape: merging, migrating, compacting, quarantining and publishing."""
+"""Jobs that keep the stored data in shape: merging, migrating, compacting, expiring and quarantining."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.analytics.resample import consolidated_bars
 from barloom.functions.prices import broken_rules
 from barloom.functions.times import utc_day
-from barloom.operators.bars import latest_deliveries
-from barloom.operators.documents import compacted_files
+from barloom.operators.bars import document_bars, latest_deliveries, newest_bars
+from barloom.operators.documents import compacted_files, documents
 from barloom.operators.legacy import typed_bars, unplaceable_rows
-from barloom.schemas import CANDLE, LEGACY_BARS, STAGED_BARS
+from barloom.operators.skew import drop_matching
+from barloom.schemas import BAR_KEY, DOCUMENT_KEY, FILE_WRITES, LEGACY_BARS, STAGED_BARS
+from barloom.session import durable
 from barloom.sources.bar_store import BarStore
 from barloom.sources.file_table import FileTable
 
@@ -24,7 +26,6 @@ _COMPACTED = """
     zone STRING, source STRING, fetch_date DATE, symbol STRING,
     write_id BIGINT, written_at TIMESTAMP, payload STRING, writes BIGINT, versions BIGINT
 """
-_CONSOLIDATED = f"symbol STRING, day DATE, source STRING, {CANDLE}, providers INT, year INT, month INT"
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,41 @@ def screen_staged(staged: DataFrame, clean_root: str, quarantine_root: str) -> t
     return clean, quarantine
 
 
-def publish_daily_bars(bars: DataFrame, root: str) -> FileTable:
-    """Publish one daily bar per symbol. Whole months are replaced, so pass whole months of bars."""
-    table = FileTable(bars.sparkSession, root, _CONSOLIDATED, ["year", "month"], ["symbol", "day"])
-    table.replace_partitions(consolidated_bars(bars).withColumns({"year": F.year("day"), "month": F.month("day")}))
-    return table
+def expire_documents(writes: DataFrame, root: str, cutoff: date) -> DataFrame:
+    """Copy the raw zone without the documents from before ``cutoff`` whose bars were all delivered again later.
+
+    Under ``root``, ``retained`` gets the other documents as a write log and ``expired`` the paths left out, each in
+    a partition for the cutoff. The input stays as it is, and the job fails unless the copy rebuilds the same bars.
+    Returns each document's ``bars``, its ``winning_bars`` and the ``decision``.
+    """
+    standing = documents(writes)
+    bars = durable(document_bars(standing).select(*DOCUMENT_KEY, "timestamp"))
+    winners = bars.groupBy(*BAR_KEY).agg(F.max("fetch_date").alias("fetch_date"))
+    decided = standing.select(*DOCUMENT_KEY, "path")
+    for name, counted in (("bars", bars), ("winning_bars", winners)):
+        counts = counted.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias(name))
+        decided = decided.join(counts, list(DOCUMENT_KEY), "left").fillna(0, [name])
+    decision = (
+        F.when(F.col("fetch_date") >= cutoff, "recent")
+        .when(F.col("bars") == 0, "no_bars")
+        .when(F.col("winning_bars") > 0, "needed")
+        .otherwise("expired")
+    )
+    decided = durable(decided.withColumn("decision", decision))
+    expired = decided.where(F.col("decision") == "expired").select("path")
+
+    def save(name: str, schema: str, rows: DataFrame) -> DataFrame:
+        table = FileTable(writes.sparkSession, f"{root}/{name}", f"{schema}, cutoff DATE", ["cutoff"], ["path"])
+        table.replace_partitions(rows.withColumn("cutoff", F.lit(cutoff)), arranged=True)
+        return table.read({"cutoff": [cutoff]})
+
+    retained = save("retained", FILE_WRITES, drop_matching(standing, expired))
+    if _checksum(newest_bars(documents(retained))) != _checksum(newest_bars(standing)):
+        raise RuntimeError(f"The documents retained under {root} do not rebuild the same bars.")
+    save("expired", "path STRING", expired)
+    return decided.drop("path")
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of distinct rows and a digest of them, in any order."""
+    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first())

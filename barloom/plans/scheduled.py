@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import instant
-from barloom.operators.skew import keep_matching
 from barloom.plans.ingest import ingest
 from barloom.plans.transform import SCHEDULED_HOUR, load_day
 from barloom.providers import PROVIDERS
@@ -83,7 +82,7 @@ def check_credentials(runs: DataFrame, responses: DataFrame) -> DataFrame:
 def run_day(
     runs: DataFrame,
     watch_list: DataFrame,
-    responses: DataFrame,
+    responses_of: Callable[[DataFrame], DataFrame],
     landing: Landing,
     store: BarStore,
     day: date,
@@ -94,11 +93,10 @@ def run_day(
 
     A run that lacked a credential is refused whole before anything is written. Failed fetches do not stop the
     transform. It reads the raw zone as written, so it is retried without ingesting again, and answers that
-    came after midnight wait there for the next day.
+    came after midnight wait there for the next day. ``responses_of`` reads the calls of the given runs and no others.
     """
     due = runs_of_day(runs, day).where(~F.col("dry_run"))
-    # The log holds every day's bodies. Only those of the due runs are read, parsed and shuffled.
-    answers = retries.run("check", lambda: keep_matching(responses, due.select("run_id")))
+    answers = retries.run("check", lambda: responses_of(due))
     checked = retries.run("check", lambda: durable(check_credentials(due, answers)))
     is_refused = F.col("missing_credentials").isNotNull()
     accepted_runs, refused_runs = checked.agg(F.count_if(~is_refused), F.count_if(is_refused)).first()

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.times import HOUR, instant, utc_time
-from barloom.operators.bars import document_bars, newest_bars, stamped, with_year_month
+from barloom.operators.bars import document_bars, first_bars, newest_bars, stamped, with_year_month
 from barloom.operators.documents import documents, locate_writes
 from barloom.operators.skew import keep_matching
 from barloom.schemas import BAR_PARTITION
@@ -22,6 +23,14 @@ log = logging.getLogger(__name__)
 SCHEDULED_HOUR = 18
 
 
+@dataclass(frozen=True)
+class DayLoad:
+    """The number of ``bars`` that a daily transform wrote, and a ``preview`` of the first five in key order."""
+
+    bars: int
+    preview: DataFrame
+
+
 def load_day(day_documents: DataFrame, store: BarStore, run_time: datetime, merge: bool = False) -> int:
     """Flatten the standing documents of one fetch day, and write their bars. Returns the number of bars.
 
@@ -31,9 +40,12 @@ def load_day(day_documents: DataFrame, store: BarStore, run_time: datetime, merg
     return _load(document_bars(day_documents), store, run_time, merge)
 
 
-def transform_day(writes: DataFrame, store: BarStore, day: date, run_time: datetime, merge: bool = False) -> int:
-    """Load the documents of one fetch day from the write log or a folder tree. Returns the number of bars."""
-    return load_day(documents(writes, first_day=day, last_day=day), store, run_time, merge)
+def transform_day(writes: DataFrame, store: BarStore, day: date, run_time: datetime, merge: bool = False) -> DayLoad:
+    """Load the documents of one fetch day from the write log or a folder tree, and report what was written."""
+    with cached(document_bars(documents(writes, first_day=day, last_day=day))) as bars:
+        count = _load(bars, store, run_time, merge)
+        first = with_year_month(first_bars(stamped(bars, instant(run_time))))
+        return DayLoad(count, writes.sparkSession.createDataFrame(first.toArrow(), first.schema))
 
 
 def backfill(

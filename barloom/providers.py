@@ -11,7 +11,8 @@ class Provider:
 
     ``source`` names it in tables and paths, and ``short_name`` in run flags and summary fields.
     ``credential`` is the name of the secret it needs, which travels either as a query parameter or as a
-    header. ``longest_wait`` is the most seconds to back off before a retry.
+    header. ``longest_wait`` is the most seconds to back off before a retry. ``throttle_notices`` are the JSON
+    members with which it asks for patience under a status of success.
     """
 
     source: str
@@ -22,6 +23,7 @@ class Provider:
     credential: str | None = None
     credential_parameter: str | None = None
     credential_header: str | None = None
+    throttle_notices: tuple[str, ...] = ()
 
 
 ALPHA = Provider(
@@ -32,6 +34,7 @@ ALPHA = Provider(
     longest_wait=30,
     credential="ALPHA_VANTAGE_API_KEY",
     credential_parameter="apikey",
+    throttle_notices=("Note", "Information"),
 )
 YAHOO = Provider(
     source="yahoo",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analytics import agreement, aliases, correlation, intraday, resample, returns, smoothing, splits
-from barloom.plans.maintenance import publish_daily_bars
+from barloom.plans.publish import publish_daily_bars, publish_histories
 from barloom.session import fresh_folder
 from barloom.sources.inputs import Inputs
 
@@ -91,6 +91,12 @@ def symbol_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.alias_groups(Inputs(spark, data_dir).stored_bars)
 
 
+def stitch_instrument_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each instrument's bars under its current symbol, across renames and spellings, and read them back."""
+    histories = publish_histories(Inputs(spark, data_dir).stored_bars, fresh_folder(spark, "histories"))
+    return histories.read().drop("year", "month")
+
+
 def detect_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share splits that show in the prices of at least two providers."""
     return splits.find_splits(Inputs(spark, data_dir).stored_bars)

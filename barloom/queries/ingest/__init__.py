@@ -7,10 +7,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.requests import expand_symbols, plan_requests, with_targets
+from barloom.operators.pacing import send_times
+from barloom.operators.requests import expand_symbols, plan_requests, selected_requests, with_targets
 from barloom.operators.responses import judged_attempts, throttled_calls
-from barloom.operators.statuses import entry_statuses, request_statuses, standing_records
-from barloom.operators.summaries import summary_digests, summary_pages
+from barloom.operators.statuses import OUTCOMES, entry_statuses, request_statuses, standing_records
+from barloom.operators.summaries import outcome_report, run_summaries, summary_digests
 from barloom.plans.ingest import ingest, ingest_report, plan_restart
 from barloom.plans.scheduled import run_day
 from barloom.schemas import REQUEST_KEY
@@ -32,6 +33,13 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_targets(plan_requests(inputs.runs, inputs.watch_list)).drop("url")
 
 
+def schedule_provider_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each selected request's earliest send time under the shared rate limit, and whether that is too late."""
+    inputs = Inputs(spark, data_dir)
+    timed = send_times(selected_requests(inputs.runs, inputs.watch_list))
+    return timed.select(*REQUEST_KEY, "symbol", "send_at", "wait_seconds", "held", "over_timeout")
+
+
 def response_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured response as its JSON body or as an error envelope."""
     return judged_attempts(Inputs(spark, data_dir).responses, "source", "payload")
@@ -72,7 +80,7 @@ def sink_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing.under(spark, fresh_folder(spark, "landing"))
     runs = inputs.runs.where(F.col("save_checkpoint") & ~F.col("dry_run"))
     entries = entry_statuses(request_statuses(plan_requests(runs, inputs.watch_list), inputs.responses))
-    landing.store_summaries(summary_pages(runs, entries))
+    landing.store_summaries(run_summaries(runs, entries))
     return summary_digests(landing.summaries.read())
 
 
@@ -88,7 +96,15 @@ def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list entry's three provider statuses as a real ingest would find them, storing nothing."""
     inputs = Inputs(spark, data_dir)
     landing = Landing.under(spark, fresh_folder(spark, "landing"))
-    return ingest(inputs.runs, inputs.watch_list, inputs.responses, landing, dry_run=True).drop("fetched_at")
+    return ingest(inputs.runs, inputs.watch_list, inputs.responses, landing, dry_run=True).drop("fetched_at", *OUTCOMES)
+
+
+def run_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all runs, and show what the job reports: each run's totals, and how each entry fared at each provider."""
+    inputs = Inputs(spark, data_dir)
+    landing = Landing.under(spark, fresh_folder(spark, "landing"))
+    report = outcome_report(inputs.runs, ingest(inputs.runs, inputs.watch_list, inputs.responses, landing))
+    return report.select("run_id", "position", "symbol", "dry_run", "total", "fetched", "errors", *OUTCOMES)
 
 
 def resume_ingest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +119,5 @@ def scheduled_run_job(spark: SparkSession, data_dir: str, day: date = date(2024,
     inputs = Inputs(spark, data_dir)
     root = fresh_folder(spark, "scheduled")
     store = BarStore(spark, f"{root}/bars")
-    run_day(inputs.runs, inputs.watch_list, inputs.responses, Landing.under(spark, root), store, day)
+    run_day(inputs.runs, inputs.watch_list, inputs.responses_of, Landing.under(spark, root), store, day)
     return store.read()

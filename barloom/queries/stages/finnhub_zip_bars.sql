@@ -1,2 +1,3 @@
 -- uses: document_bars
-SELECT symbol, fetch_date, bar_pos, value_count FROM document_bars WHERE source = 'finnhub'
+SELECT symbol, fetch_date, bar_pos, time_text AS epoch, open, high, low, close, volume
+FROM document_bars WHERE source = 'finnhub'

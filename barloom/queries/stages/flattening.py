@@ -62,9 +62,8 @@ def alpha_series_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alpha_explode_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per date key of each Alpha Vantage document, with how many of the five values it carries."""
-    quotes = zip_quotes(_blocks(spark, data_dir, ALPHA))
-    return quotes.select(*_DOCUMENT, F.col("time").alias("date_key"), _value_count())
+    """One row per date key of each Alpha Vantage document, with its five values."""
+    return flatten(_documents(spark, data_dir, ALPHA)).select(*_DOCUMENT, F.col("time").alias("date_key"), *VALUES)
 
 
 def alpha_project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +83,9 @@ def yahoo_first_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yahoo_zip_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per position of each Yahoo result's aligned arrays, with how many of the five values it carries."""
-    return zip_quotes(_blocks(spark, data_dir, YAHOO)).select(*_DOCUMENT, "result_pos", "bar_pos", _value_count())
+    """One row per position of each Yahoo result's aligned arrays, with its five values."""
+    bars = flatten(_documents(spark, data_dir, YAHOO))
+    return bars.select(*_DOCUMENT, "result_pos", "bar_pos", F.col("time").alias("epoch"), *VALUES)
 
 
 def filter_finnhub_ok(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,9 @@ def filter_finnhub_ok(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finnhub_zip_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per position of each Finnhub document's aligned arrays, with how many of the five values it carries."""
-    return zip_quotes(_blocks(spark, data_dir, FINNHUB)).select(*_DOCUMENT, "bar_pos", _value_count())
+    """One row per position of each Finnhub document's aligned arrays, with its five values."""
+    bars = flatten(_documents(spark, data_dir, FINNHUB))
+    return bars.select(*_DOCUMENT, "bar_pos", F.col("time").alias("epoch"), *VALUES)
 
 
 def finnhub_cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.paths import ERRORS, RAW
 from barloom.operators.requests import plan_requests, selected_requests, with_targets
 from barloom.operators.responses import judged_attempts
-from barloom.operators.statuses import entry_statuses, request_statuses, route
+from barloom.operators.statuses import OUTCOMES, entry_statuses, request_statuses, route
 from barloom.operators.summaries import run_totals
 from barloom.providers import ALPHA, FINNHUB, YAHOO, Provider
 from barloom.schemas import REQUEST_KEY
@@ -61,7 +61,7 @@ def derive_storage_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_status_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list entry with its three statuses and error values, and the time of its last answer."""
-    return entry_statuses(_statuses(Inputs(spark, data_dir)))
+    return entry_statuses(_statuses(Inputs(spark, data_dir))).drop(*OUTCOMES)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

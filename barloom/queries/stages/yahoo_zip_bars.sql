@@ -1,2 +1,3 @@
 -- uses: document_bars
-SELECT symbol, fetch_date, result_pos, bar_pos, value_count FROM document_bars WHERE source = 'yahoo'
+SELECT symbol, fetch_date, result_pos, bar_pos, time_text AS epoch, open, high, low, close, volume
+FROM document_bars WHERE source = 'yahoo'

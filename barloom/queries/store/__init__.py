@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from barloom.operators.bars import deduplicate, latest_deliveries, preview
 from barloom.operators.revisions import change_feed, known_at, revision_history, settling_times
 from barloom.plans.maintenance import merge_staged, migrate_legacy, overwrite_with_staged, screen_staged
-from barloom.queries.stores import bucketed_store, per_symbol_store
+from barloom.plans.publish import load_and_refresh, publish_daily_bars
+from barloom.queries.stores import bucketed_store, empty_bucketed_store, per_symbol_store
 from barloom.schemas import BAR_KEY, BAR_PARTITION, VALUES
-from barloom.session import fresh_folder
+from barloom.session import durable, fresh_folder
+from barloom.sources.bar_store import buckets_for
 from barloom.sources.inputs import Inputs
 
 
@@ -55,10 +57,23 @@ def merge_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def refresh_daily_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen and merge the staged batch, refresh the published daily table, and show how each of its rows changed."""
+    inputs, root = Inputs(spark, data_dir), fresh_folder(spark, "refresh")
+    published = publish_daily_bars(inputs.stored_bars, f"{root}/daily")
+    values = F.struct("source", *VALUES, "providers")
+    before = durable(published.read().select("symbol", "day", values.alias("before")))
+    load_and_refresh(inputs.staged_bars, bucketed_store(spark, inputs.stored_bars), published, root)
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("before") == values, "unchanged").otherwise("update")
+    compared = published.read().join(before, ["symbol", "day"], "left").withColumn("change", change)
+    return compared.drop("year", "month", "before")
+
+
 def migrate_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the text-valued legacy store into a typed one, and read that back."""
-    store = bucketed_store(spark)
-    migrate_legacy(Inputs(spark, data_dir).legacy_bars, store, fresh_folder(spark, "rejects"))
+    legacy = Inputs(spark, data_dir).legacy_bars
+    store = empty_bucketed_store(spark, buckets_for(legacy.count()))
+    migrate_legacy(legacy, store, fresh_folder(spark, "rejects"))
     return store.read()
 
 

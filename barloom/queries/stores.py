@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.operators.bars import with_year_month
 from barloom.session import fresh_folder
 from barloom.sources.bar_store import BarStore, buckets_for
 
@@ -13,9 +15,20 @@ def per_symbol_store(spark: SparkSession, bars: DataFrame | None = None) -> BarS
     return _new_store(spark, None, bars)
 
 
-def bucketed_store(spark: SparkSession, bars: DataFrame | None = None) -> BarStore:
-    """A store whose number of files does not grow with the number of symbols, empty or holding ``bars``."""
-    return _new_store(spark, buckets_for(spark), bars)
+def bucketed_store(spark: SparkSession, bars: DataFrame) -> BarStore:
+    """A store holding ``bars``, with as many buckets as their busiest month fills."""
+    months = with_year_month(bars).groupBy("year", "month").count()
+    return _new_store(spark, buckets_for(months.agg(F.max("count")).first()[0] or 0), bars)
+
+
+def empty_bucketed_store(spark: SparkSession, buckets: int) -> BarStore:
+    """A store whose number of files does not grow with the number of symbols."""
+    return _new_store(spark, buckets, None)
+
+
+def buckets_for_documents(writes: DataFrame) -> int:
+    """Enough buckets if every document brought a new daily bar for each day of a month."""
+    return buckets_for(31 * writes.count())
 
 
 def _new_store(spark: SparkSession, buckets: int | None, bars: DataFrame | None) -> BarStore:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.queries.stores import buckets_for_documents
 from barloom.session import fresh_folder
-from barloom.sources.bar_store import buckets_for
 from barloom.sources.inputs import Inputs
 from barloom.streaming.bars import HourlyCandles, LatestBars, ProviderMatch, RawToBars
 from barloom.streaming.responses import ErrorRates, RouteResponses, RunProgress, ThrottleBursts
@@ -13,14 +13,16 @@ from barloom.streaming.responses import ErrorRates, RouteResponses, RunProgress,
 
 def stream_raw_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar store after upserting every raw document as it was written."""
-    job = RawToBars(spark, fresh_folder(spark, "raw-to-bars"), buckets_for(spark))
-    return job.drain(Inputs(spark, data_dir).stream("raw_files"))
+    inputs = Inputs(spark, data_dir)
+    job = RawToBars(spark, fresh_folder(spark, "raw-to-bars"), buckets_for_documents(inputs.table("raw_files")))
+    return job.drain(inputs.stream("raw_files"))
 
 
 def stream_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest bar, despite late and revised deliveries."""
-    job = LatestBars(spark, fresh_folder(spark, "latest-bars"))
-    return job.drain(Inputs(spark, data_dir).stream("staged_bars"))
+    inputs = Inputs(spark, data_dir)
+    job = LatestBars(spark, fresh_folder(spark, "latest-bars"), LatestBars.buckets_for(inputs.staged_bars))
+    return job.drain(inputs.stream("staged_bars"))
 
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:

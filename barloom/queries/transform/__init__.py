@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from barloom.operators.documents import documents
 from barloom.operators.flatten import flatten
-from barloom.plans.maintenance import compact_raw_files
+from barloom.plans.maintenance import compact_raw_files, expire_documents
 from barloom.plans.transform import backfill, catch_up, transform_day
 from barloom.providers import ALPHA, FINNHUB, YAHOO, Provider
-from barloom.queries.stores import bucketed_store, per_symbol_store
+from barloom.queries.stores import bucketed_store, buckets_for_documents, empty_bucketed_store, per_symbol_store
 from barloom.schemas import DOCUMENT_KEY, VALUES
 from barloom.session import fresh_folder
 from barloom.sources.inputs import Inputs
@@ -53,10 +53,19 @@ def daily_bars_job(
     return store.read()
 
 
+def daily_transform_report(
+    spark: SparkSession, data_dir: str, day: date = FETCH_DAY, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load one fetch day, and show what the job reports: the first five bars written, and the number of all."""
+    load = transform_day(Inputs(spark, data_dir).raw_writes, per_symbol_store(spark), day, run_time)
+    return load.preview.withColumn("total_bars", F.lit(load.bars).cast("bigint"))
+
+
 def backfill_bars_job(spark: SparkSession, data_dir: str, run_time: datetime = BACKFILL_TIME) -> DataFrame:
     """Rebuild the bar store from the documents of every fetch day, and read it back."""
-    store = bucketed_store(spark)
-    backfill(Inputs(spark, data_dir).raw_writes, store, run_time)
+    writes = Inputs(spark, data_dir).raw_writes
+    store = empty_bucketed_store(spark, buckets_for_documents(writes))
+    backfill(writes, store, run_time)
     return store.read()
 
 
@@ -73,5 +82,10 @@ def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_raw_files(Inputs(spark, data_dir).raw_writes, fresh_folder(spark, "compacted")).read()
 
 
+def expire_raw_documents_job(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 17)) -> DataFrame:
+    """Copy the raw zone without the old documents that later ones fully repeat, and give the decision on each."""
+    return expire_documents(Inputs(spark, data_dir).raw_writes, fresh_folder(spark, "expiry"), cutoff)
+
+
 def _bars_of(spark: SparkSession, data_dir: str, provider: Provider) -> DataFrame:
     return flatten(documents(Inputs(spark, data_dir).raw_writes, [provider.source]))

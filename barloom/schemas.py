@@ -41,7 +41,7 @@ LANDED_RECORDS = """
 """
 
 RUN_SUMMARIES = """
-    run_id BIGINT, page INT, storage_key STRING,
+    run_id BIGINT, storage_key STRING,
     total BIGINT, fetched BIGINT, errors BIGINT, fetched_selected BIGINT,
     per_symbol ARRAY<STRUCT<
         position: INT, symbol: STRING,

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Of repeated member names in JSON the last counts. Spark reads this when a plan runs, so it has to stay set.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULT_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Let Spark remove the checkpoints that this session made, once nothing refers to them.
@@ -31,6 +35,12 @@ def build_session(app_name: str = "barloom", overrides: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def adopt(spark: SparkSession) -> None:
+    """Give a session of your own the required settings. Opening a data folder or a raw folder does this."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the caller's own back."""
@@ -56,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="barloom-")
     if context.getCheckpointDir() is None:

@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.times import as_utc, instant
 from barloom.operators.bars import with_year_month
 from barloom.operators.skew import keep_matching
 from barloom.schemas import BAR_KEY, BAR_PARTITION, PARTITIONED_BARS
-from barloom.sources.file_table import FileTable
-from barloom.sources.files import Location
+from barloom.sources.file_table import NO_VALUE, FileTable
+
+# Some hundreds of megabytes of Parquet.
+_ROWS_PER_BUCKET = 10_000_000
+# Escaping can triple a symbol, and a folder name has room for 255 bytes.
+_LONGEST_FOLDER_SYMBOL = 80
+_DIGEST_MARK = "~"
 
 
 class BarStore:
@@ -23,36 +28,38 @@ class BarStore:
     that makes a great many tiny files, and opening them becomes the cost of every job. Given a number of
     ``buckets``, the folders are ``year/month/bucket`` instead: symbols are spread over the buckets by hash, and
     sorted within the files, so reads still skip most of the data. A store remembers its number of buckets.
+
+    A symbol that cannot be a folder name is filed under its digest, and kept in the column ``exact_symbol``.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, buckets: int | None = None, schema: str = PARTITIONED_BARS
     ) -> None:
-        if buckets is not None and buckets < 1:
-            raise ValueError("A store needs at least one bucket.")
-        self._layout = Location(spark, str(root)) / "_buckets"
-        self.table = FileTable(spark, root, schema, BAR_PARTITION, ["source", "timestamp"])
-        recorded = next(map(int, self._layout.names()), None)
-        if buckets not in (None, recorded) and (recorded or not self.table.is_empty()):
-            raise ValueError(f"The store at {root} was not created with {buckets} buckets.")
-        self.buckets = recorded or buckets
+        in_file = ["source", "timestamp"]
+        self.table = FileTable(spark, root, f"{schema}, exact_symbol STRING", BAR_PARTITION, in_file)
+        self._layout = BucketLayout(self.table, buckets)
+        self.buckets = self._layout.buckets
         if self.buckets:
-            folders, in_file = ["year", "month", "bucket"], ["symbol", "source", "timestamp"]
-            self.table = FileTable(spark, root, f"{schema}, bucket INT", folders, in_file)
+            folders = ["year", "month", "bucket"]
+            self.table = FileTable(spark, root, f"{schema}, bucket INT", folders, ["symbol", *in_file])
 
     def read(self) -> DataFrame:
         """All bars. The schema is fixed, so a symbol such as ``0700`` does not come back as a number."""
-        return self.table.read().drop("bucket")
+        return self._as_given(self.table.read())
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The bars of at least the ``symbol``, ``year`` and ``month`` combinations that are ``wanted``."""
+        return self._as_given(self.table.read_near(self._as_filed(wanted)))
 
     def read_range(self, watch_list: DataFrame, start: datetime, end: datetime) -> DataFrame:
         """The bars of the listed symbols from ``start`` up to but excluding ``end``, from only their folders."""
         first, last = as_utc(start), as_utc(end) - timedelta(microseconds=1)
         first_days = [F.lit(moment.date().replace(day=1)) for moment in (first, last)]
         each_month = F.explode(F.sequence(*first_days, F.expr("INTERVAL 1 MONTH"))).alias("day")
-        wanted = self._with_bucket(watch_list.select("symbol", each_month))
-        nearby = self.table.read_near(wanted.withColumns({"year": F.year("day"), "month": F.month("day")}))
+        wanted = watch_list.select("symbol", each_month)
+        nearby = self.read_near(wanted.withColumns({"year": F.year("day"), "month": F.month("day")}))
         month = F.col("year") * 12 + F.col("month")
-        in_range = nearby.drop("bucket").where(
+        in_range = nearby.where(
             month.between(first.year * 12 + first.month, last.year * 12 + last.month)
             & (F.col("timestamp") >= instant(start))
             & (F.col("timestamp") < instant(end))
@@ -72,16 +79,44 @@ class BarStore:
 
     def _prepare(self, bars: DataFrame) -> DataFrame:
         """Record the layout before any file is written in it, and add its folder columns to ``bars``."""
+        self._layout.record()
+        return self._as_filed(with_year_month(bars))
+
+    def _as_filed(self, rows: DataFrame) -> DataFrame:
+        if self.buckets:
+            return rows.withColumn("bucket", self._layout.bucket())
+        symbol = F.col("symbol")
+        reserved = symbol.rlike(rf"\x00|\A(?:{NO_VALUE}|{_DIGEST_MARK}[0-9a-f]{{64}})\z")
+        unfit = reserved | (F.octet_length(symbol) > _LONGEST_FOLDER_SYMBOL)
+        folder = F.when(unfit, F.concat(F.lit(_DIGEST_MARK), F.sha2(symbol, 256))).otherwise(symbol)
+        return rows.withColumns({"symbol": folder, "exact_symbol": F.when(unfit, symbol)})
+
+    def _as_given(self, filed: DataFrame) -> DataFrame:
+        if self.buckets:
+            return filed.drop("bucket")
+        return filed.withColumn("symbol", F.coalesce("exact_symbol", "symbol")).drop("exact_symbol")
+
+
+class BucketLayout:
+    """Over how many ``buckets``, if any, a table spreads its symbols. A marker in the table remembers the number."""
+
+    def __init__(self, table: FileTable, buckets: int | None, default: int | None = None) -> None:
+        if buckets is not None and buckets < 1:
+            raise ValueError("A store needs at least one bucket.")
+        self._markers = table.location / "_buckets"
+        recorded = next(map(int, self._markers.names()), None)
+        if buckets not in (None, recorded) and (recorded or not table.is_empty()):
+            raise ValueError(f"The store at {table.location.path} was not created with {buckets} buckets.")
+        self.buckets = recorded or buckets or default
+
+    def record(self) -> None:
         if self.buckets:
-            (self._layout / str(self.buckets)).touch()
-        return self._with_bucket(with_year_month(bars))
+            (self._markers / str(self.buckets)).touch()
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if not self.buckets:
-            return rows
-        return rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(self.buckets)).cast("int"))
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("symbol"), F.lit(self.buckets)).cast("int")
 
 
-def buckets_for(spark: SparkSession) -> int:
-    """A number of buckets for a new store: one per core, so that a single month keeps the whole cluster busy."""
-    return spark.sparkContext.defaultParallelism
+def buckets_for(bars_a_month: int) -> int:
+    """A number of buckets for a new store that expects so many bars in its busiest month."""
+    return bars_a_month // _ROWS_PER_BUCKET + 1

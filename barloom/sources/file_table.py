@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from barloom.functions.logic import is_among
 from barloom.operators import skew
-from barloom.operators.versions import latest_per_key
 from barloom.session import settings
 from barloom.sources.files import PLAIN_LOCAL_FILES, Location
 
 # Up to this many folders are looked up by name; for more, listing their parents is quicker.
 _MAX_NAMED_FOLDERS = 100
+# Every rewrite adds a file to a folder. Beyond so many files of less than so many bytes, it gathers them too.
+_FRAGMENTED = (4, 2**24)
 
 # What Spark names the partition folder of a null or empty value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
@@ -34,11 +35,22 @@ _WRITE_SETTINGS = {
 }
 
 
+class UnfinishedRewrite(RuntimeError):
+    """A table lacks rows, because a rewrite is swapping its partitions or has stopped while doing so."""
+
+
+def require_whole(table: Location) -> None:
+    """Refuse to go on if reading this table would silently miss rows."""
+    if table.is_folder() and _unfinished_journals(table):
+        raise UnfinishedRewrite(f"A rewrite of {table.path} is unfinished. If its job has stopped, run it again.")
+
+
 class FileTable:
     """Files under ``root`` in ``column=value`` folders, with a fixed schema. One writer at a time.
 
-    Every write rebalances rows by the partition columns: a small partition becomes one file, and an outsize
-    one is split over many tasks. Writes return the number of rows that they took in.
+    A write rebalances rows by the partition columns, unless told that they are ``arranged`` already: a small
+    partition becomes one file, and an outsize one is split over many tasks. Writes return the number of rows that
+    they took in. Reading fails while a rewrite is unfinished.
     """
 
     def __init__(
@@ -67,6 +79,7 @@ class FileTable:
     def read(self, only: Mapping[str, Collection] | None = None) -> DataFrame:
         """The table's rows; none if it was never written. ``only`` lists wanted values of partition columns."""
         only = only or {}
+        require_whole(self.location)
         # Spark would otherwise start one listing task per folder.
         tasks = str(2 * self.spark.sparkContext.defaultParallelism)
         with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
@@ -80,22 +93,16 @@ class FileTable:
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         """The rows of at least the partitions that ``batch`` falls into, by those partition columns that it has."""
-        touched = batch.select(*(name for name in self.partition_by if name in batch.columns)).distinct()
-        listed = skew.fetch_if_small(touched)
-        only = {}
-        for name in touched.columns:
-            found = listed if listed is not None else skew.fetch_if_small(touched.select(name).distinct())
-            if found is not None and len(values := found[name].unique()) <= skew.MAX_LISTED_VALUES:
-                only[name] = values.to_pylist()
-        return self.read(only)
+        return self.read(self._values_in(batch))
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, arranged: bool = False) -> int:
         """Add rows."""
         self.recover()
-        return self._write(rows, "append")
+        return self._write(rows, "append", arranged)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``key`` is not stored yet. A key must always fall into the same partition."""
+        self.recover()
         if self.is_empty():
             return rows
         return skew.join_null_safe(rows, self.read_near(rows).select(*key), key, "left_anti")
@@ -104,77 +111,95 @@ class FileTable:
         """Add the missing ones of ``rows``, which are unique by ``key``, so that a repeated write adds no copies."""
         return self.append(self.missing(rows, key))
 
-    def replace_partitions(self, rows: DataFrame) -> int:
+    def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> int:
         """Make every partition that ``rows`` fall into hold exactly those rows. No other file is touched."""
         self.recover()
-        return self._write(rows, "append" if self.is_empty() else "overwrite")
+        return self._write(rows, "append" if self.is_empty() else "overwrite", arranged)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ()) -> int:
+    def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> int:
         """Insert new keys, and replace stored rows unless they are greater in ``order``. Nothing is deleted.
 
-        ``rows`` must be unique by ``key``, and a key must always fall into the same partition. Only the
-        touched partitions are read and rewritten.
+        ``rows`` must be unique by ``key``, and a key must always fall into the same partition. Only the partitions
+        that change are rewritten.
         """
-
-        def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            near, unchanged = skew.split_near(stored, incoming, key)
-            versions = near.unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-            return latest_per_key(versions, key, [*order, "_incoming"]).drop("_incoming").unionByName(unchanged)
-
-        return self._rewrite(rows, newest)
+        return self._rewrite(rows, key, order)
 
     def replace_groups(self, rows: DataFrame, group: Sequence[str]) -> int:
         """Make every ``group`` that occurs in ``rows`` hold exactly those rows. A group lies within one partition."""
         if set(group) == set(self.partition_by):
             return self.replace_partitions(rows)
-        return self._rewrite(rows, lambda stored, new: skew.drop_matching(stored, new.select(*group)).unionByName(new))
+        return self._rewrite(rows, group)
 
     def compact(self, only: Mapping[str, Collection]) -> int:
         """Rewrite the chosen partitions, which many appends may have filled with small files."""
         self.recover()
-        with self._journals.scratch_folder() as journal:
-            return self._swap_in(self.read(only), journal)
+        with _journals(self.location).scratch_folder() as journal:
+            self._save(self.read(only), journal / "changed")
+            with journal.flag("_READY"):
+                return self._publish(journal)
 
     def recover(self) -> None:
         """Finish a rewrite that stopped while swapping partitions. Every write does this first."""
-        for journal in [self._journals / name for name in self._journals.names()]:
-            if (journal / "_READY").exists() and not (journal / "_REPLAYED").exists():
-                self._publish(journal)
-                (journal / "_REPLAYED").touch()
+        for journal in _unfinished_journals(self.location):
+            self._publish(journal)
+            (journal / "_REPLAYED").touch()
 
-    @property
-    def _journals(self) -> Location:
-        return self.location / "_journal"
+    def _rewrite(self, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> int:
+        """Let ``rows`` displace the stored rows with the same ``key``, unless those are greater in ``order``.
 
-    def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Give the partitions that ``rows`` fall into what ``combine`` makes of their stored rows and these."""
+        Swapping a partition is not atomic, and its stored rows exist nowhere else. So its new content is first saved
+        in a journal, from which :meth:`recover` finishes an interrupted swap. The rows that are ``kept``, usually
+        nearly all, are written there once, in their final files, straight from the tasks that scan them.
+        """
         self.recover()
         if self.is_empty():
             return self._write(rows, "append")
-        with self._journals.scratch_folder() as journal:
+        with _journals(self.location).scratch_folder() as journal:
             # The rows are needed several times, and may be a stream's batch that should be computed only once.
-            self._save(rows, journal / "incoming")
-            incoming = self._saved(journal / "incoming")
-            stored = skew.keep_matching(self.read_near(incoming), incoming.select(*self.partition_by))
-            self._swap_in(combine(stored, incoming), journal)
+            incoming = changed = self._save(rows, journal / ("incoming" if order else "changed"))
+            if order:
+                changed = self._save(self._not_outdated(incoming, key, order), journal / "changed")
+            touched = self._values_in(changed)
+            stored = skew.keep_matching(self.read(touched), changed.select(*self.partition_by))
+            kept = skew.drop_matching(stored, changed.select(*key))
+            if any(folder.is_fragmented(*_FRAGMENTED) for folder in self._folders(touched)):
+                kept = kept.hint("rebalance", *self.partition_by)
+            with settings(self.spark, _WRITE_SETTINGS):
+                self._writer(kept).save((journal / "kept").path)
+            with journal.flag("_READY"):
+                self._publish(journal)
             return incoming.count()
 
-    def _swap_in(self, partitions: DataFrame, journal: Location) -> int:
-        """Replace partitions by rows that were made from them.
-
-        Swapping a partition's folder is not atomic, and its stored rows exist nowhere else. So the new content is
-        first saved in the journal, from which :meth:`recover` finishes an interrupted swap.
-        """
-        self._save(partitions, journal / "result")
-        with journal.flag("_READY"):
-            return self._publish(journal)
+    def _not_outdated(self, incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+        versions = self.read_near(incoming).select(*key, F.struct(*order).alias("_stored"))
+        near, _ = skew.split_near(versions, incoming, key)
+        return skew.join_null_safe(incoming, near, key, "left_anti", F.col("_stored") > F.struct(*order))
 
     def _publish(self, journal: Location) -> int:
-        return self._write(self._saved(journal / "result"), "overwrite")
+        """Overwrite the partitions with the changed rows, and return their number; then move the kept files in."""
+        written = 0
+        # Once files have been moved in, overwriting again would lose them.
+        if not (journal / "_OVERWRITTEN").exists():
+            written = self._write(self._saved(journal / "changed"), "overwrite")
+            (journal / "_OVERWRITTEN").touch()
+        (journal / "kept").move_files(len(self.partition_by), self.location)
+        return written
+
+    def _values_in(self, batch: DataFrame) -> dict[str, list]:
+        """The values that ``batch`` has in each partition column, where they are few enough to list."""
+        touched = batch.select(*(name for name in self.partition_by if name in batch.columns)).distinct()
+        listed = skew.fetch_if_small(touched)
+        only = {}
+        for name in touched.columns:
+            found = listed if listed is not None else skew.fetch_if_small(touched.select(name).distinct())
+            if found is not None and len(values := found[name].unique()) <= skew.MAX_LISTED_VALUES:
+                only[name] = values.to_pylist()
+        return only
 
-    def _save(self, rows: DataFrame, folder: Location) -> None:
+    def _save(self, rows: DataFrame, folder: Location) -> DataFrame:
         with settings(rows.sparkSession, _WRITE_SETTINGS):
             self._conformed(rows).write.options(**self._write_options).parquet(folder.path)
+        return self._saved(folder)
 
     def _saved(self, folder: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.pattern)
@@ -182,23 +207,24 @@ class FileTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
-        counted = Observation()
+    def _write(self, rows: DataFrame, mode: str, arranged: bool = False) -> int:
+        counted, rows = Observation(), self._conformed(rows)
+        spread = rows if arranged else rows.hint("rebalance", *self.partition_by)
         with settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer = (
-                self._conformed(rows)
-                .hint("rebalance", *self.partition_by)
-                .observe(counted, F.count("*").alias("rows"))
-                .sortWithinPartitions(*self.partition_by, *self.sort_by)
-                .write.partitionBy(*self.partition_by)
-                .option("partitionOverwriteMode", "dynamic")
-                .options(ignoreNullFields=False, **self._write_options)
-                # An attempt number of its own keeps this write from committing a killed job's leftover files.
-                .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
-            )
-            writer.save(self.location.path, self.file_format, mode)
+            self._writer(spread.observe(counted, F.count("*").alias("rows"))).save(self.location.path, mode=mode)
         return counted.get.get("rows", 0)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (
+            rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+            .write.format(self.file_format)
+            .partitionBy(*self.partition_by)
+            .option("partitionOverwriteMode", "dynamic")
+            .options(ignoreNullFields=False, **self._write_options)
+            # An attempt number of its own keeps this write from committing a killed job's leftover files.
+            .option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+        )
+
     def _load(self, folders: Sequence[Location]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).format(self.file_format)
         if not folders:
@@ -216,6 +242,15 @@ class FileTable:
         return folders
 
 
+def _journals(table: Location) -> Location:
+    return table / "_journal"
+
+
+def _unfinished_journals(table: Location) -> list[Location]:
+    journals = (_journals(table) / name for name in _journals(table).names())
+    return [each for each in journals if (each / "_READY").exists() and not (each / "_REPLAYED").exists()]
+
+
 def _folder_name(column: str, value: object) -> str:
     text = "" if value is None else _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-    return f"{column}={text or _NO_VALUE}"
+    return f"{column}={text or NO_VALUE}"

@@ -42,6 +42,10 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path) and system.getFileStatus(path).isDirectory()
+
     def names(self) -> Iterator[str]:
         """The names in this folder, fetched as they are needed and in no order; none if it is missing."""
         system, path = self._resolve()
@@ -50,6 +54,22 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def is_fragmented(self, files_per_folder: int, file_bytes: int) -> bool:
+        """Whether the folders under this one hold, on average, more and smaller files than given."""
+        system, path = self._resolve()
+        summary = system.getContentSummary(path)
+        allowed = max(files_per_folder * summary.getDirectoryCount(), summary.getLength() / file_bytes)
+        return summary.getFileCount() > allowed
+
+    def move_files(self, depth: int, target: Location) -> None:
+        """Move the files that Spark wrote ``depth`` folders below this one to the same places under ``target``."""
+        system, pattern = Location(self.spark, f"{self.pattern}{'/*' * depth}/part-*")._resolve()
+        for status in system.globStatus(pattern) or ():
+            relative = "/".join(status.getPath().toString().split("/")[-depth - 1 :])
+            _, moved = (target / relative)._resolve()
+            if not system.rename(status.getPath(), moved):
+                raise OSError(f"Could not move {relative} into {target.path}")
+
     def touch(self) -> None:
         """Create an empty marker file, unless it exists."""
         system, path = self._resolve()

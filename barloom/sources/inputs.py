@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom import schemas
+from barloom.operators.skew import keep_matching
+from barloom.session import adopt
+from barloom.sources.bar_store import BarStore
+from barloom.sources.file_table import require_whole
 from barloom.sources.files import Location
 from barloom.sources.landing import Landing
+from barloom.sources.run_log import RunLog
 
 TABLE_SCHEMAS = {
     "default_symbols": schemas.WATCH_LIST,
@@ -29,6 +34,9 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        adopt(self.spark)
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
@@ -40,8 +48,13 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """A table as it stands. It may be partitioned, so a bar store can serve as ``stored_bars``."""
-        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-        rows = self.spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+        schema, table = StructType.fromDDL(TABLE_SCHEMAS[name]), Location(self.spark, self.path(name))
+        require_whole(table)
+        first_entry = next((entry for entry in table.names() if not entry.startswith(("_", "."))), "")
+        if name == "stored_bars" and first_entry.startswith("symbol="):
+            rows = BarStore(self.spark, table.path).read()
+        else:
+            rows = self.spark.read.schema(schema).parquet(table.pattern)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def stream(self, name: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -66,6 +79,11 @@ class Inputs:
         """The captured log of provider calls, delivered at least once."""
         return self.table("responses")
 
+    def responses_of(self, runs: DataFrame) -> DataFrame:
+        """The calls of some runs. Of a log that live runs wrote, only their own days are read."""
+        log = RunLog(self.spark, self.path("responses"))
+        return log.of_runs(runs) if log.knows_run_days() else keep_matching(self.responses, runs.select("run_id"))
+
     @property
     def raw_writes(self) -> DataFrame:
         """Every write to the raw folder. A data folder without that table offers what has landed in it instead."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import ERRORS, RAW, summary_time
-from barloom.operators.statuses import route, standing_records, with_bodies
+from barloom.operators.statuses import RECORD_TIE_ORDER, route, standing_records, with_bodies
 from barloom.operators.summaries import COUNTS
 from barloom.providers import SOURCES
 from barloom.schemas import LANDED_RECORDS, REQUEST_KEY, RUN_SUMMARIES
@@ -29,7 +29,7 @@ class Landing:
             zone: FileTable(spark, root, LANDED_RECORDS, ["source", "fetch_date"], ["symbol"])
             for zone, root in ((RAW, raw_root), (ERRORS, dead_letter_root))
         }
-        self.summaries = FileTable(spark, summary_root, RUN_SUMMARIES, ["run_date"], ["run_id", "page"], "json")
+        self.summaries = FileTable(spark, summary_root, RUN_SUMMARIES, ["run_date"], ["run_id"], "json")
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Landing:
@@ -40,7 +40,7 @@ class Landing:
         """Add the body of each good outcome to the raw zone, unless it is there already."""
         raw = self.zones[RAW]
         new = raw.missing(route(statuses).where(F.col("zone") == RAW), RECORD_KEY)
-        raw.append(with_bodies(new, responses))
+        raw.append(with_bodies(new, responses), arranged=True)
 
     def store_dead_letters(self, statuses: DataFrame) -> None:
         """Add the error value of each failed outcome to the dead letters, unless it is there already."""
@@ -51,9 +51,9 @@ class Landing:
         for zone, table in self.zones.items():
             table.append_missing(routed.where(F.col("zone") == zone), RECORD_KEY)
 
-    def store_summaries(self, pages: DataFrame) -> None:
+    def store_summaries(self, summaries: DataFrame) -> None:
         """Store run summaries, replacing earlier ones of the same runs."""
-        self.summaries.upsert(pages, ["run_id", "page"])
+        self.summaries.upsert(summaries, ["run_id"])
 
     def compact(self, day: date) -> int:
         """Gather a finished fetch day's records into large files, and return their number."""
@@ -65,21 +65,26 @@ class Landing:
         return raw.unionByName(errors)
 
     def as_writes(self) -> DataFrame:
-        """Records and summaries as writes to their storage keys, which backfills and the raw-file audits take."""
+        """Records and summaries as writes to their storage keys, which backfills and the raw-file audits take.
+
+        A record also says in which folder it has ``landed``, so that readers can skip the others, and has the
+        ``tie_order`` that makes the same record stand as in :meth:`documents`.
+        """
         records = self.records().select(
             F.xxhash64(*RECORD_KEY).alias("write_id"),
             F.col("storage_key").alias("path"),
             F.col("fetched_at").alias("written_at"),
             "payload",
+            F.struct("zone", "source", "fetch_date").alias("landed"),
+            F.struct(*RECORD_TIE_ORDER).alias("tie_order"),
         )
         summaries = self.summaries.read().select(
-            # The pages of one summary get ascending ids, which keeps its entries in list order.
-            (F.shiftright(F.xxhash64("run_id"), 1) + F.col("page")).alias("write_id"),
+            F.col("run_id").alias("write_id"),
             F.col("storage_key").alias("path"),
             summary_time(F.col("storage_key")).alias("written_at"),
             F.to_json(F.struct(*COUNTS, "per_symbol")).alias("payload"),
         )
-        return records.unionByName(summaries)
+        return records.unionByName(summaries, allowMissingColumns=True)
 
     def documents(self, day: date) -> DataFrame:
         """The good payloads that stand for one fetch day, ready to be flattened."""

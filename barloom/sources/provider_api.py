@@ -1,24 +1,25 @@
 """Calling the providers from Spark tasks, and capturing every attempt as a row of the response log.
 
-The rate limit, not the cluster, bounds this step. Each provider's requests are dealt into a fixed number of
-lanes, one task each. The lanes take turns by the clock, so together they keep to the limit without having to
-talk to each other.
+The rate limit, not the cluster, bounds this step. So each provider gets one task, in which a few threads, its lanes,
+keep calls in flight. They share one pacer, so no time slot goes unused and a throttled call pauses them all.
 """
 
 from __future__ import annotations
 
-import math
+import json
 import os
 import random
 import sys
+import threading
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from http.client import HTTPException
-from itertools import islice
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from barloom import providers
 from barloom.operators.requests import with_targets
-from barloom.providers import CREDENTIALS, HTTP_THROTTLED, PROVIDERS, SOURCES, Provider
+from barloom.providers import ALPHA_SERIES, CREDENTIALS, HTTP_THROTTLED, PROVIDERS, SOURCES, Provider
 from barloom.schemas import REQUEST_KEY, RESPONSES
 from barloom.session import durable
 
@@ -38,7 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(providers)
 
 _USER_AGENT = "Mozilla/5.0 (compatible; barloom)"
-_ROWS_PER_BATCH = 256
+_REQUESTS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -73,9 +74,19 @@ class Answer:
     transport_error: str | None = None
 
     @property
-    def worth_retrying(self) -> bool:
-        status = self.http_status or 0
-        return self.transport_error is not None or status == HTTP_THROTTLED or status >= 500
+    def is_broken(self) -> bool:
+        return self.transport_error is not None or (self.http_status or 0) >= 500
+
+    def is_throttled(self, provider: Provider) -> bool:
+        """Whether the provider asks us to slow down, by its status or by a notice in place of prices."""
+        if self.http_status == HTTP_THROTTLED or not provider.throttle_notices:
+            return self.http_status == HTTP_THROTTLED
+        try:
+            document = json.loads(self.body or "")
+        except (ValueError, RecursionError):
+            return False
+        members = document.keys() if isinstance(document, dict) else ()
+        return ALPHA_SERIES not in members and any(notice in members for notice in provider.throttle_notices)
 
 
 class HttpClient:
@@ -127,36 +138,59 @@ class ProviderAccess:
             raise PermissionError(f"No secret for {' or '.join(missing)}")
 
 
-@dataclass
-class _Lane:
-    """One connection to one provider, used by one task."""
+class _Pacer:
+    """Spaces the calls of all lanes to one provider."""
+
+    def __init__(self, client: HttpClient, calls_per_second: float) -> None:
+        self._client, self._interval = client, 1 / calls_per_second
+        self._not_before = 0.0
+        self._turn, self._update = threading.Lock(), threading.Lock()
+
+    def take_turn(self) -> float:
+        """Wait until the next call may start, and return the time."""
+        with self._turn:
+            while (now := self._client.now()) < self._not_before:
+                self._client.sleep(self._not_before - now)
+            self.pause(self._interval)
+            return now
+
+    def pause(self, seconds: float) -> None:
+        """Let no call start for so long."""
+        with self._update:
+            self._not_before = max(self._not_before, self._client.now() + seconds)
 
-    provider: Provider
-    number: int
-    secret: str | None
-    policy: FetchPolicy
-    client: HttpClient
-    last_slot: int = -1
 
-    def attempts(self, url: str) -> Iterator[dict]:
-        """Call ``url`` until the answer is final or the attempts are used up, yielding a log row for each."""
+class _Caller:
+    """Makes one task's calls to one provider."""
+
+    def __init__(self, provider: Provider, access: ProviderAccess) -> None:
+        self.provider, self.client = provider, access.client
+        self.secret = access.credentials.get(provider.credential)
+        self.policy = access.policies.get(provider.source, FetchPolicy())
+        self._pacer = _Pacer(self.client, self.policy.calls_per_second)
+
+    def work_off(self, requests: Iterator[dict]) -> Iterator[list[dict]]:
+        """The log rows of all attempts, for a batch of requests at a time."""
+        with ThreadPoolExecutor(self.policy.lanes) as lanes:
+            while batch := list(islice(requests, _REQUESTS_PER_BATCH)):
+                yield [row for rows in lanes.map(lambda request: list(self._attempts(request)), batch) for row in rows]
+
+    def _attempts(self, request: dict) -> Iterator[dict]:
+        """Call until the answer is final or the attempts are used up, yielding a log row for each."""
         if self.provider.credential and not self.secret:
-            yield self._row(self.client.now(), Answer())
+            yield request | self._row(self.client.now(), Answer())
             return
         for attempt in range(1, self.policy.max_attempts + 1):
-            started = self._take_turn()
-            answer = self._call(url)
-            yield self._row(started, answer)
-            if not answer.worth_retrying or attempt == self.policy.max_attempts:
+            started = self._pacer.take_turn()
+            answer = self._call(request["url"])
+            yield request | self._row(started, answer)
+            wait = self.policy.wait_after(attempt, answer.retry_after, self.provider.longest_wait)
+            if answer.is_throttled(self.provider):
+                self._pacer.pause(wait)
+            elif answer.is_broken and attempt < self.policy.max_attempts:
+                self.client.sleep(wait)
+            else:
                 return
-            self.client.sleep(self.policy.wait_after(attempt, answer.retry_after, self.provider.longest_wait))
-
-    def _take_turn(self) -> float:
-        """Wait for the next time slot that belongs to this lane, and return the time."""
-        slot = max(math.ceil(self.client.now() * self.policy.calls_per_second), self.last_slot + 1)
-        self.last_slot = slot + (self.number - slot) % self.policy.lanes
-        self.client.sleep(max(self.last_slot / self.policy.calls_per_second - self.client.now(), 0))
-        return self.client.now()
 
     def _call(self, url: str) -> Answer:
         headers = {"User-Agent": _USER_AGENT}
@@ -188,35 +222,23 @@ def call_providers(requests: DataFrame, access: ProviderAccess) -> DataFrame:
     """Make the planned ``requests`` now, and return the response log: one row per attempt.
 
     A provider that lacks its secret is not called, and its rows say so. The log is checkpointed, so reading it
-    never calls again. Leave speculative execution off, as a second copy of a task would double its lane's calls.
+    never calls again. Leave speculative execution off, as a second copy of a task would double its calls.
     """
-    policies = {source: access.policies.get(source, FetchPolicy()) for source in SOURCES}
-    lanes = [
-        _Lane(provider, number, access.credentials.get(provider.credential), policies[provider.source], access.client)
-        for provider in PROVIDERS
-        for number in range(policies[provider.source].lanes)
-    ]
     log_schema = StructType([each for each in StructType.fromDDL(RESPONSES) if each.name != "response_id"])
     arrow_schema = to_arrow_schema(log_schema)
 
     def work_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            request | attempt
-            for batch in batches
-            for request in batch.to_pylist()
-            for attempt in lanes[request["lane"]].attempts(request["url"])
-        )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    first_lane = F.array_position(F.lit([lane.provider.source for lane in lanes]), F.col("source")) - 1
-    lane_count = F.coalesce(*(F.when(F.col("source") == source, each.lanes) for source, each in policies.items()))
-    lane = (first_lane + F.pmod(F.xxhash64("run_id", "position"), lane_count)).cast("int")
+        planned = (request for batch in batches for request in batch.to_pylist())
+        for number, own in groupby(planned, lambda request: request["provider"]):
+            for rows in _Caller(PROVIDERS[number], access).work_off(own):
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    provider = (F.array_position(F.lit(list(SOURCES)), F.col("source")) - 1).cast("int")
     log = (
         with_targets(requests, access.resolution, access.count)
-        .select(*REQUEST_KEY, "symbol", "url", lane.alias("lane"))
-        .repartitionById(len(lanes), "lane")
-        .sortWithinPartitions("run_id", "position")
+        .select(*REQUEST_KEY, "symbol", "url", provider.alias("provider"))
+        .repartitionById(len(PROVIDERS), "provider")
+        .sortWithinPartitions("provider", "run_id", "position")
         .mapInArrow(work_off, log_schema)
     )
     return durable(log.select(F.xxhash64(*REQUEST_KEY, "fetched_at").alias("response_id"), "*"))

@@ -2,32 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.paths import percent_decode
 from barloom.providers import SOURCES
+from barloom.session import adopt
 from barloom.sources.files import PLAIN_LOCAL_FILES, Location
 
-# For a longer range, one listing of the whole tree is quicker than looking for each day's folders.
-_MAX_NAMED_DAYS = 366
-
 
 def read_raw_folder(
     spark: SparkSession, root: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """One row per file under ``root``, in the shape of the write log, so that every job takes either.
 
-    ``path`` is relative to the root and ``written_at`` is the file's modification time. Given both days, only
+    ``path`` is relative to the root and ``written_at`` is the file's modification time. Given either day, only
     the providers' folders of that range are listed. Missing folders give no rows and the same columns.
     """
+    adopt(spark)
     tree = Location(spark, str(root))
     folders = [tree]
-    if first_day and last_day and (last_day - first_day).days < _MAX_NAMED_DAYS:
-        days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
-        folders = [tree / source / f"{day:%Y/%m/%d}" for source in SOURCES for day in days]
+    if first_day or last_day:
+        first, last = (day.isoformat().split("-") for day in (first_day or date.min, last_day or date.max))
+        folders = [folder for source in SOURCES for folder in _folders_between(tree / source, [], first, last)]
     files = (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, **PLAIN_LOCAL_FILES)
@@ -41,3 +41,14 @@ def read_raw_folder(
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("payload"),
     )
+
+
+def _folders_between(folder: Location, parts: list[str], first: list[str], last: list[str]) -> Iterator[Location]:
+    """The folders that cover a range of days: whole years and months inside it, and single days at its ends."""
+    depth = len(parts) + 1
+    for name in folder.names():
+        own = [*parts, name]
+        if depth < len(first) and own in (first[:depth], last[:depth]):
+            yield from _folders_between(folder / name, own, first, last)
+        elif name.isdigit() and first[:depth] <= own <= last[:depth]:
+            yield folder / name

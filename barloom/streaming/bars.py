@@ -13,7 +13,7 @@ from barloom.operators.skew import join_salted
 from barloom.operators.versions import latest_per_key
 from barloom.providers import ALPHA, FINNHUB
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, CANDLE, PARTITIONED_BARS, PRICES, SERIES_KEY, STAGED_BARS
-from barloom.sources.bar_store import BarStore
+from barloom.sources.bar_store import BarStore, BucketLayout
 from barloom.sources.file_table import FileTable
 from barloom.streaming.job import StreamJob
 
@@ -42,18 +42,31 @@ class RawToBars(StreamJob):
 
 
 class LatestBars(StreamJob):
-    """Keeps each series' newest bar. The state is one row per series, however long the stream runs."""
+    """Keeps each series' newest bar. The state is one row per series, however long the stream runs.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    The table is spread over ``buckets`` by symbol, and a batch rewrites only those that it touches.
+    """
+
+    _DEFAULT_BUCKETS = 16
+    _SYMBOLS_PER_BUCKET = 10_000
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         super().__init__(spark, root)
-        self.latest = FileTable(spark, f"{root}/latest", STAGED_BARS, ["source"], ["symbol"])
+        self.latest = FileTable(spark, f"{root}/latest", f"{STAGED_BARS}, bucket INT", ["bucket"], SERIES_KEY)
+        self._layout = BucketLayout(self.latest, buckets, self._DEFAULT_BUCKETS)
+
+    @classmethod
+    def buckets_for(cls, bars: DataFrame) -> int:
+        """A number of buckets that suits the symbols of these bars."""
+        return bars.agg(F.approx_count_distinct("symbol")).first()[0] // cls._SYMBOLS_PER_BUCKET + 1
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("timestamp").isNotNull())
         return latest_per_key(dated, SERIES_KEY, ["timestamp", *DELIVERY_ORDER])
 
     def store(self, batch: DataFrame) -> None:
-        self.latest.upsert(batch, SERIES_KEY)
+        self._layout.record()
+        self.latest.upsert(batch.withColumn("bucket", self._layout.bucket()), SERIES_KEY)
 
     def read(self) -> DataFrame:
         return self.latest.read().select(*BAR_COLUMNS, "row_id")

@@ -21,8 +21,8 @@ _STATE_SETTINGS = {
 class StreamJob(ABC):
     """A stream that keeps tables under ``root`` up to date, with its progress saved beside them.
 
-    Providers correct bars months later, so unless a job is told otherwise no row is dropped for being late. After
-    a stop Spark delivers the last batch again; every :meth:`store` is written so that this changes nothing.
+    Providers correct bars months later, so no row is ever dropped for being late. After a stop Spark delivers the
+    last batch again; every :meth:`store` is written so that this changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

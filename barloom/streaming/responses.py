@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.times import seconds_between, utc_day
+from barloom.functions.times import MINUTE, add_seconds, period_start, seconds_between, utc_day
 from barloom.operators.requests import selected_requests
 from barloom.operators.responses import ERROR, judge_responses
-from barloom.operators.skew import join_salted, thin_copies
+from barloom.operators.skew import join_salted, keep_matching
 from barloom.operators.statuses import route
 from barloom.providers import HTTP_THROTTLED, PROVIDERS
 from barloom.schemas import REQUEST_KEY
-from barloom.session import cached
+from barloom.session import cached, durable
 from barloom.sources.file_table import FileTable
 from barloom.sources.landing import Landing
+from barloom.sources.run_log import RunLog
 from barloom.streaming.job import StreamJob
 
 # Throttled calls belong to one burst as long as the longest backoff could explain the pause between them.
@@ -50,50 +52,54 @@ class RouteResponses(StreamJob):
 
 
 class _CallCounts(StreamJob):
-    """Counts calls in time windows, each response once.
+    """Counts calls in cells of time, each response once and however late it comes.
 
-    By default Spark's state keeps every response id and window, so that no call is ever too late. Given a
-    ``lateness`` such as ``"7 days"``, older state is dropped, and calls that arrive later than that are not counted.
+    There is no state. A few columns of each call are kept by fetch day, where a copy meets its original, and the
+    cells of the days that a batch touches are counted again from them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, call_columns: str, cell_columns: str) -> None:
         super().__init__(spark, root)
-        self.lateness = lateness
+        calls = f"response_id BIGINT, source STRING, fetched_at TIMESTAMP, {call_columns}, day DATE"
+        cells = f"source STRING, cell TIMESTAMP, {cell_columns}, day DATE"
+        self.calls = FileTable(spark, f"{root}/calls", calls, ["day"])
+        self.cells = FileTable(spark, f"{root}/cells", cells, ["day"], ["source", "cell"])
 
-    def _each_once(self, responses: DataFrame, *columns: str) -> DataFrame:
-        calls = responses.select("response_id", "source", F.unix_micros("fetched_at").alias("fetched_at"), *columns)
-        calls = thin_copies(calls).withColumn("fetched_at", F.timestamp_micros("fetched_at"))
-        if self.lateness:
-            calls = calls.withWatermark("fetched_at", self.lateness)
-        return calls.dropDuplicates(["response_id", "fetched_at"])
+    def store(self, batch: DataFrame) -> None:
+        narrow = batch.withColumn("day", utc_day("fetched_at")).select(*self.calls.schema.names)
+        with cached(narrow.distinct()) as calls:
+            self.calls.append_missing(calls, ["response_id"])
+            self.cells.replace_partitions(self._count(self.calls.read_near(calls)))
+
+    @abstractmethod
+    def _count(self, calls: DataFrame) -> DataFrame:
+        """The cells of whole days of calls."""
 
 
 class ErrorRates(_CallCounts):
     """Counts each provider's calls, errors and throttled calls in 15-minute windows that slide by 5 minutes."""
 
-    _WINDOWS = "source STRING, window_start TIMESTAMP, calls BIGINT, errors BIGINT, throttled BIGINT, day DATE"
+    _SLIDE = 5 * MINUTE
+    _WINDOW = 15 * MINUTE
 
-    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None) -> None:
-        super().__init__(spark, root, lateness)
-        self.windows = FileTable(spark, f"{root}/windows", self._WINDOWS, ["day"], ["source", "window_start"])
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, "status STRING, http_status INT", "calls BIGINT, errors BIGINT, throttled BIGINT")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            self._each_once(judge_responses(stream), "status", "http_status")
-            .groupBy("source", F.window("fetched_at", "15 minutes", "5 minutes"))
-            .agg(
-                F.count("*").alias("calls"),
-                F.count_if(F.col("status") == ERROR).alias("errors"),
-                F.count_if(F.col("http_status") == HTTP_THROTTLED).alias("throttled"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "day": utc_day("window.start")})
-        )
+        return judge_responses(stream).select("response_id", "source", "fetched_at", "status", "http_status")
 
-    def store(self, batch: DataFrame) -> None:
-        self.windows.upsert(batch, ["source", "window_start"])
+    def _count(self, calls: DataFrame) -> DataFrame:
+        return calls.groupBy("source", "day", period_start("fetched_at", self._SLIDE).alias("cell")).agg(
+            F.count("*").alias("calls"),
+            F.count_if(F.col("status") == ERROR).alias("errors"),
+            F.count_if(F.col("http_status") == HTTP_THROTTLED).alias("throttled"),
+        )
 
     def read(self) -> DataFrame:
-        return self.windows.read().drop("day").withColumn("error_rate", F.col("errors") / F.col("calls"))
+        starts = F.array(*(add_seconds("cell", -back) for back in range(0, self._WINDOW, self._SLIDE)))
+        windows = self.cells.read().withColumn("window_start", F.explode(starts)).groupBy("source", "window_start")
+        summed = windows.agg(*(F.sum(name).alias(name) for name in ("calls", "errors", "throttled")))
+        return summed.withColumn("error_rate", F.col("errors") / F.col("calls"))
 
 
 class ThrottleBursts(_CallCounts):
@@ -103,29 +109,18 @@ class ThrottleBursts(_CallCounts):
     late call changes one cell only, even when it joins two bursts. Reading chains the cells together.
     """
 
-    _CELLS = """
-        source STRING, cell TIMESTAMP, run_id BIGINT,
-        started_at TIMESTAMP, ended_at TIMESTAMP, calls BIGINT, day DATE
-    """
-
-    def __init__(self, spark: SparkSession, root: str, lateness: str | None = None) -> None:
-        super().__init__(spark, root, lateness)
-        self.cells = FileTable(spark, f"{root}/cells", self._CELLS, ["day"], ["source", "cell"])
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        cell_columns = "run_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, calls BIGINT"
+        super().__init__(spark, root, "run_id BIGINT", cell_columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            self._each_once(stream.where(F.col("http_status") == HTTP_THROTTLED), "run_id")
-            .groupBy("source", F.window("fetched_at", f"{BURST_GAP} seconds"), "run_id")
-            .agg(
-                F.min("fetched_at").alias("started_at"),
-                F.max("fetched_at").alias("ended_at"),
-                F.count("*").alias("calls"),
-            )
-            .withColumns({"cell": F.col("window.start"), "day": utc_day("window.start")})
-        )
+        throttled = stream.where(F.col("http_status") == HTTP_THROTTLED)
+        return throttled.select("response_id", "source", "fetched_at", "run_id")
 
-    def store(self, batch: DataFrame) -> None:
-        self.cells.upsert(batch, ["source", "cell", "run_id"])
+    def _count(self, calls: DataFrame) -> DataFrame:
+        return calls.groupBy("source", "day", period_start("fetched_at", BURST_GAP).alias("cell"), "run_id").agg(
+            F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), F.count("*").alias("calls")
+        )
 
     def read(self) -> DataFrame:
         cells = self.cells.read()
@@ -150,46 +145,56 @@ class ThrottleBursts(_CallCounts):
 class RunProgress(StreamJob):
     """Tracks how many of each run's planned requests have been answered, which exposes runs that stopped.
 
-    The first answer to each request is kept whether or not its run is known yet, and is matched with the plan
-    when reading. So a response that overtakes its run's own record still counts.
+    The first answers to requests are kept by fetch day, and the progress of the runs that a batch touches is worked
+    out again from their own days. A run without stored progress is worked out when reading, so a response that
+    overtakes its run's own record still counts.
     """
 
-    _ANSWERS = "run_id BIGINT, position INT, source STRING, answered_at TIMESTAMP, day DATE"
+    _ANSWERS = "run_id BIGINT, position INT, source STRING, fetched_at TIMESTAMP"
+    _PROGRESS = "run_id BIGINT, expected BIGINT, answered BIGINT, state STRING, completed_at TIMESTAMP, run_date DATE"
 
     def __init__(self, spark: SparkSession, root: str, runs: DataFrame, watch_list: DataFrame) -> None:
         super().__init__(spark, root)
         self.runs = runs
         self.watch_list = watch_list
-        self.answers = FileTable(spark, f"{root}/answers", self._ANSWERS, ["day"], ["run_id"])
+        self.answers = RunLog(spark, f"{root}/answers", self._ANSWERS)
+        self.counted = FileTable(spark, f"{root}/runs", self._PROGRESS, ["run_date"], ["run_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*REQUEST_KEY, F.col("fetched_at").alias("answered_at"))
+        return stream.select(*REQUEST_KEY, "fetched_at")
 
     def store(self, batch: DataFrame) -> None:
-        # Reading takes the earliest answer per request, so a batch that is appended twice does no harm.
-        self.answers.append(_first_answers(batch).withColumn("day", utc_day("answered_at")))
+        # Only the earliest answer to a request counts, so a batch that is appended twice does no harm.
+        with cached(_first_answers(batch)) as answers:
+            self.answers.append(answers)
+            self.counted.upsert(self._progress(durable(keep_matching(self.runs, answers.select("run_id")))), ["run_id"])
 
     def read(self) -> DataFrame:
-        counted = (
-            selected_requests(self.runs, self.watch_list)
-            .join(_first_answers(self.answers.read()), list(REQUEST_KEY), "left")
+        counted = self.counted.read()
+        return counted.unionByName(self._progress(self.runs.join(counted, "run_id", "left_anti"))).drop("run_date")
+
+    def _progress(self, runs: DataFrame) -> DataFrame:
+        counts = (
+            selected_requests(runs, self.watch_list)
+            .join(_first_answers(self.answers.of_runs(runs)), list(REQUEST_KEY), "left")
             .groupBy("run_id")
             .agg(
                 F.count("*").alias("expected"),
-                F.count("answered_at").alias("answered"),
-                F.max("answered_at").alias("answered_at"),
+                F.count("fetched_at").alias("answered"),
+                F.max("fetched_at").alias("answered_at"),
             )
         )
         expected, answered = F.zeroifnull("expected"), F.zeroifnull("answered")
         complete = answered == expected
-        return self.runs.join(counted, "run_id", "left").select(
+        return runs.join(counts, "run_id", "left").select(
             "run_id",
             expected.alias("expected"),
             answered.alias("answered"),
             F.when(complete, "complete").when(answered == 0, "waiting").otherwise("partial").alias("state"),
             F.when(complete, F.col("answered_at")).alias("completed_at"),
+            utc_day("run_ts").alias("run_date"),
         )
 
 
 def _first_answers(answers: DataFrame) -> DataFrame:
-    return answers.groupBy(*REQUEST_KEY).agg(F.min("answered_at").alias("answered_at"))
+    return answers.groupBy(*REQUEST_KEY).agg(F.min("fetched_at").alias("fetched_at"))

@@ -32,6 +32,13 @@ class ScriptedClient(HttpClient):
             return Answer(transport_error=f"no route to {url}")
         if "SLOW" in url and url not in self.seen:
             self.seen.add(url)
-            return Answer(429, "slow down", retry_after="120")
+            notice = Answer(200, '{"Note": "slow down"}', retry_after="20")
+            return notice if url.startswith(ALPHA.origin) else Answer(429, "slow down", retry_after="120")
         one_bar = {"s": "ok", **dict.fromkeys("tohlcv", [1])}
         return Answer(200, json.dumps({**one_bar, "chart": {"result": []}, "url": url, "headers": dict(headers)}))
+
+
+class RealTimeClient(ScriptedClient):
+    """The same answers, at once, on the real clock."""
+
+    now, sleep = HttpClient.now, HttpClient.sleep

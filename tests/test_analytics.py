@@ -8,6 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from barloom.analytics import aliases, correlation
 from barloom.analytics.agreement import trust_weights
 from barloom.analytics.correlation import Banding
 from barloom.analytics.intraday import deepest_drawdowns
@@ -90,6 +91,12 @@ def test_a_source_that_is_never_compared_gets_no_weight():
     assert rows(trust_weights(frame(BARS, bars)), "source", "weight") == [("finnhub", 0.5), ("yahoo", 0.5)]
 
 
+def test_any_number_of_sources_get_weights():
+    bars = [bar(source=f"feed{number:03}", close=10.0 + (number == 100)) for number in range(101)]
+    weights = [weight for _, weight in rows(trust_weights(frame(BARS, bars), iterations=2), "source", "weight")]
+    assert len(weights) == 101 and sum(weights) == pytest.approx(1) and weights[100] < weights[0] / 10
+
+
 def assert_finds_correlated_pairs(spark, data_dir):
     exact = {(a, b): rest for a, b, *rest in map(dict.values, by_sql("exact_correlated_pairs", data_dir).to_pylist())}
     found = rows(analytics.correlated_symbol_pairs(spark, data_dir))
@@ -114,11 +121,24 @@ def test_correlated_pairs_near_the_threshold_and_among_many_copies(spark, tmp_pa
 
 @pytest.mark.parametrize("vectors", [0, 100, 10**6, 10**9])
 def test_bands_widen_with_the_data_and_keep_their_miss_rate(vectors):
-    banding = Banding.plan(vectors, 0.9, 0.002)
+    banding = Banding.plan(vectors, {width: vectors**2 / 2 / 2**width for width in range(64)}, 0.9, 0.002)
     assert 2**banding.width > vectors
     assert (1 - (1 - math.acos(0.9) / math.pi) ** banding.width) ** banding.bands <= 0.002
 
 
+def test_comparisons_stay_linear_under_a_market_factor():
+    chance = np.random.default_rng(9)
+    market = chance.normal(size=100)
+    for count in (500, 5_000):
+        returns = math.sqrt(0.4) * market + math.sqrt(0.6) * chance.normal(size=(count, 100))
+        listed = [(b"%d" % number, list(enumerate(own))) for number, own in enumerate(returns.tolist())]
+        vectors = frame("vector BINARY, returns MAP<INT, DOUBLE>", listed)
+        banding = Banding.plan(count, correlation._collisions(vectors), 0.9, 0.002)
+        signed = correlation._signatures(vectors, banding.width, banding.bands).selectExpr("explode(buckets)")
+        [(comparisons,)] = rows(signed.groupBy("col").count().selectExpr("sum(count * (count - 1) / 2)"))
+        assert comparisons < 50 * count
+
+
 def shared_bars(days):
     return [bar(symbol, START + timedelta(days=day)) for day, holders in enumerate(days) for symbol in holders]
 
@@ -131,6 +151,32 @@ def test_aliases_need_three_shared_bars_whoever_else_holds_them(spark, tmp_path,
     assert linked == [("S7", "S7", 2), ("S9", "S7", 2), ("x", "x", 3), ("y", "x", 3), ("z", "x", 3)]
 
 
+def test_placeholder_bars_with_different_least_holders_pair_nobody_up(monkeypatch):
+    pairs, pair_up = [], aliases._pairs_across_groups
+
+    def recorded(holdings):
+        pairs.extend(rows(pair_up(holdings)))
+        return pair_up(holdings)
+
+    monkeypatch.setattr(aliases, "_pairs_across_groups", recorded)
+    everyone = [f"S{number:03}" for number in range(800)]
+    days = [[least, *everyone] for least in "ABC"] + [[least, f"x{day}"] for least in "ABC" for day in range(3)]
+    groups = aliases.alias_groups(frame(BARS, shared_bars(days)))
+    assert rows(groups.where("group_size > 1")) == [(symbol, "S000", 800) for symbol in everyone]
+    assert pairs == []
+
+
+def test_a_history_is_stitched_under_the_symbol_that_traded_last():
+    old, new = series("OLD", [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]), series("ZNEW", [9.0, 2.0, 3.0, 4.0, None, 7.0, 8.0])[1:]
+    bars = frame(BARS, [*old, *new, bar("OLD", None), bar("ALONE", close=math.inf)])
+    stitched = aliases.stitched_bars(bars, aliases.alias_groups(bars))
+    assert rows(stitched, "current_symbol", "close", "original_symbol", "candidates") == [
+        *[("ALONE", math.inf, "ALONE", 1), ("ZNEW", 1, "OLD", 1)],
+        *[("ZNEW", close, "ZNEW", 2) for close in (2, 3, 4)],
+        *[("ZNEW", 5, "OLD", 2), ("ZNEW", 7, "ZNEW", 2), ("ZNEW", 8, "ZNEW", 1)],
+    ]
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_aliases_equal_the_all_pairs_answer_on_random_overlaps(spark, tmp_path, seed):
     chance = random.Random(seed)
@@ -153,3 +199,35 @@ def test_splits_are_told_from_spikes_and_crashes_and_adjusted_away(both_paths):
     assert set(rows(adjusted.where("symbol = 'TWICE'"), "close", "volume")) == {(20, 200), (20, 50), (20, 100)}
     others = "symbol != 'TWICE'"
     assert rows(adjusted.where(others).drop("split_factor")) == rows(bars.where(others).drop("ingestion_time"))
+
+
+def at_two_providers(bars):
+    return frame(BARS, [each | {"source": source} for each in bars for source in ("yahoo", "finnhub")])
+
+
+def test_a_split_gets_the_usual_factor_of_any_size_despite_the_days_own_move():
+    after = {"ROSE": 100 / 20 * 1.03, "FELL": 100 / 10 * 0.95, "REVERSE": 10_000.0, "ODD": 100 / 9, "CRASH": 18.0}
+    bars = [each for symbol, close in after.items() for each in series(symbol, [100.0] * 3 + [close] * 3)]
+    splits = rows(find_splits(at_two_providers(bars)), "symbol", "old_shares", "new_shares")
+    assert splits == [("FELL", 1, 10), ("ODD", 1, 9), ("REVERSE", 100, 1), ("ROSE", 1, 20)]
+
+
+def test_precision_and_recall_of_splits_among_crashes_in_noisy_series():
+    chance, bars, planted = random.Random(10), [], set()
+    for number in range(200):
+        is_split, move = number % 2, chance.uniform(0.005, 0.05)
+        old, new = chance.choice([(1, 2), (1, 3), (1, 4), (1, 5), (1, 10), (1, 20), (10, 1), (50, 1), (200, 1)])
+        fall, overnight_share = chance.uniform(0.5, 2), chance.random()
+        planted |= {(f"S{number}", old, new)} if is_split else set()
+        close, shares = 100.0, 1e6
+        for day in range(40):
+            opened = close * math.exp(chance.gauss(0, move / 2))
+            close, volume = opened * math.exp(chance.gauss(0, move)), math.exp(chance.gauss(0, 0.3))
+            if day == 20 and is_split:
+                opened, close, shares = opened * old / new, close * old / new, shares * new / old
+            elif day == 20:
+                opened, close, volume = opened / math.exp(fall * overnight_share), close / math.exp(fall), volume * 8
+            values = dict(open=opened, close=close, volume=int(shares * volume))
+            bars.append(bar(f"S{number}", START + timedelta(day), **values))
+    found = set(rows(find_splits(at_two_providers(bars)), "symbol", "old_shares", "new_shares"))
+    assert len(found & planted) >= 0.95 * len(planted) and len(found & planted) >= 0.9 * len(found)

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barloom.operators.components import component_roots
+from barloom.operators.numbering import numbered
 from barloom.operators.series import SLICE, Series
 from barloom.operators.skew import (
     GROUP_ROWS_SETTING,
@@ -19,7 +20,6 @@ from barloom.operators.skew import (
     join_salted,
     keep_matching,
     split_near,
-    thin_copies,
 )
 from barloom.operators.versions import latest_per_key
 from barloom.session import settings
@@ -125,11 +125,10 @@ def test_a_bloom_filter_parts_all_rows_and_misses_no_key(spark):
     assert near | far == set(rows(everything)) and not near & far
 
 
-def test_thinning_leaves_few_copies_and_loses_no_row(spark):
-    key = F.when(F.col("id") % 1000 == 0, F.col("id")).alias("key")
-    copies = spark.range(0, 60_000, 1, 2).select(key, F.lit("text").alias("other"))
-    thinned = rows(thin_copies(copies))
-    assert set(thinned) == set(rows(copies)) and len(thinned) < 70
+def test_rows_are_numbered_across_ranges(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        counted = numbered(spark.range(1_000), [F.desc("id")], "place")
+    assert rows(counted) == [(number, 999 - number) for number in range(1_000)]
 
 
 def test_components_follow_long_chains_hubs_and_cycles(both_paths):

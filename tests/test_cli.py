@@ -45,9 +45,12 @@ def test_commands_build_on_one_store(barloom, small_data_dir):
     assert barloom("copy-store --store @bars --output @bucketed --buckets 2")["bars"] > 0
     published = [barloom(f"publish --store @{name} --output @daily-{name}")["bars"] for name in ("bars", "bucketed")]
     assert published[0] == published[1] > 0
+    assert barloom("refresh --store @bucketed --screened @screened --output @daily-bucketed")["days"] > 0
+    assert barloom("stitch --store @bucketed --output @histories")["bars"] > 0
+    assert barloom("expire --cutoff 2024-02-17 --output @expiry")["recent"] > 0
 
 
-def test_live_commands_without_secrets_call_nobody(tmp_path, monkeypatch, capsys):
+def test_live_commands_without_secrets_call_nobody(tmp_path, monkeypatch, capsys, caplog):
     for name in CREDENTIALS:
         monkeypatch.delenv(name, raising=False)
     folders = ["--data", f"{tmp_path}/data", "--landing", f"{tmp_path}/landing", "--run-time", "2024-03-05T18:00"]
@@ -59,6 +62,7 @@ def test_live_commands_without_secrets_call_nobody(tmp_path, monkeypatch, capsys
     nightly, collect, restart, compact = map(json.loads, capsys.readouterr().out.splitlines())
     assert (nightly["stage"], collect["total"], collect["errors"], restart["total"]) == ("check", 2, 2, 2)
     assert compact["records"] > 0
+    assert 'B: alpha skipped; yahoo skipped; finnhub no_credential {"error":"missing FINNHUB_API_KEY"}' in caplog.text
 
 
 def test_fetching_a_day_without_runs_calls_nobody(barloom):

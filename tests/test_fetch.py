@@ -6,16 +6,17 @@ import urllib.request
 
 import pytest
 
-from barloom.plans.fetch import REQUESTS_PER_STEP, fetch, response_log
-from barloom.schemas import RUNS, WATCH_LIST
+from barloom.plans.fetch import REQUESTS_PER_STEP, fetch
+from barloom.schemas import RESPONSES, RUNS, WATCH_LIST
 from barloom.sources.provider_api import Answer, FetchPolicy, HttpClient, ProviderAccess
-from tests.scripted_provider import KEYS, ScriptedClient
-from tests.support import frame, records, rows, run
+from barloom.sources.run_log import RunLog
+from tests.scripted_provider import KEYS, RealTimeClient, ScriptedClient
+from tests.support import frame, records, response, rows, run
 
 
 @pytest.fixture
 def log(spark, tmp_path):
-    return response_log(spark, tmp_path / "responses")
+    return RunLog(spark, tmp_path / "responses")
 
 
 def fetch_run(log, client, symbols, keys=KEYS, step=REQUESTS_PER_STEP, **flags):
@@ -37,11 +38,37 @@ def test_each_request_is_made_once_and_lanes_together_keep_the_rate(log, calls):
 
 def test_retries_wait_as_asked_give_up_and_resume_where_they_failed(log, calls):
     assert fetch_run(log, ScriptedClient(calls), "SLOW,DOWN,FINE", only_yahoo=True) == 2 + 10 + 1
-    assert 120 <= pauses(log.read().where("symbol = 'SLOW'"))[0] < 130
+    assert pauses(log.read().where("symbol = 'SLOW'"))[0] >= 120
     assert all(pause >= 2**attempt for attempt, pause in enumerate(pauses(log.read().where("symbol = 'DOWN'"))))
     assert fetch_run(log, ScriptedClient(calls, "2024-03-05T20:00"), "SLOW,DOWN,FINE", only_yahoo=True) == 10
 
 
+@pytest.mark.parametrize("provider, wait", [("yahoo", 120), ("alpha", 20)])
+def test_a_throttle_or_a_notice_is_retried_after_the_wait_that_it_asks_for(log, calls, provider, wait):
+    assert fetch_run(log, ScriptedClient(calls), "SLOW", **{f"only_{provider}": True}) == 2
+    assert pauses(log.read()) == [wait]
+
+
+def test_five_symbols_take_five_time_slots_on_a_real_clock(log, calls):
+    assert fetch_run(log, RealTimeClient(calls), "A,B,C,D,E") == 15
+    assert 4 <= sum(pauses(log.read().where("source = 'yahoo'"))) < 5 and sum(pauses(log.read())) < 8
+
+
+def test_a_throttle_pauses_every_lane_of_its_provider(log, calls, monkeypatch):
+    monkeypatch.setattr(FetchPolicy, "wait_after", lambda *_: 2.5)
+    assert fetch_run(log, RealTimeClient(calls), "SLOW,A,B", only_yahoo=True) == 4
+    statuses = [status for _, status in rows(log.read(), "fetched_at", "http_status")]
+    assert pauses(log.read())[statuses.index(429)] >= 2.5
+
+
+def test_a_runs_calls_are_read_from_its_own_days_alone(log):
+    days = {1: "2024-03-01", 2: "2024-03-05T23:59", 3: "2024-03-06", 4: "2024-03-09"}
+    log.append(frame(RESPONSES, [response(number, run_id=number // 2, fetched=day) for number, day in days.items()]))
+    own = log.of_runs(frame(RUNS, [run(1)]))
+    assert rows(own, "response_id") == [(2,), (3,)] and len(own.inputFiles()) == 2
+    assert not log.of_runs(frame(RUNS, [run(7)])).inputFiles()
+
+
 def test_a_stopped_fetch_keeps_its_finished_steps(log, calls, monkeypatch):
     symbols, real, appends = ",".join(f"S{number}" for number in range(12)), log.append, iter([True, False])
     with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):

@@ -132,3 +132,9 @@ def test_the_quick_reader_agrees_with_the_tolerant_one_on_damaged_documents():
         given, compared = documents(source, *texts), ["symbol", "result_pos", "time", *VALUES]
         tolerant = zip_quotes(blocks_as_sent(given)).withColumns(values_from_text())
         assert rows(flatten(given), *compared) == rows(tolerant, *compared)
+
+
+def test_a_volume_with_an_exponent_is_exact_over_all_64_bits():
+    volumes = "[9.007199254740993E15, 9.223372036854775807E18]"
+    text = json.dumps(candles(v="@", note='a "1.234567890123456789e5" in a string')).replace('"@"', volumes)
+    assert rows(flatten(documents("finnhub", text)), "volume") == [(2**53 + 1,), (2**63 - 1,)]

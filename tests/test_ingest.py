@@ -1,14 +1,17 @@
 """Planning, judging and ingesting. Every response here is made up for the tests."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
 
-from barloom.operators.requests import expand_symbols, plan_requests, with_targets
+from barloom.operators.documents import documents
+from barloom.operators.pacing import send_times
+from barloom.operators.requests import expand_symbols, plan_requests, selected_requests, with_targets
 from barloom.operators.responses import judge_responses, throttled_calls
 from barloom.operators.statuses import entry_statuses, request_statuses, standing_records
-from barloom.operators.summaries import summary_digests, summary_pages
+from barloom.operators.summaries import outcome_report, run_summaries, summary_digests
 from barloom.plans import scheduled
 from barloom.plans.ingest import ingest, ingest_report, plan_restart
 from barloom.schemas import RESPONSES, RUNS, WATCH_LIST
@@ -124,20 +127,74 @@ def test_ingesting_again_or_after_a_stop_adds_no_copies(watch_list, landing, mon
         assert rows(landing.summaries.read(), "run_id", "total") == [(1, 2), (2, 1)]
 
 
+def test_ingesting_after_a_stopped_compaction_adds_no_copy(watch_list, landing, tmp_path, monkeypatch):
+    def stop_mid_swap(*_):
+        shutil.rmtree(tmp_path / "landing" / "raw" / "source=finnhub")
+        raise OSError("made-up crash")
+
+    runs, log = frame(RUNS, [run(only_finnhub=True)]), frame(RESPONSES, [response()])
+    ingest(runs, watch_list, log, landing)
+    with monkeypatch.context() as crash, pytest.raises(OSError, match="made-up"):
+        crash.setattr(landing.zones["raw"], "_write", stop_mid_swap)
+        landing.compact(date(2024, 3, 5))
+    ingest(runs, watch_list, log, landing)
+    assert landing.records().count() == 1
+
+
+def test_a_backfill_and_the_nightly_run_agree_on_answers_of_the_same_instant(watch_list, landing):
+    runs = frame(RUNS, [run(number, ",".join(map(str, range(20))), only_finnhub=True) for number in (1, 2)])
+    log = [response(100 - 20 * run_id + n, run_id=run_id, position=n) for run_id in (1, 2) for n in range(20)]
+    ingest(runs, watch_list, frame(RESPONSES, log), landing)
+    day = date(2024, 3, 5)
+    backfilled = documents(landing.as_writes(), first_day=day, last_day=day)
+    assert rows(backfilled, "tie_order.run_id") == rows(landing.documents(day), "run_id") == [(2,)] * 20
+
+
+def test_a_watch_list_of_any_length_is_expanded_in_order(spark):
+    long_list = spark.range(100_001).selectExpr("3 * (100000 - id) AS position", "string(100000 - id) AS symbol")
+    entries = expand_symbols(frame(RUNS, [run(1, None), run(2, ""), run(3, "0,1")]), long_list)
+    in_place = entries.where("string(position) = symbol").distinct().groupBy("run_id").count()
+    assert rows(in_place) == [(1, 100_001), (2, 100_001), (3, 2)] and entries.count() == 200_004
+
+
+def test_the_report_says_which_symbol_failed_where_and_why(watch_list, landing):
+    runs = frame(RUNS, [run(1, "A,B,C", only_finnhub=True, dry_run=True), run(2, ",")])
+    log = frame(RESPONSES, [response(1), response(2, position=1, body='{"s":"no_data"}')])
+    report = outcome_report(runs, ingest(runs, watch_list, log, landing, dry_run=True))
+    assert rows(report, "run_id", "symbol", "total", "yahoo_outcome", "finnhub_outcome", "finnhub_error") == [
+        (1, "A", 3, "skipped", "ok", None),
+        (1, "B", 3, "skipped", "shape", '{"s":"no_data"}'),
+        (1, "C", 3, "skipped", "no_response", '{"error":"no response"}'),
+        (2, None, 0, None, None, None),
+    ]
+
+
+def test_a_backlog_of_calls_carries_over_midnight_and_ends(watch_list, both_paths):
+    starts = {1: "2024-03-05T23:59:58", 2: "2024-03-05T23:59:59.5", 3: "2024-03-05T23:59:59.5", 4: "2024-03-06T01:00"}
+    runs = [run(number, "A,B", started, only_yahoo=True) for number, started in starts.items()]
+    runs = frame(RUNS, [*runs, run(5, "A", starts[2], only_alpha=True)])
+    timed = send_times(selected_requests(runs, watch_list), timeout=3)
+    assert rows(timed, "run_id", "wait_seconds", "held", "over_timeout") == [
+        *[(1, 0, False, False), (1, 1, False, False), (2, 0.5, True, False), (2, 1.5, True, False)],
+        *[(3, 2.5, True, False), (3, 3.5, True, True), (4, 0, False, False), (4, 1, False, False)],
+        (5, 0, False, False),
+    ]
+
+
 def test_a_dry_run_writes_nothing(watch_list, landing, tmp_path):
     entries = ingest(frame(RUNS, [run()]), watch_list, frame(RESPONSES, [response()]), landing, dry_run=True)
     assert rows(entries, "alpha_status", "finnhub_status", "finnhub_error") == [("error", "ok", None)]
     assert list(tmp_path.iterdir()) == []
 
 
-def test_a_long_summary_is_paged_and_reads_back_in_order(watch_list, landing):
-    symbols = ",".join(f"S{number}" for number in range(25, 0, -1))
+def test_a_long_summary_is_one_record_in_list_order(watch_list, landing, tiny_tasks, tmp_path):
+    symbols = ",".join(f"S{number}" for number in range(4_500, 0, -1))
     runs = frame(RUNS, [run(1, symbols, only_finnhub=True)])
     entries = entry_statuses(request_statuses(plan_requests(runs, watch_list), frame(RESPONSES, [response()])))
-    landing.store_summaries(summary_pages(runs, entries, page_entries=2))
-    assert landing.summaries.read().count() == 13
+    landing.store_summaries(run_summaries(runs, entries))
+    assert [len((tmp_path / name).read_text().splitlines()) for name in data_files(tmp_path)] == [1]
     digests = summary_digests(landing.summaries.read())
-    assert rows(digests, "total", "symbols", "failed_symbols") == [(25, symbols, symbols.removeprefix("S25,"))]
+    assert rows(digests, "total", "symbols", "failed_symbols") == [(4_500, symbols, symbols.removeprefix("S4500,"))]
 
 
 def test_a_new_work_list_does_not_keep_what_was_fetched_since(watch_list, tmp_path):
@@ -155,7 +212,7 @@ def run_scheduled_day(spark, watch_list, landing, tmp_path):
     log += [response(5, body=body, position=1, fetched="2024-03-06")]
     log += [response(6, ALPHA, run_id=2, has_credential=False)]
     store = BarStore(spark, tmp_path / "bars")
-    inputs = (frame(RUNS, runs), watch_list, frame(RESPONSES, log))
+    inputs = (frame(RUNS, runs), watch_list, lambda due: frame(RESPONSES, log).join(due, "run_id", "left_semi"))
     once_more = scheduled.Retries(1, 0)
     return lambda: (scheduled.run_day(*inputs, landing, store, date(2024, 3, 5), retries=once_more), store)
 

@@ -35,7 +35,8 @@ def access(calls):
 def test_a_run_is_recorded_fetched_and_stored_once(spark, inputs, landing, access, calls, tmp_path):
     run = new_run(spark, RunOptions(EVENING, " A, B ", only=["finnhub"]))
     for _ in range(2):
-        assert rows(fetch_and_ingest(inputs, run, access, landing), "total", "fetched_selected") == [(2, 2)]
+        report = fetch_and_ingest(inputs, run, access, landing)
+        assert rows(report, "symbol", "fetched_selected") == [("A", 2), ("B", 2)]
         assert (calls.value, inputs.runs.count(), landing.summaries.read().count()) == (2, 1, 1)
         assert rows(landing.records(), "storage_key") == [(f"finnhub/2024/03/05/{name}.json",) for name in "AB"]
     progress = RunProgress(spark, tmp_path / "progress", inputs.runs, inputs.watch_list)
@@ -45,7 +46,7 @@ def test_a_run_is_recorded_fetched_and_stored_once(spark, inputs, landing, acces
 def test_a_dry_run_calls_but_stores_nothing(spark, inputs, landing, access, tmp_path):
     run = new_run(spark, RunOptions(EVENING, "A,DOWN", ["yahoo"], dry_run=True))
     totals = fetch_and_ingest(inputs, run, access, landing)
-    assert rows(totals, "total", "fetched_selected") == [(2, 1)]
+    assert rows(totals, "symbol", "yahoo_outcome", "fetched_selected") == [("A", "ok", 1), ("DOWN", "transport", 1)]
     assert not (tmp_path / "landing").exists()
 
 
@@ -57,7 +58,7 @@ def test_a_restart_fetches_only_what_is_owed(spark, inputs, landing, access, cal
     first = new_run(spark, RunOptions(at("2024-03-05T17:00"), "A,B,A", ["yahoo", "finnhub"]))
     fetch_and_ingest(inputs, first, keyless, landing)
     totals = fetch_and_ingest(inputs, restart_runs(work_list(EVENING), EVENING), access, landing)
-    assert rows(totals, "total", "fetched_selected") == [(2, 2)] and calls.value == 3 + 2
+    assert rows(totals, "total", "fetched_selected") == [(2, 2)] * 2 and calls.value == 3 + 2
     assert work_list(at("2024-03-05T19:00")).isEmpty()
 
 

@@ -1,15 +1,18 @@
 """The shape of the physical plans, where it decides how a job behaves on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
 from barloom.operators.bars import document_bars
 from barloom.operators.documents import documents
+from barloom.operators.statuses import route, with_bodies
 from barloom.queries import analytics, ingest, monitoring, store, transform
 from barloom.queries.stages import flattening
-from barloom.session import settings
+from barloom.session import durable, settings
 from barloom.sources.inputs import Inputs
+from barloom.sources.landing import Landing
 
 
 @pytest.fixture
@@ -78,3 +81,14 @@ def test_one_days_bars_are_deduplicated_where_their_documents_are(plan_of):
 def test_slicing_long_series_keeps_the_plan_small(plan_of, tiny_tasks, query, scans):
     plan = plan_of(query)
     assert "_slice" in plan and plan.count("FileScan") == scans and len(plan) < 30_000
+
+
+def test_bodies_cross_one_exchange_and_a_landed_day_prunes_partitions(spark, small_data_dir, plan_of, tmp_path):
+    good = durable(route(ingest.fetch_status(spark, small_data_dir).where("status = 'ok'")))
+    records = with_bodies(good, Inputs(spark, small_data_dir).responses)
+    assert re.findall(r"Exchange hashpartitioning\(([a-z]+)", plan_of(lambda *_: records)) == ["source"]
+
+    landing, day = Landing.under(spark, tmp_path), date(2024, 3, 5)
+    landing.zones["raw"].append(records, arranged=True)
+    plan = plan_of(lambda *_: documents(landing.as_writes(), first_day=day, last_day=day))
+    assert plan.count("FileScan") == 1 and re.search(r"PartitionFilters: \[[^]]*fetch_date#\d+ >= 2024-03-05", plan)

@@ -6,17 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.plans.maintenance import MigrationReport, migrate_legacy, publish_daily_bars, screen_staged
+from barloom.plans.maintenance import MigrationReport, migrate_legacy, screen_staged
+from barloom.plans.publish import Refresh, load_and_refresh, publish_daily_bars
 from barloom.schemas import BARS, LEGACY_BARS, STAGED_BARS, WATCH_LIST
 from barloom.session import settings
 from barloom.sources.bar_store import BarStore
-from barloom.sources.file_table import FileTable
+from barloom.sources.file_table import FileTable, UnfinishedRewrite
+from barloom.sources.files import Location
 from barloom.sources.inputs import Inputs
 from barloom.sources.legacy_store import read_legacy_store
 from tests.support import at, bar, data_files, frame, rows
 
 ODD_SYMBOLS = ["BRK.B", "^IDX", "A+B", "0700", "700", "a", "A", "", "A%20B", "X:Y", "A/B", "A=X"]
-ODD_SYMBOLS += ["_A", "{A}", "~*", "株 "]
+ODD_SYMBOLS += ["_A", "{A}", "~*", "株 ", "^" * 90, "^" * 80, "A\x00B", "__HIVE_DEFAULT_PARTITION__", "~" + "0" * 64]
 LAYOUTS = pytest.mark.parametrize("buckets", [None, 2])
 
 
@@ -122,13 +124,42 @@ def test_a_merge_that_stops_between_deleting_and_renaming_loses_nothing(store, r
     with monkeypatch.context() as crash, pytest.raises(OSError, match="made-up"):
         crash.setattr(FileTable, "_write", stop_mid_swap)
         store.merge(bars(bar("A", "2024-01-03", close=1.0)))
-    assert rows(store.read(), "symbol") == [("B",)]
+    with pytest.raises(UnfinishedRewrite):
+        store.read()
 
     store.merge(bars(bar("A", "2024-01-03", close=2.0)))
     store.merge(bars(bar("C")))
     assert rows(store.read(), "symbol", "close") == [("A", 2), ("A", 10), ("B", 10), ("C", 10)]
 
 
+def test_a_merge_that_stops_while_moving_files_in_is_unreadable_until_finished(spark, tmp_path, monkeypatch):
+    inputs, move = Inputs(spark, str(tmp_path)), Location.move_files
+    store = BarStore(spark, inputs.path("stored_bars"))
+    store.replace(bars(bar("A"), bar("B")))
+
+    def move_half(source, depth, target):
+        move(source / "symbol=A", depth - 1, target / "symbol=A")
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as crash, pytest.raises(OSError, match="made-up"):
+        crash.setattr(Location, "move_files", move_half)
+        store.merge(bars(bar("A", "2024-01-03"), bar("B", "2024-01-03")))
+    with pytest.raises(UnfinishedRewrite):
+        inputs.table("stored_bars")
+    store.table.recover()
+    assert rows(inputs.stored_bars, "symbol") == [("A",), ("A",), ("B",), ("B",)]
+
+
+def test_a_merge_writes_kept_rows_once_and_files_do_not_pile_up(spark, root, monkeypatch):
+    table, overwritten, write = FileTable(spark, root, "id INT, part INT", ["part"]), [], FileTable._write
+    table.append(frame("id INT, part INT", [(number, 1) for number in range(100)]))
+    monkeypatch.setattr(FileTable, "_write", lambda *arguments: overwritten.append(write(*arguments)))
+    for number in range(97, 103):
+        table.upsert(frame("id INT, part INT", [(number, 1)]), ["id"])
+    assert overwritten == [1] * 6 and rows(table.read()) == [(number, 1) for number in range(103)]
+    assert len(data_files(root)) <= 5
+
+
 def test_an_append_ignores_what_a_killed_job_left_behind(spark, root):
     table = FileTable(spark, root, "id INT, part INT", ["part"])
     row = frame("id INT, part INT", [(1, 1)])
@@ -170,7 +201,7 @@ def test_a_range_read_opens_only_the_folders_that_it_needs(store):
 
 @LAYOUTS
 def test_a_store_can_serve_as_the_table_of_stored_bars(spark, tmp_path, buckets):
-    inputs, given = Inputs(spark, str(tmp_path)), bars(bar("0700"), bar("B", None))
+    inputs, given = Inputs(spark, str(tmp_path)), bars(bar("0700"), bar("B", None), bar(""), bar("^" * 90))
     BarStore(spark, inputs.path("stored_bars"), buckets).replace(given)
     assert rows(inputs.stored_bars) == rows(given)
 
@@ -211,3 +242,17 @@ def test_publishing_again_adds_no_rows(tmp_path):
     offers = bars(bar(source="finnhub"), bar(close=7.0), bar(source="alpha_vantage", low=0.0), bar(source="trialfeed"))
     for _ in range(2):
         assert rows(publish_daily_bars(offers, tmp_path).read(), "source", "close", "providers") == [("yahoo", 7, 2)]
+
+
+def test_a_stopped_refresh_is_finished_and_a_rejected_revision_hides_nothing(store, tmp_path, monkeypatch):
+    stored = bars(bar("A"), bar("A", "2023-12-29"), bar("B"))
+    store.replace(stored)
+    published = publish_daily_bars(stored, tmp_path / "daily")
+    december = data_files(tmp_path / "daily" / "year=2023")
+    staged = frame(STAGED_BARS, [bar(row_id=1, close=7.0), bar(row_id=2, close=-1.0), bar("C", row_id=3)])
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(published, "upsert", lambda *_: 1 / 0)
+        load_and_refresh(staged, store, published, tmp_path)
+    assert load_and_refresh(staged, store, published, tmp_path) == Refresh(bars=2, days=2)
+    assert rows(published.read(), "symbol", "close") == [("A", 7), ("A", 10), ("B", 10), ("C", 10)]
+    assert data_files(tmp_path / "daily" / "year=2023") == december

@@ -6,10 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from barloom.schemas import RUNS, WATCH_LIST
 from barloom.sources.inputs import TABLE_SCHEMAS, Inputs
 from barloom.streaming.bars import HourlyCandles, LatestBars, ProviderMatch, RawToBars
 from barloom.streaming.responses import ErrorRates, RouteResponses, RunProgress, ThrottleBursts
-from tests.support import arrow_table, assert_same, at, bar, by_sql, response, rows
+from tests.support import arrow_table, assert_same, at, bar, by_sql, data_files, frame, response, rows, run
 
 # Each stream's definition, with its input table, its job and the job's further arguments.
 STREAMS = {
@@ -89,10 +90,23 @@ def test_a_late_call_joins_two_bursts(spark, tmp_path):
     ]
 
 
-def test_a_stream_with_a_lateness_forgets_old_state_and_keeps_what_it_published(spark, tmp_path):
-    feed, job = Feed(spark, tmp_path, "responses"), ErrorRates(spark, tmp_path / "job", lateness="1 day")
-    job.drain(feed.add([*(response(number) for number in range(50)), response(50, fetched="2024-03-09")]))
-    query = job.start(feed.add([response(1), response(51, fetched="2024-03-08T12:00")]))
+@pytest.mark.parametrize("job_class", [ErrorRates, ThrottleBursts])
+def test_counting_calls_keeps_no_state_and_touches_only_a_batchs_days(spark, tmp_path, job_class):
+    feed, job = Feed(spark, tmp_path, "responses"), job_class(spark, tmp_path / "job")
+    job.drain(feed.add([response(number, http_status=429) for number in range(50)]))
+    written = data_files(tmp_path / "job" / "cells")
+    query = job.start(feed.add([response(51, http_status=429, fetched="2020-03-08T12:00")] * 2))
     query.awaitTermination()
-    assert rows(job.read(), "calls") == [(1,)] * 6 + [(50,)] * 3
-    assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) == 2 + 6
+    assert set(rows(job.read(), "calls")) == {(1,), (50,)}
+    assert written < data_files(tmp_path / "job" / "cells") and not query.lastProgress["stateOperators"]
+
+
+def test_progress_is_redone_for_touched_runs_only_and_waits_for_unknown_ones(spark, tmp_path):
+    runs = [run(number, "A,B", f"2024-03-0{number}", only_finnhub=True) for number in (1, 2, 3, 4)]
+    early, late = (RunProgress(spark, tmp_path / "job", frame(RUNS, runs[:n]), frame(WATCH_LIST, [])) for n in (2, 4))
+    feed = Feed(spark, tmp_path, "responses")
+    early.drain(feed.add([response(number, run_id=number) for number in (1, 2, 3)]))
+    written = data_files(tmp_path / "job" / "runs" / "run_date=2024-03-01")
+    progress = late.drain(feed.add([response(4, run_id=2, position=1, fetched="2024-03-09")]))
+    assert rows(progress, "run_id", "state") == [(1, "partial"), (2, "complete"), (3, "partial"), (4, "waiting")]
+    assert written == data_files(tmp_path / "job" / "runs" / "run_date=2024-03-01") != set()

@@ -33,7 +33,7 @@ def inputs(spark, small_data_dir, monkeypatch, tmp_path):
 
 def test_the_daily_transform(spark, inputs, tmp_path):
     store, expected = BarStore(spark, tmp_path / "bars"), by_sql("daily_bars_job", inputs.data_dir)
-    assert transform_day(inputs.raw_writes, store, FETCH_DAY, RUN_TIME) == expected.num_rows
+    assert transform_day(inputs.raw_writes, store, FETCH_DAY, RUN_TIME).bars == expected.num_rows
     assert_same(store.read(), expected)
 
 

@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from barloom.operators.documents import documents
-from barloom.plans import transform
-from barloom.plans.maintenance import compact_raw_files
+from barloom.plans import maintenance, transform
+from barloom.plans.maintenance import compact_raw_files, expire_documents
 from barloom.plans.transform import backfill, catch_up, pending_days, transform_day
 from barloom.schemas import BARS, FILE_WRITES
 from barloom.sources.bar_store import BarStore
@@ -52,7 +52,7 @@ def test_the_daily_job_keeps_odd_names_and_skips_everything_else(spark, store, t
     files |= {"finnhub/2024/02/07/CUT.json": good[:20], "finnhub/2024/02/07/EMPTY.json": ""}
     tree = plant(tmp_path / "raw {1}+%", files)
     for days in ((), (DAY, DAY)):
-        assert transform_day(read_raw_folder(spark, tree, *days), store, DAY, RUN_TIME) == len(symbols)
+        assert transform_day(read_raw_folder(spark, tree, *days), store, DAY, RUN_TIME).bars == len(symbols)
         assert rows(store.read(), "symbol", "ingestion_time") == [(symbol, RUN_TIME) for symbol in symbols]
 
 
@@ -60,12 +60,12 @@ def test_a_missing_folder_gives_no_rows_and_the_same_columns(spark, store, tmp_p
     for days in ((), (DAY, DAY)):
         missing = read_raw_folder(spark, tmp_path / "nowhere", *days)
         assert documents(missing).dtypes == documents(frame(FILE_WRITES, [])).dtypes
-        assert transform_day(missing, store, DAY, RUN_TIME) == 0
+        assert transform_day(missing, store, DAY, RUN_TIME).bars == 0
 
 
 def test_merging_a_day_keeps_what_replacing_would_erase(store):
     store.replace(frame(BARS, [bar("A", "2024-02-01")]))
-    assert transform_day(day_writes(7), store, DAY, RUN_TIME, merge=True) == 1
+    assert transform_day(day_writes(7), store, DAY, RUN_TIME, merge=True).bars == 1
     assert rows(store.read(), "source") == [("finnhub",), ("yahoo",)]
     transform_day(day_writes(7), store, DAY, RUN_TIME)
     assert rows(store.read(), "source") == [("finnhub",)]
@@ -118,3 +118,27 @@ def test_compaction_keeps_the_last_write_of_each_zone(tmp_path):
     for _ in range(2):
         compacted = compact_raw_files(frame(FILE_WRITES, writes), tmp_path).read()
         assert rows(compacted, "zone", "write_id", "writes", "versions") == [("errors", 4, 1, 1), ("raw", 1, 3, 2)]
+
+
+def test_a_range_of_years_lists_only_its_own_days(spark, tmp_path):
+    days = ["2020/06/14", "2020/06/15", "2020/12/01", "2022/01/01", "2024/02/07", "2024/02/08", "2025/01/01"]
+    tree = plant(tmp_path, {f"yahoo/{day}/A.json": "{}" for day in days})
+    found = read_raw_folder(spark, tree, date(2020, 6, 15), DAY)
+    assert rows(found, "path") == [(f"yahoo/{day}/A.json",) for day in days[1:5]]
+
+
+def test_only_old_documents_that_are_fully_repeated_expire(spark, tmp_path, monkeypatch):
+    bars_by_day = {1: ["2024-01-01", "2024-01-02"], 2: ["2024-01-02"], 3: [], 7: ["2024-01-02"], 8: ["2024-01-02"]}
+    payloads = {day: finnhub_json(dict.fromkeys(times, day)) for day, times in bars_by_day.items()}
+    writes = frame(FILE_WRITES, [write(day, f"finnhub/2024/02/0{day}/A.json", text) for day, text in payloads.items()])
+    for _ in range(2):
+        decisions = rows(expire_documents(writes, tmp_path, DAY), "fetch_date", "winning_bars", "decision")
+        assert [row[1:] for row in decisions] == [
+            *[(1, "needed"), (0, "expired"), (0, "no_bars")],
+            *[(0, "recent"), (1, "recent")],
+        ]
+        assert rows(spark.read.parquet(f"{tmp_path}/retained"), "write_id") == [(1,), (3,), (7,), (8,)]
+        assert rows(spark.read.parquet(f"{tmp_path}/expired"), "path") == [("finnhub/2024/02/02/A.json",)]
+    monkeypatch.setattr(maintenance, "drop_matching", lambda standing, _: standing.where("write_id > 2"))
+    with pytest.raises(RuntimeError, match="do not rebuild"):
+        expire_documents(writes, tmp_path / "faulty", DAY)
