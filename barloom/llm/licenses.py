@@ -46,8 +46,7 @@ def scan_licenses(
     texts = files.select(key.alias("key"), "path", F.lower(whole_text()).alias("text"))
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
     passages = texts.where(_has_cue(F.col("text"))).select("key", F.explode(_passages(is_license_file)).alias("text"))
-    passages = durable(passages)
-    matches = join_salted(passages, match_templates(passages.select("text").distinct(), templates, threshold), ["text"])
+    matches = match_templates(passages, templates, threshold)
     # A bare reservation of rights often stands above a grant, and counts only by itself.
     finding = F.struct((F.col("license") != RESERVED).alias("grants"), "terms", "similarity", "license")
     own = durable(matches.groupBy("key").agg(F.max(finding).alias("own")))
@@ -69,15 +68,17 @@ def scan_licenses(
 
 
 def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
-    """The distinct lower-case ``text`` rows whose TF-IDF cosine with some template reaches ``threshold``.
+    """The rows whose lower-case ``text`` has a TF-IDF cosine of at least ``threshold`` with some template.
 
     Each gets the nearest template's ``license`` and ``similarity``, and the number of ``terms`` that they share. A
-    passage that is equally near to two licences names neither. Only shared terms are ever multiplied.
+    passage that is equally near to two licences names neither. Headers repeat, so each distinct text is scored
+    once, and only shared terms are ever multiplied.
     """
     vocabulary, unknown_idf = _template_index(passages.sparkSession, templates)
     terms = F.regexp_extract_all(F.regexp_replace("text", _IGNORED, ""), F.lit(_TERM), 0)
-    passages = passages.withColumn("digest", F.unhex(F.md5("text")))
-    counts = passages.repartition("digest").select("digest", F.explode(terms).alias("term")).groupBy("digest", "term")
+    passages = durable(passages.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    distinct = passages.select("digest", "text").dropDuplicates(["digest"])
+    counts = distinct.select("digest", F.explode(terms).alias("term")).groupBy("digest", "term")
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unknown_idf))
     vectors = counts.count().join(F.broadcast(vocabulary), "term", "left").withColumn("weight", weight)
     norms = vectors.groupBy("digest").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
@@ -88,7 +89,7 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], t
         F.max(F.struct("similarity", "license", "terms")).alias("best"),
         F.min(F.struct(-F.col("similarity"), "license"))["license"].alias("rival"),
     )
-    return passages.join(best.where("best.license = rival"), "digest").select("text", "best.*")
+    return join_salted(passages, best.where("best.license = rival").select("digest", "best.*"), ["digest"])
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, float]:

@@ -84,7 +84,8 @@ def test_small_chunks_in_several_parts(spark, encode, library_ids, tmp_path, bit
     read = rows(files.read_documents(), "start", "doc_id", "ids")
     assert [(doc_id, ids) for _, doc_id, ids in read] == [(i, packed(library_ids(text))) for i, text in given_rows]
     index = sorted(records(files.index()), key=lambda chunk: chunk["start"])
-    assert [chunk["start"] + chunk["n_ids"] for chunk in index] == [*(chunk["start"] for chunk in index[1:]), len(stream)]
+    ends = [chunk["start"] + chunk["n_ids"] for chunk in index]
+    assert ends == [*(chunk["start"] for chunk in index[1:]), len(stream)]
     assert sum(chunk["n_ids"] != 8 for chunk in index) <= len({chunk["part"] for chunk in index}) == 4
     assert b"".join(ids for _, ids in rows(files.read_range(13, 301))) == packed(stream[13:301])
     assert rows(files.read_range(len(stream), len(stream) + 5)) == []
