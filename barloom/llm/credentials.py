@@ -29,6 +29,7 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _LOOSE_VALUE = r"""[^\s"',;&<>\[\]]"""
 _SECRET_NAME = "password|passwd|secret|token|api_?key"
+_PASSWORD_NAME = "passphrase|pass|pwd"
 _IDENTIFIER_NAME = "user(?:_?(?:name|id))?|uid|login|(?:client|app|key|tenant)_?id|account_?(?:name|s?id)"
 _ENDPOINT_NAME = "host(?:name)?|server|endpoint"
 _IN_URL = r"[^\s:/@\[\]]"
@@ -43,7 +44,7 @@ CERTAIN_RULES = (
 WEAK_RULES = (
     Rule(
         "password",
-        f"(?<![A-Za-z])(?i:{_SECRET_NAME}|passphrase|pass|pwd){_IS}{_LOOSE_VALUE}{{4,}}"
+        f"(?<![A-Za-z])(?i:{_SECRET_NAME}|{_PASSWORD_NAME}){_IS}{_LOOSE_VALUE}{{4,}}"
         f"|(?<=:)(?<=://{_IN_URL}{{1,128}}:){_IN_URL}++(?=@)",
     ),
     Rule("key", "[A-Za-z0-9+/_-]{20,}={0,2}", "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
@@ -64,8 +65,8 @@ _RULES = (*CERTAIN_RULES, *WEAK_RULES, _SCOPE_BREAK)
 # For each weak secret, the kinds that confirm it; then for the other parts, the confirmed secrets that do.
 _SECRET_COMPLEMENTS = {"password": ("access", "identifier", "endpoint"), "key": ("access", "identifier")}
 _CONTEXT_COMPLEMENTS = dict.fromkeys(("identifier", "endpoint"), ("assign", "password", "key"))
-# Every text with a secret matches one of these, which are far quicker to rule out than the rules themselves.
-_CUES = ("[A-Za-z0-9+/_-]{16}", f"[:=](?:(?<=[\\x20\"'][:=])|(?<=(?i:{_SECRET_NAME}|phrase|pass|pwd)[:=])|//)")
+# A sign after a name, a space or a quote. Looking back from the sign is far quicker than trying each name everywhere.
+_SIGN_CUE = f"""[:=](?<=(?i:{_SECRET_NAME}|{_PASSWORD_NAME}|{_IDENTIFIER_NAME}|[ "'])[:=])"""
 
 
 def scan_secrets(documents: DataFrame, reach: int = 256) -> DataFrame:
@@ -101,7 +102,10 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int
 
 
 def _has_cue() -> Column:
-    return any_of(whole_text().rlike(cue) for cue in _CUES)
+    """A quick test that every text with a secret passes, and most others do not."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    has_sign = (text.contains(":") | text.contains("=")) & text.rlike(_SIGN_CUE)
+    return has_sign | text.contains("://") | text.contains("AKIA") | text.rlike("[0-9a-f]{32}")
 
 
 def _with_spans(documents: DataFrame, reach: int) -> DataFrame:
@@ -165,8 +169,8 @@ def _complemented(candidates: DataFrame, partners: DataFrame, complements: dict,
     """
 
     def stretches(margin: int) -> Column:
-        first, last = ((place / max(reach, 1)).cast("int") for place in (F.col("start") - margin, F.col("end") + margin))
-        return F.explode(F.sequence(first, last)).alias("stretch")
+        ends = (F.col("start") - margin, F.col("end") + margin)
+        return F.explode(F.sequence(*((end / max(reach, 1)).cast("int") for end in ends))).alias("stretch")
 
     wanted = {kind for kinds in complements.values() for kind in kinds}
     partner = F.struct("kind", "start", "end").alias("partner")
