@@ -23,6 +23,7 @@ _WORDS = Cutter.of_words(~byte_set(BLANKS))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The ranks of this many shingles fit a processor's cache.
 _SHINGLES_AT_ONCE = 1_024
+_MAX_ROWS = 5
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -51,8 +52,10 @@ class CirculantMinHash:
     seed: int = 0
 
     @classmethod
-    def for_threshold(cls, similarity: float, miss_rate: float = 1e-7, rows: int = 5) -> CirculantMinHash:
+    def for_threshold(cls, similarity: float, miss_rate: float = 1e-7) -> CirculantMinHash:
         """Enough bands that two sets of just this ``similarity`` share none only at the ``miss_rate``."""
+        # Bands are as tall as still lets such a pair share one in ten.
+        rows = next((rows for rows in range(_MAX_ROWS, 1, -1) if similarity**rows >= 0.1), 1)
         return cls(1 if similarity == 1 else math.ceil(math.log(miss_rate) / math.log1p(-(similarity**rows))), rows)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
