@@ -32,7 +32,8 @@ def locate_writes(
     wanted = any_of(_under_days(folder, *days) for folder in folders)
     if "landed" in writes.columns:
         zone, source, day = (F.col("landed")[name] for name in ("zone", "source", "fetch_date"))
-        writes = writes.where(zone.isin(*zones) & source.isin(*sources) & day.between(*days)).drop("landed")
+        in_range = day.between(*(F.lit(bound.isoformat()).cast("date") for bound in days))
+        writes = writes.where(zone.isin(*zones) & source.isin(*sources) & in_range).drop("landed")
     located = writes.where(wanted).withColumns(storage_key_parts(F.col("path")))
     return located.where(F.col("fetch_date").isNotNull())
 

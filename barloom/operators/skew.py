@@ -132,7 +132,9 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def drop_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that :func:`keep_matching` would leave out. However many the keys, these stay out of the shuffle."""
+    """The rows that :func:`keep_matching` would leave out. Those that a Bloom filter clears are not shuffled."""
+    # Equal values hash alike only if they have the same type.
+    unwanted = unwanted.to(rows.select(*unwanted.columns).schema.toNullable())
     keys = unwanted.distinct()
     few = fetch_if_small(keys)
     if few is not None:
