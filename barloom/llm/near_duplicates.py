@@ -6,7 +6,7 @@ yet the pairs of a bucket are never listed:
 1. Documents with equal shingle sets are linked outright, and only one of them goes on.
 2. Each member of a bucket is compared with the bucket's anchor. That settles a group of close copies in linear time.
 3. In the buckets that still span several groups, a member is ruled out if too few of its shingles occur in any other
-   group. That settles documents that merely share a passage, also in linear time.
+   group. That settles documents that merely share a passage, and copies edited too far, also in linear time.
 4. What is left is compared in tiles of bounded size, each of which gives only a spanning forest of its links.
 """
 
@@ -78,8 +78,8 @@ def group_near_duplicates(
 
     others = members.where("doc_id != anchor").join(groups, F.col("doc_id") == F.col("node"), "left")
     unsettled = durable(_spanning(others.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("group"))))
-    viable = unsettled.join(_viable(unsettled, sets, similarity), "doc_id", "semi")
-    remaining = _tile_links(_tiles(durable(viable), sets, block_shingles), similarity)
+    viable = durable(_viable(unsettled, sets, similarity))
+    remaining = _tile_links(_tiles(viable, sets, block_shingles), similarity)
 
     roots = _components(groups.union(remaining).union(copies.select("doc_id", "root")))
     component = F.coalesce("root", "doc_id")
@@ -166,28 +166,35 @@ def _spanning(members: DataFrame) -> DataFrame:
 
 
 def _viable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that might have a link to another group, because enough of their shingles occur in one."""
-    own_sets = sets.join(members.select("doc_id", "group").distinct(), "doc_id")
+    """The members that might have a link to another group, each with its ``size``.
+
+    At best a member shares all its shingles that occur in other groups, and with the smallest set of its bucket.
+    """
+    own_sets = durable(sets.join(members.select("doc_id", "group").distinct(), "doc_id"))
     size = F.size("shingles").cast("bigint").alias("size")
-    postings = durable(own_sets).select("doc_id", "group", size, "shingles")
-    postings = postings.select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
+    postings = own_sets.select("*", size).select("doc_id", "group", "size", F.explode("shingles").alias("shingle"))
     crossing = postings.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("crosses")).where("crosses")
     counts = join_salted(postings, crossing.select("shingle"), ["shingle"], "semi").groupBy("doc_id", "size").count()
-    return counts.where(similarity.reached(F.col("count"), F.col("size"))).select("doc_id")
+    covered = counts.where(similarity.reached(F.col("count"), F.col("size"))).groupBy("doc_id")
+    left = durable(members.join(covered.agg(F.min("size").alias("size"), F.max("count").alias("shared")), "doc_id"))
+    smallest = left.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    union = F.col("size") + F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
+    return join_salted(left, smallest, ["bucket"]).where(similarity.reached(F.col("shared"), union))
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
     """Deal each bucket into blocks, and send a member's set to every tile, or pair of blocks, that its own is in.
 
-    The blocks of a bucket's largest group are not paired with each other, so a few strays beside a huge group cost
-    only linear work.
+    The inner blocks, those of a bucket's largest group, are not paired with each other. So a few strays beside a huge
+    group cost only linear work, and the fewer they are, the more tasks can share it.
     """
-    load = F.greatest(F.size("shingles"), F.lit(_LEAST_LOAD)).alias("load")
-    loads = members.join(sets.select("doc_id", load), "doc_id").groupBy("bucket", "group").agg(F.sum("load").alias("load"))
+    loads = members.groupBy("bucket", "group").agg(F.sum(F.greatest("size", F.lit(_LEAST_LOAD))).alias("load"))
+    stray_load = F.sum("load") - F.max("load")
+    inner_block = F.least(F.greatest(stray_load, F.lit(block_shingles / 16)), F.lit(block_shingles))
     layouts = loads.groupBy("bucket").agg(
         F.max_by("group", F.struct("load", "group")).alias("largest"),
-        F.ceil(F.max("load") / block_shingles).alias("inner"),
-        F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("outer"),
+        F.ceil(F.max("load") / inner_block).alias("inner"),
+        F.ceil(stray_load / block_shingles).alias("outer"),
     )
     inner, outer, digest = F.col("inner"), F.col("outer"), F.xxhash64("doc_id")
     in_largest = F.col("group") == F.col("largest")

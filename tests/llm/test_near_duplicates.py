@@ -29,7 +29,12 @@ def edited(text: str, edits: int, seed: int) -> str:
 def tiled_rows(monkeypatch):
     """The number of sets that each search sends to tiles."""
     counts, link = [], near_duplicates._tile_links
-    monkeypatch.setattr(near_duplicates, "_tile_links", lambda tiles, by: counts.append(tiles.count()) or link(tiles, by))
+
+    def counted(tiles, similarity):
+        counts.append(tiles.count())
+        return link(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counted)
     return counts
 
 
@@ -68,6 +73,15 @@ def test_hot_copies_and_a_common_passage_need_no_tiles(tiled_rows):
     assert tiled_rows == [0]
 
 
+def test_a_crowd_of_copies_edited_just_too_far_needs_no_tiles(tiled_rows):
+    def variant(number: int) -> str:
+        places = {number % 10 + offset for offset in (10, 40, 70, 100)}
+        return " ".join(f"own{number}" if place in places else f"w{place}" for place in range(150))
+
+    groups = group_near_duplicates(documents([numbered_words(0, 150), *map(variant, range(500))]), Similarity(0.85))
+    assert groups.where("kept").count() == 501 and tiled_rows == [0]
+
+
 def test_one_row_of_each_group_stays_when_nothing_may_be_broadcast(tiny_tasks):
     long = prose(3, 100_000)
     given_rows = [(9, long), (4, edited(long, 50, 0)), (5, "a b"), (5, "a b"), (5, "other"), (6, "A B"), (None, "a b")]
