@@ -151,7 +151,7 @@ def test_aliases_need_three_shared_bars_whoever_else_holds_them(spark, tmp_path,
     assert linked == [("S7", "S7", 2), ("S9", "S7", 2), ("x", "x", 3), ("y", "x", 3), ("z", "x", 3)]
 
 
-def test_placeholder_bars_with_different_least_holders_pair_nobody_up(monkeypatch):
+def test_the_holders_of_placeholder_bars_are_linked_without_being_paired(monkeypatch):
     pairs, pair_up = [], aliases._pairs_across_groups
 
     def recorded(holdings):
@@ -163,7 +163,8 @@ def test_placeholder_bars_with_different_least_holders_pair_nobody_up(monkeypatc
     days = [[least, *everyone] for least in "ABC"] + [[least, f"x{day}"] for least in "ABC" for day in range(3)]
     groups = aliases.alias_groups(frame(BARS, shared_bars(days)))
     assert rows(groups.where("group_size > 1")) == [(symbol, "S000", 800) for symbol in everyone]
-    assert pairs == []
+    # None of the 319,600 pairs of placeholder holders is among those compared.
+    assert pairs == [("C", "x1", 1), ("C", "x2", 1)]
 
 
 def test_a_history_is_stitched_under_the_symbol_that_traded_last():
