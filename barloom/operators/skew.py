@@ -131,8 +131,12 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_null_safe(rows, _broadcast(few, keys), keys.columns, "left_semi")
 
 
-def drop_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that :func:`keep_matching` would leave out. Those that a Bloom filter clears are not shuffled."""
+def drop_matching(rows: DataFrame, unwanted: DataFrame, regroup_by: Sequence[str] = ()) -> DataFrame:
+    """The rows that :func:`keep_matching` would leave out.
+
+    They stay in their tasks, unless the keys are too many to broadcast and a Bloom filter cannot clear them. Such
+    rows are shuffled, and then brought together again by the columns ``regroup_by``.
+    """
     # Equal values hash alike only if they have the same type.
     unwanted = unwanted.to(rows.select(*unwanted.columns).schema.toNullable())
     keys = unwanted.distinct()
@@ -140,7 +144,8 @@ def drop_matching(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     if few is not None:
         return join_null_safe(rows, _broadcast(few, keys), keys.columns, "left_anti")
     near, far = split_near(rows, unwanted, keys.columns)
-    return far.unionByName(join_salted(near, keys, keys.columns, "left_anti").hint("rebalance"))
+    cleared = join_salted(near, keys, keys.columns, "left_anti")
+    return far.unionByName(cleared.hint("rebalance", *regroup_by) if regroup_by else cleared)
 
 
 def split_near(rows: DataFrame, batch: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from barloom.functions.prices import broken_rules
 from barloom.functions.times import utc_day
-from barloom.operators.bars import document_bars, latest_deliveries, newest_bars
+from barloom.operators.bars import document_bars, latest_deliveries
 from barloom.operators.documents import compacted_files, documents
 from barloom.operators.legacy import typed_bars, unplaceable_rows
 from barloom.operators.skew import drop_matching
-from barloom.schemas import BAR_KEY, DOCUMENT_KEY, FILE_WRITES, LEGACY_BARS, STAGED_BARS
+from barloom.schemas import BAR_KEY, DOCUMENT_KEY, FILE_WRITES, LEGACY_BARS, STAGED_BARS, VALUES
 from barloom.session import durable
 from barloom.sources.bar_store import BarStore
 from barloom.sources.file_table import FileTable
@@ -87,10 +87,9 @@ def expire_documents(writes: DataFrame, root: str, cutoff: date) -> DataFrame:
     Returns each document's ``bars``, its ``winning_bars`` and the ``decision``.
     """
     standing = documents(writes)
-    bars = durable(document_bars(standing).select(*DOCUMENT_KEY, "timestamp"))
-    winners = bars.groupBy(*BAR_KEY).agg(F.max("fetch_date").alias("fetch_date"))
+    bars = durable(_bar_digests(standing))
     decided = standing.select(*DOCUMENT_KEY, "path")
-    for name, counted in (("bars", bars), ("winning_bars", winners)):
+    for name, counted in (("bars", bars), ("winning_bars", _winners(bars))):
         counts = counted.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias(name))
         decided = decided.join(counts, list(DOCUMENT_KEY), "left").fillna(0, [name])
     decision = (
@@ -108,12 +107,21 @@ def expire_documents(writes: DataFrame, root: str, cutoff: date) -> DataFrame:
         return table.read({"cutoff": [cutoff]})
 
     retained = save("retained", FILE_WRITES, drop_matching(standing, expired))
-    if _checksum(newest_bars(documents(retained))) != _checksum(newest_bars(standing)):
+    if _checksum(_bar_digests(documents(retained))) != _checksum(bars):
         raise RuntimeError(f"The documents retained under {root} do not rebuild the same bars.")
     save("expired", "path STRING", expired)
     return decided.drop("path")
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    """The number of distinct rows and a digest of them, in any order."""
-    return tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first())
+def _bar_digests(standing: DataFrame) -> DataFrame:
+    digest = F.xxhash64(F.to_json(F.struct(*BAR_KEY, *VALUES)))
+    return document_bars(standing).select(*DOCUMENT_KEY, "timestamp", digest.alias("digest"))
+
+
+def _winners(bars: DataFrame) -> DataFrame:
+    return bars.groupBy(*BAR_KEY).agg(*(F.max_by(name, "fetch_date").alias(name) for name in ("fetch_date", "digest")))
+
+
+def _checksum(bars: DataFrame) -> tuple:
+    """The size and a digest of the store that these bars would make."""
+    return tuple(_winners(bars).agg(F.count("*"), F.bit_xor("digest")).first())

@@ -161,7 +161,7 @@ class FileTable:
                 changed = self._save(self._not_outdated(incoming, key, order), journal / "changed")
             touched = self._values_in(changed)
             stored = skew.keep_matching(self.read(touched), changed.select(*self.partition_by))
-            kept = skew.drop_matching(stored, changed.select(*key))
+            kept = skew.drop_matching(stored, changed.select(*key), self.partition_by)
             if any(folder.is_fragmented(*_FRAGMENTED) for folder in self._folders(touched)):
                 kept = kept.hint("rebalance", *self.partition_by)
             with settings(self.spark, _WRITE_SETTINGS):
