@@ -26,7 +26,8 @@ from barloom.llm.slabs import Cutter, RunEncoder, byte_set, pairs_within, with_e
 # What a space is written as in pieces and normalized text.
 _SPACE_MARK = "▁"
 _CONTINUATION_BYTES = range(0x80, 0xC0)
-_REMEMBERED_PAIRS = 2**17
+_REMEMBERED_RUNS = 200_000
+_REMEMBERED_PAIRS = 100_000
 
 
 def encode_pieces(documents: DataFrame, model_file: str | Path, round_trip: bool = False) -> DataFrame:
@@ -82,7 +83,7 @@ class BacktrackingEncoder:
 
         # No merge can cross between two bytes that are neighbours in no piece.
         cutter = Cutter(pairs_within(self._ids) | byte_set(_CONTINUATION_BYTES), np.ones(256, bool))
-        self._runs = RunEncoder(cutter, self._encode_run)
+        self._runs = RunEncoder(cutter, self._encode_run, _REMEMBERED_RUNS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -16,6 +16,7 @@ from barloom.llm.neighbours import quantize, top_k
 from barloom.llm.pieces import encode_pieces
 from barloom.llm.quality import assess_quality
 from barloom.llm.sharding import assign_shards, shard_of
+from barloom.llm.slabs import use_small_batches
 from barloom.llm.token_files import TokenFiles
 from barloom.llm.word_tokens import text_encoder
 from barloom.session import fresh_folder
@@ -29,7 +30,8 @@ FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder. Opening it also sizes the session's Arrow batches for texts."""
+    use_small_batches(spark)
     return spark.read.parquet((Location(spark, str(data_dir)) / f"{name}.parquet").pattern)
 
 

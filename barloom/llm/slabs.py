@@ -1,4 +1,4 @@
-"""Working on texts inside a task, a slab of a few megabytes at a time, with array operations on their bytes."""
+"""Working on texts inside a task, a slab of about a megabyte at a time, with array operations on their bytes."""
 
 from __future__ import annotations
 
@@ -17,9 +17,17 @@ from barloom.llm.columns import whole_text
 
 BLANKS = b" \t\n\v\f\r"
 
-_SLAB_BYTES = 2**21
-# About 70 MB in a Python worker.
-_REMEMBERED_RUNS = 500_000
+_SLAB_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have this session send texts to Python a few slabs at a time, unless it has chosen a size of its own.
+
+    Spark's default batches take several times 64 MB per task, on both sides and outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLAB_BYTES)
 
 
 def with_text_measures(documents: DataFrame, schema: str, measure: Callable[[pa.Array], Sequence]) -> DataFrame:
@@ -119,9 +127,13 @@ def pairs_within(strings: Iterable[str]) -> np.ndarray:
 
 
 class RunEncoder:
-    """Tokenizes texts run by run, for tokens that never cross a cut. Runs repeat, so most are only looked up."""
+    """Tokenizes texts run by run, for tokens that never cross a cut.
+
+    Runs repeat, so most are only looked up. A worker keeps about ``remembered`` of them, at some 170 bytes each.
+    """
 
-    def __init__(self, cutter: Cutter, encode: Callable[[str], list[int]]) -> None:
+    def __init__(self, cutter: Cutter, encode: Callable[[str], list[int]], remembered: int) -> None:
+        self.remembered = remembered
         self._cutter = cutter
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
@@ -135,8 +147,8 @@ class RunEncoder:
 
     def _packed_ids(self, runs: list[bytes]) -> list[bytes]:
         # The runs that were met last are the rarest, and are forgotten first.
-        if len(self._known) > _REMEMBERED_RUNS:
-            for _ in range(len(self._known) - _REMEMBERED_RUNS * 4 // 5):
+        if len(self._known) > self.remembered:
+            for _ in range(len(self._known) - self.remembered * 4 // 5):
                 self._known.popitem()
         return [self._learn(run) if ids is None else ids for run, ids in zip(runs, map(self._known.get, runs))]
 

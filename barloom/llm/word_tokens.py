@@ -39,6 +39,7 @@ _WORD_STEPS = {
 # Those steps rewrite these letters one by one and never part them, so a word of them can go straight to the model.
 _PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
 _TAG = re.compile(r"<\S+>")
+_REMEMBERED_WORDS = 500_000
 
 
 def text_encoder(tokenizer_file: str | Path, end_id: int) -> TextEncoder:
@@ -72,7 +73,7 @@ def _load(definition: bytes) -> TextEncoder:
             return [token.id for token in model.tokenize(word.translate(as_model_reads))]
         return encode(word)
 
-    return RunEncoder(cutter, encode_word).encode
+    return RunEncoder(cutter, encode_word, _REMEMBERED_WORDS).encode
 
 
 def _word_cutter(settings: dict) -> Cutter | None:

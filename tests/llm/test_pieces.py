@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from barloom.llm import slabs
 from barloom.llm.pieces import BacktrackingEncoder, decode_pieces, encode_pieces
 from barloom.llm.queries import PIECE_MODEL, piece_round_trips, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sample, with_clashing_columns, write_corpus
@@ -50,7 +49,7 @@ def test_runs_of_spaces_whose_pieces_tie_merge_from_the_left(encoder, library):
 
 
 def test_forgetting_runs_changes_nothing(encoder, library, monkeypatch):
-    monkeypatch.setattr(slabs, "_REMEMBERED_RUNS", 20)
+    monkeypatch.setattr(encoder._runs, "remembered", 20)
     for text in (prose(seed, 200) for seed in range(3)):
         assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text)]
 

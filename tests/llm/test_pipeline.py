@@ -30,6 +30,15 @@ def test_empty_tables_give_empty_results(spark, tmp_path, report):
     assert rows(report(spark, write_corpus(tmp_path))) == []
 
 
+def test_opening_a_corpus_shrinks_arrow_batches_unless_their_size_was_chosen(spark, tmp_path):
+    setting, folder = "spark.sql.execution.arrow.maxBytesPerBatch", write_corpus(tmp_path)
+    untouched, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "1000")
+    for session in (untouched, chosen):
+        queries.read_table(session, folder, "documents")
+    assert (untouched.conf.get(setting), chosen.conf.get(setting)) == (str(2**22), "1000")
+
+
 def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     texts = {n: prose(n, 120) + (" grumblish, zwack grumblish" if n < 30 else "") for n in range(200)}
     texts |= {200: texts[50], 201: f"{texts[51]} more", 202: f"{prose(202, 60)} password=madeup123 end"}
