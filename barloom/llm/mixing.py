@@ -8,6 +8,7 @@ independent coin flips, that meets each target to within half a document.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from barloom.session import durable
 # Adds a column ``weight`` to a table with one row per ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
 
-# Ranks are first summed in cells of their logarithm. No cell holds over a four-thousandth of a source.
-_CELLS_PER_UNIT = 1_024
+# Ranks are summed in ever finer cells of their logarithm. One of the finest holds at most 1/65,536 of a source.
+_CELLS_PER_UNIT = (4, 256, 16_384)
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weigher:
@@ -91,7 +92,8 @@ def repeat_copies(plan: DataFrame) -> DataFrame:
 def _source_targets(units: DataFrame, weigh: Weigher, total_share: float, max_copies: int) -> DataFrame:
     """Each source's ``target``, as ``whole_copies`` of all its documents and a ``budget`` left to sample."""
     weighed = weigh(units.groupBy("source").agg(F.sum("size").alias("source_size")))
-    claims = durable(weighed.withColumns({"mix": F.lit(0), "cap": F.col("source_size") * max_copies}))
+    weight = F.greatest("weight", F.lit(0.0))
+    claims = durable(weighed.withColumns({"mix": F.lit(0), "weight": weight, "cap": F.col("source_size") * max_copies}))
     budget = claims.groupBy("mix").agg((F.sum("source_size") * float(total_share)).alias("budget"))
     # A single row.
     level = F.broadcast(_fill(claims, budget, "mix").select("mix", "level"))
@@ -134,11 +136,11 @@ def _ranked(units: DataFrame, sources: DataFrame) -> DataFrame:
 def _last_ranks(units: DataFrame, sources: DataFrame) -> DataFrame:
     """For each source the ``last_rank`` taken, at which its sample comes nearest to its budget.
 
-    Sums over cells of ranks find the one cell in which the budget runs out, and only that cell is sorted.
+    Sums over a few cells of ranks find the one in which the budget runs out. That is divided in turn, and only the
+    last, smallest cell is ever sorted.
     """
     certain = F.when(F.col("inclusion") >= 1, float("-inf"))
     ranked = _ranked(units.where("size > 0"), sources).withColumn("rank", F.coalesce("rank", certain))
-    ranked = ranked.where("rank IS NOT NULL").withColumn("cell", F.floor(F.col("rank") * _CELLS_PER_UNIT))
 
     def room_before(rows: DataFrame, step: str) -> DataFrame:
         sums = rows.groupBy("source", "budget", step).agg(F.sum("size").alias("size"), F.max("rank").alias("top"))
@@ -146,12 +148,16 @@ def _last_ranks(units: DataFrame, sources: DataFrame) -> DataFrame:
         room = F.col("budget") - F.sum("size").over(in_order) + F.col("size")
         return sums.withColumns({"room": room, "top_before": F.lag("top").over(in_order)})
 
-    reached = room_before(ranked, "cell").where("room > 0")
-    last = reached.groupBy("source").agg(F.max(F.struct("cell", "room", "top_before")).alias("last"))
-    last_cells = durable(last.select("source", "last.cell", F.col("last.room").alias("budget"), "last.top_before"))
-    inside = room_before(join_lookup(ranked.drop("budget"), last_cells, ["source", "cell"]), "rank")
-    fitting = inside.where(F.col("room") >= F.col("size") / 2).select("source", "rank")
-    taken = fitting.union(last_cells.select("source", "top_before"))
+    inside, earlier_tops = ranked.where("rank IS NOT NULL"), []
+    for cells_per_unit in _CELLS_PER_UNIT:
+        cell = F.floor(F.col("rank") * cells_per_unit)
+        reached = room_before(inside.withColumn("cell", cell), "cell").where("room > 0")
+        last = reached.groupBy("source").agg(F.max(F.struct("cell", "room", "top_before")).alias("last"))
+        last_cells = durable(last.select("source", "last.cell", F.col("last.room").alias("budget"), "last.top_before"))
+        earlier_tops.append(last_cells.select("source", "top_before"))
+        inside = join_lookup(ranked.drop("budget").withColumn("cell", cell), last_cells, ["source", "cell"])
+    fitting = room_before(inside, "rank").where(F.col("room") >= F.col("size") / 2).select("source", "rank")
+    taken = reduce(lambda rows, more: rows.union(more), earlier_tops, fitting)
     return taken.groupBy(F.col("source").alias("sampled_source")).agg(F.max("rank").alias("last_rank"))
 
 
