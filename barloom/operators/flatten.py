@@ -55,13 +55,7 @@ def flatten(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     deduplicated: ``result_pos`` and ``bar_pos`` tell which of two bars stood later in the document. A document
     without bars gives no rows, or with ``keep_empty`` a row of nulls, where ``is_json`` tells whether it parsed.
     """
-    usual, odd = F.col("_usual"), F.col("_odd")
-    parsed = _parse(documents).withColumn("is_json", usual.isNotNull() | F.col("_variant").isNotNull())
-    series = F.when(usual.isNotNull(), usual[ALPHA_SERIES]).otherwise(_undated_last(odd[ALPHA_SERIES]))
-    blocks = F.coalesce(_array_blocks(usual), F.transform(_text_blocks(series, odd), _read_numbers))
-    consumed = ["payload", "_usual", "_variant", "_odd"]
-    quotes = zip_quotes(_unnest(parsed, blocks, "result_pos", consumed, keep_empty), keep_empty)
-
+    quotes = zip_quotes(typed_blocks(documents, keep_empty), keep_empty)
     time = F.col("time")
     midnight = F.unix_seconds(utc_time(parse_day(time)))
     seconds = F.when(F.col("source") == ALPHA.source, midnight).otherwise(parse_whole(time))
@@ -69,8 +63,17 @@ def flatten(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     return quotes.withColumn("timestamp", evaluated_once(seconds)).withColumns(typed)
 
 
+def typed_blocks(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per block, numbered by ``result_pos``, with its values as numbers. Only Yahoo sends several."""
+    usual, odd = F.col("_usual"), F.col("_odd")
+    parsed = _parse(documents).withColumn("is_json", usual.isNotNull() | F.col("_variant").isNotNull())
+    series = F.when(usual.isNotNull(), usual[ALPHA_SERIES]).otherwise(_undated_last(odd[ALPHA_SERIES]))
+    blocks = F.coalesce(_array_blocks(usual), F.transform(_text_blocks(series, odd), _read_numbers))
+    return _unnest(parsed, blocks, "result_pos", ["payload", "_usual", "_variant", "_odd"], keep_empty)
+
+
 def blocks_as_sent(documents: DataFrame) -> DataFrame:
-    """One row per block, numbered by ``result_pos``, with its values still text. Only Yahoo sends several."""
+    """The same blocks with their values still text, which tells an unreadable value from one that was never sent."""
     document = F.col("_odd")
     parsed = with_json(documents, "payload", "_odd").withColumn("_odd", member(document, schema=_TEXT_SCHEMA))
     blocks = _text_blocks(_undated_last(document[ALPHA_SERIES]), document)

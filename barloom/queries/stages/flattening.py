@@ -13,7 +13,7 @@ from barloom.functions.prices import values_from_text
 from barloom.functions.times import instant
 from barloom.operators.bars import newest_bars, stamped, with_year_month
 from barloom.operators.documents import current_files, documents, file_index, locate_writes
-from barloom.operators.flatten import QUOTE_FIELDS, blocks_as_sent, flatten, zip_quotes
+from barloom.operators.flatten import QUOTE_FIELDS, blocks_as_sent, flatten, typed_blocks, zip_quotes
 from barloom.providers import ALPHA, FINNHUB, PROVIDERS, SOURCES, YAHOO, Provider
 from barloom.queries.transform import BACKFILL_TIME, FETCH_DAY
 from barloom.schemas import BAR_KEY, DOCUMENT_KEY, FILE_KEY, VALUES
@@ -68,7 +68,7 @@ def alpha_explode_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alpha_project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alpha Vantage's numbered fields as the five typed values, with how many of them were ``unreadable``."""
-    bars = _typed(_blocks(spark, data_dir, ALPHA))
+    bars = _with_unreadable(_documents(spark, data_dir, ALPHA))
     return bars.select(*_DOCUMENT, F.col("time").alias("date_key"), *VALUES, "unreadable")
 
 
@@ -101,7 +101,8 @@ def finnhub_zip_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finnhub_cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finnhub's one-letter fields as the five typed values, with how many of them were ``unreadable``."""
-    return _typed(_blocks(spark, data_dir, FINNHUB)).select(*_DOCUMENT, "bar_pos", *VALUES, "unreadable")
+    bars = _with_unreadable(_documents(spark, data_dir, FINNHUB))
+    return bars.select(*_DOCUMENT, "bar_pos", *VALUES, "unreadable")
 
 
 def parse_bar_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,11 +153,11 @@ def _documents(spark: SparkSession, data_dir: str, *providers: Provider) -> Data
 
 
 def _blocks(spark: SparkSession, data_dir: str, provider: Provider) -> DataFrame:
-    return blocks_as_sent(_documents(spark, data_dir, provider))
+    return typed_blocks(_documents(spark, data_dir, provider))
 
 
-def _typed(blocks: DataFrame) -> DataFrame:
-    typed = zip_quotes(blocks).withColumn("sent", _value_count()).withColumns(values_from_text())
+def _with_unreadable(sent: DataFrame) -> DataFrame:
+    typed = zip_quotes(blocks_as_sent(sent)).withColumn("sent", _value_count()).withColumns(values_from_text())
     return typed.withColumn("unreadable", F.col("sent") - _value_count())
 
 
