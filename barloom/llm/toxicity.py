@@ -37,13 +37,13 @@ _LENGTH_SMOOTHING = 100
 _MIN_POSITIVES = 2
 _CANDIDATES_PER_FEATURE = 128
 # How far the toxic share among a feature's texts must lie from the prior toward one, and the log-likelihood
-# ratio by which that must beat chance.
+# ratio by which that must beat chance. The bar is low enough for a stem seen in three positives to reach the fit.
 _MIN_PURITY = 0.3
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 3.0
 
 _STEPS = 300
 _LEARNING_RATE = 0.1
-_SHRINKAGE = 0.02
+_SHRINKAGE = 0.005
 
 
 @dataclass(frozen=True)

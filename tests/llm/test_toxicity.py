@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from barloom.llm.queries import toxicity_scores
+from barloom.llm.queries import read_table, toxicity_scores
 from barloom.llm.toxicity import SparseRows, fit_non_negative_risk, train, train_from_labels
 from tests.llm.support import ODD_TEXTS, SCHEMAS, documents, prose, sample, with_clashing_columns, write_corpus
 from tests.support import frame, records, rows
@@ -47,6 +47,16 @@ def test_held_out_precision_and_recall(spark, data_dir):
     assert judged[1, 1] >= 0.95 * (judged[1, 1] + judged[0, 1])
 
 
+def test_some_fifty_positives_find_most_toxic_texts_of_another_corpus(spark, data_dir):
+    tables = ("documents", "labels")
+    seen, seen_labels = (read_table(spark, data_dir, name) for name in tables)
+    other, other_labels = (read_table(spark, Path(data_dir).with_name("sf0.1"), name) for name in tables)
+    scored = train_from_labels(seen, seen_labels).score(other.join(seen, "text", "anti").join(other_labels, "doc_id"))
+    judged = Counter(rows(scored, "toxic", "predicted"))
+    assert judged[1, 1] >= 0.65 * (judged[1, 1] + judged[1, 0]) > 50
+    assert judged[1, 1] >= 0.95 * (judged[1, 1] + judged[0, 1])
+
+
 def test_scores_owe_nothing_to_held_out_labels_other_columns_or_row_order(spark, data_dir, tmp_path):
     report = {row["doc_id"]: row for row in records(toxicity_scores(spark, data_dir))}
     labels = sample(data_dir, "labels")
