@@ -77,11 +77,21 @@ _GRANTS = [
     *((spdx, _GNU_NOTICE.format(name=name, version=version)) for spdx, (name, version) in _GNU_LICENSES.items()),
     (RESERVED, "All rights reserved."),
 ]
+# The headings of the full licence texts.
+_TITLES = [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+]
 _LEAD_INS = ("", "Licensed under", "Released under", "This work is licensed under")
 
-# Each licence by its grant, by its name in the usual sentences, and by its SPDX tag.
+# Each licence by its grant, by its heading, by its name in the usual sentences, and by its SPDX tag.
 TEMPLATES = (
     *_GRANTS,
+    *_TITLES,
     *((spdx, f"{lead_in} {name}") for spdx, name in _NAMES for lead_in in _LEAD_INS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
 )

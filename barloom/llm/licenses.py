@@ -23,7 +23,13 @@ CUES = ("licen", "rights", "permission", "redistribut", "public domain", "creati
 _TERM = "[a-z]+|[0-9]+(?:[.][1-9][0-9]*)?"
 # The ".0" of a version, and the year and holder of a copyright, make no difference to the licence.
 _IGNORED = r"(?m)(?<=[0-9])[.]0(?![0-9])|copyright[ (c)©]*[0-9]{4}.{0,100}?(?=all rights|licen|$)"
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:-[^/.]*+(?:\.[0-9]++)?)?(?:\.(?:txt|md|rst|lesser|lib))?$"
+_VERSION = "[0-9]+[.][0-9]+"
+_LICENSE_FILE = (
+    r"(?i)(?:^|/)(?:(?:un|mit-)?licen[sc]e|copying)(?:[-_][^/.]*+(?:\.[0-9]++)?)?"
+    r"(?:\.(?:apache|bsd|mit|l?gpl|lesser|lib)[v0-9]*+)?(?:\.(?:txt|md|rst))?$"
+)
+# A copyright line or a ruled line starts the next notice.
+_SECTION_BREAK = r"\n(?=[^a-z0-9\n]*+copyright *+(?:\(c\)|©|[0-9]{4}))|\n[-=*_]{3,}+(?=\r?\n)"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?)++"
 _PARAGRAPH_BREAK = r"\n[^a-z0-9\n]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])[ \t]"
@@ -35,21 +41,19 @@ def scan_licenses(
     """Add each file's ``license``, its ``similarity`` to the template, and the ``license_path`` where it is stated.
 
     ``files`` have a ``path`` with ``/`` between folders, and a ``text``; ``templates`` are pairs of a licence and a
-    wording. A header is looked for in the whole text, and the fullest one counts. A file without one inherits from
-    the licence files, such as ``LICENSE`` or ``COPYING.txt``, of the nearest folder that has any. If none of those
-    is recognised, the licence is ``NOASSERTION`` rather than that of a folder further up. ``license_origin`` says
-    ``own`` or ``inherited``; where there is neither, all four columns are null. A null or empty text can only
-    inherit, and a null path cannot. Rows that repeat a path are each judged by their own text.
+    wording. Notices are looked for in the whole text. Those of bundled works follow a file's own, so the fullest
+    notice of the first section with a grant counts, and ``stated_licenses`` lists all that it names, if any.
+
+    A file without a notice inherits from the licence files, such as ``LICENSE`` or ``COPYING.txt``, of the nearest
+    folder that has any. If none of those is recognised, the licence is ``NOASSERTION`` rather than that of a folder
+    further up. ``license_origin`` says ``own`` or ``inherited``; where there is neither, all five columns are null.
+    A null or empty text can only inherit, and a null path cannot. Rows that repeat a path each go by their own text.
     """
     key = F.concat_ws(":", "path", F.xxhash64("text"))
     folder = F.regexp_extract("path", "(?s)^(.*/)", 1)
     texts = files.select(key.alias("key"), "path", F.lower(whole_text()).alias("text"))
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
-    passages = texts.where(_has_cue(F.col("text"))).select("key", F.explode(_passages(is_license_file)).alias("text"))
-    matches = match_templates(passages, templates, threshold)
-    # A bare reservation of rights often stands above a grant, and counts only by itself.
-    finding = F.struct((F.col("license") != RESERVED).alias("grants"), "terms", "similarity", "license")
-    own = durable(matches.groupBy("key").agg(F.max(finding).alias("own")))
+    own = durable(_findings(match_templates(_passages(texts, is_license_file), templates, threshold)))
 
     license_files = files.where(is_license_file).select(key.alias("key"), folder.alias("folder"), "path")
     stated = license_files.join(own, "key", "left").groupBy("folder").agg(F.max(F.struct("own", "path")).alias("above"))
@@ -62,6 +66,7 @@ def scan_licenses(
         rows,
         license=F.coalesce("own.license", "above.own.license", F.when(inherits, UNRECOGNISED)),
         similarity=F.coalesce("own.similarity", "above.own.similarity"),
+        stated_licenses=F.coalesce("own", "above.own")["granted"],
         license_path=F.when(has_own, F.col("path")).otherwise(F.col("above.path")),
         license_origin=F.when(has_own, "own").when(inherits, "inherited"),
     )
@@ -71,8 +76,9 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], t
     """The rows whose lower-case ``text`` has a TF-IDF cosine of at least ``threshold`` with some template.
 
     Each gets the nearest template's ``license`` and ``similarity``, and the number of ``terms`` that they share. A
-    passage that is equally near to two licences names neither. Headers repeat, so each distinct text is scored
-    once, and only shared terms are ever multiplied.
+    wording that gives its licence's version matches only passages that give it too, and a passage that is equally
+    near to two licences names neither. Headers repeat, so each distinct text is scored once, and only shared terms
+    are ever multiplied.
     """
     vocabulary, unknown_idf = _template_index(passages.sparkSession, templates)
     terms = F.regexp_extract_all(F.regexp_replace("text", _IGNORED, ""), F.lit(_TERM), 0)
@@ -82,9 +88,14 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], t
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(unknown_idf))
     vectors = counts.count().join(F.broadcast(vocabulary), "term", "left").withColumn("weight", weight)
     norms = vectors.groupBy("digest").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    postings = vectors.select("digest", "weight", F.inline("postings")).groupBy("digest", "template", "license")
-    products = postings.agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("dot"), F.count("*").alias("terms"))
-    cosines = products.join(norms, "digest").withColumn("similarity", F.round(F.col("dot") / F.col("norm"), 6))
+    postings = vectors.select("digest", "weight", "term", F.inline("postings"))
+    products = postings.groupBy("digest", "template", "license").agg(
+        F.sum(F.col("weight") * F.col("unit_weight")).alias("dot"),
+        F.count("*").alias("terms"),
+        F.bool_or(F.coalesce("version", "term") == F.col("term")).alias("same_version"),
+    )
+    cosine = F.round(F.col("dot") / F.col("norm"), 6)
+    cosines = products.where("same_version").join(norms, "digest").withColumn("similarity", cosine)
     best = cosines.where(F.col("similarity") >= threshold).groupBy("digest").agg(
         F.max(F.struct("similarity", "license", "terms")).alias("best"),
         F.min(F.struct(-F.col("similarity"), "license"))["license"].alias("rival"),
@@ -97,7 +108,7 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
     Rarity is counted among licences and not in the corpus, where the terms that tell them apart are commonplace.
     """
-    bags = [Counter(re.findall(_TERM, re.sub(_IGNORED, "", text.lower()))) for _, text in templates]
+    bags = [Counter(_terms_of(text)) for _, text in templates]
     names = [name for name, _ in templates]
     holders = Counter(term for _, term in {(name, term) for name, bag in zip(names, bags) for term in bag})
 
@@ -108,18 +119,31 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     for number, (name, bag) in enumerate(zip(names, bags)):
         weights = {term: (1 + math.log(count)) * idf(term) for term, count in bag.items()}
         norm = math.hypot(*weights.values())
+        version = next((term for term in _terms_of(" ".join(re.findall(_VERSION, name))) if term in bag), None)
         for term, weight in weights.items():
-            postings[term].append((number, name, weight / norm))
-    schema = "term STRING, idf DOUBLE, postings ARRAY<STRUCT<template: INT, license: STRING, unit_weight: DOUBLE>>"
+            postings[term].append((number, name, version, weight / norm))
+    posting = "STRUCT<template: INT, license: STRING, version: STRING, unit_weight: DOUBLE>"
+    schema = f"term STRING, idf DOUBLE, postings ARRAY<{posting}>"
     return spark.createDataFrame([(term, idf(term), own) for term, own in postings.items()], schema), idf(None)
 
 
+def _terms_of(wording: str) -> list[str]:
+    return re.findall(_TERM, re.sub(_IGNORED, "", wording.lower()))
+
+
 def _has_cue(text: Column) -> Column:
     return any_of(text.contains(cue) for cue in CUES)
 
 
-def _passages(is_license_file: Column) -> Column:
-    """What might be a notice: any sentence or line, paragraph or block of comments, and a licence file as a whole."""
+def _passages(texts: DataFrame, is_license_file: Column) -> DataFrame:
+    """What might be a notice, with the number of its ``section`` and whether it is an ``excerpt`` of a licence file.
+
+    That is any sentence or line, paragraph or block of comments. Of a licence file it is also each section, and
+    last of all the whole.
+    """
+    texts = texts.where(_has_cue(F.col("text")))
+    sections = F.split("text", _SECTION_BREAK)
+    whole_files = texts.where(is_license_file).select("key", F.size(sections), F.lit(False), "text")
     comments = F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0)
     parts = F.concat(
         F.split("text", _SENTENCE_BREAK),
@@ -128,7 +152,19 @@ def _passages(is_license_file: Column) -> Column:
         F.split(F.array_join(comments, "\n"), _PARAGRAPH_BREAK),
         F.array(F.when(is_license_file, F.col("text"))),
     )
-    return F.array_distinct(F.filter(parts, _has_cue))
+    split = texts.select("key", "path", F.posexplode(sections).alias("section", "text"))
+    part = F.explode(F.array_distinct(F.filter(parts, _has_cue))).alias("text")
+    return split.select("key", "section", is_license_file.eqNullSafe(True).alias("excerpt"), part).union(whole_files)
+
+
+def _findings(matches: DataFrame) -> DataFrame:
+    """Each text's ``own`` notice, with all the licences that are ``granted`` anywhere in it."""
+    grants = F.col("license") != RESERVED
+    notice = F.struct(grants.alias("grants"), (-F.col("section")).alias("earliness"), "terms", "similarity", "license")
+    granted = F.when(F.bool_or(grants), F.sort_array(F.collect_set(F.when(grants, F.col("license")))))
+    # Rights are often reserved above a grant, which in a licence file may be one that no template knows.
+    counting = matches.where(grants | ~F.col("excerpt"))
+    return counting.groupBy("key").agg(F.max(notice).dropFields("earliness").withField("granted", granted).alias("own"))
 
 
 def _nearest(folders: DataFrame, stated: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ def test_notices_are_told_apart_wherever_they_stand():
         **{as_header(name): name for name in ("BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1", "AGPL-3.0", "MIT", "ISC")},
         "They studied at MIT and lost their driving license under the sofa.": None,
         "Licensed under the": None,
+        "Licensed under the GNU General Public License.": None,
+        "This work is licensed under the Mozilla Public License, Version 1.1": None,
+        longest_wording("GPL-2.0").replace("version 2", "version 1"): None,
         "# a licence comment\n" * 20_000: None,
         **dict.fromkeys(ODD_TEXTS),
     }
@@ -38,6 +41,23 @@ def test_notices_are_told_apart_wherever_they_stand():
     assert [found for _, found in rows(scanned, "path", "license")] == list(expected.values())
 
 
+def test_a_licence_file_goes_by_its_first_grant_and_lists_the_bundled_ones():
+    copyright_line = "Copyright (c) 2020 A. Nobody.\nAll rights reserved.\n\n"
+    bsd = copyright_line + longest_wording("BSD-3-Clause").replace(" 2. ", "\n\n2. ").replace(" This ", "\n\nThis ")
+    mit = copyright_line + longest_wording("MIT")
+    lesser = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999\n\n"
+    expected = {
+        ("a/LICENSE.BSD", bsd): ("BSD-3-Clause", ["BSD-3-Clause"]),
+        ("b/LICENSE_MIT", f"{mit}\n\n----\nWe bundle:\n{bsd}"): ("MIT", ["BSD-3-Clause", "MIT"]),
+        ("c/COPYING.LESSER.txt", f"{lesser}{bsd}"): ("LGPL-2.1", ["BSD-3-Clause", "LGPL-2.1"]),
+        ("d/LICENSE", copyright_line): (RESERVED, None),
+        ("e/LICENSE", f"{copyright_line}You may copy this on weekdays, if you ask first."): (UNRECOGNISED, None),
+    }
+    heirs = [(f"{path[0]}/src/main.c", "code") for path, _ in expected]
+    found = rows(scan_licenses(frame(FILES, [*expected, *heirs])), "path", "license", "stated_licenses")
+    assert [row[1:] for row in found] == [finding for finding in expected.values() for _ in range(2)]
+
+
 def test_the_similarity_is_the_tf_idf_cosine():
     passages = frame("text STRING", [("alpha shared other",), ("shared",)])
     found = match_templates(passages, [("A", "alpha shared"), ("B", "beta shared")], threshold=0.1)
