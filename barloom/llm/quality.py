@@ -13,22 +13,25 @@ from zstandard import ZstdCompressor
 
 from barloom.llm.slabs import BLANKS, Cutter, Runs, byte_set, with_text_measures
 
-# For texts of so many bytes, the least and greatest ratio of compressed to plain size that passes as prose. Short
-# texts hardly compress. The lower limits leave room for scripts that take two or three bytes a letter.
+# For texts of so many bytes, the ratios of compressed to plain size that pass as prose: the least, the greatest for
+# ASCII, and the greatest for other scripts. Short texts hardly compress, and short Chinese ones no better than noise
+# in ASCII. The lower limits leave room for alphabets that take two or three bytes a letter.
 PROSE_BANDS = (
-    (16, 0.50, 2.00),
-    (64, 0.45, 1.25),
-    (256, 0.30, 0.98),
-    (1_024, 0.24, 0.75),
-    (4_096, 0.19, 0.68),
-    (16_384, 0.16, 0.63),
-    (65_536, 0.14, 0.60),
+    (16, 0.50, 2.00, 2.00),
+    (64, 0.45, 1.25, 1.25),
+    (256, 0.30, 0.94, 1.12),
+    (512, 0.27, 0.81, 0.98),
+    (1_024, 0.24, 0.73, 0.87),
+    (4_096, 0.19, 0.68, 0.70),
+    (16_384, 0.16, 0.63, 0.63),
+    (65_536, 0.14, 0.60, 0.60),
 )
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 _WORDS = Cutter.of_words(~byte_set(BLANKS))
 _SYMBOLS = b"#*$%&|<>"
+_ASCII = bytes(range(0x80))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _MEASURES = """n_words BIGINT, n_repeat_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT,
     compression_ratio DOUBLE, outlying_share DOUBLE, band STRING"""
@@ -39,10 +42,11 @@ class CompressionBands:
     """The zstandard ratios that pass, interpolated between the ``limits`` on the logarithm of the length.
 
     A text fails if its own ratio is outside its band, or if more than ``max_outlying_share`` of its bytes lie in
-    chunks that are. The chunks catch a text whose repetitive and random parts offset each other.
+    chunks that are. The chunks catch a text whose repetitive and random parts offset each other. The two upper
+    limits are weighed by the share of the bytes that are ASCII.
     """
 
-    limits: Sequence[tuple[int, float, float]] = PROSE_BANDS
+    limits: Sequence[tuple[int, float, float, float]] = PROSE_BANDS
     chunk_bytes: int = 2_048
     max_outlying_share: float = 0.3
     level: int = 3
@@ -55,9 +59,10 @@ class CompressionBands:
         parts = chunks if len(chunks) == 1 else [*chunks, text]
         sizes = np.array([len(part) for part in parts])
         ratios = np.array([len(compressor.compress(part)) for part in parts]) / sizes
-        lengths, least, greatest = zip(*self.limits)
-        below = ratios < np.interp(np.log(sizes), np.log(lengths), least)
-        above = ratios > np.interp(np.log(sizes), np.log(lengths), greatest)
+        beyond_ascii = np.array([len(part.translate(None, _ASCII)) for part in parts]) / sizes
+        lengths, *limits = zip(*self.limits)
+        least, for_ascii, for_others = (np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits)
+        below, above = ratios < least, ratios > for_ascii + beyond_ascii * (for_others - for_ascii)
         repetitive, random = ((sizes * side)[: len(chunks)].sum() / len(text) for side in (below, above))
         if below[-1] or above[-1]:
             band = "repetitive" if below[-1] else "incompressible"

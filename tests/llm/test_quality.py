@@ -4,7 +4,10 @@ import base64
 import random
 from collections import Counter
 
-from barloom.llm.quality import assess_quality
+import pytest
+from zstandard import ZstdCompressor
+
+from barloom.llm.quality import CompressionBands, assess_quality
 from barloom.llm.queries import quality_verdicts
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sample, with_clashing_columns, words_of
 from tests.support import records, rows
@@ -49,6 +52,20 @@ def test_bands_reject_what_the_word_rules_let_through():
     ]
 
 
+@pytest.mark.parametrize("size", [540, 1_000, 3_000, 20_000])
+def test_a_dense_script_passes_where_encoded_noise_does_not(size):
+    rng = random.Random(0)
+
+    def skewed(choices: list[str], count: int) -> list[str]:
+        return rng.choices(choices, [1 / rank for rank in range(3, len(choices) + 3)], k=count)
+
+    ideographs = [chr(point) for point in rng.sample(range(0x4E00, 0xA000), 2_000)]
+    words = [first + second for first, second in zip(skewed(ideographs, 3_000), skewed(ideographs, 3_000))]
+    dense, encoded = "".join(skewed(words, size // 6)).encode(), base64.b64encode(rng.randbytes(size * 3 // 4))
+    bands = [CompressionBands().judge(text, ZstdCompressor())[2] for text in (dense, encoded)]
+    assert bands == ["prose", "incompressible"]
+
+
 def test_chunks_find_a_bad_end_that_the_whole_ratio_hides():
     (found,) = records(assess_quality(documents([f"{prose(4, 3_000)} {noise(600)}"])))
     assert 0.3 < found["compression_ratio"] < 0.6
