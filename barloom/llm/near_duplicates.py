@@ -138,11 +138,19 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     The anchor is the member with the most company over all bands, which in a group of edited copies is the original.
     """
     members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
-    members = durable(join_salted(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"]))
+    members = durable(_join_buckets(members, members.groupBy("bucket").count().where("count > 1")))
     by_document = members.groupBy("doc_id").agg(F.sum("count").alias("company"), F.collect_set("bucket").alias("own"))
     standing = by_document.select(F.explode("own").alias("bucket"), "doc_id", "company")
     anchors = standing.groupBy("bucket").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("anchor"))
-    return join_salted(members.drop("count"), anchors, ["bucket"])
+    return _join_buckets(members.drop("count"), anchors)
+
+
+def _join_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of the given ``buckets``, each with its bucket's one row.
+
+    A few crowded buckets are broadcast, so their members stay spread as they are. Among many, they are salted.
+    """
+    return join_lookup(members, durable(buckets), ["bucket"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,7 +170,7 @@ def _spanning(members: DataFrame) -> DataFrame:
         (F.min("group") < F.max("group")).alias("spans"), F.struct(*contents, F.count("*")).alias("contents")
     )
     distinct = buckets.where("spans").groupBy("contents").agg(F.min("bucket").alias("bucket"))
-    return join_salted(members, distinct.select("bucket"), ["bucket"], "semi")
+    return _join_buckets(members, distinct.select("bucket"))
 
 
 def _viable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,7 +187,7 @@ def _viable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     left = durable(members.join(covered.agg(F.min("size").alias("size"), F.max("count").alias("shared")), "doc_id"))
     smallest = left.groupBy("bucket").agg(F.min("size").alias("smallest"))
     union = F.col("size") + F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
-    return join_salted(left, smallest, ["bucket"]).where(similarity.reached(F.col("shared"), union))
+    return _join_buckets(left, smallest).where(similarity.reached(F.col("shared"), union))
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
@@ -200,7 +208,7 @@ def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFram
     in_largest = F.col("group") == F.col("largest")
     block = F.when(in_largest, outer + F.pmod(digest, inner)).otherwise(F.pmod(digest, outer))
     partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
-    dealt = join_salted(members, layouts.where("outer > 0"), ["bucket"]).select(
+    dealt = _join_buckets(members, layouts.where("outer > 0")).select(
         "bucket", "doc_id", "group", block.alias("block"), F.explode(partners).alias("partner")
     )
     tile = {"first": F.least("block", "partner"), "second": F.greatest("block", "partner")}

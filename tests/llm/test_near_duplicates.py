@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm import near_duplicates
 from barloom.llm.definitions import NEAR_DUPLICATE_GROUPS
@@ -73,6 +74,12 @@ def test_hot_copies_and_a_common_passage_need_no_tiles(tiled_rows):
     assert tiled_rows == [0]
 
 
+def test_the_members_of_a_crowded_bucket_stay_spread_over_tasks(spark):
+    sketches = spark.range(1, 801, numPartitions=8).selectExpr("id AS doc_id", "array(0, id) AS buckets")
+    members = near_duplicates._shared_buckets(sketches)
+    assert rows(members.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 8
+
+
 def test_a_crowd_of_copies_edited_just_too_far_needs_no_tiles(tiled_rows):
     def variant(number: int) -> str:
         places = {number % 10 + offset for offset in (10, 40, 70, 100)}
