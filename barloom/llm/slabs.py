@@ -36,7 +36,7 @@ def with_text_measures(documents: DataFrame, schema: str, measure: Callable[[pa.
 
     @F.arrow_udf(fields)
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _releasing(batches):
             for rows in slabs(texts):
                 yield pa.StructArray.from_arrays(measure(texts[rows]), fields.names)
 
@@ -56,7 +56,14 @@ def slabs(texts: pa.Array) -> Iterator[slice]:
 
 def in_slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches whose ``text`` column is one slab."""
-    return (batch[rows] for batch in batches for rows in slabs(batch["text"]))
+    return (batch[rows] for batch in _releasing(batches) for rows in slabs(batch["text"]))
+
+
+def _releasing(batches: Iterable) -> Iterator:
+    """The same batches. After each, Arrow hands back its freed memory, which an idle worker would otherwise keep."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
