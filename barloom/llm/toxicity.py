@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.columns import exact_sum, whole_text
 from barloom.llm.slabs import Cutter, Runs, byte_set, in_slabs, offsets_of, utf8, with_text_measures
-from barloom.operators.skew import join_lookup
+from barloom.operators.skew import drop_matching, join_lookup, keep_matching
 from barloom.session import durable
 
 THRESHOLD = 0.5
@@ -40,6 +40,18 @@ _CANDIDATES_PER_FEATURE = 128
 # ratio by which that must beat chance. The bar is low enough for a stem seen in three positives to reach the fit.
 _MIN_PURITY = 0.3
 _MIN_EVIDENCE = 3.0
+# Loose rewordings of a toxic text dilute the purity of its words. So a feature also passes if the positives have it
+# so many times as often as by chance, with this much evidence.
+_STRONG_LIFT = 2.0
+_STRONG_EVIDENCE = 15.0
+
+# A text's sketch is the least hash of its phrases in each of so many bins.
+_PHRASE_WORDS = 3
+_SKETCH_BINS = 32
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# A near copy owes this share of its sketch to earlier texts, and the second share to a single one of them.
+_COPIED_SHARE = 0.75
+_COPIED_SHARE_OF_ONE = 0.5
 
 _STEPS = 300
 _LEARNING_RATE = 0.1
@@ -70,15 +82,16 @@ class ToxicityModel:
 def train_from_labels(documents: DataFrame, labels: DataFrame, **limits: int) -> ToxicityModel:
     """Train on ``documents`` as unlabelled text, and those that ``labels`` (doc_id, toxic) marks 1 as positives.
 
-    A label of 0 only helps to estimate the prior. Null labels and ids are ignored, and a document with several
-    labels is toxic if any says so.
+    A label of 0 only helps to estimate the prior, in which exact and near copies count once. Null labels and ids
+    are ignored, and a text with several labels is toxic if any says so.
     """
     known = labels.dropna(subset=["doc_id", "toxic"])
     verdicts = known.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") == 1).cast("int")).alias("toxic"))
-    prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
-    confirmed = verdicts.where("toxic = 1").select("doc_id")
-    positives = join_lookup(documents.select("doc_id", "text"), confirmed, ["doc_id"], "left_semi")
-    return train(positives, documents, prior, **limits)
+    labelled = join_lookup(documents.select("doc_id", whole_text().alias("text")), verdicts, ["doc_id"])
+    by_text = labelled.groupBy(F.xxhash64("text").alias("digest")).agg(F.max("toxic").alias("toxic"))
+    originals = by_text.join(_copies(labelled).where("near"), "digest", "left_anti")
+    prior = originals.agg(F.avg("toxic")).first()[0] or 0.0
+    return train(labelled.where("toxic = 1"), documents, prior, **limits)
 
 
 def train(
@@ -92,11 +105,14 @@ def train(
     """Learn from the texts of ``positives`` and of all ``unlabelled`` rows, of which a share ``prior`` is toxic.
 
     At most ``max_positives`` distinct positives are used, chosen by hash. The unlabelled rows are dealt into bags
-    of about ``bag_rows``; a task fits one classifier per bag, and their weights are averaged. Equal texts count
-    once in the fit. With nothing to learn from, such as no positives, every text scores 0.
+    of about ``bag_rows``; a task fits one classifier per bag, and their weights are averaged. With nothing to learn
+    from, such as no positives, every text scores 0.
+
+    Exact and near copies count once, both in choosing features and in the fit, so that repeating a text cannot
+    clear its words. ``prior`` is a share of the texts counted in that way.
     """
-    texts = unlabelled.select(whole_text().alias("text"))
-    examples = _hash_sample(durable(positives.select(whole_text().alias("text")).distinct()), max_positives)
+    texts = _originals(unlabelled)
+    examples = _hash_sample(durable(_originals(durable(positives.select("text")))), max_positives)
     text_count = texts.count()
     features = _telling_features(examples, texts, text_count, prior, max_features)
     if not len(features):
@@ -163,6 +179,46 @@ def fit_non_negative_risk(positives: SparseRows, unlabelled: SparseRows, prior:
     return fitted
 
 
+def _originals(documents: DataFrame) -> DataFrame:
+    """Each ``text`` once, without the near copies. Texts that have no copy stay in their tasks."""
+    texts = documents.select(whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
+    copies = _copies(texts)
+    repeated = keep_matching(texts, copies.where("NOT near").select("digest")).distinct()
+    return drop_matching(texts, copies.select("digest")).unionByName(repeated).select("text")
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """The ``digest`` of each text that occurs several times, or is a ``near`` copy of one with a lesser digest."""
+    sketched = with_text_measures(texts, "sketch ARRAY<BIGINT>", _sketches)
+    sketches = durable(sketched.groupBy(F.xxhash64("text").alias("digest"), "sketch").agg(F.count("*").alias("rows")))
+    phrases = sketches.select("digest", F.explode("sketch").alias("phrase"))
+    origins = phrases.groupBy("phrase").agg(F.min("digest").alias("origin"), F.count("*").alias("texts"))
+    traced = join_lookup(phrases, durable(origins.where("texts > 1").drop("texts")), ["phrase"])
+    debts = traced.where("origin != digest").groupBy("digest", "origin").count()
+    owed = debts.groupBy("digest").agg(F.sum("count").alias("to_all"), F.max("count").alias("to_one"))
+    sized = sketches.select("digest", "rows", F.size("sketch").alias("size")).join(owed, "digest", "left")
+    size = F.col("size")
+    near = (F.col("to_all") >= _COPIED_SHARE * size) & (F.col("to_one") >= _COPIED_SHARE_OF_ONE * size)
+    judged = sized.withColumn("near", F.coalesce(near, F.lit(False)))
+    return durable(judged.where("near OR rows > 1").select("digest", "near"))
+
+
+def _sketches(texts: pa.Array) -> list[pa.Array]:
+    """For each text a sample of the hashes of its phrases, on which similar texts mostly agree."""
+    words = _words(texts)
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+    hashes = words.hashes()[words.codes]
+    phrases = hashes * _MIXER
+    for place in range(1, _PHRASE_WORDS):
+        phrases[:-place] += hashes[place:] * (owners[:-place] == owners[place:])
+        phrases *= _MIXER
+    unset = np.iinfo(np.uint64).max
+    least = np.full((len(texts), _SKETCH_BINS), unset, np.uint64)
+    np.minimum.at(least.ravel(), owners * _SKETCH_BINS + phrases.view(np.int64) % _SKETCH_BINS, phrases)
+    filled = least != unset
+    return [pa.ListArray.from_arrays(offsets_of(filled.sum(axis=1)), least[filled].view(np.int64))]
+
+
 def _hash_sample(texts: DataFrame, size: int) -> DataFrame:
     """The ``size`` distinct texts with the least hashes. Only hashes are brought together to find them."""
     digest = F.xxhash64("text")
@@ -185,7 +241,8 @@ def _telling_features(examples: DataFrame, texts: DataFrame, text_count: int, pr
     by_chance = (overall + 1) * example_count / text_count
     evidence = seen * np.log(seen / by_chance) - (seen - by_chance)
     purity = (seen / by_chance - 1) * prior / (1 - prior)
-    telling = np.flatnonzero((purity >= _MIN_PURITY) & (evidence >= _MIN_EVIDENCE))
+    strong = (seen / by_chance >= _STRONG_LIFT) & (evidence >= _STRONG_EVIDENCE)
+    telling = np.flatnonzero((purity >= _MIN_PURITY) & (evidence >= _MIN_EVIDENCE) | strong)
     return features[telling[np.argsort(-evidence[telling], kind="stable")[:limit]]]
 
 

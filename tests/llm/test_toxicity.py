@@ -29,6 +29,32 @@ def test_a_few_confirmed_examples_find_the_unlabelled_ones():
     assert rows(scored, "doc_id", "predicted") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("copies, ending", [(25, ""), (600, ""), (600, " post{}")], ids=["2%", "third", "near third"])
+def test_copying_a_toxic_text_does_not_clear_it(copies, ending):
+    texts = [insulting(n, 60) if n % 8 == 0 else prose(n, 60) for n in range(1_200)]
+    texts[:64:8] = [f"{prose(n, 60)} vlork, vlork, vlork!" for n in range(0, 64, 8)]
+    corpus = documents([*texts, *(texts[0] + ending.format(n) for n in range(copies))])
+    model = train_from_labels(corpus, frame(SCHEMAS["labels"], [(n, int(n % 8 == 0)) for n in range(1_000)]))
+    expected = [n % 8 == 0 for n in range(1_200)] + [True] * copies
+    assert rows(model.score(corpus), "doc_id", "predicted") == list(enumerate(expected))
+
+
+def test_labelled_copies_leave_the_model_as_it_is():
+    def fitted(numbers: list[int]) -> tuple:
+        corpus = documents([insulting(n, 60) if n % 8 == 0 else prose(n, 60) for n in numbers])
+        model = train_from_labels(corpus, frame(SCHEMAS["labels"], enumerate(int(n % 8 == 0) for n in numbers)))
+        return model.features.tolist(), model.weights.tolist(), model.bias
+
+    assert fitted([*range(400), *[0] * 200]) == fitted([*range(400)])
+
+
+def test_loose_rewordings_do_not_keep_a_well_attested_insult_from_the_fit():
+    texts = [prose(n, 60) + " qz" * 4 * (n < 200) for n in range(600)]
+    model = train(documents(texts[:50]), documents(texts), prior=0.1)
+    alone = train(documents(texts[:50]), documents([*texts[:50], *texts[200:]]), prior=0.1, max_features=1)
+    assert alone.features[0] in model.features
+
+
 def test_a_flexible_model_does_not_memorise_the_positives():
     # Every text has a feature of its own, and the toxic ones share the last. Half of those are confirmed.
     def matrix(texts: range) -> SparseRows:
