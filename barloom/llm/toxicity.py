@@ -35,7 +35,6 @@ _NO_FEATURE = 0
 _LENGTH_SMOOTHING = 100
 
 _MIN_POSITIVES = 2
-_CANDIDATES_PER_FEATURE = 128
 # How far the toxic share among a feature's texts must lie from the prior toward one, and the log-likelihood
 # ratio by which that must beat chance. The bar is low enough for a stem seen in three positives to reach the fit.
 _MIN_PURITY = 0.3
@@ -99,7 +98,7 @@ def train(
     unlabelled: DataFrame,
     prior: float,
     max_positives: int = 20_000,
-    max_features: int = 4_096,
+    max_features: int | None = None,
     bag_rows: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the texts of ``positives`` and of all ``unlabelled`` rows, of which a share ``prior`` is toxic.
@@ -110,6 +109,9 @@ def train(
 
     Exact and near copies count once, both in choosing features and in the fit, so that repeating a text cannot
     clear its words. ``prior`` is a share of the texts counted in that way.
+
+    Every word and stem that two positives have is tested, and all that tell of toxicity reach the fit. To bound
+    the model's size, give ``max_features``: only that many are then kept, those with the most evidence.
     """
     texts = _originals(unlabelled)
     examples = _hash_sample(durable(_originals(durable(positives.select("text")))), max_positives)
@@ -118,7 +120,7 @@ def train(
     if not len(features):
         return ToxicityModel(features, np.zeros(0), -math.inf)
 
-    # At most max_positives rows of at most max_features entries.
+    # At most max_positives rows, with entries for the telling features only.
     example_vectors = _as_matrix(_vector_rows(examples, features).toArrow(), len(features))
     confirmed = texts.sparkSession.sparkContext.broadcast(example_vectors)
 
@@ -226,42 +228,36 @@ def _hash_sample(texts: DataFrame, size: int) -> DataFrame:
     return texts.where(digest <= F.lit(last))
 
 
-def _telling_features(examples: DataFrame, texts: DataFrame, text_count: int, prior: float, limit: int) -> np.ndarray:
-    """Up to ``limit`` features that are far more common in the positive ``examples`` than in all ``texts``."""
+def _telling_features(
+    examples: DataFrame, texts: DataFrame, text_count: int, prior: float, limit: int | None
+) -> np.ndarray:
+    """The features that are far more common in the positive ``examples`` than in all ``texts``, best first."""
     example_count = examples.count()
     if not (example_count and text_count and 0 < prior < 1):
         return np.zeros(0, np.int64)
-    frequent = _text_counts(examples).where(F.col("texts") >= _MIN_POSITIVES)
-    candidates = frequent.orderBy(F.desc("texts"), "feature").limit(_CANDIDATES_PER_FEATURE * limit).toArrow()
-    features, seen = candidates["feature"].to_numpy(), candidates["texts"].to_numpy()
-    counted = _text_counts(texts, features).toArrow()
-    overall = np.zeros(len(features))
-    overall[pd.Index(features).get_indexer(counted["feature"].to_numpy())] = counted["texts"].to_numpy()
+    candidates = _text_counts(examples).where(F.col("texts") >= _MIN_POSITIVES).withColumnRenamed("texts", "seen")
+    counted = candidates.join(_text_counts(texts), "feature", "left")
 
-    by_chance = (overall + 1) * example_count / text_count
-    evidence = seen * np.log(seen / by_chance) - (seen - by_chance)
-    purity = (seen / by_chance - 1) * prior / (1 - prior)
-    strong = (seen / by_chance >= _STRONG_LIFT) & (evidence >= _STRONG_EVIDENCE)
-    telling = np.flatnonzero((purity >= _MIN_PURITY) & (evidence >= _MIN_EVIDENCE) | strong)
-    return features[telling[np.argsort(-evidence[telling], kind="stable")[:limit]]]
+    seen, by_chance = F.col("seen"), (F.coalesce("texts", F.lit(0)) + 1) * example_count / text_count
+    lift = seen / by_chance
+    evidence = seen * F.log(lift) - (seen - by_chance)
+    pure = ((lift - 1) * prior / (1 - prior) >= _MIN_PURITY) & (evidence >= _MIN_EVIDENCE)
+    strong = (lift >= _STRONG_LIFT) & (evidence >= _STRONG_EVIDENCE)
+    ranked = counted.where(pure | strong).orderBy(evidence.desc(), "feature").select("feature")
+    return (ranked if limit is None else ranked.limit(limit)).toArrow()["feature"].to_numpy()
 
 
-def _text_counts(texts: DataFrame, features: np.ndarray | None = None) -> DataFrame:
-    """The number of ``texts`` that have each ``feature``: the given ones, or all that occur."""
+def _text_counts(texts: DataFrame) -> DataFrame:
+    """The number of ``texts`` that have each ``feature``."""
 
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slabs(batches):
             words = _words(batch["text"])
-            found = pd.Index(np.setdiff1d(_word_features(words), [_NO_FEATURE]))
+            own = _word_features(words)
+            found = pd.Index(pd.unique(own[own != _NO_FEATURE]))
             yield pa.record_batch({"feature": found, "texts": np.bincount(_vectors(words, found).columns)})
 
-    def count_given(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, counts = pd.Index(features), np.zeros(len(features), np.int64)
-        for batch in in_slabs(batches):
-            counts += np.bincount(_vectors(_words(batch["text"]), wanted).columns, minlength=len(features))
-        yield pa.record_batch({"feature": features[counts > 0], "texts": counts[counts > 0]})
-
-    partial = texts.mapInArrow(count_all if features is None else count_given, "feature BIGINT, texts BIGINT")
+    partial = texts.mapInArrow(count, "feature BIGINT, texts BIGINT")
     return partial.groupBy("feature").agg(F.sum("texts").alias("texts"))
 
 

@@ -48,6 +48,20 @@ def test_labelled_copies_leave_the_model_as_it_is():
     assert fitted([*range(400), *[0] * 200]) == fitted([*range(400)])
 
 
+def test_everyday_words_do_not_crowd_out_a_rare_insult():
+    texts = [prose(n, 200) + " qz" * 4 * (n < 6) for n in range(400)]
+    model = train(documents(texts[:50]), documents(texts), prior=1 / 8, max_features=1)
+    (_, insult), (_, plain) = rows(model.score(documents(["qz qz", "other words"])), "doc_id", "score")
+    assert len(model.features) == 1 and insult > 0.5 > plain
+
+
+def test_all_telling_features_reach_the_fit():
+    insults = [f"{n:04}x" for n in range(3_000)]
+    toxic = [" ".join(random.Random(n).sample(insults, len(insults))) for n in range(8)]
+    model = train(documents(toxic), documents([*toxic, *(prose(n, 60) for n in range(92))]), prior=0.08)
+    assert len(model.features) >= 3 * len(insults)
+
+
 def test_loose_rewordings_do_not_keep_a_well_attested_insult_from_the_fit():
     texts = [prose(n, 60) + " qz" * 4 * (n < 200) for n in range(600)]
     model = train(documents(texts[:50]), documents(texts), prior=0.1)
