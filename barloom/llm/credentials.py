@@ -1,7 +1,7 @@
 """Finding and redacting secrets, in Spark SQL expressions alone.
 
 Some strings are secrets by their shape. Others, such as a short password or a bare key, look like ordinary text, and
-count only where another part of a credential stands near them: whose it is, or what it opens.
+count only where another part of a credential stands in the same scope: whose it is, or what it opens.
 """
 
 from __future__ import annotations
@@ -69,17 +69,17 @@ _CONTEXT_COMPLEMENTS = dict.fromkeys(("identifier", "endpoint"), ("assign", "pas
 _SIGN_CUE = f"""[:=](?<=(?i:{_SECRET_NAME}|{_PASSWORD_NAME}|{_IDENTIFIER_NAME}|[ "'])[:=])"""
 
 
-def scan_secrets(documents: DataFrame, reach: int = 256) -> DataFrame:
+def scan_secrets(documents: DataFrame) -> DataFrame:
     """Add ``secrets``, the spans found in each whole text, ordered by start and then as the rules are listed.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points, which ``start_byte`` and
-    ``end_byte`` repeat in UTF-8. A weak one is reported only if its complement lies in the same scope, at most
-    ``reach`` characters away. A null or empty text has none, and repeated rows each get their own spans.
+    ``end_byte`` repeat in UTF-8. A weak one is reported only if its complement lies in the same scope, however
+    far away. A null or empty text has none, and repeated rows each get their own spans.
     """
-    return unpack(_with_spans(documents, reach), secrets=F.col("secrets"))
+    return unpack(_with_spans(documents), secrets=F.col("secrets"))
 
 
-def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int = 256) -> DataFrame:
+def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     """Replace each span that :func:`scan_secrets` finds in ``text`` by ``marker``; overlapping ones share a marker.
 
     Every row is kept, and a text without secrets, null included, stays as it is.
@@ -95,7 +95,7 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int
 
     # As the variable of a lambda, the bytes are copied once and not for every part.
     cleaned = F.transform(F.array(F.make_valid_utf8("row.text").cast("binary")), redacted)[0]
-    suspects = _with_spans(documents.where(_has_cue()), reach)
+    suspects = _with_spans(documents.where(_has_cue()))
     redone = unpack(suspects, text=F.when(F.size("secrets") > 0, cleaned).otherwise(F.col("row.text")))
     # Texts without a cue, nearly all, go round the join and are never shuffled.
     return documents.where(~_has_cue()).union(redone)
@@ -108,14 +108,14 @@ def _has_cue() -> Column:
     return has_sign | text.contains("://") | text.contains("AKIA") | text.rlike("[0-9a-f]{32}")
 
 
-def _with_spans(documents: DataFrame, reach: int) -> DataFrame:
+def _with_spans(documents: DataFrame) -> DataFrame:
     """The packed rows with their ``secrets``, and with ``cuts`` that say how far the spans before each one reach."""
     # With the id in the key, the copies of one text do not meet in one task.
     key = F.concat_ws(":", "doc_id", F.xxhash64("text"))
     candidates = durable(_candidates(documents.where(_has_cue()).select(key.alias("key"), whole_text().alias("text"))))
-    certain = candidates.where(F.col("kind").isin(CERTAIN_KINDS))
-    secrets = certain.unionByName(_complemented(candidates, candidates, _SECRET_COMPLEMENTS, reach))
-    spans = secrets.unionByName(_complemented(candidates, secrets, _CONTEXT_COMPLEMENTS, reach))
+    certain, is_secret = F.col("kind").isin(CERTAIN_KINDS), F.col("is_secret")
+    judged = candidates.withColumn("is_secret", certain | _complemented(_SECRET_COMPLEMENTS, F.lit(True)))
+    spans = judged.withColumn("reported", is_secret | _complemented(_CONTEXT_COMPLEMENTS, is_secret)).where("reported")
 
     earlier = Window.partitionBy("key").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("covered_to", F.coalesce(F.max("end_byte").over(earlier), F.lit(0)))
@@ -162,23 +162,20 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return standing.select("key", "scope", "rule", "kind", *places)
 
 
-def _complemented(candidates: DataFrame, partners: DataFrame, complements: dict, reach: int) -> DataFrame:
-    """The candidates that have a partner of a complementary kind within ``reach`` in their scope.
+def _complemented(complements: dict, eligible: Column) -> Column:
+    """Whether a candidate has an ``eligible`` partner of a complementary kind anywhere in its scope.
 
-    The interval join is an equi-join on stretches of the text, so a span meets only its few neighbours.
+    The scope's first and last partner settle that, so candidates are never paired with each other.
     """
-
-    def stretches(margin: int) -> Column:
-        ends = (F.col("start") - margin, F.col("end") + margin)
-        return F.explode(F.sequence(*((end / max(reach, 1)).cast("int") for end in ends))).alias("stretch")
-
-    wanted = {kind for kinds in complements.values() for kind in kinds}
-    partner = F.struct("kind", "start", "end").alias("partner")
-    around = partners.where(F.col("kind").isin(sorted(wanted))).select("key", "scope", stretches(reach), partner)
-    seeking = candidates.where(F.col("kind").isin(*complements)).select("*", stretches(0))
-    fits = any_of((F.col("kind") == kind) & F.col("partner.kind").isin(*kinds) for kind, kinds in complements.items())
-    near = (F.col("partner.start") <= F.col("end") + reach) & (F.col("start") <= F.col("partner.end") + reach)
-    # The value of an identifier may look like a key, but cannot be its own secret.
-    apart = (F.col("partner.start") >= F.col("end")) | (F.col("start") >= F.col("partner.end"))
-    linked = seeking.join(around, ["key", "scope", "stretch"]).where(fits & near & (apart | (F.col("kind") != "key")))
-    return linked.select(*candidates.columns).distinct()
+    in_scope = Window.partitionBy("key", "scope")
+
+    def has_partner(kind: str) -> Column:
+        is_partner = eligible & F.col("kind").isin(*complements[kind])
+        first_end = F.min(F.when(is_partner, F.col("end"))).over(in_scope)
+        if kind != "key":
+            return first_end.isNotNull()
+        # The value of an identifier may look like a key, but cannot be its own secret.
+        last_start = F.max(F.when(is_partner, F.col("start"))).over(in_scope)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
+
+    return any_of((F.col("kind") == kind) & has_partner(kind) for kind in complements)
