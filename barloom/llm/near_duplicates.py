@@ -27,7 +27,7 @@ from barloom.llm.columns import pack, unpack, whole_text
 from barloom.llm.minhash import CirculantMinHash, shingle_sets
 from barloom.llm.slabs import in_slabs, offsets_of
 from barloom.operators.components import component_roots
-from barloom.operators.skew import join_lookup, join_salted
+from barloom.operators.skew import join_lookup, join_salted, join_sparse
 from barloom.session import durable
 
 _LINKS = "node BIGINT, root BIGINT"
@@ -72,8 +72,9 @@ def group_near_duplicates(
     copies = join_salted(linkable.select("fingerprint", "doc_id"), copied, ["fingerprint"])
     copies = durable(copies.where("doc_id != root"))
 
-    members = durable(_shared_buckets(join_lookup(linkable, copies.drop("root"), ["doc_id", "fingerprint"], "anti")))
-    sets = durable(_sets(join_lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "semi"), similarity))
+    members = durable(_shared_buckets(join_sparse(linkable, copies.drop("root"), ["doc_id", "fingerprint"], "anti")))
+    candidates = durable(members.select("doc_id").distinct())
+    sets = durable(_sets(join_sparse(texts, candidates, ["doc_id"], "semi"), similarity))
     groups = _components(_confirmed(members.where("doc_id != anchor").select("doc_id", "anchor"), sets, similarity))
 
     others = members.where("doc_id != anchor").join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -91,17 +92,17 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`group_near_duplicates` keeps, with all their columns.
 
-    Of kept rows that repeat both an id and a text, one stays. Texts are shuffled only if the ids to leave out are
-    too many to broadcast.
+    Of kept rows that repeat both an id and a text, one stays. If the ids to leave out are too many to broadcast, only
+    the rows that may have one are shuffled.
     """
     groups = group_near_duplicates(documents, similarity)
     by_id = groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     special = durable(by_id.where("NOT kept OR rows > 1"))
     rows = pack(documents, doc_id=F.col("doc_id").cast("bigint"))
-    kept = join_lookup(rows, special.select("doc_id"), ["doc_id"], "anti")
+    kept = join_sparse(rows, special.select("doc_id"), ["doc_id"], "anti")
     repeated_ids = special.where("kept").select("doc_id")
     if repeated_ids.count():
-        repeated = join_lookup(rows, repeated_ids, ["doc_id"], "semi").groupBy("doc_id", F.sha2("row.text", 256))
+        repeated = join_sparse(rows, repeated_ids, ["doc_id"], "semi").groupBy("doc_id", F.sha2("row.text", 256))
         kept = kept.unionByName(repeated.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row", "doc_id"))
     return unpack(kept)
 
@@ -138,7 +139,8 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     The anchor is the member with the most company over all bands, which in a group of edited copies is the original.
     """
     members = sketches.select(F.explode("buckets").alias("bucket"), "doc_id")
-    members = durable(_join_buckets(members, members.groupBy("bucket").count().where("count > 1")))
+    shared = durable(members.groupBy("bucket").count().where("count > 1"))
+    members = durable(join_sparse(members, shared, ["bucket"]))
     by_document = members.groupBy("doc_id").agg(F.sum("count").alias("company"), F.collect_set("bucket").alias("own"))
     standing = by_document.select(F.explode("own").alias("bucket"), "doc_id", "company")
     anchors = standing.groupBy("bucket").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("anchor"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.columns import exact_sum, whole_text
 from barloom.llm.slabs import Cutter, Runs, byte_set, in_slabs, offsets_of, utf8, with_text_measures
-from barloom.operators.skew import drop_matching, join_lookup, keep_matching
+from barloom.operators.skew import join_lookup, join_sparse
 from barloom.session import durable
 
 THRESHOLD = 0.5
@@ -34,6 +34,9 @@ _NO_FEATURE = 0
 # Added to the length of every text, so that one word in a very short text does not outweigh everything.
 _LENGTH_SMOOTHING = 100
 
+_MAX_POSITIVES = 20_000
+_BAG_ROWS = 100_000
+
 _MIN_POSITIVES = 2
 # How far the toxic share among a feature's texts must lie from the prior toward one, and the log-likelihood
 # ratio by which that must beat chance. The bar is low enough for a stem seen in three positives to reach the fit.
@@ -82,24 +85,26 @@ def train_from_labels(documents: DataFrame, labels: DataFrame, **limits: int) ->
     """Train on ``documents`` as unlabelled text, and those that ``labels`` (doc_id, toxic) marks 1 as positives.
 
     A label of 0 only helps to estimate the prior, in which exact and near copies count once. Null labels and ids
-    are ignored, and a text with several labels is toxic if any says so.
+    are ignored, and a text with several labels is toxic if any says so. Labels are joined to digests of the texts,
+    so however many there are, they send no text through a shuffle.
     """
     known = labels.dropna(subset=["doc_id", "toxic"])
     verdicts = known.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") == 1).cast("int")).alias("toxic"))
-    labelled = join_lookup(documents.select("doc_id", whole_text().alias("text")), verdicts, ["doc_id"])
-    by_text = labelled.groupBy(F.xxhash64("text").alias("digest")).agg(F.max("toxic").alias("toxic"))
-    originals = by_text.join(_copies(labelled).where("near"), "digest", "left_anti")
-    prior = originals.agg(F.avg("toxic")).first()[0] or 0.0
-    return train(labelled.where("toxic = 1"), documents, prior, **limits)
+    digests = documents.select("doc_id", F.xxhash64(whole_text()).alias("digest"))
+    by_text = join_lookup(digests, verdicts, ["doc_id"]).groupBy("digest").agg(F.max("toxic").alias("toxic"))
+    corpus = _Corpus.of(documents)
+    labelled = durable(corpus.sketches.join(by_text, "digest"))
+    prior = _without_near_copies(labelled).agg(F.avg("toxic")).first()[0] or 0.0
+    return _train(_Corpus(corpus.texts, labelled.where("toxic = 1")), corpus, prior, **limits)
 
 
 def train(
     positives: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_positives: int = 20_000,
+    max_positives: int = _MAX_POSITIVES,
     max_features: int | None = None,
-    bag_rows: int = 100_000,
+    bag_rows: int = _BAG_ROWS,
 ) -> ToxicityModel:
     """Learn from the texts of ``positives`` and of all ``unlabelled`` rows, of which a share ``prior`` is toxic.
 
@@ -113,8 +118,19 @@ def train(
     Every word and stem that two positives have is tested, and all that tell of toxicity reach the fit. To bound
     the model's size, give ``max_features``: only that many are then kept, those with the most evidence.
     """
-    texts = _originals(unlabelled)
-    examples = _hash_sample(durable(_originals(durable(positives.select("text")))), max_positives)
+    confirmed = _Corpus.of(durable(positives.select("text")))
+    return _train(confirmed, _Corpus.of(unlabelled), prior, max_positives, max_features, bag_rows)
+
+
+def _train(
+    positives: _Corpus,
+    unlabelled: _Corpus,
+    prior: float,
+    max_positives: int = _MAX_POSITIVES,
+    max_features: int | None = None,
+    bag_rows: int = _BAG_ROWS,
+) -> ToxicityModel:
+    texts, examples = unlabelled.originals(), positives.hash_sample(max_positives)
     text_count = texts.count()
     features = _telling_features(examples, texts, text_count, prior, max_features)
     if not len(features):
@@ -181,21 +197,42 @@ def fit_non_negative_risk(positives: SparseRows, unlabelled: SparseRows, prior:
     return fitted
 
 
-def _originals(documents: DataFrame) -> DataFrame:
-    """Each ``text`` once, without the near copies. Texts that have no copy stay in their tasks."""
-    texts = documents.select(whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
-    copies = _copies(texts)
-    repeated = keep_matching(texts, copies.where("NOT near").select("digest")).distinct()
-    return drop_matching(texts, copies.select("digest")).unionByName(repeated).select("text")
+@dataclass(frozen=True)
+class _Corpus:
+    """Rows of ``texts`` with their digests, and ``sketches`` of distinct ones, by which texts are chosen in place."""
+
+    texts: DataFrame
+    sketches: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame) -> _Corpus:
+        texts = documents.select(whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
+        sketched = with_text_measures(texts, "sketch ARRAY<BIGINT>", _sketches)
+        return cls(texts, durable(sketched.groupBy("digest", "sketch").agg(F.count("*").alias("rows"))))
+
+    def originals(self) -> DataFrame:
+        """Each ``text`` once, without the near copies. Texts that have no copy stay in their tasks."""
+        copies = _copies(self.sketches)
+        single = join_sparse(self.texts, copies.select("digest"), ["digest"], "anti")
+        return single.select("text").unionByName(self._once(copies.where("NOT near").select("digest")))
+
+    def hash_sample(self, size: int) -> DataFrame:
+        """Of the sketched texts that are no near copies, the ``size`` with the least digests."""
+        return self._once(durable(_without_near_copies(self.sketches).select("digest").orderBy("digest").limit(size)))
+
+    def _once(self, digests: DataFrame) -> DataFrame:
+        return durable(join_sparse(self.texts, digests, ["digest"], "semi").select("text").distinct())
 
 
-def _copies(texts: DataFrame) -> DataFrame:
+def _without_near_copies(sketches: DataFrame) -> DataFrame:
+    return sketches.join(_copies(sketches).where("near"), "digest", "left_anti")
+
+
+def _copies(sketches: DataFrame) -> DataFrame:
     """The ``digest`` of each text that occurs several times, or is a ``near`` copy of one with a lesser digest."""
-    sketched = with_text_measures(texts, "sketch ARRAY<BIGINT>", _sketches)
-    sketches = durable(sketched.groupBy(F.xxhash64("text").alias("digest"), "sketch").agg(F.count("*").alias("rows")))
     phrases = sketches.select("digest", F.explode("sketch").alias("phrase"))
     origins = phrases.groupBy("phrase").agg(F.min("digest").alias("origin"), F.count("*").alias("texts"))
-    traced = join_lookup(phrases, durable(origins.where("texts > 1").drop("texts")), ["phrase"])
+    traced = join_sparse(phrases, durable(origins.where("texts > 1").drop("texts")), ["phrase"])
     debts = traced.where("origin != digest").groupBy("digest", "origin").count()
     owed = debts.groupBy("digest").agg(F.sum("count").alias("to_all"), F.max("count").alias("to_one"))
     sized = sketches.select("digest", "rows", F.size("sketch").alias("size")).join(owed, "digest", "left")
@@ -221,13 +258,6 @@ def _sketches(texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(offsets_of(filled.sum(axis=1)), least[filled].view(np.int64))]
 
 
-def _hash_sample(texts: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct texts with the least hashes. Only hashes are brought together to find them."""
-    digest = F.xxhash64("text")
-    last = texts.select(digest.alias("digest")).orderBy("digest").limit(size).agg(F.max("digest")).first()[0]
-    return texts.where(digest <= F.lit(last))
-
-
 def _telling_features(
     examples: DataFrame, texts: DataFrame, text_count: int, prior: float, limit: int | None
 ) -> np.ndarray:

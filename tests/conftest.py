@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from barloom.operators import skew
 from barloom.operators.skew import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
 from barloom.session import build_session, settings
 
@@ -62,6 +63,20 @@ def both_paths(request):
         request.getfixturevalue("tiny_tasks")
 
 
+@pytest.fixture
+def shuffled_texts(tiny_tasks, monkeypatch):
+    """The number of texts that enter each join with a lookup too large to broadcast."""
+    counts, join = [], skew.join_salted
+
+    def counting(rows, *arguments, **options):
+        if "text:" in rows.schema.simpleString():
+            counts.append(rows.count())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(skew, "join_salted", counting)
+    return counts
+
+
 @pytest.fixture
 def calls(spark):
     """Counts the calls that tasks make to a scripted provider."""

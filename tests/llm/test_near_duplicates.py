@@ -97,3 +97,10 @@ def test_one_row_of_each_group_stays_when_nothing_may_be_broadcast(tiny_tasks):
     assert kept.columns == given.columns
     expected = [(None, "a b"), (4, edited(long, 50, 0)), (5, "a b"), (5, "other"), (7, None), (8, None)]
     assert rows(kept, "doc_id", "text") == expected
+
+
+def test_only_candidate_texts_are_shuffled_when_their_ids_are_too_many_to_broadcast(shuffled_texts):
+    texts = [numbered_words(100 * n, 100 * n + 100) for n in range(60)]
+    kept = drop_near_duplicates(documents([*texts, *(f"{text} more" for text in texts[:3])]))
+    assert rows(kept, "doc_id") == [(n,) for n in range(60)]
+    assert shuffled_texts == [6, 3]

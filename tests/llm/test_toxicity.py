@@ -9,6 +9,8 @@ import pytest
 
 from barloom.llm.queries import read_table, toxicity_scores
 from barloom.llm.toxicity import SparseRows, fit_non_negative_risk, train, train_from_labels
+from barloom.operators.skew import BROADCAST_ROWS_SETTING
+from barloom.session import settings
 from tests.llm.support import ODD_TEXTS, SCHEMAS, documents, prose, sample, with_clashing_columns, write_corpus
 from tests.support import frame, records, rows
 
@@ -48,6 +50,18 @@ def test_labelled_copies_leave_the_model_as_it_is():
     assert fitted([*range(400), *[0] * 200]) == fitted([*range(400)])
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model_and_move_only_examples_and_copies(spark, shuffled_texts):
+    numbers = [*range(400), 1, 2, 3]
+    corpus = documents([insulting(n, 60) if n % 8 == 0 else prose(n, 60) for n in numbers])
+    labels = frame(SCHEMAS["labels"], enumerate(int(n % 8 == 0) for n in numbers))
+    model = train_from_labels(corpus, labels)
+    assert sorted(shuffled_texts) == [6, 50]
+    with settings(spark, {BROADCAST_ROWS_SETTING: "100000"}):
+        expected = train_from_labels(corpus, labels)
+    assert len(model.features) and model.features.tolist() == expected.features.tolist()
+    assert (model.weights.tolist(), model.bias) == (expected.weights.tolist(), expected.bias)
+
+
 def test_everyday_words_do_not_crowd_out_a_rare_insult():
     texts = [prose(n, 200) + " qz" * 4 * (n < 6) for n in range(400)]
     model = train(documents(texts[:50]), documents(texts), prior=1 / 8, max_features=1)

@@ -18,6 +18,7 @@ from barloom.operators.skew import (
     join_lookup,
     join_null_safe,
     join_salted,
+    join_sparse,
     keep_matching,
     split_near,
 )
@@ -117,6 +118,13 @@ def test_a_lookup_is_broadcast_only_when_it_is_small(spark, tiny_tasks, capsys):
         assert ("SortMergeJoin" not in capsys.readouterr().out) == is_small and joined.count() == 603
 
 
+@pytest.mark.parametrize("how", ["inner", "semi", "anti"])
+def test_a_sparse_join_gives_the_rows_of_a_plain_one(both_paths, how):
+    many = frame("key INT, value INT", [(None, 0), *((number % 20, number) for number in range(100))])
+    lookup = frame("key INT, label STRING", [(None, "a"), (1, "b"), (1, "c"), (2, "d"), (99, "e")])
+    assert rows(join_sparse(many, lookup, ["key"], how)) == rows(join_null_safe(many, lookup, ["key"], how))
+
+
 def test_a_bloom_filter_parts_all_rows_and_misses_no_key(spark):
     everything = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("key"))
     batch = everything.where(F.zeroifnull("key") % 10 == 0)
