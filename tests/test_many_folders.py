@@ -4,8 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.schemas import BARS
+from barloom.session import settings
 from barloom.sources.bar_store import BarStore
 from tests.support import bar, data_files, frame, rows
 
@@ -37,3 +39,27 @@ def test_one_task_writes_all_folders_of_a_small_symbol(spark, tmp_path):
     BarStore(spark, tmp_path).replace(monthly_bars())
     writers = {(path.parts[0], path.name.split("-")[1]) for path in data_files(tmp_path)}
     assert len(writers) == len(SYMBOLS) and len({task for _, task in writers}) > 1
+
+
+def test_reading_packs_tiny_files_and_discovers_no_partitions_on_the_driver(spark, tmp_path, capsys):
+    store = BarStore(spark, tmp_path / "symbol=outer" / "a+b %41")
+    store.replace(monthly_bars())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        found = store.read()
+        tasks = set(rows(found.select(F.spark_partition_id())))
+    assert 1 < len(tasks) <= 2 * spark.sparkContext.defaultParallelism
+    assert rows(found.drop("year", "month")) == rows(monthly_bars())
+    chosen = found.where("symbol = 'S7' AND month = 3")
+    chosen.explain()
+    assert "PartitionFilters: []" in capsys.readouterr().out
+    assert rows(chosen, "symbol", "year", "month") == [("S7", 2023, 3)]
+
+
+def test_a_filter_on_the_folders_opens_no_other_file(spark, tmp_path):
+    store = BarStore(spark, tmp_path)
+    store.replace(frame(BARS, [bar(symbol, day) for symbol in ("^A", "B") for day in DAYS[:2]]))
+    for name in data_files(tmp_path):
+        if "symbol=B" in name.parts or "month=1" in name.parts:
+            # Damage made up for the test: opening this file would fail.
+            (tmp_path / name).write_bytes(b"not a Parquet file")
+    assert rows(store.table.read().where("symbol = '^A' AND month = 2"), "symbol", "close") == [("^A", 10)]
