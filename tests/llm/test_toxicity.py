@@ -55,7 +55,8 @@ def test_labels_too_many_to_broadcast_give_the_same_model_and_move_only_examples
     corpus = documents([insulting(n, 60) if n % 8 == 0 else prose(n, 60) for n in numbers])
     labels = frame(SCHEMAS["labels"], enumerate(int(n % 8 == 0) for n in numbers))
     model = train_from_labels(corpus, labels)
-    assert sorted(shuffled_texts) == [6, 50]
+    # The copies are joined twice: to leave them out, and to keep one of each.
+    assert sorted(shuffled_texts) == [6, 6, 50]
     with settings(spark, {BROADCAST_ROWS_SETTING: "100000"}):
         expected = train_from_labels(corpus, labels)
     assert len(model.features) and model.features.tolist() == expected.features.tolist()
