@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.queries.ingest import scheduled_run_job
 from barloom.schemas import BARS
 from barloom.session import settings
 from barloom.sources.bar_store import BarStore
-from tests.support import bar, data_files, frame, rows
+from tests.support import bar, data_files, finnhub_json, frame, response, rows, run, write_inputs
 
 DAYS = [f"2023-{month:02}-02" for month in range(1, 11)]
 SYMBOLS = [f"S{number}" for number in range(20)]
@@ -63,3 +64,15 @@ def test_a_filter_on_the_folders_opens_no_other_file(spark, tmp_path):
             # Damage made up for the test: opening this file would fail.
             (tmp_path / name).write_bytes(b"not a Parquet file")
     assert rows(store.table.read().where("symbol = '^A' AND month = 2"), "symbol", "close") == [("^A", 10)]
+
+
+def test_a_scheduled_day_spends_neither_a_process_nor_a_task_per_folder(spark, tmp_path, child_page_faults):
+    body = finnhub_json(dict.fromkeys(DAYS, 10.0))
+    answers = [response(place, body=body, position=place, symbol=symbol) for place, symbol in enumerate(SYMBOLS)]
+    folder = write_inputs(tmp_path, fetch_runs=[run(1, ",".join(SYMBOLS), only_finnhub=True)], responses=answers)
+    before = child_page_faults()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        found = rows(scheduled_run_job(spark, folder).select("symbol", "month", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(symbol, month) for symbol in sorted(SYMBOLS) for month in range(1, 11)]
+    assert len({task for _, _, task in found}) <= 2 * spark.sparkContext.defaultParallelism
+    assert child_page_faults() - before < 10_000
