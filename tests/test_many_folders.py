@@ -1,6 +1,7 @@
 """A store with a folder per symbol and month costs little for each file that it writes or reads."""
 
 import os
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,17 @@ def test_one_task_writes_all_folders_of_a_small_symbol(spark, tmp_path):
     assert len(writers) == len(SYMBOLS) and len({task for _, task in writers}) > 1
 
 
+def test_a_file_is_written_in_small_pages_however_many_bars_it_has(spark, tmp_path):
+    store, copies = BarStore(spark, tmp_path), frame(BARS, [bar("A", DAYS[0])]).crossJoin(spark.range(20_000))
+    store.replace(copies.withColumn("timestamp", F.timestamp_seconds("id")))
+    (name,) = data_files(tmp_path)
+    parquet, path = spark._jvm.org.apache.parquet, spark._jvm.java.io.File(str(tmp_path / name)).toPath()
+    with closing(parquet.hadoop.ParquetFileReader.open(parquet.io.LocalInputFile(path))) as reader:
+        columns = [reader.readOffsetIndex(column) for column in reader.getRowGroups()[0].getColumns()]
+    sizes = [pages.getCompressedPageSize(page) for pages in columns for page in range(pages.getPageCount())]
+    assert max(sizes) <= 2**16 and store.read().count() == 20_000
+
+
 def test_reading_packs_tiny_files_and_discovers_no_partitions_on_the_driver(spark, tmp_path, capsys):
     store = BarStore(spark, tmp_path / "symbol=outer" / "a+b %41")
     store.replace(monthly_bars())

@@ -13,6 +13,7 @@ from barloom.queries.stages import flattening
 from barloom.session import durable, settings
 from barloom.sources.inputs import Inputs
 from barloom.sources.landing import Landing
+from tests.support import finnhub_json, response, rows, run, write_inputs
 
 
 @pytest.fixture
@@ -92,3 +93,13 @@ def test_bodies_cross_one_exchange_and_a_landed_day_prunes_partitions(spark, sma
     landing.zones["raw"].append(records, arranged=True)
     plan = plan_of(lambda *_: documents(landing.as_writes(), first_day=day, last_day=day))
     assert plan.count("FileScan") == 1 and re.search(r"PartitionFilters: \[[^]]*fetch_date#\d+ >= 2024-03-05", plan)
+
+
+def test_a_landed_day_shuffles_its_documents_but_not_their_bars(spark, plan_of, tmp_path):
+    runs = [run(number, only_finnhub=True) for number in (1, 2)]
+    answers = [response(number, body=finnhub_json({"2024-03-04": number}), run_id=number) for number in (1, 2)]
+    folder, landing = write_inputs(tmp_path, fetch_runs=runs, responses=answers), Landing.under(spark, tmp_path)
+    landing.store_payloads(durable(ingest.fetch_status(spark, folder)), Inputs(spark, folder).responses)
+    bars = document_bars(landing.documents(date(2024, 3, 5)))
+    assert shuffles(plan_of(lambda *_: bars)) == 1
+    assert rows(bars, "zone", "symbol", "close") == [("raw", "A", 2)]
