@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.operators import skew
 from barloom.plans.maintenance import MigrationReport, migrate_legacy, screen_staged
 from barloom.plans.publish import Refresh, load_and_refresh, publish_daily_bars
 from barloom.schemas import BARS, LEGACY_BARS, STAGED_BARS, WATCH_LIST
@@ -114,6 +115,49 @@ def test_merging_keeps_history_and_never_goes_back_in_time(store, root, both_pat
     assert list((root / "_journal").iterdir()) == []
 
 
+@LAYOUTS
+def test_a_merge_does_not_compare_a_batch_with_bars_older_than_all_of_it(store, monkeypatch):
+    store.replace(bars(bar("OLDER", loaded="2024-05-01"), bar("NEWER", loaded="2024-07-01")))
+    compared, split = [], skew.split_near
+
+    def recording(stored, *arguments):
+        compared.extend(rows(stored, "symbol"))
+        return split(stored, *arguments)
+
+    monkeypatch.setattr(skew, "split_near", recording)
+    assert store.merge(bars(bar("OLDER", close=1.0), bar("NEWER", close=1.0))) == 2
+    assert compared == [("NEWER",)]
+    assert rows(store.read(), "symbol", "close") == [("NEWER", 10), ("OLDER", 1)]
+
+
+@pytest.mark.parametrize("buckets", [1])
+def test_a_large_merge_finds_hot_keys_without_scanning_the_store_again(store, tiny_tasks, monkeypatch):
+    store.replace(bars(*map(bar, "ABCD")))
+    scanned, find = [], skew.hot_keys
+
+    def recording(near, *arguments):
+        scanned.extend(near.inputFiles())
+        return find(near, *arguments)
+
+    monkeypatch.setattr(skew, "hot_keys", recording)
+    assert store.merge(bars(*(bar(symbol, close=1.0) for symbol in "CDE"))) == 3
+    assert scanned and all("/_journal/" in path for path in scanned)
+    assert rows(store.read(), "symbol", "close") == [("A", 10), ("B", 10), ("C", 1), ("D", 1), ("E", 1)]
+
+
+def test_upserts_cope_with_null_keys_and_versions_copied_rows_and_empty_batches(spark, root, both_paths):
+    schema = "id INT, load INT, turn INT, part INT"
+    table = FileTable(spark, root, schema, ["part"])
+    table.append(frame(schema, [(1, 1, 0, 1), (2, None, 5, 1), (3, None, 0, 1), (None, 9, 5, 1), (4, 1, 0, 1)] * 2))
+    unordered = [(1, None, 1, 1), (2, None, 1, 1), (3, 9, 1, 1), (5, 9, 1, 1), (6, None, None, None)]
+    for batch in (unordered, [(None, 9, 1, 1)], []):
+        assert table.upsert(frame(schema, batch), ["id"], ["load", "turn"]) == len(batch)
+        assert rows(table.read(), "id", "turn") == [
+            *[(None, 5), (None, 5), (1, 0), (1, 0), (2, 5), (2, 5)],
+            *[(3, 1), (4, 0), (4, 0), (5, 1), (6, None)],
+        ]
+
+
 def test_a_merge_that_stops_between_deleting_and_renaming_loses_nothing(store, root, monkeypatch):
     store.replace(bars(bar("A", "2024-01-02"), bar("B")))
 
