@@ -1,12 +1,14 @@
 """Positive-unlabelled learning, by held-out accuracy. The insults in these texts are made up for the test."""
 
 import random
+import string
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from barloom.llm import toxicity
 from barloom.llm.queries import read_table, toxicity_scores
 from barloom.llm.toxicity import SparseRows, fit_non_negative_risk, train, train_from_labels
 from barloom.operators.skew import BROADCAST_ROWS_SETTING
@@ -63,6 +65,34 @@ def test_labels_too_many_to_broadcast_give_the_same_model_and_move_only_examples
     assert (model.weights.tolist(), model.bias) == (expected.weights.tolist(), expected.bias)
 
 
+def test_words_that_no_positives_share_are_not_summed_and_all_phrases_are_grouped_once(monkeypatch):
+    rng = random.Random(0)
+    noise = [" ".join("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(40)) for _ in range(100)]
+    corpus = documents([text + " vlork" * 3 * (n < 10) for n, text in enumerate(noise)])
+    groups, group = {"feature": [], "phrase": []}, type(corpus).groupBy
+
+    def counting(table, *keys):
+        for key in groups.keys() & map(str, keys):
+            groups[key].append(table.select(key).distinct().count())
+        return group(table, *keys)
+
+    monkeypatch.setattr(type(corpus), "groupBy", counting)
+    model = train_from_labels(corpus, frame(SCHEMAS["labels"], [(n, int(n < 10)) for n in range(100)]))
+    of_positives, of_all = groups["feature"]
+    assert 0 < len(model.features) <= of_all < of_positives / 10
+    assert sum(groups["phrase"]) < 1.1 * max(groups["phrase"])
+
+
+def test_only_labelled_copies_keep_a_text_out_of_the_prior(monkeypatch, both_paths):
+    toxic, clean = insulting(0, 200), prose(1, 200)
+    texts = [(0, toxic), (0, toxic), (1, clean), (2, f"{clean} too"), (3, None), (4, ""), (4, prose(2, 200))]
+    texts += [(None, prose(3, 200)), *((n, f"{toxic} post{n}") for n in range(5, 50))]
+    labels = [(0, 1), (0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, None), (None, 1)]
+    monkeypatch.setattr(toxicity, "_train", lambda positives, _, prior: (rows(positives.hash_sample(9)), prior))
+    given = train_from_labels(frame("doc_id BIGINT, text STRING", texts), frame(SCHEMAS["labels"], labels))
+    assert given == ([(toxic,)], 1 / 4)
+
+
 def test_everyday_words_do_not_crowd_out_a_rare_insult():
     texts = [prose(n, 200) + " qz" * 4 * (n < 6) for n in range(400)]
     model = train(documents(texts[:50]), documents(texts), prior=1 / 8, max_features=1)
