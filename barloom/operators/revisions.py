bar_revision_history: shuffle the deliveries once

Symptom: The history of 559,503 staged rows wrote and read 53 MB of shuffle.
Evidence: Nearly every row crossed two exchanges: 28 MB by bar and load time to drop repeats, then 25 MB by bar to order the loads.
Fix: Partition by bar first, so one shuffle serves both steps. Bars with very many deliveries are still reduced within each task and sliced. bar_settling_times shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 372 -> 363 s, shuffle 0.59 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 19 s, peak JVM execution memory of a task 277 -> 243 MB; at 6 GB of input CPU 918 -> 666 s, shuffle 3.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 647 -> 399 s, shuffle 1.16 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 260 -> 235 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +36,7 @@ def revision_history(staged: DataFrame) -> DataFrame:
 
     Going back to earlier values starts a new version. ``deliveries`` counts the loads that brought it.
     """
-    starts_version = F.col("before").isNull() | ~same_values("before.")
-    numbered = _loads_in_turn(staged).with_running_sums(version=starts_version.cast("int"))
-    return numbered.rows.groupBy(*BAR_KEY, F.col("version").cast("int").alias("version")).agg(
-        *(F.min_by(name, "ingestion_time").alias(name) for name in VALUES),
-        F.min("ingestion_time").alias("valid_from"),
-        F.max_by("next_load", "ingestion_time").alias("valid_to"),
-        F.count("*").alias("deliveries"),
-    ).select(*BAR_KEY, *VALUES, "version", "valid_from", "valid_to", "deliveries")
+    return reduce(DataFrame.unionByName, map(_versions, _loads_in_turn(staged)))
 
 
 def settling_times(staged: DataFrame) -> DataFrame:
@@ -52,8 +46,8 @@ def settling_times(staged: DataFrame) -> DataFrame:
     """
     age = F.datediff(utc_day("ingestion_time"), utc_day("timestamp")).alias("age_days")
     return (
-        _loads_in_turn(staged)
-        .rows.where(F.col("before").isNotNull())
+        reduce(DataFrame.unionByName, (loads.rows.select(*BAR_COLUMNS, "before") for loads in _loads_in_turn(staged)))
+        .where(F.col("before").isNotNull())
         .groupBy("source", age)
         .agg(F.count("*").alias("redeliveries"), F.count_if(~same_values("before.")).alias("revisions"))
         .withColumn("revision_rate", F.col("revisions") / F.col("redeliveries"))
@@ -76,9 +70,21 @@ def _split_store(stored: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataF
     return split_near(stored, staged, ["symbol", utc_day("timestamp")])
 
 
-def _loads_in_turn(staged: DataFrame) -> Series:
+def _loads_in_turn(staged: DataFrame) -> list[Series]:
     """Each dated bar once per load, with the values that it had ``before`` and the time of its ``next_load``."""
     dated = staged.where(F.col("timestamp").isNotNull())
-    loads = latest_per_key(dated, [*BAR_KEY, "ingestion_time"], ["row_id"])
-    in_turn = Series.of(loads, BAR_KEY, ["ingestion_time"], measured_on=dated)
-    return in_turn.with_neighbours({"before": F.struct(*VALUES)}, {"next_load": F.col("ingestion_time")})
+    return [
+        loads.with_neighbours({"before": F.struct(*VALUES)}, {"next_load": F.col("ingestion_time")})
+        for loads in Series.of(dated, BAR_KEY, ["ingestion_time"]).deduplicated(["row_id"])
+    ]
+
+
+def _versions(loads: Series) -> DataFrame:
+    starts_version = F.col("before").isNull() | ~same_values("before.")
+    numbered = loads.with_running_sums(version=starts_version.cast("int"))
+    return numbered.rows.groupBy(*BAR_KEY, F.col("version").cast("int").alias("version")).agg(
+        *(F.min_by(name, "ingestion_time").alias(name) for name in VALUES),
+        F.min("ingestion_time").alias("valid_from"),
+        F.max_by("next_load", "ingestion_time").alias("valid_to"),
+        F.count("*").alias("deliveries"),
+    ).select(*BAR_KEY, *VALUES, "version", "valid_from", "valid_to", "deliveries")

@@ -62,6 +62,16 @@ def test_versions_are_reduced_before_the_shuffle(plan_of, query):
     assert "partial_max_by" in first_rows_shuffled
 
 
+def test_the_revision_history_shuffles_its_bars_once(plan_of):
+    assert shuffles(plan_of(store.bar_revision_history)) == 1
+
+
+def test_much_delivered_bars_are_reduced_before_the_shuffle_and_sliced(plan_of, tiny_tasks):
+    plan = plan_of(store.bar_revision_history)
+    assert re.search(r"Exchange hashpartitioning.*ingestion_time.*\n.*partial_max_by", plan)
+    assert re.search(r"Exchange hashpartitioning.*_slice", plan)
+
+
 def test_daily_closes_read_only_their_four_columns(plan_of):
     assert "struct<symbol:string,timestamp:timestamp,source:string,close:double>" in plan_of(analytics.daily_returns)
 

@@ -91,6 +91,21 @@ def test_versions_and_the_ages_at_which_they_change(answer):
     assert settling == [(2, 1, 1), (3, 1, 0), (4, 1, 1)]
 
 
+def test_rare_and_much_delivered_bars_have_histories_whatever_is_null_or_repeated(answer, both_paths):
+    staged = [bar("OFTEN", row_id=day, close=day // 10, loaded=f"2024-02-{day:02}") for day in range(1, 21)] * 2
+    staged += [bar("ONCE", row_id=30, close=None, volume=None), bar("UNDATED", None, row_id=31)]
+    staged += [bar(None, row_id=32, loaded="2024-05-01"), bar(None, row_id=33, close=1.0)]
+    assert answer("bar_revision_history", "symbol version close valid_to deliveries", staged_bars=staged) == [
+        (None, 1, 10, at("2024-06-01"), 1),
+        (None, 2, 1, None, 1),
+        ("OFTEN", 1, 0, at("2024-02-10"), 9),
+        ("OFTEN", 2, 1, at("2024-02-20"), 10),
+        ("OFTEN", 3, 2, None, 1),
+        ("ONCE", 1, None, None, 1),
+    ]
+    assert answer("bar_revision_history", "symbol", staged_bars=[]) == []
+
+
 def test_a_past_moment_includes_its_own_instant_and_staged_rows_win_ties(answer):
     moment, later = "2024-01-26", "2024-01-26T00:00:00.000001"
     stored = [bar("TIE", None, loaded=moment), bar("KEPT", loaded=moment), bar("UNBORN", loaded=later)]
